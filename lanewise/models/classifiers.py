@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     NaiveBayes,
@@ -12,7 +12,8 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.sampling import is_test_match
@@ -65,8 +66,11 @@ class WinModel:
         if n_examples == 0:
             return cls(None)
         training = training_set(examples.select("label", "features"), n_examples)
-        has_features = training.first().features.size > 0
-        return cls(estimator.fit(training) if has_features else None)
+        if training.first().features.size == 0:
+            return cls(None)
+        classifier = estimator.fit(training)
+        _drop_training_summary(classifier, examples.sparkSession)
+        return cls(classifier)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``win_probability`` and the likelier label, ``prediction``."""
@@ -105,3 +109,12 @@ def accuracy(predictions: DataFrame, *groups: str) -> DataFrame:
         F.try_divide("n_correct", "n_test").alias("accuracy"),
         F.try_divide(F.col("n_test") - F.col("n_correct"), "n_test").alias("error"),
     )
+
+
+def _drop_training_summary(classifier: Model, spark: SparkSession) -> None:
+    """A forest's summary holds the session, which would travel with the model to every task.
+
+    In Spark 4.1 that fails once anything in the session has used an ``Observation``.
+    """
+    if isinstance(classifier, HasTrainingSummary):
+        classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())

@@ -70,7 +70,8 @@ class Points:
 
     def cluster(self, k: int, start: str = KMEANS_START) -> Clusters:
         """Find ``k`` centres, or one per distinct point if there are fewer."""
-        if self.count == 0 or k == 0:
+        k = len(self.rows.take(k))
+        if k == 0:
             return Clusters(self, [])
         if k == 1:
             weight = F.col("n_points").cast("double")

@@ -1,6 +1,6 @@
 """Daily picks and wins per hero, kept up to date as loads bring late and corrected matches."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,13 +49,11 @@ class DailyHeroTotals:
         finished = self._loads.names()
         if name in finished:
             return
-        touched = Observation()
-        entries = self._entries(matches, self._read_ledger(finished))
-        entries.observe(touched, F.collect_set("start_date").alias("dates")).write.parquet(
-            str(self._ledger / f"load={name}"), "overwrite"
-        )
-        ledger = self._read_ledger([*finished, name])
-        totals = self._sum(ledger.where(F.col("start_date").isin(touched.get["dates"])))
+        earlier = self._read_ledger(finished)
+        self._entries(matches, earlier).write.parquet(str(self._ledger / f"load={name}"), "overwrite")
+        added = self._read_ledger([name])
+        dates = [row.start_date for row in added.select("start_date").distinct().collect()]
+        totals = self._sum(earlier.where(F.col("start_date").isin(dates)).unionByName(added))
         replace_partitions(totals.repartition("start_date"), self._totals, "start_date")
         (self._loads / name).write_text()
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.records import conform
 from lanewise.schemas import ARCHIVE_LINE
 from lanewise.sources.documents import parse_documents
 
@@ -35,4 +36,6 @@ def read_parquet_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Such files carry an inferred schema, so fields are matched by name and cast to their types.
     """
-    return spark.read.parquet(path).to(ARCHIVE_LINE).select(F.inline("matches"))
+    records = spark.read.parquet(path)
+    found, wanted = records.schema["matches"].dataType, ARCHIVE_LINE["matches"].dataType
+    return records.select(F.inline(conform(F.col("matches"), found, wanted)))

@@ -32,19 +32,16 @@ _ONLY_WHITE_SPACE = r"\A[ \t\r\n]*\z"
 _OPENS_AN_OBJECT = r"\A[ \t\r\n]*\{"
 
 
-def with_json_object(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
+def with_json_object(rows: DataFrame, wanted: Column | bool = True) -> DataFrame:
     """Add ``json_object``: the payload as a variant, or null unless it is one JSON object.
 
     Rows for which ``wanted`` is false are not parsed and get null.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    candidate = F.col("payload").rlike(_OPENS_AN_OBJECT)
-    if wanted is not None:
-        candidate = wanted & candidate
-    parsed = _evaluate_once(
-        rows, "sealed", F.when(candidate, F.try_parse_json(_sealed(F.col("payload"))))
-    )
-    is_whole = F.try_variant_get("sealed", "$.values[1].seal", "long") == F.xxhash64("payload")
+    payload = F.col("payload")
+    candidate = F.lit(wanted) & payload.rlike(_OPENS_AN_OBJECT)
+    parsed = _evaluate_once(rows, "sealed", F.when(candidate, F.try_parse_json(_sealed(payload))))
+    is_whole = F.try_variant_get("sealed", "$.values[1].seal", "string") == _seal(payload)
     json_object = F.when(is_whole, F.try_variant_get("sealed", "$.values[0]", "variant"))
     return parsed.withColumn("json_object", json_object).drop("sealed")
 
@@ -84,8 +81,8 @@ def parse_documents(rows: DataFrame, shape: StructType, is_acceptable: Column) -
         "document": F.when(~is_rejected, exact),
         "payload": F.when(is_rejected, F.col("payload")),
     }
-    judged = _evaluate_once(typed, "reason", reason)
-    return judged.withColumns(outcome).select(*rows.columns, "document", "reason")
+    checked = _evaluate_once(typed, "reason", reason)
+    return checked.withColumns(outcome).select(*rows.columns, "document", "reason")
 
 
 def rejections(parsed: DataFrame) -> DataFrame:
@@ -98,19 +95,21 @@ def _sealed(text: Column) -> Column:
 
     A parser finds that hash in second place only if ``text`` is exactly one JSON value.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit('{"values":['), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    return F.concat(F.lit('{"values":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
 
 
 def _with_typed(rows: DataFrame, name: str, text: Column, shape: StructType) -> DataFrame:
     """Add ``text`` as ``shape`` with doubles for numbers; null on a fault of syntax or type."""
-    value = StructType([*_with_doubles(shape), StructField("seal", LongType())])
-    frame = StructType([StructField("values", ArrayType(value)), StructField("fault", StringType())])
+    value = _with_doubles(shape).add("seal", StringType())
+    frame = StructType().add("values", ArrayType(value)).add("fault", StringType())
     parsed = _evaluate_once(rows, name, F.from_json(_sealed(text), frame, _STRICT))
-    values = F.col(f"{name}.values")
-    is_sound = F.col(f"{name}.fault").isNull() & (F.get(values, 1)["seal"] == F.xxhash64(text))
-    fields = [F.get(values, 0)[field].alias(field) for field in shape.names]
-    return parsed.withColumn(name, F.when(is_sound, F.struct(*fields)))
+    first, second = (F.get(f"{name}.values", place) for place in (0, 1))
+    is_sound = F.col(f"{name}.fault").isNull() & (second["seal"] == _seal(text))
+    return parsed.withColumn(name, F.when(is_sound, first.dropFields("seal")))
 
 
 def _with_doubles(shape: DataType) -> DataType:

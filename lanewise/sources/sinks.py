@@ -3,8 +3,7 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.workspace import new_folder
@@ -55,9 +54,8 @@ class Output:
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows that the job could not use as a table, and log how many there are."""
-        seen = Observation()
-        stored = self.table(name, rows.observe(seen, F.count("*").alias("rows")))
-        logger.info("%d rows set aside in %s", seen.get["rows"], self.folder / name)
+        stored = self.table(name, rows)
+        logger.info("%d rows set aside in %s", stored.count(), self.folder / name)
         return stored
 
     def json_lines(self, name: str, rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def writer(pages: DataFrame, folder: SharedPath) -> DataStreamWriter:
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_responses(batch, "sequence")) as parsed:
+        with cached(batch) as parsed:
             write_batch(rejections(parsed), folder / "rejected_pages", batch_id)
             _matches(folder).merge(
                 f"batch-{batch_id}",
@@ -52,7 +52,7 @@ def writer(pages: DataFrame, folder: SharedPath) -> DataStreamWriter:
                 lambda versions: newest_versions(versions, n_deliveries=F.sum("n_deliveries")),
             )
 
-    return for_each_batch(pages, folder, ingest)
+    return for_each_batch(parse_responses(pages, "sequence"), folder, ingest)
 
 
 def _matches(folder: SharedPath) -> KeyedTable:

@@ -43,3 +43,18 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
