@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanewise.functions.lists import fan_out
+from lanewise.functions.lists import fan_out, total_of
 from lanewise.schemas import ITEM_SLOTS
 
 # Codes that the match source gives a special meaning.
@@ -98,7 +98,12 @@ def each_side(name: str) -> Column:
     return fan_out(("is_radiant", name), (True, "radiant"), (False, "dire"))
 
 
+def side_won() -> Column:
+    """Whether the side of a row from :func:`each_side` won; null without an outcome."""
+    return F.col("radiant_win") == F.col("is_radiant")
+
+
 def upgrade_count() -> Column:
     """The number of ability upgrades of all players of a detailed match; null lists count 0."""
-    upgrades = F.flatten(F.array_compact("players.ability_upgrades"))
-    return F.coalesce(F.array_size(upgrades), F.lit(0)).cast("long")
+    per_player = F.transform("players.ability_upgrades", F.array_size)
+    return F.coalesce(total_of(per_player), F.lit(0))

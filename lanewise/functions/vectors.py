@@ -8,18 +8,17 @@ from pyspark.sql.types import StructField, StructType
 _SPARSE = 0
 
 
-def sparse_vector(size: int, entries: Column) -> Column:
-    """A vector from a list of (index, count) structs with distinct indices.
+def sparse_vector(size: int, indices: Column, counts: Column) -> Column:
+    """A vector from a list of rising indices and the list of their counts.
 
     MLlib builds sparse vectors only from lists of tokens, whose length would grow with the counts.
     The JSON reader accepts the stored form of a vector, which takes the counts as they are.
     """
-    ordered = F.sort_array(entries)
     stored = F.struct(
         F.lit(_SPARSE).alias("type"),
         F.lit(size).alias("size"),
-        ordered["index"].alias("indices"),
-        ordered["count"].alias("values"),
+        indices.alias("indices"),
+        counts.alias("values"),
     )
     holder = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]

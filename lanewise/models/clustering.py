@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import constant_list
-from lanewise.models.training import training_set
-from lanewise.sources.workspace import small_table
+from lanewise.sources.workspace import materialize, small_table
 
 # The standard settings of the role clustering.
 KMEANS_SEED = 1
@@ -63,10 +62,10 @@ class Points:
     @classmethod
     def of(cls, performances: DataFrame, stats: Sequence[str]) -> Points:
         """Prepare rows whose ``stats`` are all non-null."""
+        distinct = materialize(performances.groupBy(*stats).agg(F.count("*").alias("n_points")))
         variance = reduce(operator.add, map(F.var_pop, stats))
-        count, spread = performances.agg(F.count("*"), F.sqrt(variance)).first()
-        distinct = performances.groupBy(*stats).agg(F.count("*").alias("n_points"))
-        return cls(training_set(distinct, count), tuple(stats), count, spread or 0.0)
+        count, spread = distinct.agg(F.sum("n_points"), F.sqrt(variance)).first()
+        return cls(distinct, tuple(stats), count or 0, spread or 0.0)
 
     def cluster(self, k: int, start: str = KMEANS_START) -> Clusters:
         """Find ``k`` centres, or one per distinct point if there are fewer."""

@@ -13,7 +13,8 @@ from lanewise.functions.lists import fan_out
 from lanewise.functions.players import NO_ITEM, each_player, has_won, inventory
 from lanewise.functions.vectors import sparse_vector
 from lanewise.operators.lineups import labelled_teams, paired_lineups
-from lanewise.operators.vocabulary import Vocabulary
+from lanewise.operators.planning import evaluate_once, spread
+from lanewise.operators.vocabulary import UNKNOWN, Vocabulary
 from lanewise.schemas import ITEM_SLOTS
 
 
@@ -25,7 +26,7 @@ def item_vocabulary(items: DataFrame) -> Vocabulary:
 def item_examples(matches: DataFrame, items: Vocabulary) -> DataFrame:
     """One example per player with a known result: how many of their slots hold each item."""
     players = matches.select("match_id", "radiant_win", each_player("player_slot", *ITEM_SLOTS))
-    labelled = players.where(has_won().isNotNull()).select(
+    labelled = spread(players.where(has_won().isNotNull())).select(
         "match_id",
         "player_slot",
         has_won().cast("int").alias("label"),
@@ -36,20 +37,24 @@ def item_examples(matches: DataFrame, items: Vocabulary) -> DataFrame:
 
 def team_examples(matches: DataFrame, heroes: Vocabulary) -> DataFrame:
     """One example per match and pooled ``team``: how often it holds each hero."""
-    features = sparse_vector(len(heroes), _entries("team", heroes))
-    return labelled_teams(matches).withColumn("features", features)
+    teams = labelled_teams(matches, _hero_index(heroes)).withColumn("known", _catalogued("team"))
+    features = sparse_vector(len(heroes), F.col("known.index"), F.col("known.count"))
+    return teams.withColumn("features", features).drop("known")
 
 
 def pooled_matchup_examples(
     matches: DataFrame, heroes: Vocabulary, radiant_wins_only: bool = False
 ) -> DataFrame:
     """Two examples per match, its repeated rows pooled: winners first, and losers first."""
-    rows = paired_lineups(matches, radiant_wins_only).select(
-        "match_id",
-        fan_out(("label", "first", "second"), (1, "winners", "losers"), (0, "losers", "winners")),
+    paired = paired_lineups(matches, _hero_index(heroes), radiant_wins_only=radiant_wins_only)
+    rows = evaluate_once(paired, won=_catalogued("winners"), lost=_catalogued("losers")).select(
+        "match_id", fan_out(("label", "first", "second"), (1, "won", "lost"), (0, "lost", "won"))
+    )
+    features = sparse_vector(
+        2 * len(heroes),
+        F.concat("first.index", F.transform("second.index", lambda index: index + len(heroes))),
+        F.concat("first.count", "second.count"),
     )
-    entries = F.concat(_entries("first", heroes), _entries("second", heroes, offset=len(heroes)))
-    features = sparse_vector(2 * len(heroes), entries)
     return rows.select("match_id", "label", features.alias("features"))
 
 
@@ -76,20 +81,18 @@ def with_matchup_features(
     return _count_tokens(rows.withColumn("tokens", tokens), vocabulary)
 
 
-def _entries(team: str, heroes: Vocabulary, offset: int = 0) -> Column:
-    """A pooled team as the (index, count) entries of a vector."""
+def _hero_index(heroes: Vocabulary) -> Column:
+    return heroes.index_of(F.col("hero_id")).alias("index")
 
-    def entry(counted: Column) -> Column:
-        index = heroes.index_of(counted["hero_id"]) + offset
-        return F.struct(index.alias("index"), counted["count"].alias("count"))
 
-    return F.filter(F.transform(team, entry), lambda each: each["index"] >= offset)
+def _catalogued(team: str) -> Column:
+    """The entries of a pooled team that have an index, in its order."""
+    return F.sort_array(F.filter(team, lambda entry: entry["index"] != UNKNOWN))
 
 
 def _count_tokens(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Replace ``tokens`` by ``features``, the count of each token of the vocabulary."""
     if not vocabulary:
-        no_entries = F.array().cast("array<struct<index: int, count: long>>")
-        return rows.withColumn("features", sparse_vector(0, no_entries)).drop("tokens")
+        return rows.withColumn("features", sparse_vector(0, F.array(), F.array())).drop("tokens")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     return counter.transform(rows).drop("tokens")

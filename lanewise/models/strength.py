@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,31 +32,26 @@ _LOSS_NOISE = 1e-12
 
 def hero_strengths(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The ``games`` of each catalogued hero and its ``odds_factor``, which is 1 for no effect."""
-    vocabulary = Vocabulary.of(heroes)
-
-    def indices(team: str) -> Column:
-        return F.filter(F.transform(team, vocabulary.index_of), lambda i: i >= 0).alias(team)
-
-    decided = drafts(matches.dropna(subset="radiant_win"), "radiant_win")
-    observations = materialize(decided.select("radiant_win", indices("radiant"), indices("dire")))
-    factors = np.exp(_fit_weights(observations, len(vocabulary))).tolist()
+    ids = np.array(Vocabulary.of(heroes).ids, np.int64)
+    observations = materialize(drafts(matches.dropna(subset="radiant_win"), "radiant_win"))
+    factors = np.exp(_fit_weights(observations, ids))
     strengths = small_table(
         matches.sparkSession,
-        [(index, hero, factors[index]) for index, hero in enumerate(vocabulary.ids)],
-        "index int, hero_id long, odds_factor double",
+        list(zip(ids.tolist(), factors.tolist(), strict=True)),
+        "hero_id long, odds_factor double",
     )
-    picks = observations.select(F.explode(F.concat("radiant", "dire")).alias("index"))
-    return strengths.join(picks.groupBy("index").count(), "index", "left").select(
+    picks = observations.select(F.explode(F.concat("radiant", "dire")).alias("hero_id"))
+    return strengths.join(picks.groupBy("hero_id").count(), "hero_id", "left").select(
         "hero_id", F.coalesce("count", F.lit(0)).alias("games"), "odds_factor"
     )
 
 
-def _fit_weights(observations: DataFrame, size: int) -> np.ndarray:
+def _fit_weights(observations: DataFrame, ids: np.ndarray) -> np.ndarray:
     """Newton's method from zero. A step that raises the loss is halved and tried again."""
-    accepted, step, least_loss = np.zeros(size), np.zeros(size), np.inf
+    accepted, step, least_loss = np.zeros(len(ids)), np.zeros(len(ids)), np.inf
     for _ in range(MAX_PASSES):
         weights = accepted - step
-        loss, gradient, hessian = _evaluate(observations, weights)
+        loss, gradient, hessian = _evaluate(observations, ids, weights)
         if loss > least_loss * (1 + _LOSS_NOISE):
             step /= 2
             continue
@@ -65,11 +61,13 @@ def _fit_weights(observations: DataFrame, size: int) -> np.ndarray:
     raise RuntimeError(f"hero strengths did not converge in {MAX_PASSES} passes")
 
 
-def _evaluate(observations: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _evaluate(
+    observations: DataFrame, ids: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The penalized loss at ``weights``, with its gradient and Hessian, in one pass."""
     size = len(weights)
     totals = (
-        observations.mapInArrow(partial(_task_sums, weights), "position long, value double")
+        observations.mapInArrow(partial(_task_sums, ids, weights), "position long, value double")
         .groupBy("position")
         .agg(F.sum("value").alias("value"))
         .toArrow()
@@ -80,15 +78,14 @@ def _evaluate(observations: DataFrame, weights: np.ndarray) -> tuple[float, np.n
     return loss + weights @ weights / 2, gradient + weights, hessian + np.identity(size)
 
 
-def _task_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_sums(
+    ids: np.ndarray, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One task's share of the loss, the gradient and the Hessian, laid end to end."""
     size = len(weights)
     sums = np.zeros(1 + size + size * size)
     for batch in batches:
-        design = np.zeros((batch.num_rows, size))
-        for team, sign in ((batch["radiant"], 1.0), (batch["dire"], -1.0)):
-            cells = team.value_parent_indices().to_numpy(), team.flatten().to_numpy()
-            np.add.at(design, cells, sign)
+        design = _design_matrix(batch, ids)
         won = batch["radiant_win"].to_numpy(zero_copy_only=False)
         log_odds = design @ weights
         chance = np.exp(-np.logaddexp(0, -log_odds))
@@ -97,3 +94,13 @@ def _task_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
         sums += np.concatenate([[loss], (chance - won) @ design, (scaled.T @ scaled).ravel()])
     filled = np.flatnonzero(sums)
     yield pa.record_batch({"position": filled, "value": sums[filled]})
+
+
+def _design_matrix(batch: pa.RecordBatch, ids: np.ndarray) -> np.ndarray:
+    """For each match and catalogued hero, its count on Radiant less its count on Dire."""
+    design = np.zeros((batch.num_rows, len(ids)))
+    for team, sign in ((batch["radiant"], 1.0), (batch["dire"], -1.0)):
+        columns = pc.index_in(team.flatten(), pa.array(ids))
+        rows = team.value_parent_indices().filter(columns.is_valid())
+        np.add.at(design, (rows.to_numpy(), columns.drop_null().to_numpy()), sign)
+    return design

@@ -7,7 +7,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.players import each_side
+from lanewise.functions.players import each_side, side_won
 from lanewise.functions.sampling import match_fold
 from lanewise.functions.times import week_start
 from lanewise.models.classifiers import (
@@ -124,7 +124,7 @@ def backtest(matches: DataFrame, heroes: DataFrame) -> DataFrame:
 
 def _weights_before_each_week(drafts: DataFrame, heroes: DataFrame) -> DataFrame:
     """One row per week, with a map from each hero played in it to its weight so far."""
-    won = F.col("radiant_win") == F.col("is_radiant")
+    won = side_won()
     records = (
         drafts.select("week_start", "radiant_win", each_side("team"))
         .withColumn("hero_id", F.explode("team"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.lists import ids_text
 from lanewise.functions.players import has_won, players_with
 from lanewise.operators.ordering import running_total, top_k
+from lanewise.operators.planning import evaluate_once
 from lanewise.operators.versions import latest_matches
 
 OPENING_LENGTH = 6
@@ -14,15 +15,12 @@ OPENING_LENGTH = 6
 def skill_openings(details: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` commonest orders in which each hero learns its first six abilities."""
     upgrades = F.filter(_timed_upgrades(), lambda upgrade: upgrade["ability"].isNotNull())
-    players = _players(details, "radiant_win").select(
-        "hero_id",
-        has_won().alias("won"),
-        F.slice(upgrades["ability"], 1, OPENING_LENGTH).alias("abilities"),
-    )
+    first_abilities = F.slice(upgrades["ability"], 1, OPENING_LENGTH)
     openings = (
-        players.where(F.array_size("abilities") == OPENING_LENGTH)
+        evaluate_once(_players(details, "radiant_win"), abilities=first_abilities)
+        .where(F.array_size("abilities") == OPENING_LENGTH)
         .groupBy("hero_id", ids_text(F.col("abilities")).alias("opening"))
-        .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
+        .agg(F.count("*").alias("games"), F.count_if(has_won()).alias("wins"))
     )
     ranked = top_k(openings, ["hero_id"], [F.desc("games"), "opening"], n)
     return ranked.select("hero_id", "place", "opening", "games", "wins")
@@ -33,7 +31,7 @@ def level_timings(details: DataFrame) -> DataFrame:
 
     The median is read off a histogram of the times, so no task holds a hero's players.
     """
-    players = _players(details).select("hero_id", _timed_upgrades().alias("upgrades"))
+    players = evaluate_once(_players(details), upgrades=_timed_upgrades())
     steps = players.select("*", F.posexplode("upgrades").alias("place", "upgrade"))
     level_before = F.get("upgrades", F.col("place") - 1)["level"]
     histogram = (

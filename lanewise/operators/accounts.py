@@ -17,6 +17,7 @@ from lanewise.functions.players import (
     is_named_account,
     players_with,
     side_accounts,
+    side_won,
 )
 from lanewise.functions.times import HOUR
 from lanewise.operators.ordering import ordered_slices
@@ -29,7 +30,7 @@ def account_sides(matches: DataFrame) -> DataFrame:
     """One row per match and side, with its distinct named ``accounts`` and whether it ``won``."""
     latest = latest_matches(matches, "start_time", "radiant_win", *side_accounts())
     sides = latest.select("match_id", "start_time", "radiant_win", each_side("accounts"))
-    return sides.withColumn("won", F.col("radiant_win") == F.col("is_radiant")).drop("radiant_win")
+    return sides.withColumn("won", side_won()).drop("radiant_win")
 
 
 def careers(matches: DataFrame) -> DataFrame:

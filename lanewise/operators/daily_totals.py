@@ -7,16 +7,17 @@ from pyspark.sql.types import StructType
 from lanewise.functions.lists import fan_out
 from lanewise.functions.players import has_won, players_with
 from lanewise.functions.times import start_date, utc_week
-from lanewise.operators.versions import latest_matches
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import replace_partitions
 from lanewise.sources.workspace import split_by_date
 
-_LEDGER = """
-    sign int, match_id long, fetched_at timestamp, start_date date, radiant_win boolean,
-    players array<struct<player_slot: long, hero_id: long>>, load string
-"""
-_TOTALS = "hero_id long, picks long, decided long, wins long, start_date date"
+_VERSION = """struct<
+    fetched_at: timestamp, start_date: date, radiant_win: boolean,
+    players: array<struct<player_slot: long, hero_id: long>>
+>"""
+_REPLACEMENTS = f"match_id long, new {_VERSION}, old {_VERSION}"
+_TOTALS = "start_date date, hero_id long, picks long, decided long, wins long"
+_COUNTS = ("picks", "decided", "wins")
 
 
 def weekly_loads(matches: DataFrame) -> dict[str, DataFrame]:
@@ -30,69 +31,77 @@ def weekly_loads(matches: DataFrame) -> dict[str, DataFrame]:
 class DailyHeroTotals:
     """Totals over the latest version of every match loaded so far, stored in ``folder``.
 
-    ``ledger`` has a folder per load, in which a version that the load brings into force has sign 1
-    and the version that it replaces has sign -1. ``totals`` has a folder per start date, which is
-    the signed sum of the ledger for that date. ``loads`` notes the finished loads. Both writes of a
-    load depend only on finished loads and its own rows, so an unfinished one is simply done again.
+    A load writes the versions that it brings into force, each beside the one it replaces, to its
+    own part of ``versions``, and what that adds and takes away to its own part of ``changes``. The
+    dates that it changes are then summed again into ``totals``, and ``loads`` notes it as finished.
+    Each write depends only on the load and on finished ones, so an unfinished load is simply redone.
     """
 
     def __init__(self, folder: SharedPath) -> None:
-        self._ledger = folder / "ledger"
+        self._versions = folder / "versions"
+        self._changes = folder / "changes"
         self._totals = folder / "totals"
         self._loads = folder / "loads"
 
     def apply(self, name: str, matches: DataFrame) -> None:
-        """Add a load of archive rows, unless one of this ``name`` is finished already.
-
-        Only the dates on which a match is added, replaced or taken away are written again.
-        """
-        finished = self._loads.names()
-        if name in finished:
+        """Add a load of archive rows, unless one of this ``name`` is finished already."""
+        load, finished = f"load={name}", self._loads.names()
+        if load in finished:
             return
-        earlier = self._read_ledger(finished)
-        self._entries(matches, earlier).write.parquet(str(self._ledger / f"load={name}"), "overwrite")
-        added = self._read_ledger([name])
-        dates = [row.start_date for row in added.select("start_date").distinct().collect()]
-        totals = self._sum(earlier.where(F.col("start_date").isin(dates)).unionByName(added))
-        replace_partitions(totals.repartition("start_date"), self._totals, "start_date")
-        (self._loads / name).write_text()
+        in_force = self._versions.read_folders(StructType.fromDDL(_REPLACEMENTS), finished)
+        replacements = (self._versions / load).replace_parquet(_replacements(matches, in_force))
+        changes = (self._changes / load).replace_parquet(_changes(replacements))
+        earlier = self._changes.read_folders(changes.schema, finished)
+        totals = (
+            earlier.join(changes, "start_date", "left_semi")
+            .unionByName(changes)
+            .repartition("start_date")
+            .groupBy("start_date", "hero_id")
+            .agg(*[F.sum(count).alias(count) for count in _COUNTS])
+        )
+        replace_partitions(totals, self._totals, "start_date")
+        (self._loads / load).write_text()
 
     def read(self) -> DataFrame:
         """One row per start date and hero with any picks."""
         stored = self._totals.read_parquet_or_empty(StructType.fromDDL(_TOTALS))
         # Rows of zeros are stored so that a date whose matches have all moved away is overwritten.
-        picked = stored.where(F.col("picks") > 0)
-        return picked.select("start_date", "hero_id", "picks", "decided", "wins")
-
-    def _read_ledger(self, loads: list[str]) -> DataFrame:
-        return self._ledger.read_partitions(StructType.fromDDL(_LEDGER), "load", loads).drop("load")
-
-    @staticmethod
-    def _entries(matches: DataFrame, ledger: DataFrame) -> DataFrame:
-        version = F.struct("fetched_at", "start_date", "radiant_win", "players")
-        fields = players_with("player_slot", "hero_id")
-        loaded = latest_matches(matches, start_date(), "radiant_win", fields)
-        in_force = latest_matches(ledger.join(loaded, "match_id", "left_semi"))
-        pairs = loaded.select("match_id", version.alias("new")).join(
-            in_force.select("match_id", version.alias("old")), "match_id", "left"
-        )
-        is_newer = F.col("old").isNull() | (F.col("new.fetched_at") > F.col("old.fetched_at"))
-        signed = fan_out(("sign", "version"), (1, "new"), (-1, "old"))
-        entries = pairs.where(is_newer).select("match_id", signed).dropna(subset="version")
-        return entries.select("sign", "match_id", "version.*")
-
-    @staticmethod
-    def _sum(ledger: DataFrame) -> DataFrame:
-        def count_where(condition: Column) -> Column:
-            return F.sum(F.when(condition, F.col("sign")).otherwise(0))
-
-        return (
-            ledger.select("sign", "start_date", "radiant_win", F.inline("players"))
-            .dropna(subset="hero_id")
-            .groupBy("start_date", "hero_id")
-            .agg(
-                F.sum("sign").alias("picks"),
-                count_where(has_won().isNotNull()).alias("decided"),
-                count_where(has_won()).alias("wins"),
-            )
+        return stored.where(F.col("picks") > 0).select("start_date", "hero_id", *_COUNTS)
+
+
+def _replacements(matches: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The matches of which a load has a ``new`` version, with the ``old`` one if there was any.
+
+    Earlier versions are read only within the load's range of ids, which rise with time.
+    """
+    fields = players_with("player_slot", "hero_id")
+    version = F.struct("fetched_at", start_date(), "radiant_win", fields)
+    lowest, highest = matches.agg(F.min("match_id"), F.max("match_id")).first()
+    nearby = earlier.where(F.col("match_id").between(lowest, highest))
+    latest = (
+        matches.select("match_id", version.alias("new"))
+        .unionByName(nearby.select("match_id", F.col("new").alias("old")), allowMissingColumns=True)
+        .groupBy("match_id")
+        .agg(*[F.max_by(age, f"{age}.fetched_at").alias(age) for age in ("new", "old")])
+    )
+    return latest.where(F.col("old").isNull() | (F.col("new.fetched_at") > F.col("old.fetched_at")))
+
+
+def _changes(replacements: DataFrame) -> DataFrame:
+    """Per date and hero, the counts of the new versions less those of the old, where they differ."""
+
+    def net_count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("sign")).otherwise(0))
+
+    return (
+        replacements.select(fan_out(("sign", "version"), (1, "new"), (-1, "old")))
+        .select("sign", "version.start_date", "version.radiant_win", F.inline("version.players"))
+        .dropna(subset="hero_id")
+        .groupBy("start_date", "hero_id")
+        .agg(
+            F.sum("sign").alias("picks"),
+            net_count(has_won().isNotNull()).alias("decided"),
+            net_count(has_won()).alias("wins"),
         )
+        .where(F.greatest(*map(F.abs, _COUNTS)) > 0)
+    )

@@ -4,19 +4,19 @@ Every stored row counts, repeated copies included. Players are summed per hero b
 joins in, so a very popular hero never unbalances a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import floor_div
 from lanewise.functions.players import ROLE_STATS, each_player, has_won, is_radiant
 from lanewise.functions.times import MINUTE, week_start
-from lanewise.operators.ordering import top_k
+from lanewise.operators.ordering import running_total, top_k
 
 DURATION_BAND_MINUTES = 10
 LONG_MATCH_MINUTES = 60
-QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimated quantile is off by at most one part in this many of the values.
-QUANTILE_ACCURACY = 1000
+QUANTILE_PERCENTS = (10, 50, 90, 99)
 
 
 def hero_names(heroes: DataFrame) -> DataFrame:
@@ -142,32 +142,39 @@ def stat_profiles(matches: DataFrame, heroes: DataFrame) -> DataFrame:
         )
 
     players = matches.select("radiant_win", each_player("hero_id", "player_slot", *ROLE_STATS))
-    profiles = [profile(stat) for stat in ROLE_STATS]
-    return _per_hero_and_stat(players.withColumn("won", has_won()), heroes, profiles)
+    # All statistics are summed side by side, and only their summaries become rows.
+    profiles = F.array(*map(profile, ROLE_STATS)).alias("profiles")
+    wide = players.withColumn("won", has_won()).groupBy("hero_id").agg(profiles)
+    rows = only_catalogued(wide, heroes).select("hero_id", F.inline("profiles"))
+    return rows.where(F.col("n_values") > 0)
 
 
-def stat_quantiles(matches: DataFrame, heroes: DataFrame) -> DataFrame:
-    """Benchmark quantiles of each role statistic per hero, from sketches of bounded size."""
+def stat_histograms(players: DataFrame, heroes: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """Per catalogued hero, ``stat`` and ``value``, the ``running`` and ``total`` count of players."""
+    values = players.unpivot("hero_id", list(stats), "stat", "value").dropna(subset="value")
+    histograms = only_catalogued(values.groupBy("hero_id", "stat", "value").count(), heroes)
+    return running_total(histograms, ["hero_id", "stat"], "value", "count")
 
-    def sketch(stat: str) -> Column:
-        estimates = F.percentile_approx(stat, list(QUANTILES.values()), QUANTILE_ACCURACY)
-        return F.struct(
-            F.lit(stat).alias("stat"), F.count(stat).alias("n_values"), estimates.alias("estimates")
-        )
 
+def stat_quantiles(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Benchmark quantiles of each role statistic per hero.
+
+    The statistics are small whole numbers, so their histograms cost less than sketches, and give
+    exact quantiles.
+    """
     players = matches.select(each_player("hero_id", *ROLE_STATS))
-    sketched = _per_hero_and_stat(players, heroes, [sketch(stat) for stat in ROLE_STATS])
-    quantiles = [F.col("estimates")[place].alias(name) for place, name in enumerate(QUANTILES)]
-    return sketched.select("hero_id", "stat", "n_values", *quantiles)
+
+    def quantile(percent: int) -> Column:
+        is_reached = 100 * F.col("running") >= percent * F.col("total")
+        return F.min(F.when(is_reached, F.col("value"))).alias(f"p{percent}")
+
+    return (
+        stat_histograms(players, heroes, ROLE_STATS)
+        .groupBy("hero_id", "stat")
+        .agg(F.max("total").alias("n_values"), *map(quantile, QUANTILE_PERCENTS))
+    )
 
 
 def _count_picks(matches: DataFrame, *groups: Column | str) -> DataFrame:
     picks = matches.select(*groups, F.explode("players.hero_id").alias("hero_id"))
     return picks.groupBy(*picks.columns).agg(F.count("*").alias("picks"))
-
-
-def _per_hero_and_stat(players: DataFrame, heroes: DataFrame, summaries: list[Column]) -> DataFrame:
-    """Summarize all statistics side by side, and turn only the summaries into rows."""
-    wide = players.groupBy("hero_id").agg(F.array(*summaries).alias("summaries"))
-    rows = only_catalogued(wide, heroes).select("hero_id", F.inline("summaries"))
-    return rows.where(F.col("n_values") > 0)

@@ -1,17 +1,17 @@
 """What players hold at the end of a match, and how that goes with winning."""
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.lists import after, ids_text, is_first_occurrence
+from lanewise.functions.lists import ids_text, is_first_occurrence
 from lanewise.functions.players import NO_ITEM, each_player, has_won, inventory
 from lanewise.operators.heroes import only_catalogued
 from lanewise.operators.ordering import top_k
-from lanewise.operators.vocabulary import Vocabulary
+from lanewise.operators.vocabulary import UNKNOWN, Vocabulary
 from lanewise.schemas import ITEM_SLOTS
-from lanewise.sources.workspace import broadcast_if_small, cached
+from lanewise.sources.workspace import cached, small_table
 
 # A set of items is frequent if at least one basket in this many contains it.
 FREQUENT_SET_ONE_IN = 500
@@ -57,29 +57,49 @@ def frequent_sets(
     Sets grow one item at a time, and only frequent sets grow. A basket has at most twenty subsets
     of one size, so at most ``20 * one_in`` sets of a size are frequent, however large the input is.
     """
+    vocabulary = Vocabulary.of(items)
+    indices = F.array(*[vocabulary.index_of(F.col(slot)) for slot in ITEM_SLOTS])
     players = matches.select(each_player(*ITEM_SLOTS))
-    baskets = players.select(Vocabulary.of(items).known_set(inventory()).alias("rest"))
-    levels = []
+    baskets = players.select(F.array_remove(F.array_distinct(indices), UNKNOWN).alias("basket"))
     with cached(baskets):
-        all_baskets = baskets.where(F.array_size("rest") > 0).count()
-        growing = baskets.withColumn("item_set", F.array().cast("array<long>"))
-        for _ in ITEM_SLOTS:
-            grown = growing.select("*", F.posexplode("rest").alias("place", "item")).select(
-                F.array_append("item_set", F.col("item")).alias("item_set"),
-                after("rest", "place").alias("rest"),
-            )
-            counts = grown.groupBy("item_set").agg(F.count("*").alias("n_baskets"))
-            frequent = broadcast_if_small(counts.where(F.col("n_baskets") * one_in >= all_baskets))
-            levels.append(frequent)
-            if frequent.isEmpty():
-                break
-            growing = grown.join(frequent, "item_set", "left_semi")
-    return reduce(DataFrame.unionByName, levels).select(
-        ids_text(F.col("item_set")).alias("item_ids"),
-        F.array_size("item_set").alias("set_size"),
-        "n_baskets",
-        (F.col("n_baskets") / all_baskets).alias("support"),
+        all_baskets = baskets.where(F.array_size("basket") > 0).count()
+        found = _frequent_subsets(baskets, min_count=math.ceil(all_baskets / one_in))
+    rows = [
+        (",".join(str(vocabulary.ids[index]) for index in subset), len(subset), n, n / all_baskets)
+        for subset, n in found.items()
+    ]
+    columns = "item_ids string, set_size int, n_baskets long, support double"
+    return small_table(matches.sparkSession, rows, columns)
+
+
+def _frequent_subsets(baskets: DataFrame, min_count: int) -> dict[tuple[int, ...], int]:
+    """Count one size of set per pass. Rows name a set by its place in ``subsets``."""
+    subsets, counts = [()], {}
+    offers = baskets.select("basket", F.lit(0).alias("set_no"), F.explode("basket").alias("item"))
+    for size in range(1, len(ITEM_SLOTS) + 1):
+        frequent = offers.groupBy("set_no", "item").count().where(F.col("count") >= min_count)
+        steps = []
+        for set_no, item, count in frequent.collect():
+            steps.append((set_no, item, len(subsets)))
+            subsets.append((*subsets[set_no], item))
+            counts[subsets[-1]] = count
+        # A larger frequent set would have more frequent subsets than this.
+        if len(steps) <= size:
+            break
+        offers = _grow(offers, steps)
+    return counts
+
+
+def _grow(offers: DataFrame, steps: list[tuple[int, int, int]]) -> DataFrame:
+    """Keep the sets that proved frequent, and offer each one every greater item of its basket."""
+    frequent = small_table(offers.sparkSession, steps, "set_no int, item int, grown_no int")
+    grown = offers.join(F.broadcast(frequent), ["set_no", "item"]).select(
+        "basket",
+        F.col("grown_no").alias("set_no"),
+        F.col("item").alias("greatest"),
+        F.explode("basket").alias("item"),
     )
+    return grown.where(F.col("item") > F.col("greatest")).drop("greatest")
 
 
 def _decided_players(matches: DataFrame, *fields: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.players import NO_LEAGUE, NO_TEAM, each_side
+from lanewise.functions.players import NO_LEAGUE, NO_TEAM, each_side, side_won
 from lanewise.operators.versions import latest_matches
 
 
@@ -19,7 +19,7 @@ def standings(summaries: DataFrame, matches: DataFrame) -> DataFrame:
     line_ups = latest_matches(
         summaries, F.col("radiant_team_id").alias("radiant"), F.col("dire_team_id").alias("dire")
     )
-    won = F.col("radiant_win") == F.col("is_radiant")
+    won = side_won()
     teams = (
         results.join(line_ups, "match_id")
         .select("leagueid", "radiant_win", each_side("team_id"))

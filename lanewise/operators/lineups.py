@@ -28,10 +28,11 @@ def decided_drafts(copies: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_drafts(copies, "radiant_win", *columns).dropna(subset="radiant_win")
 
 
-def pooled_matchups(matches: DataFrame) -> DataFrame:
+def pooled_matchups(matches: DataFrame, *details: Column) -> DataFrame:
     """One row per decided match, with ``winners`` and ``losers`` as lists of (hero_id, count).
 
     Players without a hero are counted under a null id. A side without players has an empty list.
+    ``details`` are further fields of the entries, computed from ``hero_id``.
     """
     players = matches.select("match_id", "radiant_win", each_player("player_slot", "hero_id"))
     counts = (
@@ -39,23 +40,29 @@ def pooled_matchups(matches: DataFrame) -> DataFrame:
         .groupBy("match_id", has_won().alias("won"), "hero_id")
         .count()
     )
-    entry = F.struct("hero_id", "count")
-    return counts.groupBy("match_id").agg(
+    entry = F.struct("hero_id", "count", *details)
+    # The counts are distinct already, so gathering part of them before the shuffle would be wasted.
+    by_match = counts.repartition("match_id").groupBy("match_id")
+    return by_match.agg(
         F.collect_list(F.when(F.col("won"), entry)).alias("winners"),
         F.collect_list(F.when(~F.col("won"), entry)).alias("losers"),
     )
 
 
-def paired_lineups(matches: DataFrame, radiant_wins_only: bool = False) -> DataFrame:
+def paired_lineups(
+    matches: DataFrame, *details: Column, radiant_wins_only: bool = False
+) -> DataFrame:
     """The pooled matchups that have players on both sides."""
-    pooled = pooled_matchups(matches.where("radiant_win") if radiant_wins_only else matches)
+    used = matches.where("radiant_win") if radiant_wins_only else matches
+    pooled = pooled_matchups(used, *details)
     return pooled.where((F.array_size("winners") > 0) & (F.array_size("losers") > 0))
 
 
-def labelled_teams(matches: DataFrame) -> DataFrame:
+def labelled_teams(matches: DataFrame, *details: Column) -> DataFrame:
     """One row per match and pooled ``team`` with players, labelled 1 if it won and 0 if it lost."""
     sides = fan_out(("label", "team"), (1, "winners"), (0, "losers"))
-    return pooled_matchups(matches).select("match_id", sides).where(F.array_size("team") > 0)
+    teams = pooled_matchups(matches, *details).select("match_id", sides)
+    return teams.where(F.array_size("team") > 0)
 
 
 def hero_list(team: str) -> Column:

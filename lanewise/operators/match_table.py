@@ -33,6 +33,11 @@ def newest_versions(versions: DataFrame, **totals: Column) -> DataFrame:
     return newest(versions, ["match_id"], recency, **totals)
 
 
+def upserted_table(folder: SharedPath) -> KeyedTable:
+    """The table that :func:`upsert` keeps in ``folder``."""
+    return match_table(folder, StructField("in_archive", BooleanType()))
+
+
 def upsert(folder: SharedPath, archive: DataFrame, fetched: DataFrame) -> DataFrame:
     """Merge ``fetched`` matches into the table in ``folder``, which starts out as ``archive``.
 
@@ -40,7 +45,7 @@ def upsert(folder: SharedPath, archive: DataFrame, fetched: DataFrame) -> DataFr
     ``updated`` if a page replaced it, and otherwise ``kept``. The newest version wins whatever the
     order of the merges, so pages may be merged in any batches and any number of times.
     """
-    table = match_table(folder, StructField("in_archive", BooleanType()))
+    table = upserted_table(folder)
     from_archive = {
         "response_id": F.lit(None).cast("long"),
         "match_no": F.lit(None).cast("int"),

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.players import each_player, has_won, is_radiant
-from lanewise.operators.heroes import only_catalogued
-from lanewise.operators.ordering import running_total
+from lanewise.operators.heroes import stat_histograms
 from lanewise.schemas import PLAYER
 from lanewise.sources.workspace import broadcast_if_small
 
@@ -34,10 +33,8 @@ def percentiles(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     stats = list(PERCENTILES.values())
     players = matches.select("match_id", each_player("player_slot", "hero_id", *stats))
     players = players.dropna(subset=stats)
-    values = players.unpivot("hero_id", stats, "stat", "value")
-    histogram = only_catalogued(values.groupBy("hero_id", "stat", "value").count(), heroes)
     shares = broadcast_if_small(
-        running_total(histogram, ["hero_id", "stat"], "value", "count").select(
+        stat_histograms(players, heroes, stats).select(
             "hero_id", "stat", "value", (F.col("running") / F.col("total")).alias("share")
         )
     )

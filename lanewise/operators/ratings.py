@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.players import each_side, side_accounts
+from lanewise.functions.players import each_side, side_accounts, side_won
 from lanewise.functions.times import week_start
 from lanewise.operators.versions import latest_matches
 from lanewise.sources.workspace import materialize, small_table, split_by_date
@@ -30,7 +30,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     seats = contested.select("*", each_side("accounts")).select(
         "week_start",
         "match_id",
-        (F.col("radiant_win") == F.col("is_radiant")).alias("won"),
+        side_won().alias("won"),
         F.explode("accounts").alias("account_id"),
     )
     ratings = small_table(matches.sparkSession, [], "account_id long, games long, gain double")

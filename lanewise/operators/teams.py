@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import after, ids_text
-from lanewise.functions.players import TEAM_SIZE, each_side, side_heroes
+from lanewise.functions.players import TEAM_SIZE, each_side, side_heroes, side_won
+from lanewise.operators.planning import evaluate_once
 from lanewise.operators.vocabulary import Vocabulary
 
 # A trio is frequent if at least one team in this many holds it.
@@ -104,9 +105,10 @@ def similar_lineups(matches: DataFrame, heroes: DataFrame) -> DataFrame:
 def _sides(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     vocabulary = Vocabulary.of(heroes)
     radiant, dire = map(vocabulary.known_set, side_heroes())
-    return matches.select("radiant_win", radiant.alias("radiant"), dire.alias("dire"))
+    sides = evaluate_once(matches, radiant=radiant, dire=dire)
+    return sides.select("radiant_win", "radiant", "dire")
 
 
 def _teams(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     teams = _sides(matches, heroes).select("radiant_win", each_side("team"))
-    return teams.select("team", (F.col("radiant_win") == F.col("is_radiant")).alias("won"))
+    return teams.select("team", side_won().alias("won"))

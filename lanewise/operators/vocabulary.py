@@ -11,6 +11,7 @@ from lanewise.functions.lists import constant_list
 
 # Catalogues list the game's heroes or items and do not grow with the matches.
 MAX_CATALOGUE_SIZE = 10_000
+UNKNOWN = -1
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,8 @@ class Vocabulary:
         return value.isin(*self.ids)
 
     def index_of(self, value: Column) -> Column:
-        """The index of ``value``; -1 if it is not one of the ids."""
-        return (F.array_position(self.as_array(), value) - 1).cast("int")
+        """The index of ``value``; :data:`UNKNOWN` if it is null or not one of the ids."""
+        return F.coalesce(F.array_position(self.as_array(), value) - 1, F.lit(UNKNOWN)).cast("int")
 
     def known_set(self, values: Column) -> Column:
         """The distinct ids of the vocabulary in a list, in rising order."""

@@ -38,7 +38,7 @@ def hero_stat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hero_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated 10th, 50th, 90th and 99th percentiles of each role statistic per hero."""
+    """The 10th, 50th, 90th and 99th percentiles of each role statistic per hero."""
     return heroes.stat_quantiles(*_matches_and_heroes(spark, data_dir))
 
 

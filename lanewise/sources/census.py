@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.planning import spread
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,7 +37,7 @@ def field_census(rows: DataFrame) -> DataFrame:
     A path joins the keys from the root with dots and leaves out list places. Payloads that are not
     one JSON object are skipped.
     """
-    counts = rows.select("payload").mapInArrow(
+    counts = spread(rows.select("payload")).mapInArrow(
         _count_fields, "path string, json_type string, n_values long, n_payloads long"
     )
     return counts.groupBy("path", "json_type").agg(

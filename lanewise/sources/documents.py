@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from lanewise.functions.records import fits_doubles
+from lanewise.operators.planning import evaluate_once, spread
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -40,7 +41,7 @@ def with_json_object(rows: DataFrame, wanted: Column | bool = True) -> DataFrame
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")
     candidate = F.lit(wanted) & payload.rlike(_OPENS_AN_OBJECT)
-    parsed = _evaluate_once(rows, "sealed", F.when(candidate, F.try_parse_json(_sealed(payload))))
+    parsed = evaluate_once(rows, sealed=F.when(candidate, F.try_parse_json(_sealed(payload))))
     is_whole = F.try_variant_get("sealed", "$.values[1].seal", "string") == _seal(payload)
     json_object = F.when(is_whole, F.try_variant_get("sealed", "$.values[0]", "variant"))
     return parsed.withColumn("json_object", json_object).drop("sealed")
@@ -57,7 +58,7 @@ def parse_documents(rows: DataFrame, shape: StructType, is_acceptable: Column) -
     second look at the rest: it tells bad syntax from bad types, drops overridden values of repeated
     keys, and reads numbers that a double cannot hold.
     """
-    first_look = _with_typed(rows, "first_look", F.col("payload"), shape).withColumn(
+    first_look = _with_typed(spread(rows), "first_look", F.col("payload"), shape).withColumn(
         "is_settled", F.col("first_look").isNotNull() & fits_doubles(shape, "first_look")
     )
     second_look = _with_typed(
@@ -81,7 +82,7 @@ def parse_documents(rows: DataFrame, shape: StructType, is_acceptable: Column) -
         "document": F.when(~is_rejected, exact),
         "payload": F.when(is_rejected, F.col("payload")),
     }
-    checked = _evaluate_once(typed, "reason", reason)
+    checked = evaluate_once(typed, reason=reason)
     return checked.withColumns(outcome).select(*rows.columns, "document", "reason")
 
 
@@ -106,10 +107,10 @@ def _with_typed(rows: DataFrame, name: str, text: Column, shape: StructType) ->
     """Add ``text`` as ``shape`` with doubles for numbers; null on a fault of syntax or type."""
     value = _with_doubles(shape).add("seal", StringType())
     frame = StructType().add("values", ArrayType(value)).add("fault", StringType())
-    parsed = _evaluate_once(rows, name, F.from_json(_sealed(text), frame, _STRICT))
-    first, second = (F.get(f"{name}.values", place) for place in (0, 1))
-    is_sound = F.col(f"{name}.fault").isNull() & (second["seal"] == _seal(text))
-    return parsed.withColumn(name, F.when(is_sound, first.dropFields("seal")))
+    parsed = evaluate_once(rows, sealed=F.from_json(_sealed(text), frame, _STRICT))
+    first, second = (F.get("sealed.values", place) for place in (0, 1))
+    is_sound = F.col("sealed.fault").isNull() & (second["seal"] == _seal(text))
+    return parsed.withColumn(name, F.when(is_sound, first.dropFields("seal"))).drop("sealed")
 
 
 def _with_doubles(shape: DataType) -> DataType:
@@ -118,8 +119,3 @@ def _with_doubles(shape: DataType) -> DataType:
     if isinstance(shape, ArrayType):
         return ArrayType(_with_doubles(shape.elementType))
     return DoubleType() if shape == LongType() else shape
-
-
-def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, so that pushed-down filters cannot repeat its work."""
-    return rows.select("*", F.explode(F.array(costly)).alias(name))

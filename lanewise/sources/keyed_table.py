@@ -1,73 +1,87 @@
-"""Upserts into a plain partitioned Parquet table that holds one row per key."""
+"""Upserts into partitioned Parquet that holds one row per key."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import replace_partitions
-from lanewise.sources.workspace import materialize
+from lanewise.sources.workspace import MAX_BROADCAST_ROWS, checkpointed
 
 
 class KeyedTable:
-    """A table in ``folder/data``, partitioned by a ``block`` number that its key determines.
+    """A table in ``folder``, partitioned by a ``block`` number that its key determines.
 
-    A merge rewrites only the blocks that its rows fall into. Their new content is first written
-    whole to ``folder/staged`` and noted in ``folder/merges``, and only then copied over the old. So
-    a merge that stops before the note has changed nothing, and one that stops after it is finished
-    by the next call. One writer may work on a table at a time.
+    Each block has two places, ``data/block=B/copy=0`` and ``copy=1``, and the newest note in
+    ``merges`` says which is in use. A merge writes the blocks that it changes to their spare places
+    and then adds a note. So it takes effect whole or not at all, readers are not disturbed while it
+    runs, and the table never takes more than twice its size. One writer may work at a time.
     """
 
     def __init__(self, folder: SharedPath, schema: StructType, key: str, block: Column) -> None:
         self._data = folder / "data"
-        self._staged = folder / "staged"
         self._merges = folder / "merges"
-        self._schema = StructType([*schema, StructField("block", LongType())])
+        self._schema = schema
         self._key = key
-        self._block = block.alias("block")
+        self._block = block.cast("string").alias("block")
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self._data.read_parquet_or_empty(self._schema).drop("block")
+        """All rows, as of the last finished merge."""
+        return self._read_blocks(self._last_note()["copies"])
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, one per key, unless it was started before."""
-        if not self._merges.exists():
-            self._write(rows, self._data)
-            (self._merges / "created.done").write_text()
+        if not self._note_names():
+            self._write(rows, to_second_place=[])
+            self._add_note("create", dict.fromkeys(self._data.partition_values("block"), 0))
 
     def merge(
         self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Merge in ``changes``, unless a merge of this ``name`` has been made already.
+        """Merge in ``changes``, unless the last merge had this ``name`` and so did it already.
 
         ``combine`` reduces any rows to one per key. It sees the changes and the stored rows of
-        their keys; all other rows of the blocks are copied as they are.
+        their keys. The other rows of those blocks are copied, without a join's shuffle if the
+        changes are few.
         """
-        self._finish_interrupted_merge()
-        if (self._merges / f"{name}.done").exists():
+        note = self._last_note()
+        if note["merge"] == name:
             return
-        incoming = materialize(combine(changes))
-        blocks = [row.block for row in incoming.select(self._block).distinct().collect()]
-        stored = self._data.read_partitions(self._schema, "block", blocks).drop("block")
-        keys = incoming.select(self._key)
-        merged = combine(stored.join(keys, self._key, "left_semi").unionByName(incoming))
-        self._write(stored.join(keys, self._key, "left_anti").unionByName(merged), self._staged)
-        (self._merges / f"{name}.staged").write_text()
-        self._publish(name)
-
-    def _finish_interrupted_merge(self) -> None:
-        notes = set(self._merges.names())
-        for name, _, state in (note.rpartition(".") for note in notes):
-            if state == "staged" and f"{name}.done" not in notes:
-                self._publish(name)
-
-    def _publish(self, name: str) -> None:
-        replace_partitions(self._staged.read_parquet(self._schema), self._data, "block")
-        (self._merges / f"{name}.done").write_text()
-
-    def _write(self, rows: DataFrame, folder: SharedPath) -> None:
-        blocked = rows.select("*", self._block).hint("rebalance", "block")
-        writer = blocked.write.option("partitionOverwriteMode", "static")
-        writer.parquet(str(folder), "overwrite", "block")
+        incoming = checkpointed(combine(changes))
+        sizes = dict(incoming.groupBy(self._block).count().collect())
+        in_use = {block: copy for block, copy in note["copies"].items() if block in sizes}
+        rows = incoming
+        if in_use:
+            stored, keys = self._read_blocks(in_use), incoming.select(self._key)
+            if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
+                keys = F.broadcast(keys)
+            merged = combine(stored.join(keys, self._key, "left_semi").unionByName(incoming))
+            rows = stored.join(keys, self._key, "left_anti").unionByName(merged)
+        spare = {block: 1 - in_use.get(block, 1) for block in sizes}
+        self._write(rows, to_second_place=[block for block, copy in spare.items() if copy])
+        self._add_note(name, note["copies"] | spare)
+
+    def _read_blocks(self, copies: dict[str, int]) -> DataFrame:
+        folders = [f"block={block}/copy={copy}" for block, copy in copies.items()]
+        return self._data.read_folders(self._schema, folders)
+
+    def _write(self, rows: DataFrame, to_second_place: list[str]) -> None:
+        blocks = rows.select(*self._schema.names, self._block).hint("rebalance", "block")
+        copy = F.col("block").isin(to_second_place).cast("int")
+        replace_partitions(blocks.withColumn("copy", copy), self._data, "block", "copy")
+
+    def _note_names(self) -> list[str]:
+        return [name for name in self._merges.names() if name.endswith(".json")]
+
+    def _last_note(self) -> dict:
+        names = self._note_names()
+        if not names:
+            return {"merge": None, "copies": {}}
+        return json.loads((self._merges / names[-1]).read_text())
+
+    def _add_note(self, name: str, copies: dict[str, int]) -> None:
+        note = self._merges / f"{len(self._note_names()):010d}.json"
+        note.publish_text(json.dumps({"merge": name, "copies": copies}))

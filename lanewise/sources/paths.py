@@ -52,13 +52,15 @@ class SharedPath:
         """The Parquet table here; no rows if nothing has been written yet."""
         return self.read_parquet(schema) if self.exists() else self._no_rows(schema)
 
-    def read_partitions(self, schema: StructType, column: str, values: list) -> DataFrame:
-        """Those of the named partitions that exist, without listing the files of any other."""
-        folders = [self / f"{column}={value}" for value in values]
-        present = [str(folder) for folder in folders if folder.exists()]
-        if not present:
-            return self._no_rows(schema)
-        return self.spark.read.schema(schema).option("basePath", self._location).parquet(*present)
+    def read_folders(self, schema: StructType, names: list[str]) -> DataFrame:
+        """The Parquet files in the named sub-folders, without listing those of any other."""
+        folders = [str(self / name) for name in names]
+        return self.spark.read.schema(schema).parquet(*folders) if names else self._no_rows(schema)
+
+    def replace_parquet(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the Parquet table here, and return them as read back."""
+        rows.write.parquet(self._location, "overwrite")
+        return self.read_parquet(rows.schema)
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -70,6 +72,13 @@ class SharedPath:
         with closing(self._file_system.create(self._path, True)) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, text: str) -> None:
+        """Write a new small file so that it appears whole or not at all."""
+        draft = SharedPath(self.spark, f"{self}.draft")
+        draft.write_text(text)
+        if self.exists() or not self._file_system.rename(draft._path, self._path):
+            raise FileExistsError(self._location)
+
     def stamp(self, milliseconds: int) -> None:
         """Set the modification time of this file."""
         self._file_system.setTimes(self._path, milliseconds, -1)

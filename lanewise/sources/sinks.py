@@ -18,10 +18,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     return folder
 
 
-def replace_partitions(rows: DataFrame, table: SharedPath, column: str) -> None:
+def replace_partitions(rows: DataFrame, table: SharedPath, *columns: str) -> None:
     """Rewrite the partitions of ``table`` that ``rows`` fall into, and leave the others alone."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(str(table))
+    writer.partitionBy(*columns).parquet(str(table))
 
 
 def append_unseen(rows: DataFrame, table: SharedPath, keys: list[str]) -> None:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lanewise.functions.players import each_player, has_won, is_named_account
+from lanewise.functions.players import each_side, side_accounts, side_won
 from lanewise.operators.ordering import top_k
-from lanewise.operators.versions import newest
 from lanewise.sources.keyed_table import KeyedTable
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
@@ -20,10 +19,9 @@ ACCOUNT_BLOCKS = 8
 _RECENT_RESULTS = """
     account_id long,
     results array<struct<
-        start_time: long, match_id: long, fetched_at: timestamp, player_slot: long, won: boolean
+        start_time: long, match_id: long, fetched_at: timestamp, won: boolean, batch: long
     >>
 """
-_RESULT_FIELDS = ("start_time", "match_id", "fetched_at", "player_slot", "won")
 
 
 def stream_account_form(
@@ -36,41 +34,45 @@ def stream_account_form(
 
 
 def writer(matches: DataFrame, folder: SharedPath) -> DataStreamWriter:
-    """Keep ``folder/recent_results`` current, and publish a batch's accounts to ``folder/changes``.
+    """Keep ``folder/recent_results`` current, and publish changed accounts to ``folder/changes``.
 
     Ten results per account are all the state there is: an older result can never return to the last
     ten, and each one remembers the fetch that it came from, so that only a later one corrects it.
+    An account is published whenever a batch has a row for one of its last ten matches.
     """
-    players = matches.select(
-        "start_time",
-        "match_id",
-        "fetched_at",
-        "radiant_win",
-        each_player("account_id", "player_slot"),
-    ).withColumn("won", has_won())
-    results = players.where(is_named_account(F.col("account_id")) & F.col("won").isNotNull())
-    singles = results.select("account_id", F.array(F.struct(*_RESULT_FIELDS)).alias("results"))
+    fetch = ["start_time", "match_id", "fetched_at"]
+    results = (
+        matches.dropna(subset="radiant_win")
+        .select(*fetch, "radiant_win", *side_accounts())
+        .select(*fetch, "radiant_win", each_side("accounts"))
+        .select(*fetch, side_won().alias("won"), F.explode("accounts").alias("account_id"))
+    )
     table = _recent_results(folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table.merge(f"batch-{batch_id}", batch, _keep_last_results)
-        accounts = batch.select("account_id").distinct()
-        changed = table.read().join(accounts, "account_id", "left_semi")
+        result = F.struct(*fetch, "won", F.lit(batch_id).cast("long").alias("batch"))
+        singles = batch.select("account_id", F.array(result).alias("results"))
+        table.merge(f"batch-{batch_id}", singles, _keep_last_results)
+        changed = table.read().where(F.array_contains("results.batch", batch_id))
         write_batch(_spell_form(changed), folder / "changes", batch_id)
 
-    return for_each_batch(singles, folder, update)
+    return for_each_batch(results, folder, update)
 
 
 def _keep_last_results(lists: DataFrame) -> DataFrame:
     """Reduce lists of results to one per account, oldest first. Only ten are ever gathered."""
-    results = newest(
-        lists.select("account_id", F.inline("results")),
-        ["account_id", "start_time", "match_id"],
-        F.struct("fetched_at", -F.col("player_slot")),
+    results = (
+        lists.select("account_id", F.inline("results"))
+        .groupBy("account_id", "start_time", "match_id")
+        .agg(
+            F.max("fetched_at").alias("fetched_at"),
+            F.max_by("won", "fetched_at").alias("won"),
+            F.max("batch").alias("batch"),
+        )
     )
     last = top_k(results, ["account_id"], [F.desc("start_time"), F.desc("match_id")], FORM_LENGTH)
-    gathered = F.sort_array(F.collect_list(F.struct(*_RESULT_FIELDS)))
-    return last.groupBy("account_id").agg(gathered.alias("results"))
+    result = F.struct(*results.drop("account_id").columns)
+    return last.groupBy("account_id").agg(F.sort_array(F.collect_list(result)).alias("results"))
 
 
 def _spell_form(accounts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_ingest_sequence_pages(
     """Stream the feed's pages into ``match_feed``, keeping the newest version of each match."""
     folder = output_folder(spark, output_dir) / "match_feed"
     catch_up(writer(stream_table(spark, data_dir, "sequence_responses"), folder))
-    matches = _matches(folder).read()
+    matches = feed_table(folder).read()
     return matches.select(
         "match_id",
         "response_id",
@@ -46,7 +46,7 @@ def writer(pages: DataFrame, folder: SharedPath) -> DataStreamWriter:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
             write_batch(rejections(parsed), folder / "rejected_pages", batch_id)
-            _matches(folder).merge(
+            feed_table(folder).merge(
                 f"batch-{batch_id}",
                 sequence_matches(parsed).withColumn("n_deliveries", F.lit(1)),
                 lambda versions: newest_versions(versions, n_deliveries=F.sum("n_deliveries")),
@@ -55,5 +55,6 @@ def writer(pages: DataFrame, folder: SharedPath) -> DataStreamWriter:
     return for_each_batch(parse_responses(pages, "sequence"), folder, ingest)
 
 
-def _matches(folder: SharedPath) -> KeyedTable:
+def feed_table(folder: SharedPath) -> KeyedTable:
+    """The whole matches that :func:`writer` keeps in ``folder``."""
     return match_table(folder / "matches", StructField("n_deliveries", LongType()))

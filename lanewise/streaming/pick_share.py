@@ -37,7 +37,6 @@ def writer(matches: DataFrame, heroes: DataFrame, folder: SharedPath) -> DataStr
     )
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
-        shares = pick_shares(totals, heroes).dropna(subset="hero_id")
-        shares.write.parquet(str(folder / "totals"), "overwrite")
+        (folder / "totals").replace_parquet(pick_shares(totals, heroes).dropna(subset="hero_id"))
 
     return for_each_batch(counts, folder, publish).outputMode("complete")

@@ -61,9 +61,7 @@ def write_batch(rows: DataFrame, table: SharedPath, batch_id: int) -> DataFrame:
 
     A batch that is run again replaces its own rows.
     """
-    partition = table / f"batch={batch_id}"
-    rows.write.parquet(str(partition), "overwrite")
-    return partition.read_parquet(rows.schema)
+    return (table / f"batch={batch_id}").replace_parquet(rows)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.functions.players import ANONYMOUS_ACCOUNT, ROLE_STATS
-from lanewise.operators.heroes import QUANTILES
 from lanewise.operators.servers import active_accounts
 from lanewise.plans import heroes, servers
 from tests.support.learning import catalogue_ids
@@ -32,7 +31,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     assert sorted(row[:3] for row in rows) == sorted((*key, len(samples[key])) for key in samples)
     for row in rows:
         values = np.array(samples[row.hero_id, row.stat])
-        for name, share in QUANTILES.items():
+        for name, share in {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             assert row[name] in values
             assert (values < row[name]).mean() <= share + 0.005
             assert (values <= row[name]).mean() >= share - 0.005

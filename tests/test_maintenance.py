@@ -7,6 +7,7 @@ import pytest
 
 from lanewise.operators import daily_totals
 from lanewise.operators.daily_totals import DailyHeroTotals
+from lanewise.operators.match_table import upserted_table
 from lanewise.plans import maintenance, quality
 from lanewise.schemas import TABLES
 from lanewise.sources import keyed_table
@@ -21,9 +22,9 @@ DAY = 86400
 ARCHIVE_COLUMNS = TABLES["match_archive"].names
 
 
-def write_one_row_and_stop(rows, table, column):
+def write_one_row_and_stop(rows, table, *columns):
     """A write that dies halfway, leaving a partition with most of its rows gone."""
-    replace_partitions(rows.limit(1), table, column)
+    replace_partitions(rows.limit(1), table, *columns)
     raise InterruptedError
 
 
@@ -45,13 +46,13 @@ def test_upsert_keeps_the_newest_version_whole(spark, data_dir, tmp_path):
 
     assert {row["action"] for row in expected} == {"inserted", "updated", "kept"}
     assert_same_rows(rows_of(result), [pick(row, result.columns) for row in expected])
-    table = spark.read.parquet(f"{tmp_path}/match_table/data").select(ARCHIVE_COLUMNS)
+    table = upserted_table(SharedPath(spark, tmp_path / "match_table")).read().select(ARCHIVE_COLUMNS)
     assert_same_rows(rows_of(table), [pick(row, ARCHIVE_COLUMNS) for row in expected])
     rejected = spark.read.parquet(f"{tmp_path}/rejected_pages")
     assert_same_rows(rows_of(rejected), decoded_responses(data_dir, "sequence")[1])
 
 
-def test_upsert_finishes_a_merge_that_was_stopped(spark, awkward_dir, tmp_path, monkeypatch):
+def test_upsert_survives_any_batches_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     archive = stored_rows(awkward_dir, "match_archive")
     pages = stored_rows(awkward_dir, "sequence_responses")
     first = write_tables(tmp_path / "first", match_archive=archive, sequence_responses=pages[1::2])
@@ -60,7 +61,8 @@ def test_upsert_finishes_a_merge_that_was_stopped(spark, awkward_dir, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(keyed_table, "replace_partitions", write_one_row_and_stop)
         maintenance.upsert_fetched_matches(spark, first, tmp_path / "out")
-    result = maintenance.upsert_fetched_matches(spark, second, tmp_path / "out")
+    maintenance.upsert_fetched_matches(spark, second, tmp_path / "out")
+    result = maintenance.upsert_fetched_matches(spark, first, tmp_path / "out")
 
     assert_same_rows(rows_of(result), [pick(row, result.columns) for row in upserted(awkward_dir)])
 

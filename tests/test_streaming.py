@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewise.jobs import all_jobs
+from lanewise.sources.paths import SharedPath
 from lanewise.streaming import (
     account_form,
     cluster_load,
@@ -86,8 +87,8 @@ def test_the_feed_table_holds_each_match_once(spark, data_dir, tmp_path):
     result = run_in_pieces(spark, match_feed, job, data_dir, "sequence_responses", tmp_path)
 
     assert_same_rows(rows_of(result), [pick(each, result.columns) for each in newest])
-    table = spark.read.parquet(f"{tmp_path}/out/match_feed/matches/data").select(*listed[0])
-    assert_same_rows(rows_of(table), [pick(each, listed[0]) for each in newest])
+    table = match_feed.feed_table(SharedPath(spark, tmp_path / "out/match_feed")).read()
+    assert_same_rows(rows_of(table.select(*listed[0])), [pick(each, listed[0]) for each in newest])
     rejected = spark.read.parquet(f"{tmp_path}/out/match_feed/rejected_pages").drop("batch")
     assert_same_rows(rows_of(rejected), decoded_responses(data_dir, "sequence")[1])
 
