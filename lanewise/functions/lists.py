@@ -1,7 +1,7 @@
 """Expressions on lists."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def fan_out(names: Sequence[str], *rows: Sequence[Column | str | int]) -> Column
     return F.inline(F.array(*map(record, rows)))
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names of those ``conditions`` that are true."""
+    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+
+
 def total_of(values: Column) -> Column:
     """The sum of the non-null whole numbers in a list; null if there are none."""
     nothing = F.lit(None).cast("long")

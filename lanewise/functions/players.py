@@ -24,8 +24,8 @@ EXTRA_ROLE_STATS = ("gold", "tower_damage", "hero_damage")
 def players_with(*fields: str) -> Column:
     """The ``players`` list cut down to ``fields``; a null player becomes one with null fields.
 
-    Spark reads the whole player struct as soon as two fields of an exploded player are used. Zipping
-    one list per field keeps the Parquet scan to the fields named here.
+    Spark reads the whole player struct as soon as two fields of an exploded player are used.
+    Zipping one list per field keeps the Parquet scan to the fields named here.
     """
     return F.arrays_zip(*[f"players.{field}" for field in fields]).alias("players")
 

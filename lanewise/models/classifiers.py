@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.sampling import is_test_match
+from lanewise.models.early_stopping import EarlyStopping
 from lanewise.models.training import training_set
 from lanewise.operators.vocabulary import Vocabulary
 from lanewise.sources.workspace import materialize
@@ -34,13 +35,13 @@ EVEN_ODDS = 0.5
 def team_perceptron(heroes: Vocabulary) -> Estimator:
     """A perceptron on one team's hero counts."""
     layers = [len(heroes), *TEAM_HIDDEN_LAYERS, 2]
-    return MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS)
+    return EarlyStopping(MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS))
 
 
 def matchup_perceptron(heroes: Vocabulary) -> Estimator:
     """A perceptron on the hero counts of both teams."""
     layers = [2 * len(heroes), *MATCHUP_HIDDEN_LAYERS, 2]
-    return MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS)
+    return EarlyStopping(MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS))
 
 
 def naive_bayes() -> Estimator:
@@ -61,11 +62,11 @@ class WinModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame) -> WinModel:
-        """Train on ``label`` and ``features``. The examples are read twice."""
+        """Train on rows of ``match_id``, ``label`` and ``features``, which are read twice."""
         n_examples = examples.count()
         if n_examples == 0:
             return cls(None)
-        training = training_set(examples.select("label", "features"), n_examples)
+        training = training_set(examples.select("match_id", "label", "features"), n_examples)
         if training.first().features.size == 0:
             return cls(None)
         classifier = estimator.fit(training)

@@ -31,10 +31,10 @@ SETTLED_SHARE = 0.01
 NEGLIGIBLE_SHARE = 0.1
 
 
-def squared_distance(stats: Sequence[str], centre: Sequence[Column | float]) -> Column:
-    """The squared Euclidean distance from a row's ``stats`` to ``centre``."""
-    gaps = [F.col(stat) - coordinate for stat, coordinate in zip(stats, centre, strict=True)]
-    return reduce(operator.add, (gap * gap for gap in gaps))
+def squared_distance(stats: Sequence[str], centre: Sequence[str | float]) -> Column:
+    """The squared Euclidean distance from a row's ``stats`` to numbers or to other columns."""
+    gaps = [f"({stat} - double({other}))" for stat, other in zip(stats, centre, strict=True)]
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
 def stat_vector(stats: Sequence[str]) -> Column:
@@ -114,7 +114,9 @@ class Clusters:
             predicted = self._model.transform(rows.select("*", stat_vector(stats)))
             group_no = constant_list(self._group_numbers, "array<int>")[F.col("prediction")]
             grouped = predicted.select(*rows.columns, group_no.alias("group_no"))
-        return grouped.withColumn("squared_error", squared_distance(stats, self.centre_columns()))
+        error = squared_distance(stats, [f"centre_{stat}" for stat in stats])
+        centred = grouped.select("*", *self.centre_columns())
+        return centred.select(*grouped.columns, error.alias("squared_error"))
 
     def centre_columns(self) -> list[Column]:
         """The centre of a row's ``group_no``, as one ``centre_<stat>`` column per statistic."""

@@ -1,0 +1,50 @@
+"""Stopping a perceptron's training once it starts to learn its matches by heart."""
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import (
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.functions.sampling import is_validation_match
+
+ITERATIONS_PER_CHECK = 20
+_LEAST_PROBABILITY = 1e-15
+
+
+class EarlyStopping(Estimator):
+    """Trains ``perceptron`` for as many of its ``maxIter`` iterations as help on unseen matches.
+
+    A tenth of the training matches is kept aside, so the examples need their ``match_id``. Training
+    goes on, from the weights so far, while the log loss on that tenth falls by more than the
+    perceptron's tolerance. Every iteration saved is also a pass over the data saved.
+    """
+
+    def __init__(self, perceptron: MultilayerPerceptronClassifier) -> None:
+        super().__init__()
+        self.perceptron = perceptron
+
+    def _fit(self, dataset: DataFrame) -> MultilayerPerceptronClassificationModel:
+        training = dataset.where(~is_validation_match())
+        validation = dataset.where(is_validation_match())
+        if training.isEmpty() or validation.isEmpty():
+            return self.perceptron.fit(dataset)
+        stage = self.perceptron.copy()
+        best, least_loss = None, float("inf")
+        for remaining in range(self.perceptron.getMaxIter(), 0, -ITERATIONS_PER_CHECK):
+            model = stage.setMaxIter(min(remaining, ITERATIONS_PER_CHECK)).fit(training)
+            loss = _log_loss(model.transform(validation))
+            if loss > least_loss - self.perceptron.getTol():
+                break
+            best, least_loss = model, loss
+            stage.setInitialWeights(model.weights)
+        return best
+
+
+def _log_loss(scored: DataFrame) -> float:
+    of_true_label = F.get(vector_to_array("probability"), "label")
+    surprise = -F.log(F.greatest(of_true_label, F.lit(_LEAST_PROBABILITY)))
+    return scored.agg(F.avg(surprise)).first()[0]

@@ -31,9 +31,9 @@ class MatchupModel:
     def fit(
         cls, drafts: DataFrame, heroes: DataFrame, estimator: Estimator | None = None
     ) -> MatchupModel:
-        """Train on rows of ``radiant``, ``dire`` and ``radiant_win``; by default a perceptron."""
+        """Train on drafts with their ``match_id`` and ``radiant_win``; by default a perceptron."""
         vocabulary = Vocabulary.of(heroes)
-        stored = materialize(drafts.select("radiant", "dire", "radiant_win"))
+        stored = materialize(drafts.select("match_id", "radiant", "dire", "radiant_win"))
         examples = mirrored_examples(stored, vocabulary)
         return cls(vocabulary, WinModel.fit(estimator or matchup_perceptron(vocabulary), examples))
 

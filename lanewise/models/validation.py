@@ -86,6 +86,16 @@ def best_model(accuracies: DataFrame) -> DataFrame:
     return means.orderBy(F.desc("mean_accuracy"), "model").limit(1)
 
 
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of ``win_probability``, the mean of those probabilities and the true win rate."""
+    band = F.least(F.floor(F.col("win_probability") * bands), F.lit(bands - 1))
+    return predictions.groupBy((band / bands).alias("from_probability")).agg(
+        F.count("*").alias("n_examples"),
+        F.avg("win_probability").alias("predicted_rate"),
+        F.avg("label").alias("win_rate"),
+    )
+
+
 def backtest(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """Accuracy and log loss of naive Bayes in each week, trained on all weeks before it.
 

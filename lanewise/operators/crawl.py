@@ -1,4 +1,4 @@
-"""The state of the crawl: which matches are known, from where, and which are still to be fetched."""
+"""The state of the crawl: which matches are known, from where, and which are still missing."""
 
 from functools import reduce
 from itertools import pairwise
@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.players import player_count, upgrade_count
-from lanewise.functions.times import start_date
+from lanewise.functions.times import HOUR, start_date
 from lanewise.operators.versions import latest_matches
 
+DELAY_LIMIT_HOURS = (2, 6, 24, 168)
+
 # Sequence numbers are compared in nested blocks of 2**21, 2**42 and 2**64 numbers.
 _BLOCK_BITS = (0, 21, 42, 64)
 
@@ -63,6 +65,21 @@ def fetch_backlog(summaries: DataFrame, matches: DataFrame, details: DataFrame)
     )
 
 
+def fetch_delays(matches: DataFrame) -> DataFrame:
+    """Per start date, how many matches were first fetched within each time of their start."""
+    delay = F.unix_seconds(F.min("fetched_at")) - F.min_by("start_time", "fetched_at")
+    firsts = matches.groupBy("match_id").agg(
+        F.min_by("start_time", "fetched_at").alias("start_time"), delay.alias("delay")
+    )
+    in_time = [
+        F.count_if(F.col("delay") <= hours * HOUR).alias(f"within_{hours}_hours")
+        for hours in DELAY_LIMIT_HOURS
+    ]
+    return firsts.groupBy(start_date()).agg(
+        F.count("*").alias("n_matches"), *in_time, F.max("delay").alias("longest_delay")
+    )
+
+
 def compacted(matches: DataFrame) -> DataFrame:
     """The latest copy of each match, whole, with its start date and how often it was stored."""
     counts = matches.groupBy("match_id").agg(
@@ -76,7 +93,8 @@ def known_matches(matches: DataFrame, details: DataFrame, summaries: DataFrame)
 
     The three sources are stacked and reduced in one shuffle, instead of being joined.
     """
-    header = ["start_time", "lobby_type", F.nullif(player_count(), F.lit(0)).alias("n_players")]
+    n_players = F.when(player_count() > 0, player_count()).alias("n_players")
+    header = ["start_time", "lobby_type", n_players]
     outcome = [*header, "radiant_win", "duration"]
     sources = {
         "archive": (matches, outcome),

@@ -34,7 +34,7 @@ class DailyHeroTotals:
     A load writes the versions that it brings into force, each beside the one it replaces, to its
     own part of ``versions``, and what that adds and takes away to its own part of ``changes``. The
     dates that it changes are then summed again into ``totals``, and ``loads`` notes it as finished.
-    Each write depends only on the load and on finished ones, so an unfinished load is simply redone.
+    Each write depends only on the load and on finished ones, so an unfinished load is redone.
     """
 
     def __init__(self, folder: SharedPath) -> None:
@@ -88,7 +88,7 @@ def _replacements(matches: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _changes(replacements: DataFrame) -> DataFrame:
-    """Per date and hero, the counts of the new versions less those of the old, where they differ."""
+    """Per date and hero, the new versions' counts less the old ones', where they differ."""
 
     def net_count(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("sign")).otherwise(0))

@@ -150,7 +150,7 @@ def stat_profiles(matches: DataFrame, heroes: DataFrame) -> DataFrame:
 
 
 def stat_histograms(players: DataFrame, heroes: DataFrame, stats: Sequence[str]) -> DataFrame:
-    """Per catalogued hero, ``stat`` and ``value``, the ``running`` and ``total`` count of players."""
+    """Per catalogued hero, ``stat`` and ``value``, the ``running`` and ``total`` count."""
     values = players.unpivot("hero_id", list(stats), "stat", "value").dropna(subset="value")
     histograms = only_catalogued(values.groupBy("hero_id", "stat", "value").count(), heroes)
     return running_total(histograms, ["hero_id", "stat"], "value", "count")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import ids_text, is_first_occurrence
@@ -20,14 +20,7 @@ FREQUENT_SET_ONE_IN = 500
 def win_rates(matches: DataFrame, items: DataFrame) -> DataFrame:
     """How many players held each item of the catalogue, in how many slots, and how many won."""
     players = _decided_players(matches)
-    slots = players.select("won", "items", F.posexplode("items").alias("place", "item_id"))
-    is_holder = is_first_occurrence("items", "item_id", "place")
-    totals = slots.groupBy("item_id").agg(
-        F.count_if(is_holder).alias("holders"),
-        F.count("*").alias("copies"),
-        F.count_if(is_holder & F.col("won")).alias("wins"),
-    )
-    every_item = items.select(F.col("id").alias("item_id"), "name").join(totals, "item_id", "left")
+    every_item = _item_names(items).join(_count_holders(players), "item_id", "left")
     return every_item.fillna(0, ["holders", "copies", "wins"]).select(
         "*",
         F.try_divide("wins", "holders").alias("win_rate"),
@@ -49,6 +42,29 @@ def top_builds(matches: DataFrame, heroes: DataFrame, n: int = 5) -> DataFrame:
     return only_catalogued(ranked, heroes).select("hero_id", "place", "build", "games", "wins")
 
 
+def signature_items(
+    matches: DataFrame, heroes: DataFrame, items: DataFrame, n: int = 3
+) -> DataFrame:
+    """For each hero, the ``n`` items whose ``hold_rate`` lies furthest above the ``usual_rate``.
+
+    The usual rate is that among the players of all catalogued heroes.
+    """
+    players = _decided_players(matches, "hero_id")
+    games = only_catalogued(players.groupBy("hero_id").agg(F.count("*").alias("games")), heroes)
+    all_holders = F.sum("holders").over(Window.partitionBy("item_id"))
+    rates = (
+        _count_holders(players, "hero_id")
+        .join(games, "hero_id")
+        .withColumn("hold_rate", F.col("holders") / F.col("games"))
+        .withColumn("usual_rate", all_holders / games.agg(F.sum("games")).scalar())
+    )
+    named = rates.join(_item_names(items), "item_id")
+    ranked = top_k(named, ["hero_id"], [F.col("usual_rate") - F.col("hold_rate"), "item_id"], n)
+    return ranked.select(
+        "hero_id", "place", "item_id", "name", "holders", "wins", "hold_rate", "usual_rate"
+    )
+
+
 def frequent_sets(
     matches: DataFrame, items: DataFrame, one_in: int = FREQUENT_SET_ONE_IN
 ) -> DataFrame:
@@ -102,6 +118,20 @@ def _grow(offers: DataFrame, steps: list[tuple[int, int, int]]) -> DataFrame:
     return grown.where(F.col("item") > F.col("greatest")).drop("greatest")
 
 
+def _count_holders(players: DataFrame, *groups: str) -> DataFrame:
+    slots = players.select("*", F.posexplode("items").alias("place", "item_id"))
+    is_holder = is_first_occurrence("items", "item_id", "place")
+    return slots.groupBy(*groups, "item_id").agg(
+        F.count_if(is_holder).alias("holders"),
+        F.count("*").alias("copies"),
+        F.count_if(is_holder & F.col("won")).alias("wins"),
+    )
+
+
+def _item_names(items: DataFrame) -> DataFrame:
+    return items.select(F.col("id").alias("item_id"), "name")
+
+
 def _decided_players(matches: DataFrame, *fields: str) -> DataFrame:
     players = matches.select("radiant_win", each_player("player_slot", *ITEM_SLOTS, *fields))
     decided = players.where(has_won().isNotNull())

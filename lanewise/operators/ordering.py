@@ -48,7 +48,7 @@ def ordered_slices(rows: DataFrame, key: str, order: list[Column | str]) -> Data
 
 
 def number_rows(rows: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
-    """Add each row's zero-based ``row_no`` among the rows of its key, and their count ``n_rows``."""
+    """Add each row's zero-based ``row_no`` within its key, and that key's ``n_rows``."""
     sliced = materialize(ordered_slices(rows, key, order))
     group = Window.partitionBy(key)
     sizes = sliced.groupBy(key, "slice").count()

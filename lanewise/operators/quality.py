@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.lists import has_repeats
+from lanewise.functions.lists import has_repeats, names_where
 from lanewise.functions.players import (
     NO_HERO,
     NO_ITEM,
@@ -23,8 +23,7 @@ _SHARED_HEADER = ("match_seq_num", "start_time", "lobby_type")
 
 def with_broken_rules(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """Add ``rules``, the names of the rules that a match breaks. It is empty for a sound match."""
-    names = [F.when(broken, rule) for rule, broken in _rules(Vocabulary.of(heroes)).items()]
-    return matches.withColumn("rules", F.array_compact(F.array(*names)))
+    return matches.withColumn("rules", names_where(_rules(Vocabulary.of(heroes))))
 
 
 def uncatalogued_ids(matches: DataFrame, heroes: DataFrame, items: DataFrame) -> DataFrame:

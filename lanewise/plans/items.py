@@ -19,3 +19,9 @@ def top_item_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of items that at least one in 500 players with any items holds."""
     return items.frequent_sets(*read_tables(spark, data_dir, "match_archive", "shop_items"))
+
+
+def hero_signature_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three items that most set each hero's inventories apart from everyone's."""
+    tables = read_tables(spark, data_dir, "match_archive", "heroes", "shop_items")
+    return items.signature_items(*tables)

@@ -19,34 +19,38 @@ def win_by_team(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Train and test a perceptron that predicts a team's win from its own heroes."""
+    output = Output(spark, output_dir, overwrite)
     trial = prediction.by_team(*read_tables(spark, data_dir, "match_archive", "heroes"))
-    return record_trial(trial, Output(spark, output_dir, overwrite)).drop("win_probability")
+    return record_trial(trial, output).drop("win_probability")
 
 
 def win_by_both_teams(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Train and test a perceptron that picks the winner of two lineups, on Radiant's wins."""
+    output = Output(spark, output_dir, overwrite)
     matches, heroes = read_tables(spark, data_dir, "match_archive", "heroes")
     trial = prediction.by_both_teams(matches, heroes, radiant_wins_only=True)
-    return record_trial(trial, Output(spark, output_dir, overwrite)).drop("win_probability")
+    return record_trial(trial, output).drop("win_probability")
 
 
 def win_by_both_teams_bayes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """The two-lineup model with naive Bayes, which trains in one pass, for the perceptron."""
+    output = Output(spark, output_dir, overwrite)
     matches, heroes = read_tables(spark, data_dir, "match_archive", "heroes")
     trial = prediction.by_both_teams(matches, heroes, naive_bayes(), radiant_wins_only=True)
-    return record_trial(trial, Output(spark, output_dir, overwrite))
+    return record_trial(trial, output)
 
 
 def win_by_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Train and test a random forest that predicts a player's win from their six item slots."""
+    output = Output(spark, output_dir, overwrite)
     trial = prediction.by_items(*read_tables(spark, data_dir, "match_archive", "shop_items"))
-    return record_trial(trial, Output(spark, output_dir, overwrite)).drop("win_probability")
+    return record_trial(trial, output).drop("win_probability")
 
 
 def item_importance(
@@ -58,8 +62,8 @@ def item_importance(
     ``accuracy.json``.
     """
     matches, items = read_tables(spark, data_dir, "match_archive", "shop_items")
-    trial = prediction.by_items(matches, items)
     output = Output(spark, output_dir, overwrite)
+    trial = prediction.by_items(matches, items)
     output.report("accuracy", accuracy(trial.predictions.where("is_test")))
     return prediction.item_importances(trial.model, items).orderBy("place")
 
@@ -80,6 +84,20 @@ def win_model_cross_validation(
     return scores
 
 
+def win_model_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Whether the two-lineup perceptron's probabilities can be taken at face value.
+
+    It trains on matches that either side won, and writes ``predictions`` and ``accuracy.json``.
+    Returns the predicted and the true win rate of the held-out examples in ten probability bands.
+    """
+    output = Output(spark, output_dir, overwrite)
+    trial = prediction.by_both_teams(*read_tables(spark, data_dir, "match_archive", "heroes"))
+    held_out = record_trial(trial, output).where("is_test")
+    return validation.calibration(held_out).orderBy("from_probability")
+
+
 def win_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How naive Bayes would have done in each week, had it been trained on the weeks before."""
     return validation.backtest(*read_tables(spark, data_dir, "match_archive", "heroes"))

@@ -9,7 +9,7 @@ from lanewise.operators import crawl, quality
 from lanewise.operators.versions import latest_matches
 from lanewise.sources.census import field_census
 from lanewise.sources.documents import rejections
-from lanewise.sources.responses import RESPONSE_KINDS, parse_responses
+from lanewise.sources.responses import RESPONSE_KINDS, paging_faults, parse_responses
 from lanewise.sources.sinks import Output
 from lanewise.sources.tables import read_table, read_tables
 from lanewise.sources.workspace import cached
@@ -82,3 +82,14 @@ def detail_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches seen in history listings whose outcome has still to be fetched."""
     tables = read_tables(spark, data_dir, "match_summaries", "match_archive", "match_details")
     return crawl.fetch_backlog(*tables)
+
+
+def fetch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each day's matches reached the archive, to tell when a day's figures are final."""
+    return crawl.fetch_delays(read_table(spark, data_dir, "match_archive"))
+
+
+def history_paging_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history pages with impossible counters, after which a crawler may have missed matches."""
+    pages = read_table(spark, data_dir, "history_responses")
+    return paging_faults(parse_responses(pages, "history"))

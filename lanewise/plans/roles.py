@@ -48,9 +48,10 @@ def hero_count_clusters(
     All centres and their sizes go to ``cluster_centres.json``.
     """
     matches, heroes = read_tables(spark, data_dir, "match_archive", "heroes")
+    output = Output(spark, output_dir, overwrite)
     players = roles.performances(matches)
     clusters = Points.of(players, ROLE_STATS).cluster(heroes.count())
-    Output(spark, output_dir, overwrite).report("cluster_centres", clusters.summary())
+    output.report("cluster_centres", clusters.summary())
     return roles.hero_splits(clusters, players, heroes)
 
 
@@ -77,9 +78,10 @@ def role_count_selection(
 
     The total squared error for each number of roles goes to ``error_by_role_count.json``.
     """
+    output = Output(spark, output_dir, overwrite)
     centres = roles.compare_role_counts(_performances(spark, data_dir))
     errors = centres.groupBy("k").agg(F.sum("squared_error").alias("squared_error")).orderBy("k")
-    Output(spark, output_dir, overwrite).report("error_by_role_count", errors)
+    output.report("error_by_role_count", errors)
     return centres
 
 

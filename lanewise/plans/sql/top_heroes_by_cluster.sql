@@ -7,7 +7,8 @@ WITH counts AS (
     GROUP BY cluster, p.hero_id
 )
 SELECT
-    cluster, row_number() OVER (PARTITION BY cluster ORDER BY picks DESC, hero_id)::INTEGER AS place,
+    cluster,
+    row_number() OVER (PARTITION BY cluster ORDER BY picks DESC, hero_id)::INTEGER AS place,
     hero_id, localized_name, picks, "percent"
 FROM counts JOIN heroes ON id = hero_id
 QUALIFY place <= 10

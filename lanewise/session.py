@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     # costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of the default 4096 raw payloads can take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streaming state goes to disk instead of the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,7 +21,8 @@ DEFAULT_SETTINGS = {
 
 def get_session(app_name: str = "lanewise") -> SparkSession:
     """The running session, or a new one, with :data:`DEFAULT_SETTINGS` filled in."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     chosen = spark.conf.getAll
     for setting, value in DEFAULT_SETTINGS.items():
         if setting not in chosen:

@@ -35,7 +35,9 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, one per key, unless it was started before."""
         if not self._note_names():
-            self._write(rows, to_second_place=[])
+            # A static overwrite also clears whatever an unfinished attempt has left.
+            writer = self._placed(rows, []).write.option("partitionOverwriteMode", "static")
+            writer.parquet(str(self._data), "overwrite", ["block", "copy"])
             self._add_note("create", dict.fromkeys(self._data.partition_values("block"), 0))
 
     def merge(
@@ -61,17 +63,17 @@ class KeyedTable:
             merged = combine(stored.join(keys, self._key, "left_semi").unionByName(incoming))
             rows = stored.join(keys, self._key, "left_anti").unionByName(merged)
         spare = {block: 1 - in_use.get(block, 1) for block in sizes}
-        self._write(rows, to_second_place=[block for block, copy in spare.items() if copy])
+        placed = self._placed(rows, [block for block, copy in spare.items() if copy == 1])
+        replace_partitions(placed, self._data, "block", "copy")
         self._add_note(name, note["copies"] | spare)
 
     def _read_blocks(self, copies: dict[str, int]) -> DataFrame:
         folders = [f"block={block}/copy={copy}" for block, copy in copies.items()]
         return self._data.read_folders(self._schema, folders)
 
-    def _write(self, rows: DataFrame, to_second_place: list[str]) -> None:
+    def _placed(self, rows: DataFrame, in_second_place: list[str]) -> DataFrame:
         blocks = rows.select(*self._schema.names, self._block).hint("rebalance", "block")
-        copy = F.col("block").isin(to_second_place).cast("int")
-        replace_partitions(blocks.withColumn("copy", copy), self._data, "block", "copy")
+        return blocks.withColumn("copy", F.col("block").isin(in_second_place).cast("int"))
 
     def _note_names(self) -> list[str]:
         return [name for name in self._merges.names() if name.endswith(".json")]

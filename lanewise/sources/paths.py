@@ -33,6 +33,10 @@ class SharedPath:
         """Whether there is a plain file here."""
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -85,6 +89,10 @@ class SharedPath:
         if self._file_system.getFileStatus(self._path).getModificationTime() != milliseconds:
             raise OSError(f"the file system of {self} cannot set modification times")
 
+    def expire_at_exit(self) -> None:
+        """Have a folder that this application has just made removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         # The limit lets the optimizer see that the table is empty.
         return self.spark.createDataFrame([], schema).limit(0)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.lists import names_where
 from lanewise.functions.records import is_complete
 from lanewise.schemas import (
     DETAIL_RESPONSE,
@@ -43,6 +44,21 @@ def detail_matches(parsed: DataFrame) -> DataFrame:
     return valid.select("response_id", "fetched_at", "document.result.*")
 
 
+def paging_faults(parsed: DataFrame) -> DataFrame:
+    """The valid history pages whose counters cannot be right, one row per page and ``fault``."""
+    pages = parsed.select(
+        "response_id",
+        *[f"document.result.{counter}" for counter in PAGING_COUNTERS],
+        F.array_size("document.result.matches").alias("n_listed"),
+    )
+    faults = {
+        "miscounted": F.col("num_results") != F.col("n_listed"),
+        "exceeds_total": F.col("n_listed") + F.col("results_remaining") > F.col("total_results"),
+        "negative": F.least(*PAGING_COUNTERS) < 0,
+    }
+    return pages.withColumn("fault", F.explode(names_where(faults)))
+
+
 def flatten(rows: DataFrame, records: str, place: str) -> DataFrame:
     """Replace the list ``records`` by one row per record, numbered from 0 in ``place``.
 

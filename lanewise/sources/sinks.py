@@ -31,13 +31,18 @@ def append_unseen(rows: DataFrame, table: SharedPath, keys: list[str]) -> None:
 
 
 class Output:
-    """A job's output folder. Each result has a name in it, and is replaced only on request."""
+    """A job's output folder, in which each result has a name.
+
+    A folder that holds anything is refused at once, before any work is done, unless ``overwrite``
+    is given. Even then only the job's own results are replaced.
+    """
 
     def __init__(
         self, spark: SparkSession, output_dir: str | None = None, overwrite: bool = False
     ) -> None:
         self.folder = output_folder(spark, output_dir)
-        self._overwrite = overwrite
+        if not overwrite and self.folder.names():
+            raise FileExistsError(f"{self.folder} is not empty; choose another folder or overwrite")
         self._mode = "overwrite" if overwrite else "errorifexists"
 
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -83,11 +88,8 @@ class Output:
 
     def report(self, name: str, figures: DataFrame) -> DataFrame:
         """Compute figures whose number does not grow with the data; log, write and return them."""
-        path = self.folder / f"{name}.json"
-        if not self._overwrite and path.exists():
-            raise FileExistsError(str(path))
         computed = figures.toArrow()
         text = "".join(json.dumps(row, default=str) + "\n" for row in computed.to_pylist())
-        path.write_text(text)
+        (self.folder / f"{name}.json").write_text(text)
         logger.info("%s:\n%s", name, text.rstrip())
         return figures.sparkSession.createDataFrame(computed, figures.schema)

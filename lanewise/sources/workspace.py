@@ -25,9 +25,7 @@ def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(str(folder))
-    return folder.read_parquet(rows.schema)
+    return _write_scratch(rows).read_parquet(rows.schema)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -40,8 +38,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def split_by_date(rows: DataFrame, column: str) -> dict[str, DataFrame]:
     """The rows of each date in ``column``, oldest first, at the cost of one pass over ``rows``."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.partitionBy(column).parquet(str(folder))
+    folder = _write_scratch(rows, partition_by=column)
     schema = rows.drop(column).schema
     return {
         date: (folder / f"{column}={date}").read_parquet(schema)
@@ -76,6 +73,14 @@ def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _write_scratch(rows: DataFrame, partition_by: str | None = None) -> SharedPath:
+    """Write to a folder that did not exist before, and that goes when the application ends."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(str(folder), "errorifexists", partition_by)
+    folder.expire_at_exit()
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if configured:

@@ -10,7 +10,7 @@ from lanewise.functions.times import HOUR
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
 from lanewise.sources.tables import read_tables
-from lanewise.streaming.runtime import catch_up, resumable, stream_in_fetch_order
+from lanewise.streaming.runtime import catch_up, resumable, streams_in_fetch_order
 
 # A sighting and a full match are paired if they were fetched at most this many hours apart.
 MAX_HOURS_APART = 6
@@ -35,15 +35,12 @@ def stream_summary_outcomes(
     """
     folder = output_folder(spark, output_dir) / "summary_outcomes"
     summaries, matches = read_tables(spark, data_dir, "match_summaries", "match_archive")
-    sightings = summaries.select(*_FETCH, *_SUMMARY_FIELDS)
-    results = matches.select(*_FETCH, *_ARCHIVE_FIELDS)
-    catch_up(
-        writer(
-            stream_in_fetch_order(sightings, folder / "ordered_summaries"),
-            stream_in_fetch_order(results, folder / "ordered_matches"),
-            folder,
-        )
+    streams = streams_in_fetch_order(
+        folder / "ordered",
+        summaries=summaries.select(*_FETCH, *_SUMMARY_FIELDS),
+        matches=matches.select(*_FETCH, *_ARCHIVE_FIELDS),
     )
+    catch_up(writer(*streams, folder))
     return (folder / "pairs").read_parquet_or_empty(StructType.fromDDL(_PAIRS))
 
 

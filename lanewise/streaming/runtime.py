@@ -1,5 +1,6 @@
 """Reading stored tables as streams, and running a stream over what has arrived."""
 
+import math
 import time
 from collections.abc import Callable
 
@@ -11,37 +12,38 @@ from lanewise.schemas import TABLES
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.tables import table_path
 
-# A backlog is worked off in batches of about this many bytes of input per core.
+# A backlog is worked off in batches of about this many bytes of input per core; fewer where every
+# row of a batch passes through the state store.
 BATCH_BYTES_PER_CORE = 128 * 1024**2
+STATEFUL_BYTES_PER_CORE = 8 * 1024**2
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream of its files, in the order in which they arrived."""
     path = table_path(spark, data_dir, name)
-    reader = _reader(spark, TABLES[name])
+    reader = _reader(spark, TABLES[name], _batch_bytes(spark, BATCH_BYTES_PER_CORE))
     if path.is_file():
         # A stream watches a folder, so a table that is one file is picked out of its parent.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(str(data_dir))
     return reader.parquet(str(path))
 
 
-def stream_in_fetch_order(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    """Stored rows as a stream in order of ``fetched_at``, for backfilling a job with watermarks.
+def streams_in_fetch_order(folder: SharedPath, **tables: DataFrame) -> list[DataFrame]:
+    """Stored tables as streams in order of ``fetched_at``, to backfill a job that has watermarks.
 
-    A stored table has no order, and a watermark would drop whatever came too late in it. So the
-    rows are sorted into files in ``folder``, which are dated in that order. A folder that was
-    filled before is streamed as it is.
+    A stored table has no order, and a watermark would drop whatever came too late in it. So each
+    is sorted into files in ``folder``, unless an earlier run did that. Every batch takes the same
+    share of each table, which keeps the streams about level in time and their state small.
     """
-    is_ready = folder / "_ORDERED"
-    if not is_ready.exists():
-        rows.repartitionByRange("fetched_at").write.parquet(str(folder), "overwrite")
-        files = [name for name in folder.names() if name.startswith("part-")]
-        now = int(time.time())
-        for name in files:
-            task_no = int(name.split("-")[1])
-            (folder / name).stamp(1000 * (now - len(files) + task_no))
-        is_ready.write_text()
-    return _reader(rows.sparkSession, rows.schema).parquet(str(folder))
+    spark = folder.spark
+    for name, rows in tables.items():
+        _store_in_fetch_order(rows, folder / name)
+    sizes = {name: (folder / name).size() for name in tables}
+    batches = math.ceil(sum(sizes.values()) / _batch_bytes(spark, STATEFUL_BYTES_PER_CORE))
+    return [
+        _reader(spark, rows.schema, math.ceil(sizes[name] / batches)).parquet(str(folder / name))
+        for name, rows in tables.items()
+    ]
 
 
 def for_each_batch(
@@ -69,6 +71,23 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def _store_in_fetch_order(rows: DataFrame, folder: SharedPath) -> None:
+    """Write one file per range of times, dated in that order. Copies would all share one range."""
+    is_ready = folder / "_ORDERED"
+    if is_ready.exists():
+        return
+    folder.replace_parquet(rows.distinct().repartitionByRange("fetched_at", "match_id"))
+    files = [name for name in folder.names() if name.startswith("part-")]
+    first_second = int(time.time()) - len(files)
+    for name in files:
+        range_no = int(name.split("-")[1])
+        (folder / name).stamp(1000 * (first_second + range_no))
+    is_ready.write_text()
+
+
+def _batch_bytes(spark: SparkSession, per_core: int) -> int:
+    return per_core * spark.sparkContext.defaultParallelism
+
+
+def _reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)

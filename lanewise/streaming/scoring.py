@@ -30,7 +30,7 @@ def stream_win_scoring(
     saved = folder / "win_model"
     if not MatchupModel.is_saved(saved):
         matches, heroes = read_tables(spark, data_dir, "match_archive", "heroes")
-        decided = drafts(matches.dropna(subset="radiant_win"), "radiant_win")
+        decided = drafts(matches.dropna(subset="radiant_win"), "match_id", "radiant_win")
         MatchupModel.fit(decided, heroes, naive_bayes()).save(saved, overwrite=True)
     summaries = stream_table(spark, data_dir, "match_summaries")
     catch_up(writer(summaries, MatchupModel.load(saved), folder))

@@ -9,7 +9,9 @@ WITH results AS (
 ),
 last_ten AS (
     SELECT * FROM results
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY start_time DESC, match_id DESC) <= 10
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id ORDER BY start_time DESC, match_id DESC
+    ) <= 10
 )
 SELECT
     account_id, string_agg(if(won, 'W', 'L'), '' ORDER BY start_time, match_id) AS form,

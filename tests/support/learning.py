@@ -76,5 +76,6 @@ def moved(points, centres):
 
 
 def assert_settled(points, centres):
-    error, next_error = (nearest(points, each)[1].sum() for each in (centres, moved(points, centres)))
-    assert next_error >= 0.99 * error
+    _, errors = nearest(points, centres)
+    _, next_errors = nearest(points, moved(points, centres))
+    assert next_errors.sum() >= 0.99 * errors.sum()

@@ -130,7 +130,7 @@ def test_the_command_line_lists_every_job(command_line):
     assert [line.split()[0] for line in command_line("jobs").splitlines()] == list(all_jobs())
 
 
-def test_the_command_line_runs_a_job_and_saves_its_result(spark, command_line, sample_dir, tmp_path):
+def test_the_command_line_saves_the_result_of_a_job(spark, command_line, sample_dir, tmp_path):
     saved = tmp_path / "top"
 
     printed = command_line("run", "most_played_heroes", "--data", sample_dir, "--save", saved)

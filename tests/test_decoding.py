@@ -1,12 +1,15 @@
 """The JSON readers agree with a plain-Python decoder on sound and on damaged payloads."""
 
+import json
+import random
 from collections import Counter
 
 import pytest
 
 from lanewise import schemas
 from lanewise.plans import ingest, quality
-from lanewise.sources.responses import RESPONSE_KINDS
+from lanewise.sources.responses import RESPONSE_KINDS, parse_responses
+from lanewise.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.decoding import (
     Rejected,
@@ -16,7 +19,7 @@ from tests.support.decoding import (
     typed,
     whole_number,
 )
-from tests.support.records import stored_rows
+from tests.support.records import stored_rows, write_tables
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
@@ -163,3 +166,42 @@ def test_census_counts_every_member_at_any_depth(spark, data_dir):
     result = quality.payload_field_census(spark, data_dir)
 
     assert sorted(result.collect()) == sorted((*key, values[key], payloads[key]) for key in values)
+
+
+def test_impossible_paging_counters_are_named(spark, tmp_path):
+    def page(response_id, listed, *counters):
+        result = dict(zip(schemas.PAGING_COUNTERS, counters, strict=True), status=1)
+        result["matches"] = [dict.fromkeys(schemas.SUMMARY.names, 0) | {"players": []}] * listed
+        return {"response_id": response_id, "payload": json.dumps({"result": result})}
+
+    pages = [page(1, 2, 2, 9, 7), page(2, 2, 3, 9, 0), page(3, 2, 1, 9, 8), page(4, 0, 0, 0, -1)]
+    data_dir = write_tables(tmp_path, history_responses=[*pages, {"response_id": 5}])
+
+    faults = quality.history_paging_faults(spark, data_dir).select("response_id", "fault")
+
+    expected = [(2, "miscounted"), (3, "exceeds_total"), (3, "miscounted"), (4, "negative")]
+    assert sorted(faults.collect()) == expected
+
+
+def test_random_damage_is_told_apart_as_plain_python_does(spark, tmp_path):
+    draw = random.Random(11)
+    seat = {"account_id": 7, "player_slot": 1.0, "hero_id": 2e1}
+    summary = dict.fromkeys(schemas.SUMMARY.names, 5) | {"players": [seat], "note": {"a": ["é\\"]}}
+    counters = dict.fromkeys(("status", *schemas.PAGING_COUNTERS), 1)
+    sound = json.dumps({"result": counters | {"matches": [summary]}})
+
+    def damaged():
+        """A made-up page with up to three characters deliberately replaced."""
+        place = draw.randrange(len(sound) + 1)
+        insert = draw.choice([*'{}[]",:.-+eE0 \\/\t\x00', "", "null", '"players":1,'])
+        return sound[:place] + insert + sound[place + draw.randrange(4) :]
+
+    pages = [{"response_id": number, "payload": damaged()} for number in range(5000)]
+    data_dir = write_tables(tmp_path, history_responses=pages)
+
+    parsed = rows_of(parse_responses(read_table(spark, data_dir, "history_responses"), "history"))
+
+    valid, rejected = decoded_responses(data_dir, "history")
+    expected = {row["response_id"]: row.get("reason") or row["result"] for row in valid + rejected}
+    found = {row["response_id"]: row["reason"] or row["document"]["result"] for row in parsed}
+    assert found == expected

@@ -46,8 +46,9 @@ def test_upsert_keeps_the_newest_version_whole(spark, data_dir, tmp_path):
 
     assert {row["action"] for row in expected} == {"inserted", "updated", "kept"}
     assert_same_rows(rows_of(result), [pick(row, result.columns) for row in expected])
-    table = upserted_table(SharedPath(spark, tmp_path / "match_table")).read().select(ARCHIVE_COLUMNS)
-    assert_same_rows(rows_of(table), [pick(row, ARCHIVE_COLUMNS) for row in expected])
+    table = upserted_table(SharedPath(spark, tmp_path / "match_table")).read()
+    stored = rows_of(table.select(ARCHIVE_COLUMNS))
+    assert_same_rows(stored, [pick(row, ARCHIVE_COLUMNS) for row in expected])
     rejected = spark.read.parquet(f"{tmp_path}/rejected_pages")
     assert_same_rows(rows_of(rejected), decoded_responses(data_dir, "sequence")[1])
 

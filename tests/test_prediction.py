@@ -4,12 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from lanewise.models.classifiers import naive_bayes
+from lanewise.models.classifiers import WinModel, matchup_perceptron, naive_bayes
 from lanewise.models.matchups import MatchupModel, suggest_picks
 from lanewise.operators.lineups import decided_drafts
+from lanewise.operators.vocabulary import Vocabulary
 from lanewise.plans import features, heroes, prediction
 from lanewise.schemas import ITEM_SLOTS
 from lanewise.sources.paths import SharedPath
@@ -30,13 +33,16 @@ from tests.support.learning import (
 from tests.support.records import catalogue, duel, match, player, stored_rows, write_tables
 
 
+def label_of(row, each):
+    return int(row["radiant_win"] == (each["player_slot"] < 128))
+
+
 def pooled_teams(data_dir, outcomes=(True, False)):
     """The heroes of each match and label."""
     teams = defaultdict(list)
     for row in stored_rows(data_dir, "match_archive"):
         for each in seated(row) if row["radiant_win"] in outcomes else []:
-            label = int(row["radiant_win"] == (each["player_slot"] < 128))
-            teams[row["match_id"], label].append(each["hero_id"])
+            teams[row["match_id"], label_of(row, each)].append(each["hero_id"])
     return teams
 
 
@@ -96,7 +102,7 @@ def test_items_predict_wins(spark, sample_dir, tmp_path):
     ids = [0, *catalogue_ids(sample_dir, "shop_items")]
     examples = sorted(
         (
-            (row["match_id"], each["player_slot"], row["radiant_win"] == (each["player_slot"] < 128)),
+            (row["match_id"], each["player_slot"], label_of(row, each)),
             counts(ids, [each[slot] for slot in ITEM_SLOTS]).tolist(),
         )
         for row in stored_rows(sample_dir, "match_archive")
@@ -135,13 +141,13 @@ def test_the_forest_relies_on_the_item_that_decides_matches(spark, tmp_path):
     # The forest must also work in a session that can no longer be serialized.
     spark.range(1).observe(Observation(), F.count("*")).collect()
 
-    rows = prediction.item_importance(spark, data_dir, tmp_path).collect()
+    rows = prediction.item_importance(spark, data_dir, tmp_path / "out").collect()
 
     assert [row.place for row in rows] == [1, 2, 3, 4, 5, 6]
     assert (rows[0].item_id, rows[0].name) == (9, "entry_9")
     assert (rows[-1].item_id, rows[-1].importance) == (5, 0)
     assert sum(row.importance for row in rows) == pytest.approx(1)
-    assert report_rows(tmp_path, "accuracy")[0]["accuracy"] == 1
+    assert report_rows(tmp_path / "out", "accuracy")[0]["accuracy"] == 1
 
 
 def test_cross_validation_scores_each_match_from_the_other_folds(spark, sample_dir, tmp_path):
@@ -169,6 +175,37 @@ def test_cross_validation_scores_each_match_from_the_other_folds(spark, sample_d
     assert report_rows(tmp_path, "best_model")[0]["model"] == max(means, key=means.get)
 
 
+def test_calibration_bands_cover_the_held_out_examples(spark, sample_dir, tmp_path):
+    rows = rows_of(prediction.win_model_calibration(spark, sample_dir, tmp_path))
+
+    held_out = rows_of(spark.read.parquet(f"{tmp_path}/predictions").where("is_test"))
+    chances, labels = column(held_out, "win_probability"), column(held_out, "label")
+    assert column(rows, "n_examples").sum() == len(held_out)
+    for row in rows:
+        in_band = np.floor(chances * 10) / 10 == row["from_probability"]
+        assert row["predicted_rate"] == pytest.approx(chances[in_band].mean())
+        assert row["win_rate"] == pytest.approx(labels[in_band].mean())
+    assert np.corrcoef(column(rows, "predicted_rate"), column(rows, "win_rate"))[0, 1] > 0.9
+
+
+def test_training_stops_early_on_labels_that_are_pure_chance(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    examples = spark.createDataFrame(
+        [(n, int(draw.integers(2)), Vectors.dense(draw.normal(size=40))) for n in range(400)],
+        ["match_id", "label", "features"],
+    )
+    stages, fit = [], MultilayerPerceptronClassifier._fit
+
+    def counted_fit(perceptron, dataset):
+        stages.append(perceptron.getMaxIter())
+        return fit(perceptron, dataset)
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "_fit", counted_fit)
+    WinModel.fit(matchup_perceptron(Vocabulary(tuple(range(20)))), examples)
+
+    assert stages == [20, 20]
+
+
 def test_open_matches_are_scored_by_the_saved_model(spark, sample_dir, tmp_path):
     ids = catalogue_ids(sample_dir)
     archive = stored_rows(sample_dir, "match_archive")

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 
 from lanewise.functions.players import EXTRA_ROLE_STATS, ROLE_STATS
 from lanewise.models.clustering import Points
@@ -91,7 +90,7 @@ def test_planted_roles_are_recovered_and_the_report_is_replaced_only_on_request(
     data_dir = write_tables(tmp_path, match_archive=[match(1, players)], heroes=catalogue(1, 2))
 
     roles.hero_roles_report(spark, data_dir, tmp_path / "out")
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         roles.hero_roles_report(spark, data_dir, tmp_path / "out")
     result = roles.hero_roles_report(spark, data_dir, tmp_path / "out", overwrite=True)
 

@@ -1,4 +1,4 @@
-"""Streams end with the same result however their rows are batched, and wherever they are stopped."""
+"""Streams end with the same result however they are batched, and wherever they are stopped."""
 
 import random
 from collections import Counter
@@ -93,8 +93,10 @@ def test_the_feed_table_holds_each_match_once(spark, data_dir, tmp_path):
     assert_same_rows(rows_of(rejected), decoded_responses(data_dir, "sequence")[1])
 
 
-def test_the_join_loses_no_pair_between_batches(spark, awkward_dir, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr(runtime, "BATCH_BYTES_PER_CORE", 1)
+def test_the_join_loses_no_pair_between_batches(
+    spark, awkward_dir, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(runtime, "STATEFUL_BYTES_PER_CORE", 1)
     configure({"spark.sql.shuffle.partitions": 4})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
