@@ -31,6 +31,8 @@ FOREST_SETTINGS = {"numTrees": 256, "maxDepth": 10, "impurity": "gini", "seed":
 
 EVEN_ODDS = 0.5
 
+_ONE_PASS_ESTIMATORS = (NaiveBayes,)
+
 
 def team_perceptron(heroes: Vocabulary) -> Estimator:
     """A perceptron on one team's hero counts."""
@@ -66,7 +68,9 @@ class WinModel:
         n_examples = examples.count()
         if n_examples == 0:
             return cls(None)
-        training = training_set(examples.select("match_id", "label", "features"), n_examples)
+        training = examples.select("match_id", "label", "features")
+        if not isinstance(estimator, _ONE_PASS_ESTIMATORS):
+            training = training_set(training, n_examples)
         if training.first().features.size == 0:
             return cls(None)
         classifier = estimator.fit(training)

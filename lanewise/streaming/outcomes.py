@@ -10,7 +10,7 @@ from lanewise.functions.times import HOUR
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
 from lanewise.sources.tables import read_tables
-from lanewise.streaming.runtime import catch_up, resumable, streams_in_fetch_order
+from lanewise.streaming.runtime import catch_up, resumable, state_partitions, streams_in_fetch_order
 
 # A sighting and a full match are paired if they were fetched at most this many hours apart.
 MAX_HOURS_APART = 6
@@ -40,7 +40,8 @@ def stream_summary_outcomes(
         summaries=summaries.select(*_FETCH, *_SUMMARY_FIELDS),
         matches=matches.select(*_FETCH, *_ARCHIVE_FIELDS),
     )
-    catch_up(writer(*streams, folder))
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        catch_up(writer(*streams, folder))
     return (folder / "pairs").read_parquet_or_empty(StructType.fromDDL(_PAIRS))
 
 

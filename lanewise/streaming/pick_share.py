@@ -10,7 +10,10 @@ from lanewise.operators.heroes import pick_shares
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
 from lanewise.sources.tables import read_table
-from lanewise.streaming.runtime import catch_up, for_each_batch, stream_table
+from lanewise.streaming.runtime import catch_up, for_each_batch, state_partitions, stream_table
+
+# Each task sends one row per hero id, which a few parts can sum at any scale.
+STATE_PARTITIONS = 4
 
 _SHARES = "hero_id long, localized_name string, picks long, wins long, percent double"
 
@@ -21,7 +24,8 @@ def stream_hero_pick_share(
     """Stream the archive into ``pick_share``, the picks, wins and share of each picked hero."""
     folder = output_folder(spark, output_dir) / "pick_share"
     matches = stream_table(spark, data_dir, "match_archive")
-    catch_up(writer(matches, read_table(spark, data_dir, "heroes"), folder))
+    with state_partitions(spark, STATE_PARTITIONS):
+        catch_up(writer(matches, read_table(spark, data_dir, "heroes"), folder))
     return (folder / "totals").read_parquet_or_empty(StructType.fromDDL(_SHARES))
 
 

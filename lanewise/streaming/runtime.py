@@ -2,7 +2,8 @@
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -66,6 +67,22 @@ def write_batch(rows: DataFrame, table: SharedPath, batch_id: int) -> DataFrame:
     return (table / f"batch={batch_id}").replace_parquet(rows)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Split the state of streams first started in this block into ``count`` parts.
+
+    Adaptive execution cannot merge those parts, and each costs files in every batch. So a number of
+    shuffle partitions that suits batch jobs is far too many.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
