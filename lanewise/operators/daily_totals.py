@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lanewise.functions.lists import fan_out
 from lanewise.functions.players import has_won, players_with
@@ -20,53 +19,71 @@ _TOTALS = "start_date date, hero_id long, picks long, decided long, wins long"
 _COUNTS = ("picks", "decided", "wins")
 
 
-def weekly_loads(matches: DataFrame) -> dict[str, DataFrame]:
-    """What the totals need of an archive, as one load per UTC week of fetching, oldest first."""
-    week = utc_week(F.unix_seconds("fetched_at")).alias("load")
-    fields = players_with("player_slot", "hero_id")
-    needed = matches.select(week, "match_id", "fetched_at", "start_time", "radiant_win", fields)
-    return split_by_date(needed, "load")
-
-
 class DailyHeroTotals:
     """Totals over the latest version of every match loaded so far, stored in ``folder``.
 
-    A load writes the versions that it brings into force, each beside the one it replaces, to its
-    own part of ``versions``, and what that adds and takes away to its own part of ``changes``. The
-    dates that it changes are then summed again into ``totals``, and ``loads`` notes it as finished.
-    Each write depends only on the load and on finished ones, so an unfinished load is redone.
+    A load is first *recorded*: the versions that it brings into force, each beside the one that it
+    replaces, go to its own part of ``versions``, and what they add and take away to its own part of
+    ``changes``. It is then *published*: the dates that it changes are summed again into ``totals``.
+    Both steps can be repeated, and each is noted once it is done.
     """
 
     def __init__(self, folder: SharedPath) -> None:
         self._versions = folder / "versions"
         self._changes = folder / "changes"
         self._totals = folder / "totals"
-        self._loads = folder / "loads"
+        self._recorded = folder / "recorded"
+        self._published = folder / "published"
 
     def apply(self, name: str, matches: DataFrame) -> None:
-        """Add a load of archive rows, unless one of this ``name`` is finished already."""
-        load, finished = f"load={name}", self._loads.names()
-        if load in finished:
-            return
-        in_force = self._versions.read_folders(StructType.fromDDL(_REPLACEMENTS), finished)
-        replacements = (self._versions / load).replace_parquet(_replacements(matches, in_force))
-        changes = (self._changes / load).replace_parquet(_changes(replacements))
-        earlier = self._changes.read_folders(changes.schema, finished)
+        """Add a load of archive rows, unless one of this ``name`` has been added already."""
+        if not (self._recorded / name).exists():
+            self._record(name, matches)
+        for load in sorted(set(self._recorded.names()) - set(self._published.names())):
+            self._publish(load)
+
+    def apply_weekly(self, archive: DataFrame) -> None:
+        """Add an archive as one load per UTC week of fetching, oldest first.
+
+        A load is named by its week, its size and its last fetch. So finished weeks are not read
+        again, but a week that has grown since is.
+        """
+        rows = archive.withColumn("week", utc_week(F.unix_seconds("fetched_at")))
+        weeks = rows.groupBy("week").agg(F.count("*"), F.max(F.unix_micros("fetched_at")))
+        names = {str(week): f"{week}_{size}_{last}" for week, size, last in weeks.collect()}
+        due = [week for week, name in names.items() if not (self._published / name).exists()]
+        needed = rows.where(F.col("week").isin(due)).select(
+            "week", "match_id", "fetched_at", "start_time", "radiant_win", _picks()
+        )
+        for week, load in split_by_date(needed, "week").items():
+            self.apply(names[week], load)
+
+    def read(self) -> DataFrame:
+        """One row per start date and hero with any picks."""
+        stored = self._totals.read_parquet_or_empty(_TOTALS)
+        # Rows of zeros are stored so that a date whose matches have all moved away is overwritten.
+        return stored.where(F.col("picks") > 0).select("start_date", "hero_id", *_COUNTS)
+
+    def _record(self, name: str, matches: DataFrame) -> None:
+        earlier = self._versions.read_folders(_REPLACEMENTS, self._recorded.names())
+        replacements = (self._versions / name).replace_parquet(_replacements(matches, earlier))
+        (self._changes / name).replace_parquet(_changes(replacements))
+        (self._recorded / name).write_text()
+
+    def _publish(self, name: str) -> None:
         totals = (
-            earlier.join(changes, "start_date", "left_semi")
-            .unionByName(changes)
+            self._changes.read_folders(_TOTALS, self._recorded.names())
+            .join((self._changes / name).read_parquet(_TOTALS), "start_date", "left_semi")
             .repartition("start_date")
             .groupBy("start_date", "hero_id")
             .agg(*[F.sum(count).alias(count) for count in _COUNTS])
         )
         replace_partitions(totals, self._totals, "start_date")
-        (self._loads / load).write_text()
+        (self._published / name).write_text()
 
-    def read(self) -> DataFrame:
-        """One row per start date and hero with any picks."""
-        stored = self._totals.read_parquet_or_empty(StructType.fromDDL(_TOTALS))
-        # Rows of zeros are stored so that a date whose matches have all moved away is overwritten.
-        return stored.where(F.col("picks") > 0).select("start_date", "hero_id", *_COUNTS)
+
+def _picks() -> Column:
+    return players_with("player_slot", "hero_id")
 
 
 def _replacements(matches: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -74,8 +91,7 @@ def _replacements(matches: DataFrame, earlier: DataFrame) -> DataFrame:
 
     Earlier versions are read only within the load's range of ids, which rise with time.
     """
-    fields = players_with("player_slot", "hero_id")
-    version = F.struct("fetched_at", start_date(), "radiant_win", fields)
+    version = F.struct("fetched_at", start_date(), "radiant_win", _picks())
     lowest, highest = matches.agg(F.min("match_id"), F.max("match_id")).first()
     nearby = earlier.where(F.col("match_id").between(lowest, highest))
     latest = (

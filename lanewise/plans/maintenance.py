@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.players import player_count
 from lanewise.operators import crawl, match_table
-from lanewise.operators.daily_totals import DailyHeroTotals, weekly_loads
+from lanewise.operators.daily_totals import DailyHeroTotals
 from lanewise.sources.documents import rejections
 from lanewise.sources.responses import parse_responses, sequence_matches
 from lanewise.sources.sinks import Output, append_unseen, output_folder
@@ -74,10 +74,9 @@ def incremental_daily_hero_totals(
 ) -> DataFrame:
     """Build ``daily_hero_totals`` load by load, one load per week in which rows were fetched.
 
-    A later run skips the weeks that are finished, so give it whole weeks only. Returns the picks,
+    A later run resumes with the first week that is unfinished or has grown. Returns the picks,
     decided picks and wins per start date and hero after the last load.
     """
     totals = DailyHeroTotals(output_folder(spark, output_dir) / "daily_hero_totals")
-    for week, load in weekly_loads(read_table(spark, data_dir, "match_archive")).items():
-        totals.apply(week, load)
+    totals.apply_weekly(read_table(spark, data_dir, "match_archive"))
     return totals.read()

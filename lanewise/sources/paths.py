@@ -48,15 +48,15 @@ class SharedPath:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
-    def read_parquet(self, schema: StructType) -> DataFrame:
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
         """The Parquet table here."""
         return self.spark.read.schema(schema).parquet(self._location)
 
-    def read_parquet_or_empty(self, schema: StructType) -> DataFrame:
+    def read_parquet_or_empty(self, schema: StructType | str) -> DataFrame:
         """The Parquet table here; no rows if nothing has been written yet."""
         return self.read_parquet(schema) if self.exists() else self._no_rows(schema)
 
-    def read_folders(self, schema: StructType, names: list[str]) -> DataFrame:
+    def read_folders(self, schema: StructType | str, names: list[str]) -> DataFrame:
         """The Parquet files in the named sub-folders, without listing those of any other."""
         folders = [str(self / name) for name in names]
         return self.spark.read.schema(schema).parquet(*folders) if names else self._no_rows(schema)
@@ -93,7 +93,7 @@ class SharedPath:
         """Have a folder that this application has just made removed when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
         # The limit lets the optimizer see that the table is empty.
         return self.spark.createDataFrame([], schema).limit(0)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from lanewise.functions.numbers import floor_to
 from lanewise.functions.times import DAY, HOUR, start_date
@@ -23,7 +22,7 @@ def stream_hourly_cluster_load(
     """Stream the archive into ``cluster_load``: distinct matches and the longest one per hour."""
     folder = output_folder(spark, output_dir) / "cluster_load"
     catch_up(writer(stream_table(spark, data_dir, "match_archive"), folder))
-    return (folder / "hours").read_parquet_or_empty(StructType.fromDDL(_HOURS)).drop("start_date")
+    return (folder / "hours").read_parquet_or_empty(_HOURS).drop("start_date")
 
 
 def writer(matches: DataFrame, folder: SharedPath) -> DataStreamWriter:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from lanewise.functions.numbers import floor_div
 from lanewise.functions.times import HOUR
@@ -42,7 +41,7 @@ def stream_summary_outcomes(
     )
     with state_partitions(spark, spark.sparkContext.defaultParallelism):
         catch_up(writer(*streams, folder))
-    return (folder / "pairs").read_parquet_or_empty(StructType.fromDDL(_PAIRS))
+    return (folder / "pairs").read_parquet_or_empty(_PAIRS)
 
 
 def writer(summaries: DataFrame, matches: DataFrame, folder: SharedPath) -> DataStreamWriter:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from lanewise.functions.players import each_player, has_won
 from lanewise.operators.heroes import pick_shares
@@ -26,7 +25,7 @@ def stream_hero_pick_share(
     matches = stream_table(spark, data_dir, "match_archive")
     with state_partitions(spark, STATE_PARTITIONS):
         catch_up(writer(matches, read_table(spark, data_dir, "heroes"), folder))
-    return (folder / "totals").read_parquet_or_empty(StructType.fromDDL(_SHARES))
+    return (folder / "totals").read_parquet_or_empty(_SHARES)
 
 
 def writer(matches: DataFrame, heroes: DataFrame, folder: SharedPath) -> DataStreamWriter:

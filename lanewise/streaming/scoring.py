@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from lanewise.models.classifiers import naive_bayes
 from lanewise.models.matchups import MatchupModel
@@ -57,4 +56,4 @@ def writer(summaries: DataFrame, model: MatchupModel, folder: SharedPath) -> Dat
 
 
 def _scores(folder: SharedPath) -> DataFrame:
-    return (folder / "scores").read_parquet_or_empty(StructType.fromDDL(_SCORES))
+    return (folder / "scores").read_parquet_or_empty(_SCORES)

@@ -16,7 +16,7 @@ from lanewise.sources.sinks import replace_partitions
 from tests.support.compare import assert_same_rows, rows_of, stated_rows
 from tests.support.decoding import decoded_responses, deliveries, pick
 from tests.support.learning import latest_copies
-from tests.support.records import MONDAY, at, duel, frame, stored_rows, write_tables
+from tests.support.records import MONDAY, at, duel, frame, land, stored_rows, write_tables
 
 DAY = 86400
 ARCHIVE_COLUMNS = TABLES["match_archive"].names
@@ -102,6 +102,19 @@ def test_a_correction_moves_a_match_and_leaves_other_dates_untouched(spark, tmp_
     ]
 
 
+def test_a_later_run_loads_only_the_weeks_that_have_grown(spark, tmp_path):
+    next_week = MONDAY + 7 * DAY
+    land(tmp_path, "match_archive", [duel(1, [7], []), duel(2, [7], [], start=next_week)])
+    maintenance.incremental_daily_hero_totals(spark, tmp_path, tmp_path)
+    land(tmp_path, "match_archive", [duel(3, [7], [], start=next_week)])
+
+    totals = maintenance.incremental_daily_hero_totals(spark, tmp_path, tmp_path)
+
+    assert [row.picks for row in sorted(totals.collect())] == [1, 2]
+    loads = sorted(load.name[:10] for load in (tmp_path / "daily_hero_totals/changes").iterdir())
+    assert loads == ["2024-02-05", "2024-02-12", "2024-02-12"]
+
+
 def test_compaction_writes_whole_rows_by_date_and_replaces_its_output(spark, awkward_dir, tmp_path):
     stale = write_tables(tmp_path / "stale", match_archive=[duel(1, [1], [2], start=0)])
     latest = latest_copies(awkward_dir)
