@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     NaiveBayes,
@@ -12,13 +12,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.sampling import is_test_match
 from lanewise.models.early_stopping import EarlyStopping
-from lanewise.models.training import training_set
+from lanewise.models.forest import ShardedForest
 from lanewise.operators.vocabulary import Vocabulary
 from lanewise.sources.workspace import materialize
 
@@ -31,8 +30,6 @@ FOREST_SETTINGS = {"numTrees": 256, "maxDepth": 10, "impurity": "gini", "seed":
 
 EVEN_ODDS = 0.5
 
-_ONE_PASS_ESTIMATORS = (NaiveBayes,)
-
 
 def team_perceptron(heroes: Vocabulary) -> Estimator:
     """A perceptron on one team's hero counts."""
@@ -53,7 +50,7 @@ def naive_bayes() -> Estimator:
 
 def item_forest() -> Estimator:
     """A random forest on item counts. Remembering each row's node spares a walk down every tree."""
-    return RandomForestClassifier(cacheNodeIds=True, **FOREST_SETTINGS)
+    return ShardedForest(RandomForestClassifier(cacheNodeIds=True, **FOREST_SETTINGS))
 
 
 @dataclass(frozen=True)
@@ -64,18 +61,12 @@ class WinModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame) -> WinModel:
-        """Train on rows of ``match_id``, ``label`` and ``features``, which are read twice."""
-        n_examples = examples.count()
-        if n_examples == 0:
-            return cls(None)
+        """Train on rows of ``match_id``, ``label`` and ``features``, read several times."""
         training = examples.select("match_id", "label", "features")
-        if not isinstance(estimator, _ONE_PASS_ESTIMATORS):
-            training = training_set(training, n_examples)
-        if training.first().features.size == 0:
+        example = training.first()
+        if example is None or example.features.size == 0:
             return cls(None)
-        classifier = estimator.fit(training)
-        _drop_training_summary(classifier, examples.sparkSession)
-        return cls(classifier)
+        return cls(estimator.fit(training))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``win_probability`` and the likelier label, ``prediction``."""
@@ -114,12 +105,3 @@ def accuracy(predictions: DataFrame, *groups: str) -> DataFrame:
         F.try_divide("n_correct", "n_test").alias("accuracy"),
         F.try_divide(F.col("n_test") - F.col("n_correct"), "n_test").alias("error"),
     )
-
-
-def _drop_training_summary(classifier: Model, spark: SparkSession) -> None:
-    """A forest's summary holds the session, which would travel with the model to every task.
-
-    In Spark 4.1 that fails once anything in the session has used an ``Observation``.
-    """
-    if isinstance(classifier, HasTrainingSummary):
-        classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.sampling import is_validation_match
+from lanewise.models.training import training_set
 
 ITERATIONS_PER_CHECK = 20
 _LEAST_PROBABILITY = 1e-15
@@ -31,7 +32,8 @@ class EarlyStopping(Estimator):
         training = dataset.where(~is_validation_match())
         validation = dataset.where(is_validation_match())
         if training.isEmpty() or validation.isEmpty():
-            return self.perceptron.fit(dataset)
+            return self.perceptron.fit(training_set(dataset))
+        training = training_set(training)
         stage = self.perceptron.copy()
         best, least_loss = None, float("inf")
         for remaining in range(self.perceptron.getMaxIter(), 0, -ITERATIONS_PER_CHECK):

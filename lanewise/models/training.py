@@ -20,12 +20,13 @@ Setting = TypeVar("Setting")
 Result = TypeVar("Result")
 
 
-def training_set(rows: DataFrame, n_rows: int) -> DataFrame:
-    """About ``n_rows`` rows, spread evenly over tasks and fixed in the shared folder.
+def training_set(rows: DataFrame) -> DataFrame:
+    """The same rows, spread evenly over tasks and fixed in the shared folder.
 
     A task that is run again then sees the same rows in the same order, which seeded samplers and
     cached per-row state both rely on.
     """
+    n_rows = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
     return checkpointed(rows.repartition(tasks))

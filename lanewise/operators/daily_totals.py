@@ -8,7 +8,7 @@ from lanewise.functions.players import has_won, players_with
 from lanewise.functions.times import start_date, utc_week
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import replace_partitions
-from lanewise.sources.workspace import split_by_date
+from lanewise.sources.workspace import split_by
 
 _VERSION = """struct<
     fetched_at: timestamp, start_date: date, radiant_win: boolean,
@@ -55,7 +55,7 @@ class DailyHeroTotals:
         needed = rows.where(F.col("week").isin(due)).select(
             "week", "match_id", "fetched_at", "start_time", "radiant_win", _picks()
         )
-        for week, load in split_by_date(needed, "week").items():
+        for week, load in split_by(needed, "week").items():
             self.apply(names[week], load)
 
     def read(self) -> DataFrame:

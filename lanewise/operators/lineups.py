@@ -39,8 +39,9 @@ def pooled_matchups(matches: DataFrame, *details: Column) -> DataFrame:
         players.where(F.col("match_id").isNotNull() & has_won().isNotNull())
         .groupBy("match_id", has_won().alias("won"), "hero_id")
         .count()
+        .select("*", *details)
     )
-    entry = F.struct("hero_id", "count", *details)
+    entry = F.struct(*counts.drop("match_id", "won").columns)
     # The counts are distinct already, so gathering part of them before the shuffle would be wasted.
     by_match = counts.repartition("match_id").groupBy("match_id")
     return by_match.agg(

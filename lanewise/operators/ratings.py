@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.players import each_side, side_accounts, side_won
 from lanewise.functions.times import week_start
 from lanewise.operators.versions import latest_matches
-from lanewise.sources.workspace import materialize, small_table, split_by_date
+from lanewise.sources.workspace import materialize, small_table, split_by
 
 # The usual Elo constants: the first rating, the most that one match moves it, and the lead at which
 # a side is ten times as likely to win as to lose.
@@ -34,7 +34,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         F.explode("accounts").alias("account_id"),
     )
     ratings = small_table(matches.sparkSession, [], "account_id long, games long, gain double")
-    for week in split_by_date(seats, "week_start").values():
+    for week in split_by(seats, "week_start").values():
         ratings = materialize(
             ratings.unionByName(_gains(week, ratings))
             .groupBy("account_id")

@@ -36,13 +36,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def split_by_date(rows: DataFrame, column: str) -> dict[str, DataFrame]:
-    """The rows of each date in ``column``, oldest first, at the cost of one pass over ``rows``."""
+def split_by(rows: DataFrame, column: str) -> dict[str, DataFrame]:
+    """The rows of each value of ``column``, by the sorted text of the values, from one pass."""
     folder = _write_scratch(rows, partition_by=column)
     schema = rows.drop(column).schema
     return {
-        date: (folder / f"{column}={date}").read_parquet(schema)
-        for date in folder.partition_values(column)
+        value: (folder / f"{column}={value}").read_parquet(schema)
+        for value in folder.partition_values(column)
     }
 
 

@@ -1,11 +1,13 @@
 """The Spark session and the data sets that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lanewise.jobs import all_jobs
 from tests.support.awkward import awkward_tables
 from tests.support.records import write_tables
 
@@ -59,3 +61,22 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    """Future results for a module's tests, by their parameters ``name`` and ``data``.
+
+    ``name`` is a job and ``data`` the fixture of a data folder. Jobs this small mostly wait for
+    Spark's planner, so several run at once, each in a session of its own.
+    """
+    jobs = all_jobs()
+    chosen = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    folders = {each["data"]: request.getfixturevalue(each["data"]) for each in chosen}
+
+    def run(name, data):
+        return jobs[name](spark.newSession(), folders[data]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(each["name"], each["data"]): pool.submit(run, **each) for each in chosen}
+    pool.shutdown(cancel_futures=True)

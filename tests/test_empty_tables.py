@@ -24,7 +24,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = all_jobs()[name](spark, empty_dir)
-
-    assert len(result.collect()) == ROWS_WITHOUT_MATCHES.get(name, 0)
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_job_copes_with_empty_tables(job_results, name, data):
+    assert job_results[name, data].result().num_rows == ROWS_WITHOUT_MATCHES.get(name, 0)

@@ -4,13 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from lanewise.models.classifiers import WinModel, matchup_perceptron, naive_bayes
+from lanewise.models.classifiers import WinModel, accuracy, matchup_perceptron, naive_bayes
+from lanewise.models.forest import ShardedForest
 from lanewise.models.matchups import MatchupModel, suggest_picks
+from lanewise.models.prediction import by_items
 from lanewise.operators.lineups import decided_drafts
 from lanewise.operators.vocabulary import Vocabulary
 from lanewise.plans import features, heroes, prediction
@@ -69,12 +71,13 @@ def assert_fair_trial(rows, vectors, output_dir, margin):
     with_constant = np.column_stack([vectors, np.ones(len(rows))])
     weights = logistic_weights(with_constant[~is_test], labels[~is_test])
     baseline = ((with_constant @ weights > 0) == labels)[is_test].mean()
-    accuracy = (column(rows, "prediction") == labels)[is_test].mean()
-    assert accuracy >= max(baseline - margin, 0.55)
+    share_right = (column(rows, "prediction") == labels)[is_test].mean()
+    assert share_right >= max(baseline - margin, 0.55)
 
     (reported,) = report_rows(output_dir, "accuracy")
     assert reported["n_test"] == is_test.sum()
-    assert (reported["accuracy"], reported["error"]) == pytest.approx((accuracy, 1 - accuracy))
+    assert reported["accuracy"] == pytest.approx(share_right)
+    assert reported["error"] == pytest.approx(1 - share_right)
 
 
 def test_one_lineup_predicts_wins(spark, sample_dir, tmp_path):
@@ -150,6 +153,26 @@ def test_the_forest_relies_on_the_item_that_decides_matches(spark, tmp_path):
     assert report_rows(tmp_path / "out", "accuracy")[0]["accuracy"] == 1
 
 
+def test_a_sharded_forest_has_all_its_trees_and_uses_every_row(spark, sample_dir, monkeypatch):
+    tables = read_tables(spark, sample_dir, "match_archive", "shop_items")
+    seen = []
+
+    def recorded(rows):
+        seen.extend(row.match_id for row in rows.select("match_id").collect())
+        return rows
+
+    monkeypatch.setattr("lanewise.models.forest.training_set", recorded)
+    forest = ShardedForest(RandomForestClassifier(numTrees=32, maxDepth=10, seed=1), 5000)
+
+    trial = by_items(*tables, forest)
+
+    trained_on = trial.predictions.where("NOT is_test").select("match_id").collect()
+    assert len(trained_on) > 3 * forest.rows_per_shard
+    assert sorted(seen) == sorted(row.match_id for row in trained_on)
+    assert len(trial.model.classifier.trees) == trial.model.classifier.getNumTrees == 32
+    assert accuracy(trial.predictions.where("is_test")).first().accuracy > 0.65
+
+
 def test_cross_validation_scores_each_match_from_the_other_folds(spark, sample_dir, tmp_path):
     matches = {row["match_id"]: row for row in contested(latest_copies(sample_dir))}
     ids = catalogue_ids(sample_dir)
@@ -168,9 +191,9 @@ def test_cross_validation_scores_each_match_from_the_other_folds(spark, sample_d
         assert column(tested, "bayes_probability") == pytest.approx(expected)
         for model in ("bayes", "perceptron"):
             favoured = column(tested, f"{model}_probability") >= 0.5
-            accuracy = (favoured == column(tested, "radiant_win")).mean()
-            assert reported[model, fold]["accuracy"] == pytest.approx(accuracy)
-            means[model] += accuracy / 3
+            share_right = (favoured == column(tested, "radiant_win")).mean()
+            assert reported[model, fold]["accuracy"] == pytest.approx(share_right)
+            means[model] += share_right / 3
     assert means["perceptron"] >= means["bayes"] - 0.15
     assert report_rows(tmp_path, "best_model")[0]["model"] == max(means, key=means.get)
 
