@@ -18,6 +18,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
     It is meant to precede work that costs much more per row than a shuffle does.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores / 2
-    return rows.repartition(cores) if is_narrow else rows
+    # Counted in the JVM: ``rows.inputFiles()`` would fetch a million names one by one.
+    n_files = len(rows._jdf.inputFiles())
+    return rows.repartition(cores) if 0 < n_files < cores / 2 else rows

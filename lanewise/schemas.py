@@ -92,6 +92,12 @@ SUMMARY = StructType(
     ]
 )
 
+HERO = StructType([*_longs("id"), *_strings("name", "localized_name")])
+ITEM = StructType([*_longs("id"), *_strings("name")])
+
+# A catalogue download of each kind lists entries of this shape under ``result.<kind>``.
+CATALOGUE_ENTRIES = {"heroes": HERO, "items": ITEM}
+
 PAGING_COUNTERS = ("num_results", "total_results", "results_remaining")
 
 ARCHIVE_LINE = StructType([_list_of("matches", MATCH)])
@@ -109,8 +115,8 @@ TABLES = {
     "history_responses": _RESPONSES,
     "detail_responses": _RESPONSES,
     "archive_lines": StructType([*_longs("line_id"), *_strings("file_name", "payload")]),
-    "heroes": StructType([*_longs("id"), *_strings("name", "localized_name")]),
-    "shop_items": StructType([*_longs("id"), *_strings("name")]),
+    "heroes": HERO,
+    "shop_items": ITEM,
     "catalogue_files": StructType(
         [*_strings("file_name", "kind"), StructField("issued_on", DateType()), *_strings("payload")]
     ),

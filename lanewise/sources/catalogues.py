@@ -6,12 +6,15 @@ null and spoils nothing else.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from lanewise.operators.versions import newest
+from lanewise.schemas import CATALOGUE_ENTRIES
 from lanewise.sources.archive import read_json_lines
 from lanewise.sources.documents import with_json_object
 
-# The text fields that an entry of each kind of catalogue has beside its id.
-NAME_FIELDS = {"heroes": ("name", "localized_name"), "items": ("name",)}
+# For each type of the schema, the types of a parsed JSON value that count as right.
+_ACCEPTED_TYPES = {"long": "^(BIGINT|DECIMAL|DOUBLE)", "string": "^STRING"}
 
 
 def parse_catalogues(files: DataFrame, kind: str) -> DataFrame:
@@ -21,7 +24,7 @@ def parse_catalogues(files: DataFrame, kind: str) -> DataFrame:
 
 
 def catalogue_entries(parsed: DataFrame, kind: str, *file_columns: str) -> DataFrame:
-    """One row per entry: its place ``entry_no``, ``id``, names, and the file's ``n_entries``."""
+    """One row per entry: its place ``entry_no``, its schema's fields and the file's ``n_entries``."""
     listed = parsed.select(
         *file_columns,
         F.array_size("entries").alias("n_entries"),
@@ -30,8 +33,7 @@ def catalogue_entries(parsed: DataFrame, kind: str, *file_columns: str) -> DataF
     return listed.select(
         *file_columns,
         "entry_no",
-        _field("id", "long", "BIGINT|DECIMAL|DOUBLE"),
-        *[_field(name, "string", "STRING") for name in NAME_FIELDS[kind]],
+        *map(_read_field, CATALOGUE_ENTRIES[kind]),
         "n_entries",
     )
 
@@ -55,11 +57,11 @@ def read_catalogue(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def one_entry_per_id(entries: DataFrame, kind: str) -> DataFrame:
     """A catalogue that analyses can join on: entries need an id, and the last of an id counts."""
-    names = [F.max_by(name, "entry_no").alias(name) for name in NAME_FIELDS[kind]]
-    return entries.where(F.col("id").isNotNull()).groupBy("id").agg(*names)
+    last_entries = newest(entries.dropna(subset="id"), ["id"], F.col("entry_no"))
+    return last_entries.select(CATALOGUE_ENTRIES[kind].names)
 
 
-def _field(name: str, sql_type: str, variant_types: str) -> Column:
-    value = F.try_variant_get("entry", f"$.{name}", "variant")
-    is_right_type = F.schema_of_variant(value).rlike(f"^({variant_types})")
-    return F.when(is_right_type, value.try_cast(sql_type)).alias(name)
+def _read_field(field: StructField) -> Column:
+    value = F.try_variant_get("entry", f"$.{field.name}", "variant")
+    is_right_type = F.schema_of_variant(value).rlike(_ACCEPTED_TYPES[field.dataType.typeName()])
+    return F.when(is_right_type, value.try_cast(field.dataType)).alias(field.name)

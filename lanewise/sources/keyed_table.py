@@ -34,7 +34,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, one per key, unless it was started before."""
-        if not self._note_names():
+        if self._note_count() == 0:
             # A static overwrite also clears whatever an unfinished attempt has left.
             writer = self._placed(rows, []).write.option("partitionOverwriteMode", "static")
             writer.parquet(str(self._data), "overwrite", ["block", "copy"])
@@ -75,15 +75,15 @@ class KeyedTable:
         blocks = rows.select(*self._schema.names, self._block).hint("rebalance", "block")
         return blocks.withColumn("copy", F.col("block").isin(in_second_place).cast("int"))
 
-    def _note_names(self) -> list[str]:
-        return [name for name in self._merges.names() if name.endswith(".json")]
+    def _note_count(self) -> int:
+        return self._merges.count("*.json")
 
     def _last_note(self) -> dict:
-        names = self._note_names()
-        if not names:
+        number = self._note_count()
+        if number == 0:
             return {"merge": None, "copies": {}}
-        return json.loads((self._merges / names[-1]).read_text())
+        return json.loads((self._merges / f"{number}.json").read_text())
 
     def _add_note(self, name: str, copies: dict[str, int]) -> None:
-        note = self._merges / f"{len(self._note_names()):010d}.json"
+        note = self._merges / f"{self._note_count() + 1}.json"
         note.publish_text(json.dumps({"merge": name, "copies": copies}))

@@ -43,6 +43,10 @@ class SharedPath:
             return []
         return sorted(each.getPath().getName() for each in self._file_system.listStatus(self._path))
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob ``pattern``."""
+        return len(self._file_system.globStatus((self / pattern)._path) or ())
+
     def partition_values(self, column: str) -> list[str]:
         """The sorted values, as text, by which a table written here is partitioned."""
         prefix = f"{column}="

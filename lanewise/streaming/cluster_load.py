@@ -26,7 +26,7 @@ def stream_hourly_cluster_load(
 
 
 def writer(matches: DataFrame, folder: SharedPath) -> DataStreamWriter:
-    """Keep ``folder/hours`` current, and add rows that came too late to ``folder/too_late``.
+    """Keep ``folder/hours`` current, and list rows that came too late in ``folder/too_late``.
 
     Lateness is decided by each row's own two times. A watermark would decide it by other rows, so
     one wrong clock could drop good rows, and it would hold back the last hours. Instead each batch
