@@ -17,7 +17,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lanewise").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except FileExistsError as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 def _parser() -> argparse.ArgumentParser:

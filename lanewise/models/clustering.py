@@ -6,11 +6,11 @@ import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import constant_list
@@ -24,11 +24,12 @@ MAX_ITERATIONS = 100
 # Groups are numbered by this coordinate of their centres, so that the numbers mean something.
 RANKING_STAT = "gold_per_min"
 
-# A fit stops once no centre moves by more than this share of the points' spread. It is repeated
-# more finely if such a move is not also below the second share of the distance left to the centres,
-# at which it could lower the squared error by 1%.
-SETTLED_SHARE = 0.01
-NEGLIGIBLE_SHARE = 0.1
+# Every iteration is a pass over the points, so a fit first stops once no centre moves by more than
+# a share of their spread. It is made again with the fine tolerance if one more move would still
+# lower the squared error by more than the negligible share.
+COARSE_TOLERANCE_SHARE = 0.01
+FINE_TOLERANCE = 1e-4
+NEGLIGIBLE_GAIN = 0.002
 
 
 def squared_distance(stats: Sequence[str], centre: Sequence[str | float]) -> Column:
@@ -73,24 +74,16 @@ class Points:
         if k == 0:
             return Clusters(self, [])
         if k == 1:
-            weight = F.col("n_points").cast("double")
-            means = [F.sum(F.col(stat) * weight) / self.count for stat in self.stats]
-            return Clusters(self, [list(self.rows.agg(*means).first())])
-        model = self._fit(k, start)
-        return Clusters(self, [centre.tolist() for centre in model.clusterCenters()], model)
+            return Clusters(self, [self.rows.agg(_weighted_mean(self.stats)).first().mean])
+        coarse = self._fit(k, start, COARSE_TOLERANCE_SHARE * self.spread)
+        return coarse if coarse.is_settled() else self._fit(k, start, FINE_TOLERANCE)
 
-    def _fit(self, k: int, start: str) -> KMeansModel:
-        vectors = self.rows.select(stat_vector(self.stats), "n_points")
+    def _fit(self, k: int, start: str, tolerance: float) -> Clusters:
         kmeans = KMeans(
             k=k, initMode=start, seed=KMEANS_SEED, maxIter=MAX_ITERATIONS, weightCol="n_points"
         )
-        spread = self.spread
-        while True:
-            tolerance = SETTLED_SHARE * spread
-            model = kmeans.setTol(tolerance).fit(vectors)
-            spread = math.sqrt(model.summary.trainingCost / self.count)
-            if tolerance <= NEGLIGIBLE_SHARE * spread or model.summary.numIter == MAX_ITERATIONS:
-                return model
+        model = kmeans.setTol(tolerance).fit(self.rows.select(stat_vector(self.stats), "n_points"))
+        return Clusters(self, [centre.tolist() for centre in model.clusterCenters()], model)
 
 
 class Clusters:
@@ -125,17 +118,40 @@ class Clusters:
 
     def summary(self) -> DataFrame:
         """One row per centre, with the number of its points and their summed squared error."""
-        assigned = self.assign(self.points.rows)
-        totals = assigned.groupBy("group_no").agg(
-            F.sum("n_points"), F.sum(F.col("n_points") * F.col("squared_error"))
-        )
-        found = {group_no: figures for group_no, *figures in totals.collect()}
+        figures = {group.group_no: (group.n_points, group.error) for group in self._groups}
         return small_table(
-            assigned.sparkSession,
+            self.points.rows.sparkSession,
             [
-                (group_no, self.points.count, *found.get(group_no, (0, 0.0)), *centre)
+                (group_no, self.points.count, *figures.get(group_no, (0, 0.0)), *centre)
                 for group_no, centre in enumerate(self.centres)
             ],
             "group_no int, all_points long, n_points long, squared_error double, "
             + centre_schema(self.points.stats),
         )
+
+    def is_settled(self) -> bool:
+        """Whether moving each centre to the mean of its points would gain next to nothing."""
+        gain = sum(
+            group.n_points * math.dist(group.mean, self.centres[group.group_no]) ** 2
+            for group in self._groups
+        )
+        return gain <= NEGLIGIBLE_GAIN * sum(group.error for group in self._groups)
+
+    @cached_property
+    def _groups(self) -> list[Row]:
+        """The size, squared error and mean of each centre's points, if it has any."""
+        return (
+            self.assign(self.points.rows)
+            .groupBy("group_no")
+            .agg(
+                F.sum("n_points").alias("n_points"),
+                F.sum(F.col("n_points") * F.col("squared_error")).alias("error"),
+                _weighted_mean(self.points.stats),
+            )
+            .collect()
+        )
+
+
+def _weighted_mean(stats: Sequence[str]) -> Column:
+    weight = F.col("n_points").cast("double")
+    return F.array(*[F.sum(F.col(stat) * weight) / F.sum(weight) for stat in stats]).alias("mean")

@@ -24,7 +24,7 @@ def parse_catalogues(files: DataFrame, kind: str) -> DataFrame:
 
 
 def catalogue_entries(parsed: DataFrame, kind: str, *file_columns: str) -> DataFrame:
-    """One row per entry: its place ``entry_no``, its schema's fields and the file's ``n_entries``."""
+    """One row per entry: its ``entry_no``, its schema's fields and the file's ``n_entries``."""
     listed = parsed.select(
         *file_columns,
         F.array_size("entries").alias("n_entries"),

@@ -89,7 +89,10 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def _store_in_fetch_order(rows: DataFrame, folder: SharedPath) -> None:
-    """Write one file per range of times, dated in that order. Copies would all share one range."""
+    """Write one file per range of times, dated in that order.
+
+    Exact copies are written once, since any number of them would fall into a single range.
+    """
     is_ready = folder / "_ORDERED"
     if is_ready.exists():
         return

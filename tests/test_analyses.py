@@ -146,3 +146,5 @@ def test_the_command_line_analyses_raw_files(command_line, raw_files, tmp_path):
     paths = ["--matches", matches, "--heroes", heroes, "--items", items, "--output", tmp_path / "o"]
 
     assert "Entry 1" in command_line("analyse", *paths, "--analysis", "most_played_heroes")
+    with pytest.raises(SystemExit, match="is not empty"):
+        command_line("analyse", *paths)
