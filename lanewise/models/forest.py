@@ -24,7 +24,9 @@ class ShardedForest(Estimator):
     examples make one shard, and so the ordinary forest.
     """
 
-    def __init__(self, forest: RandomForestClassifier, rows_per_shard: int = ROWS_PER_SHARD):
+    def __init__(
+        self, forest: RandomForestClassifier, rows_per_shard: int = ROWS_PER_SHARD
+    ) -> None:
         super().__init__()
         self.forest = forest
         self.rows_per_shard = rows_per_shard
@@ -40,6 +42,9 @@ class ShardedForest(Estimator):
         def grow(number: int) -> RandomForestClassificationModel:
             share = len(range(number, n_trees, len(shards)))
             part = self.forest.copy().setNumTrees(share).setSeed(self.forest.getSeed() + number)
+            if part.getFeatureSubsetStrategy() == "auto" and n_trees > 1:
+                # That is what "auto" means for a forest. For a lone tree it would mean "all".
+                part.setFeatureSubsetStrategy("sqrt")
             return part.fit(training_set(shards[number].withMetadata("label", _TWO_CLASSES)))
 
         spark = dataset.sparkSession

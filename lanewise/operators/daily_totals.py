@@ -45,7 +45,7 @@ class DailyHeroTotals:
     def apply_weekly(self, archive: DataFrame) -> None:
         """Add an archive as one load per UTC week of fetching, oldest first.
 
-        A load is named by its week, its size and its last fetch. So finished weeks are not read
+        A load is named by its week, its size and its last fetch. So finished weeks are not loaded
         again, but a week that has grown since is.
         """
         rows = archive.withColumn("week", utc_week(F.unix_seconds("fetched_at")))

@@ -13,6 +13,7 @@ from lanewise.functions.numbers import floor_div
 from lanewise.functions.players import ROLE_STATS, each_player, has_won, is_radiant
 from lanewise.functions.times import MINUTE, week_start
 from lanewise.operators.ordering import running_total, top_k
+from lanewise.sources.workspace import materialize
 
 DURATION_BAND_MINUTES = 10
 LONG_MATCH_MINUTES = 60
@@ -153,7 +154,8 @@ def stat_histograms(players: DataFrame, heroes: DataFrame, stats: Sequence[str])
     """Per catalogued hero, ``stat`` and ``value``, the ``running`` and ``total`` count."""
     values = players.unpivot("hero_id", list(stats), "stat", "value").dropna(subset="value")
     histograms = only_catalogued(values.groupBy("hero_id", "stat", "value").count(), heroes)
-    return running_total(histograms, ["hero_id", "stat"], "value", "count")
+    # The running total reads its input twice, which would otherwise be two scans of the players.
+    return running_total(materialize(histograms), ["hero_id", "stat"], "value", "count")
 
 
 def stat_quantiles(matches: DataFrame, heroes: DataFrame) -> DataFrame:
