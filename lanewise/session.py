@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # These apply only where the cluster or the command line has not chosen a value.
@@ -28,3 +31,19 @@ def get_session(app_name: str = "lanewise") -> SparkSession:
         if setting not in chosen:
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

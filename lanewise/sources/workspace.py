@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -18,6 +19,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+class ScratchFolder(SharedPath):
+    """A new folder in the shared one, removed with all it holds when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._file_system.delete(self._path, True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A path of its own in the folder that the cluster shares."""
     return SharedPath(spark, _shared_folder(spark)) / f"lanewise-{purpose}-{uuid.uuid4().hex}"
