@@ -77,8 +77,12 @@ class SharedPath:
 
     def write_text(self, text: str = "") -> None:
         """Write a small file, such as a marker or a report."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small binary file."""
         with closing(self._file_system.create(self._path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def publish_text(self, text: str) -> None:
         """Write a new small file so that it appears whole or not at all."""
