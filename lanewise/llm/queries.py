@@ -1,23 +1,105 @@
 """Each corpus operator applied to its whole stored table, with its standard settings.
 
 Texts and token lists are reported by their SHA-256 digests, so that runs can be audited and compared
-without moving the corpus.
+without moving the corpus. ``sql/`` states results in plain DuckDB SQL, wherever SQL can.
 """
 
 import os
+from collections.abc import Mapping
+from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.llm.byte_pairs import Tokenizer, encode_texts
+from lanewise.llm.decontamination import find_contamination
+from lanewise.llm.embedding_dedup import near_duplicate_vectors
+from lanewise.llm.hilbert_shards import hilbert_shards
 from lanewise.llm.jaccard_join import similar_documents
+from lanewise.llm.quality import MIN_SCORE, QualityModel, measure
+from lanewise.llm.staging import store
 from lanewise.llm.suffix_array_dedup import remove_repeated_bytes
 from lanewise.llm.suffix_tree_dedup import remove_repeated_words
+from lanewise.llm.url_filter import ALLOW, BLOCK, judge_urls
 from lanewise.sources.tables import table_path
 
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+N_SHARDS = 8
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+N_FOLDS = 5
+# The standard site policy: hosts with a path prefix, and their verdicts.
+SITE_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table of the corpus, with whatever columns it has."""
-    return spark.read.parquet(str(table_path(spark, data_dir, name)))
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the bytes that they decode to."""
+    return audited_tokens(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def document_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
+    """Each document's shard and slot along a curve through language, source and length.
+
+    The ``law`` says that shards have equal numbers of rows. Another shard would move every cut, so
+    no ``grown_shard`` can be promised. ``size`` includes one byte to end the record.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    records = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        *SHARD_DIMENSIONS,
+        (F.length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    return hilbert_shards(records, SHARD_DIMENSIONS, n_shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _digest(F.array_join("item_ids", ","), "items"),
+        "contaminated",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a model that has not seen the ``held_out`` fifth of them."""
+    measured = store(measure(read_corpus_table(spark, data_dir, "documents")))
+    model = fit_quality_model(measured, read_corpus_table(spark, data_dir, "labels"))
+    scored = measured.select("doc_id", _is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Mapping[str, str] = SITE_RULES
+) -> DataFrame:
+    """Whether each page is allowed, by the site policy or else by the words of its URL."""
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "weight")
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,5 +120,40 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, _digest("kept", "kept"))
 
 
+def audited_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, the two digests and the ``token_ids`` in the standard vocabulary.
+
+    It is read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = Tokenizer.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return encode_texts(documents, tokenizer, round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("token_ids").cast("array<string>"), " "), "ids"),
+        _digest("decoded", "decoded"),
+        "token_ids",
+    )
+
+
+def fit_quality_model(measured: DataFrame, labels: DataFrame) -> QualityModel:
+    """Train on the documents that are not held out, trusting those labelled with quality 1."""
+    trusted = labels.where((F.col("quality") == 1) & ~_is_held_out())
+    return QualityModel.fit(measured.where(~_is_held_out()), trusted)
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table of the corpus, with whatever columns it has."""
+    return spark.read.parquet(str(table_path(spark, data_dir, name)))
+
+
+def reference_sql(query: str) -> str:
+    """DuckDB SQL for the result of the function ``query``, over views named like the tables."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(0)
+
+
 def _digest(content: Column | str, name: str) -> Column:
     return F.sha2(content, 256).alias(f"{name}_sha256")

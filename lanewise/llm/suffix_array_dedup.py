@@ -27,6 +27,7 @@ from lanewise.llm.arrays import (
     span_lists,
 )
 from lanewise.llm.blocks import BLOCK_BYTES, Blocks
+from lanewise.llm.carrying import CARRIED, packed, unpacked
 from lanewise.llm.excerpts import MARKS, Symbols, Windows, as_marks, covered_spans, mark_repeats
 from lanewise.llm.staging import store
 from lanewise.llm.tasks import Columns, map_groups
@@ -76,6 +77,16 @@ def remove_repeated_bytes(
     )
 
 
+def cut_repeated_text(documents: DataFrame, **options: int) -> DataFrame:
+    """All rows and columns, with ``text`` as :func:`remove_repeated_bytes` leaves its characters.
+
+    A null text stays null, and a text that is removed whole becomes empty.
+    """
+    cleaned = remove_repeated_bytes(packed(documents), whole_characters=True, keep=CARRIED, **options)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    return unpacked(cleaned.withColumn("text", text), documents)
+
+
 def suffix_array(data: bytes, depth: int) -> np.ndarray:
     """The positions of ``data``, ordered by at least the ``depth`` bytes from there.
 
