@@ -25,7 +25,7 @@ from lanewise.llm.text_statistics import STATISTICS, text_statistics
 MIN_SCORE = 0.3
 MAX_EXAMPLES = 50_000
 
-_STEPS, _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 400, 0.3, 0.9, 0.003
+_STEPS, _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 400, 0.3, 0.9, 0.0005
 # Statistics that hardly vary in training are not blown up to unit spread.
 _LEAST_SPREAD = 0.05
 _FIRST_PRIOR = 0.5
@@ -64,7 +64,7 @@ class QualityModel:
             return _minimise_risk(positives, unlabelled, _class_prior(examples, ranking.score()))
 
     def score(self) -> Column:
-        """The chance, from 0 to 1, that a :func:`measure`-d document is good."""
+        """From 0 to 1, how likely a :func:`measure`-d document is to be good."""
         terms = (F.col(name) * weight for name, weight in zip(STATISTICS, self.weights, strict=True))
         return (1 + F.tanh(sum(terms, F.lit(self.bias)) / 2)) / 2
 
@@ -99,7 +99,7 @@ def _sample(examples: DataFrame, size: int) -> np.ndarray:
 
 
 def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Gradient descent on the non-negative risk under the logistic loss."""
+    """Gradient descent on the non-negative risk under the sigmoid loss."""
     centre, spread = positives.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
     good, mixed = (
         np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
@@ -112,8 +112,8 @@ def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float)
         mixed_as_bad, mixed_slope = _loss_as_bad(mixed, weights)
         bad_slope = mixed_slope - prior * good_slope
         if mixed_as_bad >= prior * good_as_bad:
-            # A row's losses as good and as bad differ by its logit, and their slopes by the row.
-            slope = prior * (good_slope - good.mean(axis=0)) + bad_slope
+            # A row's losses as good and as bad add up to 1, so their slopes are opposite.
+            slope = bad_slope - prior * good_slope
         else:
             # A risk below zero is overfitting, so the step climbs back out of it.
             slope = -bad_slope
@@ -124,9 +124,9 @@ def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float)
 
 
 def _loss_as_bad(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean logistic loss of ``rows`` if they were all bad, and its gradient."""
-    logits = rows @ weights
-    return np.logaddexp(0, logits).mean(), (1 + np.tanh(logits / 2)) @ rows / (2 * len(rows))
+    """The loss of ``rows`` if they were all bad, which is their mean score, and its gradient."""
+    scores = (1 + np.tanh(rows @ weights / 2)) / 2
+    return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
 
 
 def _class_prior(examples: DataFrame, score: Column) -> float:

@@ -23,8 +23,6 @@ STATISTICS = (
     "overlong_words",
     "stuttered_words",
     "repeated_phrases",
-    "words_per_byte",
-    "brevity",
 )
 
 _MEMBERSHIP = np.array([[chr(v) in each for each in _BYTE_CLASSES.values()] for v in range(256)])
@@ -52,10 +50,4 @@ def text_statistics(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     ]
 
     n_bytes, n_words = np.diff(bounds) + _SPARE_BYTES, words.counts + _SPARE_WORDS
-    shares = [
-        *(byte_counts.T / n_bytes),
-        *(word_counts / n_words),
-        n_words / n_bytes,
-        _SPARE_WORDS / n_words,
-    ]
-    return np.sqrt(np.column_stack(shares))
+    return np.sqrt(np.column_stack([*(byte_counts.T / n_bytes), *(word_counts / n_words)]))
