@@ -60,9 +60,13 @@ def run_heads(values: np.ndarray, bounds: np.ndarray | None = None) -> np.ndarra
     return heads[:-1]
 
 
-def flagged_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the maximal runs of set flags."""
+def flagged_runs(flags: np.ndarray, bounds: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The starts and ends of the maximal runs of set flags that cross none of the ``bounds``."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    if bounds is not None:
+        inner = np.unique(bounds[(bounds > 0) & (bounds < len(flags))])
+        crossed = inner[flags[inner - 1] & flags[inner]]
+        edges = np.sort(np.concatenate([edges, crossed, crossed]))
     return edges[::2].copy(), edges[1::2].copy()
 
 

@@ -118,18 +118,17 @@ def _scan(
         hit, item_ids = windows.value.occurrences(words)
         for column in earlier:
             _add_hits(piece[column].to_pylist(), words.bounds, hit, item_ids)
-        # A gap after each text keeps the spans of neighbouring texts apart.
-        apart = words.bounds + np.arange(len(words.bounds))
-        starts, ends = flagged_runs(np.insert(hit, words.bounds[1:], False))
+        starts, ends = flagged_runs(hit, words.bounds)
         report = {
             "n_words": words.counts,
             "n_hit": piece_sums(hit, words.bounds),
-            "spans": span_lists(starts, ends, apart),
+            "spans": span_lists(starts, ends, words.bounds),
             "item_ids": [sorted(ids - {None}) for ids in item_ids],
         }
         if cut_spans:
-            text = owners(apart, starts)
-            first, end = words.starts[starts - text] - text, words.ends[ends - text - 1] - text
+            # The words' offsets count one added space for each earlier text.
+            added = owners(words.bounds, starts)
+            first, end = words.starts[starts] - added, words.ends[ends - 1] - added
             report["clean_text"] = _without(piece["text"], first, end)
         return report
 

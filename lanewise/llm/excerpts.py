@@ -111,7 +111,7 @@ def covered_spans(marks: pa.Table, bounds: np.ndarray, length: int) -> tuple[np.
     repeated, sure = np.zeros(bounds[-1], bool), source == _REPEATED
     repeated[ranges(start[sure], count[sure])] = True
     repeated[ranges(start[~sure], count[~sure])] = repeated[ranges(source[~sure], count[~sure])]
-    first, end = flagged_runs(repeated)
+    first, end = flagged_runs(repeated, bounds)
     return merge_spans(first, end + length - 1, owners(bounds, first))
 
 
