@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 SPLIT_SEED = 1234
 TEST_PERCENT = 30
-VALIDATION_SEED = 4321
-VALIDATION_PERCENT = 10
 
 
 def match_fold(folds: int, seed: int = SPLIT_SEED) -> Column:
@@ -21,8 +19,3 @@ def match_fold(folds: int, seed: int = SPLIT_SEED) -> Column:
 def is_test_match(seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> Column:
     """Whether a match is held out from training."""
     return match_fold(100, seed) < test_percent
-
-
-def is_validation_match() -> Column:
-    """Whether a training match only checks the training's progress. It is drawn independently."""
-    return match_fold(100, VALIDATION_SEED) < VALIDATION_PERCENT

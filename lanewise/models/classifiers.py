@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.sampling import is_test_match
-from lanewise.models.early_stopping import EarlyStopping
-from lanewise.models.forest import ShardedForest
+from lanewise.models.training import training_set
 from lanewise.operators.vocabulary import Vocabulary
 from lanewise.sources.workspace import materialize
 
@@ -27,6 +26,8 @@ PERCEPTRON_SETTINGS = {"blockSize": 64, "maxIter": 100, "tol": 1e-4, "seed": MOD
 TEAM_HIDDEN_LAYERS = (10, 10)
 MATCHUP_HIDDEN_LAYERS = (15,)
 FOREST_SETTINGS = {"numTrees": 256, "maxDepth": 10, "impurity": "gini", "seed": MODEL_SEED}
+# The forest keeps a weight and a node per row and tree, some kilobytes for each labelled row.
+MAX_FOREST_ROWS = 1_000_000
 
 EVEN_ODDS = 0.5
 
@@ -34,13 +35,13 @@ EVEN_ODDS = 0.5
 def team_perceptron(heroes: Vocabulary) -> Estimator:
     """A perceptron on one team's hero counts."""
     layers = [len(heroes), *TEAM_HIDDEN_LAYERS, 2]
-    return EarlyStopping(MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS))
+    return MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS)
 
 
 def matchup_perceptron(heroes: Vocabulary) -> Estimator:
     """A perceptron on the hero counts of both teams."""
     layers = [2 * len(heroes), *MATCHUP_HIDDEN_LAYERS, 2]
-    return EarlyStopping(MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS))
+    return MultilayerPerceptronClassifier(layers=layers, **PERCEPTRON_SETTINGS)
 
 
 def naive_bayes() -> Estimator:
@@ -50,7 +51,7 @@ def naive_bayes() -> Estimator:
 
 def item_forest() -> Estimator:
     """A random forest on item counts. Remembering each row's node spares a walk down every tree."""
-    return ShardedForest(RandomForestClassifier(cacheNodeIds=True, **FOREST_SETTINGS))
+    return RandomForestClassifier(cacheNodeIds=True, **FOREST_SETTINGS)
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,19 @@ class WinModel:
     classifier: ProbabilisticClassificationModel | None
 
     @classmethod
-    def fit(cls, estimator: Estimator, examples: DataFrame) -> WinModel:
-        """Train on rows of ``match_id``, ``label`` and ``features``, read several times."""
+    def fit(
+        cls, estimator: Estimator, examples: DataFrame, max_rows: int | None = None
+    ) -> WinModel:
+        """One fit on rows of (match_id, label, features): all of them, or about ``max_rows``."""
         training = examples.select("match_id", "label", "features")
+        reads_all_once = isinstance(estimator, NaiveBayes) and max_rows is None
+        if not reads_all_once:
+            training = training_set(training, max_rows)
         example = training.first()
         if example is None or example.features.size == 0:
             return cls(None)
-        return cls(estimator.fit(training))
+        # A copy lacks the training summary, which holds the session and cannot always go to a task.
+        return cls(estimator.fit(training).copy())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``win_probability`` and the likelier label, ``prediction``."""
@@ -87,10 +94,10 @@ class Trial:
     predictions: DataFrame
 
 
-def hold_out_trial(estimator: Estimator, examples: DataFrame) -> Trial:
+def hold_out_trial(estimator: Estimator, examples: DataFrame, max_rows: int | None = None) -> Trial:
     """Train on about 70% of the matches and score every example. No match is on both sides."""
     stored = materialize(examples.withColumn("is_test", is_test_match()))
-    model = WinModel.fit(estimator, stored.where(~F.col("is_test")))
+    model = WinModel.fit(estimator, stored.where(~F.col("is_test")), max_rows)
     return Trial(model, model.score(stored))
 
 

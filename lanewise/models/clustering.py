@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import constant_list
+from lanewise.operators.planning import spread
 from lanewise.sources.workspace import materialize, small_table
 
 # The standard settings of the role clustering.
@@ -24,13 +22,6 @@ MAX_ITERATIONS = 100
 # Groups are numbered by this coordinate of their centres, so that the numbers mean something.
 RANKING_STAT = "gold_per_min"
 
-# Every iteration is a pass over the points, so a fit first stops once no centre moves by more than
-# a share of their spread. It is made again with the fine tolerance if one more move would still
-# lower the squared error by more than the negligible share.
-COARSE_TOLERANCE_SHARE = 0.01
-FINE_TOLERANCE = 1e-4
-NEGLIGIBLE_GAIN = 0.002
-
 
 def squared_distance(stats: Sequence[str], centre: Sequence[str | float]) -> Column:
     """The squared Euclidean distance from a row's ``stats`` to numbers or to other columns."""
@@ -50,23 +41,15 @@ def centre_schema(stats: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Points:
-    """Performances prepared for clustering: each distinct one once, weighted by ``n_points``.
-
-    Copies then cost nothing per iteration, and a random start cannot draw one point twice.
-    """
+    """Performances stored once, for the passes of a fit and for the reports after it."""
 
     rows: DataFrame
     stats: tuple[str, ...]
-    count: int
-    spread: float
 
     @classmethod
     def of(cls, performances: DataFrame, stats: Sequence[str]) -> Points:
-        """Prepare rows whose ``stats`` are all non-null."""
-        distinct = materialize(performances.groupBy(*stats).agg(F.count("*").alias("n_points")))
-        variance = reduce(operator.add, map(F.var_pop, stats))
-        count, spread = distinct.agg(F.sum("n_points"), F.sqrt(variance)).first()
-        return cls(distinct, tuple(stats), count or 0, spread or 0.0)
+        """Store rows whose ``stats`` are all non-null."""
+        return cls(materialize(spread(performances)), tuple(stats))
 
     def cluster(self, k: int, start: str = KMEANS_START) -> Clusters:
         """Find ``k`` centres, or one per distinct point if there are fewer."""
@@ -74,15 +57,14 @@ class Points:
         if k == 0:
             return Clusters(self, [])
         if k == 1:
-            return Clusters(self, [self.rows.agg(_weighted_mean(self.stats)).first().mean])
-        coarse = self._fit(k, start, COARSE_TOLERANCE_SHARE * self.spread)
-        return coarse if coarse.is_settled() else self._fit(k, start, FINE_TOLERANCE)
-
-    def _fit(self, k: int, start: str, tolerance: float) -> Clusters:
-        kmeans = KMeans(
-            k=k, initMode=start, seed=KMEANS_SEED, maxIter=MAX_ITERATIONS, weightCol="n_points"
-        )
-        model = kmeans.setTol(tolerance).fit(self.rows.select(stat_vector(self.stats), "n_points"))
+            return Clusters(self, [list(self.rows.agg(*map(F.avg, self.stats)).first())])
+        kmeans = KMeans(k=k, initMode=start, seed=KMEANS_SEED, maxIter=MAX_ITERATIONS)
+        model = kmeans.fit(self.rows.select(stat_vector(self.stats)))
+        if len(model.clusterCenters()) < k:
+            # The start drew equal points. With copies merged into weights it cannot.
+            weighted = self.rows.groupBy(*self.stats).count()
+            kmeans.setWeightCol("count")
+            model = kmeans.fit(weighted.select(stat_vector(self.stats), "count"))
         return Clusters(self, [centre.tolist() for centre in model.clusterCenters()], model)
 
 
@@ -118,40 +100,16 @@ class Clusters:
 
     def summary(self) -> DataFrame:
         """One row per centre, with the number of its points and their summed squared error."""
-        figures = {group.group_no: (group.n_points, group.error) for group in self._groups}
+        assigned = self.assign(self.points.rows).groupBy("group_no")
+        groups = assigned.agg(F.count("*"), F.sum("squared_error")).collect()
+        figures = {group_no: (size, error) for group_no, size, error in groups}
+        all_points = sum(size for size, _ in figures.values())
         return small_table(
             self.points.rows.sparkSession,
             [
-                (group_no, self.points.count, *figures.get(group_no, (0, 0.0)), *centre)
+                (group_no, all_points, *figures.get(group_no, (0, 0.0)), *centre)
                 for group_no, centre in enumerate(self.centres)
             ],
             "group_no int, all_points long, n_points long, squared_error double, "
             + centre_schema(self.points.stats),
         )
-
-    def is_settled(self) -> bool:
-        """Whether moving each centre to the mean of its points would gain next to nothing."""
-        gain = sum(
-            group.n_points * math.dist(group.mean, self.centres[group.group_no]) ** 2
-            for group in self._groups
-        )
-        return gain <= NEGLIGIBLE_GAIN * sum(group.error for group in self._groups)
-
-    @cached_property
-    def _groups(self) -> list[Row]:
-        """The size, squared error and mean of each centre's points, if it has any."""
-        return (
-            self.assign(self.points.rows)
-            .groupBy("group_no")
-            .agg(
-                F.sum("n_points").alias("n_points"),
-                F.sum(F.col("n_points") * F.col("squared_error")).alias("error"),
-                _weighted_mean(self.points.stats),
-            )
-            .collect()
-        )
-
-
-def _weighted_mean(stats: Sequence[str]) -> Column:
-    weight = F.col("n_points").cast("double")
-    return F.array(*[F.sum(F.col(stat) * weight) / F.sum(weight) for stat in stats]).alias("mean")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.models.classifiers import (
+    MAX_FOREST_ROWS,
     Trial,
     WinModel,
     hold_out_trial,
@@ -47,10 +48,19 @@ def by_both_teams(
     return hold_out_trial(estimator or matchup_perceptron(vocabulary), examples)
 
 
-def by_items(matches: DataFrame, items: DataFrame, estimator: Estimator | None = None) -> Trial:
-    """Predict each player's result from their final inventory."""
+def by_items(
+    matches: DataFrame,
+    items: DataFrame,
+    estimator: Estimator | None = None,
+    max_training_rows: int | None = MAX_FOREST_ROWS,
+) -> Trial:
+    """Predict each player's result from their final inventory.
+
+    The fit sees about ``max_training_rows`` labelled rows at most, or all with None. Every player
+    is scored either way.
+    """
     examples = item_examples(matches, item_vocabulary(items))
-    return hold_out_trial(estimator or item_forest(), examples)
+    return hold_out_trial(estimator or item_forest(), examples, max_training_rows)
 
 
 def item_importances(forest: WinModel, items: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from lanewise.models.clustering import (
 from lanewise.models.training import fit_concurrently
 from lanewise.operators.heroes import hero_names
 from lanewise.operators.versions import latest_matches
-from lanewise.sources.workspace import cached, materialize, small_table
+from lanewise.sources.workspace import cached, small_table
 
 # The roles by rising gold per minute, each with a typical performance in the order of ROLE_STATS.
 TYPICAL_CENTRES = {
@@ -39,9 +39,9 @@ def performances(
 
 
 def latest_performances(matches: DataFrame) -> DataFrame:
-    """The performances in the last-fetched copy of each match, stored for repeated reading."""
+    """The performances in the last-fetched copy of each match."""
     fields = players_with("player_slot", "hero_id", *ROLE_STATS)
-    return materialize(performances(latest_matches(matches, "radiant_win", fields)))
+    return performances(latest_matches(matches, "radiant_win", fields))
 
 
 def find_roles(players: DataFrame, stats: Sequence[str] = ROLE_STATS) -> Clusters:
@@ -55,12 +55,12 @@ def name_roles(rows: DataFrame, names: Sequence[str] = ROLES) -> DataFrame:
     return named.withColumnRenamed("group_no", "predicted_role")
 
 
-def hero_splits(clusters: Clusters, players: DataFrame, heroes: DataFrame) -> DataFrame:
+def hero_splits(clusters: Clusters, heroes: DataFrame) -> DataFrame:
     """How each catalogued hero's performances divide over the clusters.
 
     Each percentage is rounded by itself, so a hero's need not sum to 100.
     """
-    assigned = clusters.assign(players)
+    assigned = clusters.assign(clusters.points.rows)
     counts = assigned.groupBy("hero_id", "group_no").agg(F.count("*").alias("group_points"))
     hero_points = F.sum("group_points").over(Window.partitionBy("hero_id"))
     splits = counts.join(hero_names(heroes), "hero_id").withColumn("hero_points", hero_points)
@@ -75,9 +75,9 @@ def hero_splits(clusters: Clusters, players: DataFrame, heroes: DataFrame) -> Da
     )
 
 
-def assignments(roles: Clusters, players: DataFrame) -> DataFrame:
+def assignments(roles: Clusters) -> DataFrame:
     """Each performance with its role and its distance from that role's centre."""
-    return name_roles(roles.assign(players)).select(
+    return name_roles(roles.assign(roles.points.rows)).select(
         "match_id",
         "player_slot",
         "hero_id",
@@ -87,14 +87,14 @@ def assignments(roles: Clusters, players: DataFrame) -> DataFrame:
     )
 
 
-def team_mixes(roles: Clusters, players: DataFrame) -> DataFrame:
+def team_mixes(roles: Clusters) -> DataFrame:
     """For each side of each match, whether it won and how many of its players had each role."""
 
     def players_in(role: str) -> Column:
         return F.count_if(F.col("group_no") == ROLES.index(role)).cast("int").alias(f"n_{role}")
 
     return (
-        roles.assign(players.dropna(subset="player_slot"))
+        roles.assign(roles.points.rows.dropna(subset="player_slot"))
         .groupBy("match_id", is_radiant().alias("is_radiant"), has_won().alias("won"))
         .agg(F.count("*").cast("int").alias("n_points"), *map(players_in, ROLES))
     )

@@ -7,29 +7,36 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.sources.workspace import checkpointed
 
 # Smaller tasks cost more to schedule than to run. Larger ones crowd an executor once MLlib has
 # expanded their sparse vectors to dense blocks.
-MIN_ROWS_PER_TASK = 8_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
+SMALL_SET_TASKS = 8
 CONCURRENT_FITS = 4
+DRAW_SEED = 99
 
 Setting = TypeVar("Setting")
 Result = TypeVar("Result")
 
 
-def training_set(rows: DataFrame) -> DataFrame:
-    """The same rows, spread evenly over tasks and fixed in the shared folder.
+def training_set(examples: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Labelled examples, spread evenly over tasks and fixed in the shared folder.
 
     A task that is run again then sees the same rows in the same order, which seeded samplers and
-    cached per-row state both rely on.
+    cached per-row state both rely on. Of more than ``max_rows`` examples about so many are kept, in
+    whole matches drawn by a hash of ``match_id``.
     """
-    n_rows = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
-    return checkpointed(rows.repartition(tasks))
+    n_rows = examples.count()
+    if max_rows is not None and n_rows > max_rows:
+        draw = F.pmod(F.xxhash64(F.lit(DRAW_SEED), "match_id"), F.lit(n_rows))
+        examples, n_rows = examples.where(draw < max_rows), max_rows
+    busy = min(n_rows // MIN_ROWS_PER_TASK, SMALL_SET_TASKS)
+    tasks = max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    return checkpointed(examples.repartition(tasks).sortWithinPartitions("match_id", "label"))
 
 
 def fit_concurrently(

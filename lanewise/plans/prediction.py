@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.analyses import record_trial
 from lanewise.models import matchups, prediction, validation
-from lanewise.models.classifiers import accuracy, naive_bayes
+from lanewise.models.classifiers import MAX_FOREST_ROWS, accuracy, naive_bayes
 from lanewise.models.matchups import MatchupModel
 from lanewise.operators.lineups import decided_drafts
 from lanewise.sources.sinks import Output
@@ -31,7 +31,7 @@ def win_by_both_teams(
     output = Output(spark, output_dir, overwrite)
     matches, heroes = read_tables(spark, data_dir, "match_archive", "heroes")
     trial = prediction.by_both_teams(matches, heroes, radiant_wins_only=True)
-    return record_trial(trial, output).drop("win_probability")
+    return record_trial(trial, output).drop("n_players", "win_probability")
 
 
 def win_by_both_teams_bayes(
@@ -41,15 +41,23 @@ def win_by_both_teams_bayes(
     output = Output(spark, output_dir, overwrite)
     matches, heroes = read_tables(spark, data_dir, "match_archive", "heroes")
     trial = prediction.by_both_teams(matches, heroes, naive_bayes(), radiant_wins_only=True)
-    return record_trial(trial, output)
+    return record_trial(trial, output).drop("n_players")
 
 
 def win_by_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    max_training_rows: int | None = MAX_FOREST_ROWS,
 ) -> DataFrame:
-    """Train and test a random forest that predicts a player's win from their six item slots."""
+    """Train and test a random forest that predicts a player's win from their six item slots.
+
+    Beyond ``max_training_rows`` it is fitted on a share of the training matches; None means all.
+    """
     output = Output(spark, output_dir, overwrite)
-    trial = prediction.by_items(*read_tables(spark, data_dir, "match_archive", "shop_items"))
+    matches, items = read_tables(spark, data_dir, "match_archive", "shop_items")
+    trial = prediction.by_items(matches, items, max_training_rows=max_training_rows)
     return record_trial(trial, output).drop("win_probability")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lanewise import analyses
 from lanewise.functions.players import EXTRA_ROLE_STATS, ROLE_STATS
 from lanewise.models import roles
-from lanewise.models.clustering import Points
 from lanewise.sources.sinks import Output
 from lanewise.sources.tables import read_table, read_tables
 
@@ -48,11 +47,7 @@ def hero_count_clusters(
     All centres and their sizes go to ``cluster_centres.json``.
     """
     matches, heroes = read_tables(spark, data_dir, "match_archive", "heroes")
-    output = Output(spark, output_dir, overwrite)
-    players = roles.performances(matches)
-    clusters = Points.of(players, ROLE_STATS).cluster(heroes.count())
-    output.report("cluster_centres", clusters.summary())
-    return roles.hero_splits(clusters, players, heroes)
+    return analyses.hero_count_report(matches, heroes, Output(spark, output_dir, overwrite))
 
 
 def role_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +57,7 @@ def role_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_role_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every performance with its role, and how far it is from that role's typical performance."""
-    players = _performances(spark, data_dir)
-    return roles.assignments(roles.find_roles(players), players)
+    return roles.assignments(roles.find_roles(_performances(spark, data_dir)))
 
 
 def refine_role_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +89,7 @@ def team_role_mixes(
     output = Output(spark, output_dir, overwrite)
     players = roles.latest_performances(read_table(spark, data_dir, "match_archive"))
     found = roles.find_roles(players)
-    mixes = output.table("team_mixes", roles.team_mixes(found, players))
+    mixes = output.table("team_mixes", roles.team_mixes(found))
     output.table("mix_records", roles.mix_records(mixes))
     output.report("role_centres", roles.name_roles(found.summary()))
     return mixes

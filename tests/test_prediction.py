@@ -4,17 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from lanewise.models.classifiers import WinModel, accuracy, matchup_perceptron, naive_bayes
-from lanewise.models.forest import ShardedForest
+from lanewise.models.classifiers import accuracy, naive_bayes
 from lanewise.models.matchups import MatchupModel, suggest_picks
 from lanewise.models.prediction import by_items
 from lanewise.operators.lineups import decided_drafts
-from lanewise.operators.vocabulary import Vocabulary
 from lanewise.plans import features, heroes, prediction
 from lanewise.schemas import ITEM_SLOTS
 from lanewise.sources.paths import SharedPath
@@ -34,6 +32,8 @@ from tests.support.learning import (
 )
 from tests.support.records import catalogue, duel, match, player, stored_rows, write_tables
 
+PERCEPTRON = {"maxIter": 100, "tol": 1e-4, "seed": 1234, "blockSize": 64}
+
 
 def label_of(row, each):
     return int(row["radiant_win"] == (each["player_slot"] < 128))
@@ -80,28 +80,54 @@ def assert_fair_trial(rows, vectors, output_dir, margin):
     assert reported["error"] == pytest.approx(1 - share_right)
 
 
-def test_one_lineup_predicts_wins(spark, sample_dir, tmp_path):
-    teams, ids = pooled_teams(sample_dir), catalogue_ids(sample_dir)
+@pytest.fixture
+def fits(monkeypatch):
+    """Every fit that MLlib makes, as its settings and the sorted match ids of its rows."""
+    made, fit = [], JavaEstimator._fit
+
+    def recorded_fit(estimator, rows):
+        settings = {param.name: value for param, value in estimator.extractParamMap().items()}
+        made.append((settings, sorted(rows.select("match_id").toArrow()[0].to_pylist())))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(JavaEstimator, "_fit", recorded_fit)
+    return made
+
+
+def assert_one_fit_on_all_training_rows(fits, rows, **expected):
+    ((settings, match_ids),) = fits
+    assert {name: settings[name] for name in expected} == expected
+    assert match_ids == sorted(row["match_id"] for row in rows if not row["is_test"])
 
-    rows = rows_of(prediction.win_by_team(spark, sample_dir, tmp_path))
+
+@pytest.mark.parametrize(("data", "margin"), [("sample_dir", 0.11), ("large_dir", 0.06)])
+def test_one_lineup_predicts_wins(request, spark, tmp_path, fits, data, margin):
+    data_dir = request.getfixturevalue(data)
+    teams, ids = pooled_teams(data_dir), catalogue_ids(data_dir)
+
+    rows = rows_of(prediction.win_by_team(spark, data_dir, tmp_path))
 
     sizes = sorted((row["match_id"], row["label"], row["n_players"]) for row in rows)
     assert sizes == sorted((*key, len(team)) for key, team in teams.items())
     vectors = [counts(ids, teams[row["match_id"], row["label"]]) for row in rows]
-    assert_fair_trial(rows, vectors, tmp_path, margin=0.11)
+    assert_fair_trial(rows, vectors, tmp_path, margin)
+    assert_one_fit_on_all_training_rows(fits, rows, layers=[len(ids), 10, 10, 2], **PERCEPTRON)
 
 
-def test_both_lineups_predict_wins(spark, sample_dir, tmp_path):
-    matchups = radiant_win_matchups(sample_dir)
+@pytest.mark.parametrize(("data", "margin"), [("sample_dir", 0.11), ("large_dir", 0.08)])
+def test_both_lineups_predict_wins(request, spark, tmp_path, fits, data, margin):
+    data_dir = request.getfixturevalue(data)
+    matchups, n_heroes = radiant_win_matchups(data_dir), len(catalogue_ids(data_dir))
 
-    rows = rows_of(prediction.win_by_both_teams(spark, sample_dir, tmp_path))
+    rows = rows_of(prediction.win_by_both_teams(spark, data_dir, tmp_path))
 
     keys = [(row["match_id"], row["label"]) for row in rows]
     assert sorted(keys) == sorted(matchups)
-    assert_fair_trial(rows, [matchups[key] for key in keys], tmp_path, margin=0.11)
+    assert_fair_trial(rows, [matchups[key] for key in keys], tmp_path, margin)
+    assert_one_fit_on_all_training_rows(fits, rows, layers=[2 * n_heroes, 15, 2], **PERCEPTRON)
 
 
-def test_items_predict_wins(spark, sample_dir, tmp_path):
+def test_items_predict_wins(spark, sample_dir, tmp_path, fits):
     ids = [0, *catalogue_ids(sample_dir, "shop_items")]
     examples = sorted(
         (
@@ -118,6 +144,7 @@ def test_items_predict_wins(spark, sample_dir, tmp_path):
 
     assert [row[:3] for row in rows] == [identity for identity, _ in examples]
     assert_fair_trial(rows, [bag for _, bag in examples], tmp_path, margin=0.06)
+    assert_one_fit_on_all_training_rows(fits, rows, numTrees=256, maxDepth=10, impurity="gini")
 
 
 def test_naive_bayes_sees_only_the_training_matches(spark, data_dir):
@@ -153,31 +180,27 @@ def test_the_forest_relies_on_the_item_that_decides_matches(spark, tmp_path):
     assert report_rows(tmp_path / "out", "accuracy")[0]["accuracy"] == 1
 
 
-def test_a_sharded_forest_has_all_its_trees_and_uses_every_row(spark, sample_dir, monkeypatch):
+def test_a_bound_on_labelled_rows_takes_whole_matches_and_scores_all(spark, sample_dir, fits):
     tables = read_tables(spark, sample_dir, "match_archive", "shop_items")
-    seen = []
-
-    def recorded(rows):
-        seen.extend(row.match_id for row in rows.select("match_id").collect())
-        return rows
-
-    monkeypatch.setattr("lanewise.models.forest.training_set", recorded)
-    forest = ShardedForest(RandomForestClassifier(numTrees=32, maxDepth=10, seed=1), 5000)
+    forest = RandomForestClassifier(numTrees=32, maxDepth=10, seed=1)
 
-    trial = by_items(*tables, forest)
+    trial = by_items(*tables, forest, max_training_rows=5000)
 
-    trained_on = trial.predictions.where("NOT is_test").select("match_id").collect()
-    assert len(trained_on) > 3 * forest.rows_per_shard
-    assert sorted(seen) == sorted(row.match_id for row in trained_on)
-    assert len(trial.model.classifier.trees) == trial.model.classifier.getNumTrees == 32
+    ((_, match_ids),) = fits
+    offered = dict(trial.predictions.where("NOT is_test").groupBy("match_id").count().collect())
+    assert sum(offered.values()) > 15_000
+    assert len(match_ids) == pytest.approx(5000, rel=0.15)
+    assert Counter(match_ids).items() <= offered.items()
     assert accuracy(trial.predictions.where("is_test")).first().accuracy > 0.65
 
 
-def test_cross_validation_scores_each_match_from_the_other_folds(spark, sample_dir, tmp_path):
-    matches = {row["match_id"]: row for row in contested(latest_copies(sample_dir))}
-    ids = catalogue_ids(sample_dir)
+@pytest.mark.parametrize(("data", "margin"), [("sample_dir", 0.15), ("large_dir", 0.08)])
+def test_cross_validation_scores_from_the_other_folds(request, spark, tmp_path, data, margin):
+    data_dir = request.getfixturevalue(data)
+    matches = {row["match_id"]: row for row in contested(latest_copies(data_dir))}
+    ids = catalogue_ids(data_dir)
 
-    rows = rows_of(prediction.win_model_cross_validation(spark, sample_dir, tmp_path))
+    rows = rows_of(prediction.win_model_cross_validation(spark, data_dir, tmp_path))
 
     assert sorted(column(rows, "match_id")) == sorted(matches)
     reported = {(r["model"], r["fold"]): r for r in report_rows(tmp_path, "fold_accuracy")}
@@ -194,7 +217,7 @@ def test_cross_validation_scores_each_match_from_the_other_folds(spark, sample_d
             share_right = (favoured == column(tested, "radiant_win")).mean()
             assert reported[model, fold]["accuracy"] == pytest.approx(share_right)
             means[model] += share_right / 3
-    assert means["perceptron"] >= means["bayes"] - 0.15
+    assert means["perceptron"] >= means["bayes"] - margin
     assert report_rows(tmp_path, "best_model")[0]["model"] == max(means, key=means.get)
 
 
@@ -211,40 +234,24 @@ def test_calibration_bands_cover_the_held_out_examples(spark, sample_dir, tmp_pa
     assert np.corrcoef(column(rows, "predicted_rate"), column(rows, "win_rate"))[0, 1] > 0.9
 
 
-def test_training_stops_early_on_labels_that_are_pure_chance(spark, monkeypatch):
-    draw = np.random.default_rng(5)
-    examples = spark.createDataFrame(
-        [(n, int(draw.integers(2)), Vectors.dense(draw.normal(size=40))) for n in range(400)],
-        ["match_id", "label", "features"],
-    )
-    stages, fit = [], MultilayerPerceptronClassifier._fit
-
-    def counted_fit(perceptron, dataset):
-        stages.append(perceptron.getMaxIter())
-        return fit(perceptron, dataset)
-
-    monkeypatch.setattr(MultilayerPerceptronClassifier, "_fit", counted_fit)
-    WinModel.fit(matchup_perceptron(Vocabulary(tuple(range(20)))), examples)
-
-    assert stages == [20, 20]
-
-
-def test_open_matches_are_scored_by_the_saved_model(spark, sample_dir, tmp_path):
-    ids = catalogue_ids(sample_dir)
-    archive = stored_rows(sample_dir, "match_archive")
+@pytest.mark.parametrize(("data", "agreement"), [("sample_dir", 0.25), ("large_dir", 0.7)])
+def test_open_matches_are_scored_by_the_saved_model(request, spark, tmp_path, data, agreement):
+    data_dir = request.getfixturevalue(data)
+    ids = catalogue_ids(data_dir)
+    archive = stored_rows(data_dir, "match_archive")
     decided = {row["match_id"] for row in archive if row["radiant_win"] is not None}
     drafts = sorted(
         (row["match_id"], row["start_time"], *sides(row))
-        for row in latest_copies(sample_dir, "match_summaries")
+        for row in latest_copies(data_dir, "match_summaries")
         if all(sides(row)) and row["match_id"] not in decided
     )
 
-    rows = prediction.score_open_matches(spark, sample_dir, tmp_path).orderBy("match_id").collect()
+    rows = prediction.score_open_matches(spark, data_dir, tmp_path).orderBy("match_id").collect()
 
     assert [row[:2] for row in rows] == [draft[:2] for draft in drafts]
-    weights = logistic_weights(*mirrored(contested(latest_copies(sample_dir)), ids))
+    weights = logistic_weights(*mirrored(contested(latest_copies(data_dir)), ids))
     baseline = [sigmoid(counts(ids, *draft[2:]) @ weights) for draft in drafts]
-    assert np.corrcoef(column(rows, "radiant_win_probability"), baseline)[0, 1] >= 0.25
+    assert np.corrcoef(column(rows, "radiant_win_probability"), baseline)[0, 1] >= agreement
 
     reordered = spark.createDataFrame(
         [(match_id, start, radiant[::-1], dire[::-1]) for match_id, start, radiant, dire in drafts],
@@ -283,12 +290,12 @@ def test_suggestions_are_the_best_free_heroes_by_the_model(spark, data_dir):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_the_perceptron_suggests_heroes_that_win(spark, sample_dir):
-    rates = dict(heroes.hero_win_rates(spark, sample_dir).select("hero_id", "win_rate").collect())
+def test_the_perceptron_suggests_heroes_that_win(spark, large_dir):
+    rates = dict(heroes.hero_win_rates(spark, large_dir).select("hero_id", "win_rate").collect())
 
-    rows = prediction.next_pick_suggestions(spark, sample_dir).collect()
+    rows = prediction.next_pick_suggestions(spark, large_dir).collect()
 
-    keys = [key for key, *_ in unfinished_drafts(sample_dir)]
+    keys = [key for key, *_ in unfinished_drafts(large_dir)]
     assert sorted(row[:3] for row in rows) == sorted((*key, n) for key in keys for n in (1, 2, 3))
     assert np.mean([rates[row.hero_id] or 0.5 for row in rows]) > 0.52
 

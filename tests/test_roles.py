@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from lanewise.functions.players import EXTRA_ROLE_STATS, ROLE_STATS
 from lanewise.models.clustering import Points
@@ -84,6 +85,21 @@ def test_role_report(spark, data_dir, tmp_path, job, stats, counts):
     assert written == sorted(tuple(row[column] for column in header) for row in result)
 
 
+def test_roles_come_from_one_plain_fit_on_all_points(spark, sample_dir, monkeypatch):
+    fits, fit = [], KMeans._fit
+
+    def recorded_fit(kmeans, rows):
+        settings = ("k", "initMode", "seed", "maxIter", "tol")
+        fits.append((*map(kmeans.getOrDefault, settings), rows.count()))
+        return fit(kmeans, rows)
+
+    monkeypatch.setattr(KMeans, "_fit", recorded_fit)
+    roles.role_centres(spark, sample_dir)
+
+    n_points = len(performances(stored_rows(sample_dir, "match_archive")))
+    assert fits == [(3, "random", 1, 100, 1e-4, n_points)]
+
+
 def test_planted_roles_are_recovered_and_the_report_is_replaced_only_on_request(spark, tmp_path):
     players = [player(0, 1, gold_per_min=200)] + [player(1, 1, gold_per_min=600)] * 7
     players += [player(2, 2, gold_per_min=400)] * 90
