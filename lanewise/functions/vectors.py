@@ -1,35 +1,19 @@
-"""Building and printing sparse MLlib vectors without leaving the JVM."""
+"""Printing MLlib vectors without leaving the JVM."""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-_SPARSE = 0
-
-
-def sparse_vector(size: int, indices: Column, counts: Column) -> Column:
-    """A vector from a list of rising indices and the list of their counts.
-
-    MLlib builds sparse vectors only from lists of tokens, whose length would grow with the counts.
-    The JSON reader accepts the stored form of a vector, which takes the counts as they are.
-    """
-    stored = F.struct(
-        F.lit(_SPARSE).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        counts.alias("values"),
-    )
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]
 
 
 def vector_summary(vector: str) -> tuple[Column, Column]:
-    """A sparse count vector as ``n_features`` and ``features``, a text such as ``3:1,17:2``."""
+    """A count vector as ``n_features`` and its non-zero ``features``, a text like ``3:1,17:2``."""
     stored = F.unwrap_udt(vector)
-    entries = F.zip_with(
-        stored["indices"],
-        stored["values"],
-        lambda index, count: F.concat_ws(":", index, count.cast("long")),
+
+    def entry(count: Column, place: Column) -> Column:
+        # A dense vector stores neither its indices nor its size.
+        index = F.coalesce(stored["indices"][place], place)
+        return F.when(count != 0, F.concat_ws(":", index, count.cast("long")))
+
+    return (
+        F.coalesce(stored["size"], F.array_size(stored["values"])).alias("n_features"),
+        F.array_join(F.transform(stored["values"], entry), ",").alias("features"),
     )
-    return stored["size"].alias("n_features"), F.array_join(entries, ",").alias("features")

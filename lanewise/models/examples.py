@@ -5,16 +5,16 @@ id's index is its rank in the vocabulary, and ids outside the vocabulary add not
 the first team fills the first half of the vector and the second team the other.
 """
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import fan_out
 from lanewise.functions.players import NO_ITEM, each_player, has_won, inventory
-from lanewise.functions.vectors import sparse_vector
-from lanewise.operators.lineups import labelled_teams, paired_lineups
-from lanewise.operators.planning import evaluate_once, spread
-from lanewise.operators.vocabulary import UNKNOWN, Vocabulary
+from lanewise.operators.lineups import as_team, labelled_teams, paired_lineups, team_size
+from lanewise.operators.planning import spread
+from lanewise.operators.vocabulary import Vocabulary
 from lanewise.schemas import ITEM_SLOTS
 
 
@@ -32,30 +32,25 @@ def item_examples(matches: DataFrame, items: Vocabulary) -> DataFrame:
         has_won().cast("int").alias("label"),
         inventory().cast("array<string>").alias("tokens"),
     )
-    return _count_tokens(labelled, [str(item) for item in items.ids])
+    counter = CountVectorizerModel.from_vocabulary(list(map(str, items.ids)), "tokens", "features")
+    return counter.transform(labelled).drop("tokens")
 
 
 def team_examples(matches: DataFrame, heroes: Vocabulary) -> DataFrame:
     """One example per match and pooled ``team``: how often it holds each hero."""
-    teams = labelled_teams(matches, _hero_index(heroes)).withColumn("known", _catalogued("team"))
-    features = sparse_vector(len(heroes), F.col("known.index"), F.col("known.count"))
-    return teams.withColumn("features", features).drop("known")
+    return _with_hero_counts(labelled_teams(matches), heroes, "team")
 
 
 def pooled_matchup_examples(
     matches: DataFrame, heroes: Vocabulary, radiant_wins_only: bool = False
 ) -> DataFrame:
-    """Two examples per match, its repeated rows pooled: winners first, and losers first."""
-    paired = paired_lineups(matches, _hero_index(heroes), radiant_wins_only=radiant_wins_only)
-    rows = evaluate_once(paired, won=_catalogued("winners"), lost=_catalogued("losers")).select(
-        "match_id", fan_out(("label", "first", "second"), (1, "won", "lost"), (0, "lost", "won"))
-    )
-    features = sparse_vector(
-        2 * len(heroes),
-        F.concat("first.index", F.transform("second.index", lambda index: index + len(heroes))),
-        F.concat("first.count", "second.count"),
+    """Two examples per match and its pooled ``n_players``: winners first, and losers first."""
+    rows = paired_lineups(matches, radiant_wins_only).select(
+        "match_id",
+        fan_out(("label", "first", "second"), (1, "winners", "losers"), (0, "losers", "winners")),
     )
-    return rows.select("match_id", "label", features.alias("features"))
+    sized = rows.withColumn("n_players", team_size("first") + team_size("second"))
+    return _with_hero_counts(sized, heroes, "first", "second").drop("first", "second")
 
 
 def mirrored_examples(drafts: DataFrame, heroes: Vocabulary) -> DataFrame:
@@ -72,27 +67,23 @@ def with_matchup_features(
     rows: DataFrame, heroes: Vocabulary, first: str, second: str
 ) -> DataFrame:
     """Add the ``features`` of the matchup between the hero lists ``first`` and ``second``."""
+    return _with_hero_counts(rows, heroes, as_team(first), as_team(second))
 
-    def marked(team: str, mark: str) -> Column:
-        return F.transform(team, lambda hero: F.concat(F.lit(mark), hero))
-
-    tokens = F.concat(marked(first, "for "), marked(second, "against "))
-    vocabulary = [f"{mark}{hero}" for mark in ("for ", "against ") for hero in heroes.ids]
-    return _count_tokens(rows.withColumn("tokens", tokens), vocabulary)
-
-
-def _hero_index(heroes: Vocabulary) -> Column:
-    return heroes.index_of(F.col("hero_id")).alias("index")
 
+def _with_hero_counts(rows: DataFrame, heroes: Vocabulary, *teams: Column | str) -> DataFrame:
+    """Add ``features``: each hero's count in each of the pooled ``teams``, team after team."""
 
-def _catalogued(team: str) -> Column:
-    """The entries of a pooled team that have an index, in its order."""
-    return F.sort_array(F.filter(team, lambda entry: entry["index"] != UNKNOWN))
+    def by_hero(team: Column) -> Column:
+        return F.map_from_entries(F.filter(team, lambda entry: entry["hero_id"].isNotNull()))
 
+    def in_order(counts: Column) -> Column:
+        return F.transform(heroes.as_array(), lambda hero: F.coalesce(counts[hero], F.lit(0.0)))
 
-def _count_tokens(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Replace ``tokens`` by ``features``, the count of each token of the vocabulary."""
-    if not vocabulary:
-        return rows.withColumn("features", sparse_vector(0, F.array(), F.array())).drop("tokens")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    return counter.transform(rows).drop("tokens")
+    dense = array_to_vector(F.flatten(F.transform(F.transform(F.array(*teams), by_hero), in_order)))
+    if not heroes.ids:
+        return rows.withColumn("features", dense)
+    # Told the size, the assembler need not look at a row. It stores the vectors in sparse form.
+    size = len(teams) * len(heroes)
+    hint = VectorSizeHint(inputCol="dense", size=size, handleInvalid="optimistic")
+    assembler = VectorAssembler(inputCols=["dense"], outputCol="features")
+    return assembler.transform(hint.transform(rows.withColumn("dense", dense))).drop("dense")

@@ -7,10 +7,12 @@ on how often the match was stored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.lists import fan_out
-from lanewise.functions.players import each_player, has_both_sides, has_won, side_heroes
+from lanewise.functions.lists import fan_out, total_of
+from lanewise.functions.players import has_both_sides, player_count, side_heroes
 from lanewise.operators.versions import latest_matches
 
+_TEAMS = ("winners", "losers")
+
 
 def drafts(matches: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` and the hero lists ``radiant`` and ``dire`` of each row that has both sides."""
@@ -28,42 +30,63 @@ def decided_drafts(copies: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_drafts(copies, "radiant_win", *columns).dropna(subset="radiant_win")
 
 
-def pooled_matchups(matches: DataFrame, *details: Column) -> DataFrame:
+def pooled_matchups(matches: DataFrame, both_sides: bool = False) -> DataFrame:
     """One row per decided match, with ``winners`` and ``losers`` as lists of (hero_id, count).
 
-    Players without a hero are counted under a null id. A side without players has an empty list.
-    ``details`` are further fields of the entries, computed from ``hero_id``.
+    Players without a hero are counted under a null id. A side without players has an empty list,
+    unless ``both_sides`` leaves such matches out. The sides are formed inside each row and equal
+    copies are counted where they are read, so about one row per match is shuffled.
     """
-    players = matches.select("match_id", "radiant_win", each_player("player_slot", "hero_id"))
-    counts = (
-        players.where(F.col("match_id").isNotNull() & has_won().isNotNull())
-        .groupBy("match_id", has_won().alias("won"), "hero_id")
+    radiant, dire = map(F.sort_array, side_heroes())
+    radiant_won = F.col("radiant_win")
+    versions = (
+        matches.dropna(subset=["match_id", "radiant_win"])
+        .where(player_count() > 0)
+        .select(
+            "match_id",
+            F.when(radiant_won, radiant).otherwise(dire).alias("winners"),
+            F.when(radiant_won, dire).otherwise(radiant).alias("losers"),
+        )
+        .groupBy("match_id", *_TEAMS)
         .count()
-        .select("*", *details)
     )
-    entry = F.struct(*counts.drop("match_id", "won").columns)
-    # The counts are distinct already, so gathering part of them before the shuffle would be wasted.
-    by_match = counts.repartition("match_id").groupBy("match_id")
-    return by_match.agg(
-        F.collect_list(F.when(F.col("won"), entry)).alias("winners"),
-        F.collect_list(F.when(~F.col("won"), entry)).alias("losers"),
+    pooled = versions.groupBy("match_id").agg(
+        F.collect_list(F.struct(*_TEAMS, "count")).alias("versions"),
+        F.least(*[F.max(F.array_size(team)) for team in _TEAMS]).alias("smaller_side"),
     )
 
+    def counted(team: str) -> Column:
+        entries = F.transform("versions", lambda each: _entries(each[team], each["count"]))
+        return _summed(F.flatten(entries)).alias(team)
+
+    kept = pooled.where(F.col("smaller_side") > 0) if both_sides else pooled
+    return kept.select("match_id", *map(counted, _TEAMS))
 
-def paired_lineups(
-    matches: DataFrame, *details: Column, radiant_wins_only: bool = False
-) -> DataFrame:
+
+def paired_lineups(matches: DataFrame, radiant_wins_only: bool = False) -> DataFrame:
     """The pooled matchups that have players on both sides."""
     used = matches.where("radiant_win") if radiant_wins_only else matches
-    pooled = pooled_matchups(used, *details)
-    return pooled.where((F.array_size("winners") > 0) & (F.array_size("losers") > 0))
+    return pooled_matchups(used, both_sides=True)
+
+
+def radiant_win_lineups(matches: DataFrame) -> DataFrame:
+    """The :func:`hero_list` of the ``winner_team`` and ``loser_team`` of every Radiant win."""
+    return paired_lineups(matches, radiant_wins_only=True).select(
+        "match_id",
+        hero_list("winners").alias("winner_team"),
+        hero_list("losers").alias("loser_team"),
+    )
 
 
-def labelled_teams(matches: DataFrame, *details: Column) -> DataFrame:
+def labelled_teams(matches: DataFrame) -> DataFrame:
     """One row per match and pooled ``team`` with players, labelled 1 if it won and 0 if it lost."""
     sides = fan_out(("label", "team"), (1, "winners"), (0, "losers"))
-    teams = pooled_matchups(matches, *details).select("match_id", sides)
-    return teams.where(F.array_size("team") > 0)
+    return pooled_matchups(matches).select("match_id", sides).where(F.array_size("team") > 0)
+
+
+def as_team(heroes: str) -> Column:
+    """A plain list of hero ids in the form of a pooled team."""
+    return _summed(_entries(F.col(heroes), F.lit(1)))
 
 
 def hero_list(team: str) -> Column:
@@ -77,3 +100,21 @@ def hero_list(team: str) -> Column:
 def team_size(team: str) -> Column:
     """The number of players in a pooled team."""
     return F.aggregate(team, F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
+
+
+def _entries(heroes: Column, count: Column) -> Column:
+    return F.transform(heroes, lambda hero: F.struct(hero.alias("hero_id"), count.alias("count")))
+
+
+def _summed(entries: Column) -> Column:
+    """A list of (hero_id, count) with each hero once."""
+
+    def add_up(entries: Column) -> Column:
+        def total(hero: Column) -> Column:
+            own = F.filter(entries, lambda entry: entry["hero_id"].eqNullSafe(hero))
+            return F.struct(hero.alias("hero_id"), total_of(own["count"]).alias("count"))
+
+        return F.transform(F.array_distinct(entries["hero_id"]), total)
+
+    # As the element of a list, the entries are computed once and not again for each hero.
+    return F.transform(F.array(entries), add_up)[0]
