@@ -1,17 +1,20 @@
-"""The five core analyses, run by name on an archive and two catalogue files."""
+"""The five core analyses and their variants, run by name on an archive and two catalogue files."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.players import ROLE_STATS
+from lanewise.functions.players import EXTRA_ROLE_STATS, ROLE_STATS
 from lanewise.models import prediction, roles
-from lanewise.models.classifiers import Trial, accuracy
+from lanewise.models.classifiers import Trial, accuracy, naive_bayes
+from lanewise.models.clustering import Points
 from lanewise.operators.heroes import most_played
+from lanewise.operators.lineups import radiant_win_lineups
 from lanewise.sources import archive
 from lanewise.sources.catalogues import one_entry_per_id, read_catalogue
 from lanewise.sources.documents import rejections
@@ -53,8 +56,9 @@ def run_analysis(
 ) -> DataFrame:
     """Read the three inputs, run one of :data:`ANALYSES` and write its results to ``output_dir``.
 
-    Returns the report of a hero analysis, or one row with the input sizes and the held-out accuracy
-    of a win model. Unreadable lines of a JSON archive go to ``unreadable_lines``.
+    Returns the report of a hero analysis, the exported lineups, or one row with the input sizes and
+    the held-out accuracy of a win model, whose ``predictions`` are written. Unreadable lines of a
+    JSON archive go to ``unreadable_lines``.
     """
     if analysis not in ANALYSES:
         raise ValueError(f"unknown analysis {analysis!r}; choose from {', '.join(ANALYSES)}")
@@ -77,14 +81,20 @@ def role_report(
     stats: Sequence[str] = ROLE_STATS,
     winners_only: bool = False,
 ) -> DataFrame:
-    """Each hero's split over the roles; also written as CSV, with the centres beside it."""
-    players = roles.performances(matches, stats, winners_only)
-    found = roles.find_roles(players, stats)
-    splits = materialize(roles.name_roles(roles.hero_splits(found, players, heroes)))
+    """Each hero's split over the roles, by name; also written as CSV, beside the centres."""
+    found = roles.find_roles(roles.performances(matches, stats, winners_only), stats)
+    splits = materialize(roles.name_roles(roles.hero_splits(found, heroes)))
     columns = ["localized_name", "predicted_role", "percentage"]
     output.csv_file("hero_roles", splits.select(*columns), order_by=columns)
     output.report("role_centres", roles.name_roles(found.summary()))
-    return splits.withColumnRenamed("group_points", "role_points")
+    return splits.withColumnRenamed("group_points", "role_points").orderBy(*columns)
+
+
+def hero_count_report(matches: DataFrame, heroes: DataFrame, output: Output) -> DataFrame:
+    """Each hero's split over as many clusters as there are heroes, by name; reports the centres."""
+    clusters = Points.of(roles.performances(matches), ROLE_STATS).cluster(heroes.count())
+    output.report("cluster_centres", clusters.summary())
+    return roles.hero_splits(clusters, heroes).orderBy("localized_name", "group_no")
 
 
 def record_trial(trial: Trial, output: Output) -> DataFrame:
@@ -105,16 +115,26 @@ def _most_played_heroes(inputs: Inputs, output: Output) -> DataFrame:
     return output.report("most_played_heroes", most_played(inputs.matches, inputs.heroes))
 
 
-def _hero_roles(inputs: Inputs, output: Output) -> DataFrame:
-    return role_report(inputs.matches, inputs.heroes, output)
+def _hero_roles(inputs: Inputs, output: Output, **variant: Sequence[str] | bool) -> DataFrame:
+    return role_report(inputs.matches, inputs.heroes, output, **variant)
+
+
+def _hero_count_clusters(inputs: Inputs, output: Output) -> DataFrame:
+    return hero_count_report(inputs.matches, inputs.heroes, output)
+
+
+def _paired_lineups(inputs: Inputs, output: Output) -> DataFrame:
+    return output.json_lines("paired_lineups", radiant_win_lineups(inputs.matches))
 
 
 def _win_by_team(inputs: Inputs, output: Output) -> DataFrame:
     return _trial_summary(inputs, prediction.by_team(inputs.matches, inputs.heroes), output)
 
 
-def _win_by_both_teams(inputs: Inputs, output: Output) -> DataFrame:
-    trial = prediction.by_both_teams(inputs.matches, inputs.heroes, radiant_wins_only=True)
+def _win_by_both_teams(inputs: Inputs, output: Output, bayes: bool = False) -> DataFrame:
+    estimator = naive_bayes() if bayes else None
+    matches, heroes = inputs.matches, inputs.heroes
+    trial = prediction.by_both_teams(matches, heroes, estimator, radiant_wins_only=True)
     return _trial_summary(inputs, trial, output)
 
 
@@ -123,11 +143,13 @@ def _win_by_items(inputs: Inputs, output: Output) -> DataFrame:
 
 
 def _trial_summary(inputs: Inputs, trial: Trial, output: Output) -> DataFrame:
-    """One row on a trial. A model that had nothing to learn from has no accuracy."""
+    """One row on a trial. A model that had nothing to learn from has no answers or accuracy."""
     is_trained = F.lit(trial.model.classifier is not None)
     n_test = F.count_if("is_test")
-    n_correct = F.count_if(is_trained & F.col("is_test") & (F.col("prediction") == F.col("label")))
-    summary = output.table("predictions", trial.predictions).agg(
+    n_correct = F.count_if(F.col("is_test") & (F.col("prediction") == F.col("label")))
+    answer = F.when(is_trained, F.col("prediction"))
+    predictions = trial.predictions.withColumn("prediction", answer)
+    summary = output.table("predictions", predictions).agg(
         F.lit(inputs.matches.count()).cast("long").alias("n_matches"),
         F.lit(inputs.hero_entries.count()).cast("long").alias("n_heroes"),
         F.lit(inputs.item_entries.count()).cast("long").alias("n_items"),
@@ -142,7 +164,12 @@ def _trial_summary(inputs: Inputs, trial: Trial, output: Output) -> DataFrame:
 ANALYSES: dict[str, Callable[[Inputs, Output], DataFrame]] = {
     "most_played_heroes": _most_played_heroes,
     "hero_roles": _hero_roles,
+    "winner_hero_roles": partial(_hero_roles, winners_only=True),
+    "hero_roles_nine_stats": partial(_hero_roles, stats=ROLE_STATS + EXTRA_ROLE_STATS),
+    "hero_count_clusters": _hero_count_clusters,
     "win_by_team": _win_by_team,
     "win_by_both_teams": _win_by_both_teams,
+    "win_by_both_teams_bayes": partial(_win_by_both_teams, bayes=True),
     "win_by_items": _win_by_items,
+    "paired_lineups": _paired_lineups,
 }

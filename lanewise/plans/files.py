@@ -1,11 +1,12 @@
-"""The whole way from raw JSON files to the result of an analysis."""
+"""The whole way from raw files to the result of an analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.analyses import DEFAULT_ANALYSIS, run_analysis
 from lanewise.sources.catalogues import newest_catalogue
 from lanewise.sources.sinks import Output
-from lanewise.sources.tables import read_tables
+from lanewise.sources.tables import read_table, table_path
 
 
 def run_from_json_files(
@@ -20,14 +21,38 @@ def run_from_json_files(
     The files go to ``input`` and the results to ``result``. By default the two-lineup win model is
     trained and tested, and one row with the input sizes and its accuracy is returned.
     """
-    lines, downloads = read_tables(spark, data_dir, "archive_lines", "catalogue_files")
     output = Output(spark, output_dir, overwrite)
-    return run_analysis(
-        spark,
-        output.payload_lines("input/matches", lines),
-        output.payload_lines("input/heroes", newest_catalogue(downloads, "heroes")),
-        output.payload_lines("input/items", newest_catalogue(downloads, "items")),
-        str(output.folder / "result"),
-        analysis,
-        overwrite=overwrite,
-    )
+    archive = output.payload_lines("input/matches", read_table(spark, data_dir, "archive_lines"))
+    catalogues, result = _catalogue_files(spark, data_dir, output), output.folder / "result"
+    return run_analysis(spark, archive, *catalogues, str(result), analysis, "json", overwrite)
+
+
+def run_from_parquet_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    analysis: str = DEFAULT_ANALYSIS,
+) -> DataFrame:
+    """Analyse the archive records that were converted to Parquet, with the newest catalogues.
+
+    The catalogue files go to ``input`` and the results to ``result``. A win model, by default that
+    of both lineups, returns its prediction for every example beside the sizes of the three inputs.
+    """
+    output = Output(spark, output_dir, overwrite)
+    archive = str(table_path(spark, data_dir, "archive_records"))
+    catalogues, result = _catalogue_files(spark, data_dir, output), output.folder / "result"
+    report = run_analysis(spark, archive, *catalogues, str(result), analysis, "parquet", overwrite)
+    if "accuracy" not in report.columns:
+        return report
+    sizes = report.select("n_matches", "n_heroes", "n_items").first().asDict()
+    predictions = spark.read.parquet(str(result / "predictions")).drop("win_probability")
+    return predictions.withColumns({name: F.lit(n).cast("long") for name, n in sizes.items()})
+
+
+def _catalogue_files(spark: SparkSession, data_dir: str, output: Output) -> list[str]:
+    downloads = read_table(spark, data_dir, "catalogue_files")
+    return [
+        output.payload_lines(f"input/{kind}", newest_catalogue(downloads, kind))
+        for kind in ("heroes", "items")
+    ]

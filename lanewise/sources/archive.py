@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.records import conform
-from lanewise.schemas import ARCHIVE_LINE
+from lanewise.functions.records import conformed_fields
+from lanewise.schemas import ARCHIVE_LINE, MATCH
 from lanewise.sources.documents import parse_documents
 
 
@@ -35,7 +35,7 @@ def read_parquet_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per match of an archive that was converted to Parquet with its records as they were.
 
     Such files carry an inferred schema, so fields are matched by name and cast to their types.
+    Fractions are cut off, and what is absent or does not fit becomes null.
     """
-    records = spark.read.parquet(path)
-    found, wanted = records.schema["matches"].dataType, ARCHIVE_LINE["matches"].dataType
-    return records.select(F.inline(conform(F.col("matches"), found, wanted)))
+    listed = spark.read.parquet(path).select(F.explode("matches").alias("match"))
+    return listed.select(conformed_fields(F.col("match"), listed.schema["match"].dataType, MATCH))

@@ -1,17 +1,22 @@
 """The five core analyses on raw files, through the library and through the command line."""
 
 import json
+from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lanewise.analyses import ANALYSES, run_analysis
 from lanewise.cli import main
 from lanewise.jobs import all_jobs
-from lanewise.plans.files import run_from_json_files
-from lanewise.schemas import ARCHIVE_LINE
+from lanewise.plans.files import run_from_json_files, run_from_parquet_archive
+from lanewise.schemas import ARCHIVE_LINE, MATCH
+from lanewise.sources.archive import read_parquet_archive
 from tests.support.compare import report_rows
 from tests.support.decoding import Rejected, load_object, typed
-from tests.support.learning import sides
+from tests.support.learning import catalogue_ids, counts, logistic_weights, seated, sides
 from tests.support.records import catalogue, match, player, served, stored_rows, write_tables
 
 
@@ -49,11 +54,77 @@ def test_win_models_report_input_sizes_and_accuracy(spark, raw_files, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/out/unreadable_lines").count() == 2
 
 
-def test_roles_are_found_in_raw_files(spark, raw_files, tmp_path):
-    report = run_analysis(spark, *raw_files, tmp_path / "out", "hero_roles")
+@pytest.fixture(params=["json", "parquet"])
+def analyse(request, spark, raw_files, tmp_path):
+    """A function that gives the rows of an analysis of the raw files, in either archive format."""
+    archive, *catalogues = raw_files
+    if request.param == "parquet":
+        spark.read.json(archive).write.parquet(archive := str(tmp_path / "matches.parquet"))
+
+    def run(analysis, *columns):
+        paths = (archive, *catalogues, tmp_path / "out")
+        result = run_analysis(spark, *paths, analysis, request.param)
+        return result.select(*columns).collect()
+
+    return run
+
+
+@pytest.mark.parametrize("analysis", ["hero_roles", "hero_roles_nine_stats"])
+def test_roles_are_found_in_raw_files_and_shown_by_name(analyse, tmp_path, analysis):
+    shares = analyse(analysis, "hero_id", "predicted_role", "percentage")
 
-    shares = sorted(report.select("hero_id", "predicted_role", "percentage").collect())
     assert shares == [(1, "carry", 100), (2, "support", 100), (3, "ganker", 100)]
+    centre = report_rows(tmp_path / "out", "role_centres")[0]
+    assert ("centre_hero_damage" in centre) == (analysis == "hero_roles_nine_stats")
+
+
+def test_roles_of_winners_leave_the_losers_out(analyse):
+    assert analyse("winner_hero_roles", "hero_id", "hero_points") == [(1, 60)]
+
+
+def test_there_can_be_as_many_groups_as_heroes(analyse):
+    assert analyse("hero_count_clusters", "hero_id", "group_no") == [(1, 2), (2, 0), (3, 1)]
+
+
+def test_lineups_are_exported_from_raw_files(analyse, tmp_path):
+    lineups = analyse("paired_lineups", "winner_team", "loser_team")
+
+    assert sorted(lineups) == [([1], [2])] * 30 + [([1], [3])] * 30
+    assert list((tmp_path / "out/paired_lineups").glob("*.json"))
+
+
+def test_doubles_of_a_parquet_archive_are_cut_or_null(spark, tmp_path):
+    durations = [7.9, -7.9, float("nan"), 2.0**63, -1e30]
+    matches = [{"engine": 1, "duration": value, "match_id": 5} for value in durations]
+    pq.write_table(pa.table({"matches": [[*matches, None], [], None]}), tmp_path / "records")
+
+    read = read_parquet_archive(spark, str(tmp_path / "records"))
+
+    assert read.schema.simpleString() == MATCH.simpleString()
+    assert [row.duration for row in read.collect()] == [7, -7, None, None, None, None]
+
+
+def test_stored_parquet_records_are_analysed(spark, large_dir):
+    records = stored_rows(large_dir, "archive_records")
+    matches = [each for record in records for each in record["matches"] or []]
+    teams = defaultdict(lambda: ([], []))
+    for each in matches:
+        if each and each["radiant_win"] and each["match_id"] is not None:
+            for seat in seated(each):
+                if abs(seat["player_slot"]) < 2**63:
+                    teams[each["match_id"]][seat["player_slot"] >= 128].append(seat["hero_id"])
+    ids = catalogue_ids(large_dir)
+
+    rows = run_from_parquet_archive(spark, large_dir).collect()
+
+    sizes = [(key, won, len(a + b)) for key, (a, b) in teams.items() if a and b for won in (0, 1)]
+    assert sorted(row[:3] for row in rows) == sorted(sizes)
+    assert {row.n_matches for row in rows} == {len(matches)}
+    vectors = np.array([counts(ids, *teams[row.match_id][:: 2 * row.label - 1]) for row in rows])
+    labels, is_test, answers = np.array([(r.label, r.is_test, r.prediction) for r in rows], bool).T
+    weights = logistic_weights(vectors[~is_test], labels[~is_test])
+    baseline = ((vectors @ weights > 0) == labels)[is_test].mean()
+    assert (answers == labels)[is_test].mean() >= baseline - 0.15
 
 
 def test_a_parquet_archive_with_an_inferred_schema_reads_alike(spark, raw_files, tmp_path):
