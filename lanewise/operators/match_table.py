@@ -6,22 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from lanewise.functions.numbers import floor_to
 from lanewise.operators.versions import latest_matches, newest
 from lanewise.schemas import TABLES
 from lanewise.sources.keyed_table import KeyedTable
 from lanewise.sources.paths import SharedPath
+from lanewise.sources.responses import parse_responses
 
-# Ids rise with time, so a batch of recent matches falls into few blocks. A table must keep the
-# width that it was created with.
-MATCH_IDS_PER_BLOCK = 50_000_000
+# Ids rise with time, so a batch of recent matches falls into few blocks. A block with every one of
+# so many ids takes a few gigabytes.
+MATCH_IDS_PER_BLOCK = 10_000_000
 
 
-def match_table(folder: SharedPath, bookkeeping: StructField) -> KeyedTable:
+def match_table(
+    folder: SharedPath, bookkeeping: StructField, block_width: int = MATCH_IDS_PER_BLOCK
+) -> KeyedTable:
     """Whole matches, each with the page that delivered it and one column of ``bookkeeping``."""
     delivery = [StructField("response_id", LongType()), StructField("match_no", IntegerType())]
     schema = StructType([*TABLES["match_archive"], *delivery, bookkeeping])
-    return KeyedTable(folder, schema, "match_id", floor_to(F.col("match_id"), MATCH_IDS_PER_BLOCK))
+    return KeyedTable(folder, schema, "match_id", block_width)
+
+
+def parse_feed_pages(pages: DataFrame) -> DataFrame:
+    """Parse pages for a merge. One with a match id beyond 64 bits gets a ``reason`` of its own."""
+    parsed = parse_responses(pages.withColumn("received", F.col("payload")), "sequence")
+    lacks_key = F.exists("document.result.matches.match_id", F.isnull)
+    outcome = {
+        "reason": F.when(lacks_key, "unusable_match_id").otherwise(F.col("reason")),
+        "payload": F.when(lacks_key, F.col("received")).otherwise(F.col("payload")),
+        "document": F.when(~lacks_key, F.col("document")),
+    }
+    return parsed.withColumns(outcome).drop("received")
 
 
 def newest_versions(versions: DataFrame, **totals: Column) -> DataFrame:
@@ -33,19 +47,18 @@ def newest_versions(versions: DataFrame, **totals: Column) -> DataFrame:
     return newest(versions, ["match_id"], recency, **totals)
 
 
-def upserted_table(folder: SharedPath) -> KeyedTable:
+def upserted_table(folder: SharedPath, block_width: int = MATCH_IDS_PER_BLOCK) -> KeyedTable:
     """The table that :func:`upsert` keeps in ``folder``."""
-    return match_table(folder, StructField("in_archive", BooleanType()))
+    return match_table(folder, StructField("in_archive", BooleanType()), block_width)
 
 
-def upsert(folder: SharedPath, archive: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Merge ``fetched`` matches into the table in ``folder``, which starts out as ``archive``.
+def upsert(table: KeyedTable, archive: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Merge ``fetched`` matches into an :func:`upserted_table`, which starts out as ``archive``.
 
     Returns the table with an ``action`` per match: ``inserted`` if the archive lacked it,
     ``updated`` if a page replaced it, and otherwise ``kept``. The newest version wins whatever the
     order of the merges, so pages may be merged in any batches and any number of times.
     """
-    table = upserted_table(folder)
     from_archive = {
         "response_id": F.lit(None).cast("long"),
         "match_no": F.lit(None).cast("int"),

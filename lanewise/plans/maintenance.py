@@ -6,7 +6,7 @@ from lanewise.functions.players import player_count
 from lanewise.operators import crawl, match_table
 from lanewise.operators.daily_totals import DailyHeroTotals
 from lanewise.sources.documents import rejections
-from lanewise.sources.responses import parse_responses, sequence_matches
+from lanewise.sources.responses import sequence_matches
 from lanewise.sources.sinks import Output, append_unseen, output_folder
 from lanewise.sources.tables import read_table, read_tables
 from lanewise.sources.workspace import cached
@@ -44,18 +44,23 @@ def merge_match_sources(
 
 
 def upsert_fetched_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    block_width: int = match_table.MATCH_IDS_PER_BLOCK,
 ) -> DataFrame:
     """Merge the fetched feed pages into ``match_table``, keeping each match's newest version.
 
-    The first run starts the table from the archive; later runs merge into what is there. Invalid
-    pages are added to ``rejected_pages``. Returns each match with what happened to it.
+    The first run starts the table from the archive, in blocks of ``block_width`` match ids. A merge
+    rewrites only the blocks that its matches fall into. Invalid pages are added to
+    ``rejected_pages``. Returns each match with what happened to it.
     """
     archive, pages = read_tables(spark, data_dir, "match_archive", "sequence_responses")
     folder = output_folder(spark, output_dir)
-    with cached(parse_responses(pages, "sequence")) as parsed:
+    table = match_table.upserted_table(folder / "match_table", block_width)
+    with cached(match_table.parse_feed_pages(pages)) as parsed:
         append_unseen(rejections(parsed), folder / "rejected_pages", ["response_id"])
-        matches = match_table.upsert(folder / "match_table", archive, sequence_matches(parsed))
+        matches = match_table.upsert(table, archive, sequence_matches(parsed))
     return matches.select(
         "match_id",
         "action",

@@ -9,28 +9,36 @@ from pyspark.sql.types import StructType
 
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import replace_partitions
-from lanewise.sources.workspace import MAX_BROADCAST_ROWS, checkpointed
+from lanewise.sources.workspace import MAX_BROADCAST_ROWS, ScratchFolder
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """A table in ``folder``, partitioned by a ``block`` number that its key determines.
+    """A table in ``folder``, partitioned into blocks of ``block_width`` consecutive whole keys.
 
     Each block has two places, ``data/block=B/copy=0`` and ``copy=1``, and the newest note in
     ``merges`` says which is in use. A merge writes the blocks that it changes to their spare places
     and then adds a note. So it takes effect whole or not at all, readers are not disturbed while it
-    runs, and the table never takes more than twice its size. One writer may work at a time.
+    runs, and the table never takes more than twice its size. One writer may work at a time. The
+    notes also hold the width, so a table keeps the one that it was started with.
     """
 
-    def __init__(self, folder: SharedPath, schema: StructType, key: str, block: Column) -> None:
+    def __init__(self, folder: SharedPath, schema: StructType, key: str, block_width: int) -> None:
+        self.schema = schema
         self._data = folder / "data"
         self._merges = folder / "merges"
-        self._schema = schema
         self._key = key
-        self._block = block.cast("string").alias("block")
+        self._first_width = block_width
 
     def read(self) -> DataFrame:
         """All rows, as of the last finished merge."""
-        return self._read_blocks(self._last_note()["copies"])
+        return self.snapshot()[1]
+
+    def snapshot(self) -> tuple[str | None, DataFrame]:
+        """The name of the last finished merge, if any, and all rows as of then."""
+        note = self._last_note()
+        return note["merge"], self._read_blocks(note["copies"])
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, one per key, unless it was started before."""
@@ -40,39 +48,47 @@ class KeyedTable:
             writer.parquet(str(self._data), "overwrite", ["block", "copy"])
             self._add_note("create", dict.fromkeys(self._data.partition_values("block"), 0))
 
-    def merge(
-        self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, name: str, changes: DataFrame, combine: Combine) -> None:
         """Merge in ``changes``, unless the last merge had this ``name`` and so did it already.
 
         ``combine`` reduces any rows to one per key. It sees the changes and the stored rows of
         their keys. The other rows of those blocks are copied, without a join's shuffle if the
-        changes are few.
+        changes are few. A null key fails the merge before it changes anything.
         """
         note = self._last_note()
         if note["merge"] == name:
             return
-        incoming = checkpointed(combine(changes))
-        sizes = dict(incoming.groupBy(self._block).count().collect())
-        in_use = {block: copy for block, copy in note["copies"].items() if block in sizes}
-        rows = incoming
-        if in_use:
-            stored, keys = self._read_blocks(in_use), incoming.select(self._key)
-            if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
-                keys = F.broadcast(keys)
-            merged = combine(stored.join(keys, self._key, "left_semi").unionByName(incoming))
-            rows = stored.join(keys, self._key, "left_anti").unionByName(merged)
-        spare = {block: 1 - in_use.get(block, 1) for block in sizes}
-        placed = self._placed(rows, [block for block, copy in spare.items() if copy == 1])
-        replace_partitions(placed, self._data, "block", "copy")
+        with ScratchFolder(changes.sparkSession) as scratch:
+            rows = incoming = scratch.replace_parquet(combine(changes))
+            sizes = dict(incoming.groupBy(self._block()).count().collect())
+            in_use = {block: copy for block, copy in note["copies"].items() if block in sizes}
+            if in_use:
+                stored, keys = self._read_blocks(in_use), incoming.select(self._key)
+                if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
+                    keys = F.broadcast(keys)
+                merged = combine(stored.join(keys, self._key, "left_semi").unionByName(incoming))
+                rows = stored.join(keys, self._key, "left_anti").unionByName(merged)
+            spare = {block: 1 - in_use.get(block, 1) for block in sizes}
+            placed = self._placed(rows, [block for block, copy in spare.items() if copy == 1])
+            replace_partitions(placed, self._data, "block", "copy")
         self._add_note(name, note["copies"] | spare)
 
+    def bytes_to_rewrite(self, changes: DataFrame) -> int:
+        """The size of the stored blocks that a merge of ``changes`` would write again."""
+        touched = {block for (block,) in changes.select(self._block()).distinct().collect()}
+        in_use = self._last_note()["copies"].items()
+        return sum((self._data / _place(*each)).size() for each in in_use if each[0] in touched)
+
+    def _block(self) -> Column:
+        key = F.coalesce(self._key, F.raise_error(f"{self._key} must not be null").cast("long"))
+        number = F.call_function("div", key, F.lit(self._last_note()["block_width"]))
+        return number.cast("string").alias("block")
+
     def _read_blocks(self, copies: dict[str, int]) -> DataFrame:
-        folders = [f"block={block}/copy={copy}" for block, copy in copies.items()]
-        return self._data.read_folders(self._schema, folders)
+        return self._data.read_folders(self.schema, [_place(*each) for each in copies.items()])
 
     def _placed(self, rows: DataFrame, in_second_place: list[str]) -> DataFrame:
-        blocks = rows.select(*self._schema.names, self._block).hint("rebalance", "block")
+        blocks = rows.select(*self.schema.names, self._block()).hint("rebalance", "block")
         return blocks.withColumn("copy", F.col("block").isin(in_second_place).cast("int"))
 
     def _note_count(self) -> int:
@@ -81,9 +97,13 @@ class KeyedTable:
     def _last_note(self) -> dict:
         number = self._note_count()
         if number == 0:
-            return {"merge": None, "copies": {}}
+            return {"merge": None, "copies": {}, "block_width": self._first_width}
         return json.loads((self._merges / f"{number}.json").read_text())
 
     def _add_note(self, name: str, copies: dict[str, int]) -> None:
-        note = self._merges / f"{self._note_count() + 1}.json"
-        note.publish_text(json.dumps({"merge": name, "copies": copies}))
+        note = self._last_note() | {"merge": name, "copies": copies}
+        (self._merges / f"{self._note_count() + 1}.json").publish_text(json.dumps(note))
+
+
+def _place(block: str, copy: int) -> str:
+    return f"block={block}/copy={copy}"

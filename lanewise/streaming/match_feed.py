@@ -6,24 +6,36 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField
 
 from lanewise.functions.players import player_count
-from lanewise.operators.match_table import match_table, newest_versions
+from lanewise.operators.match_table import (
+    MATCH_IDS_PER_BLOCK,
+    match_table,
+    newest_versions,
+    parse_feed_pages,
+)
 from lanewise.sources.documents import rejections
 from lanewise.sources.keyed_table import KeyedTable
 from lanewise.sources.paths import SharedPath
-from lanewise.sources.responses import parse_responses, sequence_matches
+from lanewise.sources.responses import sequence_matches
 from lanewise.sources.sinks import output_folder
 from lanewise.sources.workspace import cached
 from lanewise.streaming.runtime import catch_up, for_each_batch, stream_table, write_batch
 
+# Waiting versions are compacted once that rewrites no more than this many times their own size, or
+# once readers would have to open so many batches.
+MAX_REWRITE_FACTOR = 4
+MAX_WAITING_BATCHES = 100
+
 
 def stream_ingest_sequence_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    block_width: int = MATCH_IDS_PER_BLOCK,
 ) -> DataFrame:
     """Stream the feed's pages into ``match_feed``, keeping the newest version of each match."""
     folder = output_folder(spark, output_dir) / "match_feed"
-    catch_up(writer(stream_table(spark, data_dir, "sequence_responses"), folder))
-    matches = feed_table(folder).read()
-    return matches.select(
+    catch_up(writer(stream_table(spark, data_dir, "sequence_responses"), folder, block_width))
+    return feed_matches(folder).select(
         "match_id",
         "response_id",
         "fetched_at",
@@ -36,25 +48,51 @@ def stream_ingest_sequence_pages(
     )
 
 
-def writer(pages: DataFrame, folder: SharedPath) -> DataStreamWriter:
-    """Merge valid pages into ``folder/matches`` and add the others to ``folder/rejected_pages``.
+def writer(
+    pages: DataFrame, folder: SharedPath, block_width: int = MATCH_IDS_PER_BLOCK
+) -> DataStreamWriter:
+    """Add valid pages to the :func:`feed_matches`, and the others to ``folder/rejected_pages``.
 
-    The table is the only state, so a correction can arrive however late. ``n_deliveries`` counts a
-    match's listings, and the table's record of finished merges keeps a repeated batch out of it.
+    A batch only appends its matches to ``folder/versions``. They are compacted into the table
+    ``folder/matches`` once enough of them wait to be worth rewriting their blocks, so the bytes
+    written stay in proportion to those received. The files are the only state, so a correction can
+    arrive however late. ``n_deliveries`` counts a match's listings.
     """
+    table = _table(folder, block_width)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        last_compacted = int(table.snapshot()[0] or -1)
+        if batch_id <= last_compacted:
+            return
         with cached(batch) as parsed:
             write_batch(rejections(parsed), folder / "rejected_pages", batch_id)
-            feed_table(folder).merge(
-                f"batch-{batch_id}",
-                sequence_matches(parsed).withColumn("n_deliveries", F.lit(1)),
-                lambda versions: newest_versions(versions, n_deliveries=F.sum("n_deliveries")),
-            )
+            listed = sequence_matches(parsed).withColumn("n_deliveries", F.lit(1))
+            write_batch(_newest(listed), folder / "versions", batch_id)
+        names = [f"batch={number}" for number in range(last_compacted + 1, batch_id + 1)]
+        waiting = (folder / "versions").read_folders(table.schema, names)
+        size = sum((folder / "versions" / name).size() for name in names)
+        if len(names) >= MAX_WAITING_BATCHES or (
+            size * MAX_REWRITE_FACTOR >= table.bytes_to_rewrite(waiting)
+        ):
+            table.merge(str(batch_id), waiting, _newest)
+
+    return for_each_batch(parse_feed_pages(pages), folder, ingest)
+
+
+def feed_matches(folder: SharedPath) -> DataFrame:
+    """The whole matches that :func:`writer` keeps in ``folder``, each once."""
+    table, versions = _table(folder), folder / "versions"
+    last_compacted, stored = table.snapshot()
+    numbers = map(int, versions.partition_values("batch"))
+    names = [f"batch={number}" for number in numbers if number > int(last_compacted or -1)]
+    waiting = versions.read_folders(table.schema, names)
+    changed = _newest(stored.join(waiting, "match_id", "left_semi").unionByName(waiting))
+    return stored.join(waiting, "match_id", "left_anti").unionByName(changed)
+
 
-    return for_each_batch(parse_responses(pages, "sequence"), folder, ingest)
+def _table(folder: SharedPath, block_width: int = MATCH_IDS_PER_BLOCK) -> KeyedTable:
+    return match_table(folder / "matches", StructField("n_deliveries", LongType()), block_width)
 
 
-def feed_table(folder: SharedPath) -> KeyedTable:
-    """The whole matches that :func:`writer` keeps in ``folder``."""
-    return match_table(folder / "matches", StructField("n_deliveries", LongType()))
+def _newest(versions: DataFrame) -> DataFrame:
+    return newest_versions(versions, n_deliveries=F.sum("n_deliveries"))

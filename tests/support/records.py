@@ -1,5 +1,6 @@
 """Made-up matches for tests, and ways to hand them to Spark."""
 
+import json
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -49,6 +50,13 @@ def served(row):
     return {name: value for name, value in row.items() if name != "fetched_at"}
 
 
+def feed_page(response_id, *matches):
+    """A stored page of the match feed, fetched a day and ``response_id`` seconds after Monday."""
+    payload = json.dumps({"result": {"status": 1, "matches": list(map(served, matches))}})
+    fetched_at = at(MONDAY + 86400 + response_id)
+    return {"response_id": response_id, "fetched_at": fetched_at, "payload": payload}
+
+
 def catalogue(*ids):
     return [{"id": id_, "name": f"entry_{id_}", "localized_name": f"Entry {id_}"} for id_ in ids]
 

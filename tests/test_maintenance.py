@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lanewise.operators import daily_totals
 from lanewise.operators.daily_totals import DailyHeroTotals
@@ -15,8 +16,19 @@ from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import replace_partitions
 from tests.support.compare import assert_same_rows, rows_of, stated_rows
 from tests.support.decoding import decoded_responses, deliveries, pick
+from tests.support.files import unreadable
 from tests.support.learning import latest_copies
-from tests.support.records import MONDAY, at, duel, frame, land, stored_rows, write_tables
+from tests.support.records import (
+    MONDAY,
+    at,
+    duel,
+    feed_page,
+    frame,
+    land,
+    match,
+    stored_rows,
+    write_tables,
+)
 
 DAY = 86400
 ARCHIVE_COLUMNS = TABLES["match_archive"].names
@@ -68,6 +80,42 @@ def test_upsert_survives_any_batches_and_a_stop(spark, awkward_dir, tmp_path, mo
     assert_same_rows(rows_of(result), [pick(row, result.columns) for row in upserted(awkward_dir)])
 
 
+def test_upsert_sets_a_page_with_an_unusable_match_id_aside(spark, tmp_path):
+    pages = [feed_page(1, match(2), match(1e30)), feed_page(2, match(3))]
+    write_tables(tmp_path, match_archive=[match(1)], sequence_responses=pages)
+
+    maintenance.upsert_fetched_matches(spark, tmp_path, tmp_path)
+    result = maintenance.upsert_fetched_matches(spark, tmp_path, tmp_path)
+
+    assert sorted(row[:2] for row in result.collect()) == [(1, "kept"), (3, "inserted")]
+    rejected = rows_of(spark.read.parquet(f"{tmp_path}/rejected_pages"))
+    assert rejected == [pages[0] | {"reason": "unusable_match_id"}]
+
+
+def test_a_null_key_fails_a_merge_and_leaves_the_table_readable(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (None,)], "id long")
+    table = keyed_table.KeyedTable(SharedPath(spark, tmp_path), rows.schema, "id", 10)
+    table.create(rows.dropna())
+
+    with pytest.raises(SparkRuntimeException, match="id must not be null"):
+        table.merge("bad", rows, lambda versions: versions.distinct())
+
+    assert table.read().collect() == [(1,)]
+
+
+def test_upsert_touches_only_its_own_block_of_the_first_width(spark, tmp_path):
+    archive = [match(match_id) for match_id in range(50)]
+    write_tables(tmp_path, match_archive=archive, sequence_responses=[])
+    maintenance.upsert_fetched_matches(spark, tmp_path, tmp_path, block_width=10)
+    write_tables(tmp_path, sequence_responses=[feed_page(1, match(42, duration=7))])
+
+    with unreadable(tmp_path.glob("match_table/data/block=[0-3]/*/*.parquet")):
+        result = maintenance.upsert_fetched_matches(spark, tmp_path, tmp_path)
+
+    assert result.count() == 50
+    assert result.where("action = 'updated'").select("match_id", "duration").collect() == [(42, 7)]
+
+
 def test_daily_totals_survive_any_loads_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     rows = stored_rows(awkward_dir, "match_archive")
     random.Random(2).shuffle(rows)
