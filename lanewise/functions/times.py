@@ -28,3 +28,8 @@ def start_date() -> Column:
 def week_start() -> Column:
     """The column ``week_start``: the Monday of the week in which a match started."""
     return utc_week(F.col("start_time")).alias("week_start")
+
+
+def fetch_date() -> Column:
+    """The day on which a row was fetched."""
+    return utc_date(F.unix_seconds("fetched_at"))

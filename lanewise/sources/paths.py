@@ -91,12 +91,6 @@ class SharedPath:
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self._location)
 
-    def stamp(self, milliseconds: int) -> None:
-        """Set the modification time of this file."""
-        self._file_system.setTimes(self._path, milliseconds, -1)
-        if self._file_system.getFileStatus(self._path).getModificationTime() != milliseconds:
-            raise OSError(f"the file system of {self} cannot set modification times")
-
     def expire_at_exit(self) -> None:
         """Have a folder that this application has just made removed when the application ends."""
         self._file_system.deleteOnExit(self._path)

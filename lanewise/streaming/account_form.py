@@ -1,27 +1,31 @@
 """Each account's last ten results, kept current as matches arrive late, repeated and unordered."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewise.functions.players import each_side, side_accounts, side_won
-from lanewise.operators.ordering import top_k
-from lanewise.sources.keyed_table import KeyedTable
+from lanewise.operators.versions import newest
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
-from lanewise.streaming.runtime import catch_up, for_each_batch, stream_table, write_batch
+from lanewise.streaming.runtime import catch_up_stateful, for_each_batch, stream_table, write_batch
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FORM_LENGTH = 10
-# A table must keep the number of blocks that it was created with.
-ACCOUNT_BLOCKS = 8
 
-_RECENT_RESULTS = """
-    account_id long,
-    results array<struct<
-        start_time: long, match_id: long, fetched_at: timestamp, won: boolean, batch: long
-    >>
-"""
+_RESULT = ["start_time", "match_id", "fetched_at", "won"]
+_FORM = "account_id long, form string, wins int, last_match_id long"
+_FORM_COLUMNS = pd.Index(["account_id", "form", "wins", "last_match_id"])
+_ROWS_PER_CUT = 500_000
 
 
 def stream_account_form(
@@ -29,63 +33,66 @@ def stream_account_form(
 ) -> DataFrame:
     """Stream the archive into ``account_form``: each account's last ten results, such as WWLW."""
     folder = output_folder(spark, output_dir) / "account_form"
-    catch_up(writer(stream_table(spark, data_dir, "match_archive"), folder))
-    return _spell_form(_recent_results(folder).read())
+    stream = writer(stream_table(spark, data_dir, "match_archive"), folder)
+    catch_up_stateful(stream, spark, spark.sparkContext.defaultParallelism)
+    changes = (folder / "changes").read_parquet_or_empty(f"{_FORM}, batch long")
+    return newest(changes, ["account_id"], F.col("batch")).drop("batch")
 
 
 def writer(matches: DataFrame, folder: SharedPath) -> DataStreamWriter:
-    """Keep ``folder/recent_results`` current, and publish changed accounts to ``folder/changes``.
+    """Publish each account whose last ten results a batch changes to ``folder/changes``.
 
-    Ten results per account are all the state there is: an older result can never return to the last
-    ten, and each one remembers the fetch that it came from, so that only a later one corrects it.
-    An account is published whenever a batch has a row for one of its last ten matches.
+    Spark's state store holds ten results per account: an older one can never return to the last
+    ten, and each remembers the fetch that it came from, so that only a later one corrects it. A
+    batch touches only its own accounts' state, and is cut to their last results before it is
+    shuffled.
     """
-    fetch = ["start_time", "match_id", "fetched_at"]
+    fetch = ["start_time", "match_id", F.unix_micros("fetched_at").alias("fetched_at")]
     results = (
         matches.dropna(subset="radiant_win")
         .select(*fetch, "radiant_win", *side_accounts())
-        .select(*fetch, "radiant_win", each_side("accounts"))
-        .select(*fetch, side_won().alias("won"), F.explode("accounts").alias("account_id"))
+        .select("*", each_side("accounts"))
+        .withColumn("won", side_won().cast("long"))
+        .select(F.explode("accounts").alias("account_id"), *_RESULT)
     )
-    table = _recent_results(folder)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        result = F.struct(*fetch, "won", F.lit(batch_id).cast("long").alias("batch"))
-        singles = batch.select("account_id", F.array(result).alias("results"))
-        table.merge(f"batch-{batch_id}", singles, _keep_last_results)
-        changed = table.read().where(F.array_contains("results.batch", batch_id))
-        write_batch(_spell_form(changed), folder / "changes", batch_id)
-
-    return for_each_batch(results, folder, update)
-
-
-def _keep_last_results(lists: DataFrame) -> DataFrame:
-    """Reduce lists of results to one per account, oldest first. Only ten are ever gathered."""
-    results = (
-        lists.select("account_id", F.inline("results"))
-        .groupBy("account_id", "start_time", "match_id")
-        .agg(
-            F.max("fetched_at").alias("fetched_at"),
-            F.max_by("won", "fetched_at").alias("won"),
-            F.max("batch").alias("batch"),
-        )
+    by_account = results.mapInPandas(_last_results, results.schema).groupBy("account_id")
+    changes = by_account.applyInPandasWithState(
+        _update_form, _FORM, "results array<array<long>>", "update", GroupStateTimeout.NoTimeout
     )
-    last = top_k(results, ["account_id"], [F.desc("start_time"), F.desc("match_id")], FORM_LENGTH)
-    result = F.struct(*results.drop("account_id").columns)
-    return last.groupBy("account_id").agg(F.sort_array(F.collect_list(result)).alias("results"))
-
-
-def _spell_form(accounts: DataFrame) -> DataFrame:
-    letters = F.transform("results.won", lambda won: F.when(won, "W").otherwise("L"))
-    return accounts.select(
-        "account_id",
-        F.array_join(letters, "").alias("form"),
-        F.array_size(F.array_remove("results.won", False)).alias("wins"),
-        F.element_at("results.match_id", -1).alias("last_match_id"),
-    )
-
 
-def _recent_results(folder: SharedPath) -> KeyedTable:
-    block = F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BLOCKS))
-    schema = StructType.fromDDL(_RECENT_RESULTS)
-    return KeyedTable(folder / "recent_results", schema, "account_id", block)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, folder / "changes", batch_id)
+
+    return for_each_batch(changes, folder, publish).outputMode("update")
+
+
+def _last_results(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each stretch of rows, only every account's last results, each from its latest fetch."""
+
+    def cut(stretch: list[pd.DataFrame]) -> pd.DataFrame:
+        in_order = pd.concat(stretch).sort_values(_RESULT)
+        distinct = in_order.drop_duplicates(["account_id", "start_time", "match_id"], keep="last")
+        return distinct.groupby("account_id").tail(FORM_LENGTH)
+
+    held = []
+    for frame in frames:
+        held.append(frame)
+        if sum(map(len, held)) >= _ROWS_PER_CUT:
+            yield cut(held)
+            held = []
+    if held:
+        yield cut(held)
+
+
+def _update_form(
+    key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    before = last = state.get[0] if state.exists else []
+    for frame in frames:
+        in_order = sorted(last + [result for _, *result in frame.to_numpy().tolist()])
+        last = list({tuple(result[:2]): result for result in in_order}.values())[-FORM_LENGTH:]
+    if last != before:
+        state.update((last,))
+        form = "".join("W" if won else "L" for *_, won in last)
+        row = np.array([[*key, form, form.count("W"), last[-1][1]]], object)
+        yield pd.DataFrame(row, columns=_FORM_COLUMNS, dtype=object)

@@ -8,11 +8,14 @@ from lanewise.functions.numbers import floor_to
 from lanewise.functions.times import DAY, HOUR, start_date
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder, replace_partitions
+from lanewise.sources.workspace import cached
+from lanewise.streaming.day_log import DayLog, distinct_values
 from lanewise.streaming.runtime import catch_up, for_each_batch, stream_table, write_batch
 
 # A row fetched longer than this after its match started counts nowhere.
 MAX_LATENESS = DAY
 
+_HOUR = ("day", "cluster", "hour_start")
 _HOURS = "cluster long, hour_start long, n_matches long, longest_duration long, start_date date"
 
 
@@ -29,32 +32,45 @@ def writer(matches: DataFrame, folder: SharedPath) -> DataStreamWriter:
     """Keep ``folder/hours`` current, and list rows that came too late in ``folder/too_late``.
 
     Lateness is decided by each row's own two times. A watermark would decide it by other rows, so
-    one wrong clock could drop good rows, and it would hold back the last hours. Instead each batch
-    adds its matches to ``folder/sightings`` and counts the days that it touches again from there.
+    one wrong clock could drop good rows, and it would hold back the last hours. Instead a batch
+    looks its matches up in the ``sightings`` of their own hours, logs what it adds to each hour as
+    ``gains``, and sums those again for the days that it touches.
     """
     is_too_late = F.col("fetched_at") > F.timestamp_seconds(F.col("start_time") + MAX_LATENESS)
     hour_start = floor_to(F.col("start_time"), HOUR).alias("hour_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(is_too_late), folder / "too_late", batch_id)
-        sightings = (
+        started = (
             batch.where(~is_too_late & F.col("cluster").isNotNull())
-            .groupBy(start_date(), "cluster", hour_start, "match_id")
-            .agg(F.max("duration").alias("duration"))
+            .groupBy(start_date().alias("day"), "cluster", hour_start, "match_id")
+            .agg(F.max("duration").alias("longest_duration"))
         )
-        written = write_batch(sightings, folder / "sightings", batch_id)
-        dates = [row.start_date for row in written.select("start_date").distinct().collect()]
-        hours = (
-            (folder / "sightings")
-            .read_parquet(sightings.schema)
-            .where(F.col("start_date").isin(dates))
-            .groupBy("start_date", "cluster", "hour_start")
-            .agg(
-                F.count_distinct("match_id").alias("n_matches"),
-                F.max("duration").alias("longest_duration"),
-            )
-        )
-        replace_partitions(hours.repartition("start_date"), folder / "hours", "start_date")
+        with cached(started):
+            hours = _per_hour(_gains_so_far(started, folder, batch_id))
+        dated = hours.withColumnRenamed("day", "start_date").repartition("start_date")
+        replace_partitions(dated, folder / "hours", "start_date")
 
     headers = matches.select("match_id", "fetched_at", "start_time", "cluster", "duration")
     return for_each_batch(headers, folder, update)
+
+
+def _gains_so_far(started: DataFrame, folder: SharedPath, batch_id: int) -> DataFrame:
+    """Log a batch's matches and gains, and return the gains of all batches on its days."""
+    identity, days = [*_HOUR, "match_id"], distinct_values(started)
+    sightings = DayLog(folder / "sightings", started.select(identity).schema)
+    in_its_hours = F.col("hour_start").isin(distinct_values(started, "hour_start"))
+    earlier = sightings.read(days).where(in_its_hours & (F.col("batch") < batch_id))
+    is_new = F.col("batch").isNull()
+    marked = started.join(earlier, identity, "left")
+    gained = _per_hour(marked.withColumn("n_matches", is_new.cast("long")))
+    gains = DayLog(folder / "gains", gained.schema)
+    gains.append(gained, batch_id)
+    sightings.append(marked.where(is_new).select(identity), batch_id, order=["hour_start"])
+    return gains.read(days)
+
+
+def _per_hour(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_HOUR).agg(
+        F.sum("n_matches").alias("n_matches"), F.max("longest_duration").alias("longest_duration")
+    )

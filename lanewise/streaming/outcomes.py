@@ -1,82 +1,89 @@
 """History sightings joined with full matches as both stream in, giving team ids their outcome."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.functions.numbers import floor_div
-from lanewise.functions.times import HOUR
+from lanewise.functions.times import HOUR, fetch_date
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
-from lanewise.sources.tables import read_tables
-from lanewise.streaming.runtime import catch_up, resumable, state_partitions, streams_in_fetch_order
+from lanewise.sources.workspace import cached
+from lanewise.streaming.day_log import DayLog, distinct_values
+from lanewise.streaming.runtime import catch_up, for_each_batch, stream_table, write_batch
 
-# A sighting and a full match are paired if they were fetched at most this many hours apart.
-MAX_HOURS_APART = 6
-# How far a stream may stray from the order of fetching.
-MAX_DISORDER = "1 hour"
+# A sighting and a full match are paired if they were fetched at most this long apart.
+MAX_SECONDS_APART = 6 * HOUR
 
 _FETCH = ["match_id", "fetched_at"]
 _SUMMARY_FIELDS = ("radiant_team_id", "dire_team_id")
 _ARCHIVE_FIELDS = ("radiant_win", "duration")
 _PAIRS = """
     match_id long, summary_fetched_at timestamp, archive_fetched_at timestamp,
-    radiant_team_id long, dire_team_id long, radiant_win boolean, duration long
+    radiant_team_id long, dire_team_id long, radiant_win boolean, duration long, batch long
 """
 
 
 def stream_summary_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill ``summary_outcomes``: stream the stored sightings and matches through the join.
-
-    The two tables are taken as they are at the first run, and a later run finishes that backfill.
-    """
+    """Stream the sightings and the archive into ``summary_outcomes``, paired by match and time."""
     folder = output_folder(spark, output_dir) / "summary_outcomes"
-    summaries, matches = read_tables(spark, data_dir, "match_summaries", "match_archive")
-    streams = streams_in_fetch_order(
-        folder / "ordered",
-        summaries=summaries.select(*_FETCH, *_SUMMARY_FIELDS),
-        matches=matches.select(*_FETCH, *_ARCHIVE_FIELDS),
-    )
-    with state_partitions(spark, spark.sparkContext.defaultParallelism):
-        catch_up(writer(*streams, folder))
-    return (folder / "pairs").read_parquet_or_empty(_PAIRS)
+    streams = (stream_table(spark, data_dir, name) for name in ("match_summaries", "match_archive"))
+    catch_up(writer(*streams, folder))
+    return (folder / "pairs").read_parquet_or_empty(_PAIRS).drop("batch")
 
 
 def writer(summaries: DataFrame, matches: DataFrame, folder: SharedPath) -> DataStreamWriter:
     """Append each pair of a sighting and a full record of the same match to ``folder/pairs``.
 
-    Both streams must come in order of ``fetched_at``. The watermarks then hold the state to a few
-    hours of rows. Rows are also keyed by a twelve-hour period, two of which cover a sighting's
-    reach, so the fetches of a match that is polled without end do not all meet in one task.
+    Every distinct fetch is kept in ``folder/fetches``, and a batch's new ones are joined with those
+    of their own and the neighbouring days. So either stream may lag or be out of order by any time.
     """
-    reach = MAX_HOURS_APART * HOUR
-    periods = F.explode(F.array(_period(-reach), _period(reach)))
-    sightings = _distinct_fetches(summaries, _SUMMARY_FIELDS).withColumn("period", periods)
-    results = _distinct_fetches(matches, _ARCHIVE_FIELDS).withColumn("period", _period(0))
-    sighted_at, archived_at = F.col("sighting.fetched_at"), F.col("result.fetched_at")
-    interval = F.expr(f"INTERVAL {MAX_HOURS_APART} HOURS")
-    pairs = sightings.alias("sighting").join(
-        results.alias("result"),
-        (F.col("sighting.match_id") == F.col("result.match_id"))
-        & (F.col("sighting.period") == F.col("result.period"))
-        & archived_at.between(sighted_at - interval, sighted_at + interval),
-    )
-    named = pairs.select(
-        "sighting.match_id",
-        sighted_at.alias("summary_fetched_at"),
-        archived_at.alias("archive_fetched_at"),
+    sightings = summaries.select(*_FETCH, *_SUMMARY_FIELDS, F.lit(True).alias("is_sighting"))
+    results = matches.select(*_FETCH, *_ARCHIVE_FIELDS, F.lit(False).alias("is_sighting"))
+    both = sightings.unionByName(results, allowMissingColumns=True)
+    fetches = both.withColumn("day", fetch_date())
+    log, identity = DayLog(folder / "fetches", fetches.schema), [*_FETCH, "is_sighting"]
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        is_new, is_earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
+        with cached(batch.dropDuplicates(identity)) as arrived:
+            days = distinct_values(arrived)
+            unseen = arrived.join(log.read(days).where(is_earlier), identity, "left_anti")
+            log.append(unseen, batch_id)
+        near = log.read(day + timedelta(shift) for day in days for shift in (-1, 0, 1))
+        new = near.where(is_new)
+        pairs = _pairs(new, near).unionByName(_pairs(near.where(is_earlier), new))
+        write_batch(pairs, folder / "pairs", batch_id)
+
+    return for_each_batch(fetches, folder, pair)
+
+
+def _pairs(with_sightings: DataFrame, with_results: DataFrame) -> DataFrame:
+    """Join on the match and a twelve-hour period, two of which cover a sighting's reach.
+
+    So the fetches of a match that is polled without end do not all meet in one task.
+    """
+    periods = F.array(_period(-MAX_SECONDS_APART), _period(MAX_SECONDS_APART))
+    sightings = with_sightings.where("is_sighting").select(
+        "match_id",
+        F.explode(periods).alias("period"),
+        F.col("fetched_at").alias("summary_fetched_at"),
         *_SUMMARY_FIELDS,
+    )
+    results = with_results.where(~F.col("is_sighting")).select(
+        "match_id",
+        _period(0).alias("period"),
+        F.col("fetched_at").alias("archive_fetched_at"),
         *_ARCHIVE_FIELDS,
     )
-    return resumable(named, folder).format("parquet").option("path", str(folder / "pairs"))
-
-
-def _distinct_fetches(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    narrow = rows.select(*_FETCH, *fields)
-    return narrow.withWatermark("fetched_at", MAX_DISORDER).dropDuplicates(_FETCH)
+    apart = F.abs(F.unix_micros("summary_fetched_at") - F.unix_micros("archive_fetched_at"))
+    joined = sightings.join(results, ["match_id", "period"]).drop("period")
+    return joined.where(apart <= MAX_SECONDS_APART * 10**6)
 
 
 def _period(shift: int) -> Column:
-    return floor_div(F.unix_seconds("fetched_at") + shift, 2 * MAX_HOURS_APART * HOUR)
+    return floor_div(F.unix_seconds("fetched_at") + shift, 2 * MAX_SECONDS_APART)

@@ -9,7 +9,7 @@ from lanewise.operators.heroes import pick_shares
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
 from lanewise.sources.tables import read_table
-from lanewise.streaming.runtime import catch_up, for_each_batch, state_partitions, stream_table
+from lanewise.streaming.runtime import catch_up_stateful, for_each_batch, stream_table, write_batch
 
 # Each task sends one row per hero id, which a few parts can sum at any scale.
 STATE_PARTITIONS = 4
@@ -23,15 +23,22 @@ def stream_hero_pick_share(
     """Stream the archive into ``pick_share``, the picks, wins and share of each picked hero."""
     folder = output_folder(spark, output_dir) / "pick_share"
     matches = stream_table(spark, data_dir, "match_archive")
-    with state_partitions(spark, STATE_PARTITIONS):
-        catch_up(writer(matches, read_table(spark, data_dir, "heroes"), folder))
-    return (folder / "totals").read_parquet_or_empty(_SHARES)
+    stream = writer(matches, read_table(spark, data_dir, "heroes"), folder)
+    catch_up_stateful(stream, spark, STATE_PARTITIONS)
+    return current_totals(folder)
+
+
+def current_totals(folder: SharedPath) -> DataFrame:
+    """The newest totals that :func:`writer` has finished publishing in ``folder``."""
+    newest = sorted(map(int, (folder / "published").names()))[-1:]
+    return (folder / "totals").read_folders(_SHARES, [f"batch={number}" for number in newest])
 
 
 def writer(matches: DataFrame, heroes: DataFrame, folder: SharedPath) -> DataStreamWriter:
-    """Publish the totals over all rows so far to ``folder/totals`` after each batch.
+    """Publish the totals over all rows so far after each batch, for :func:`current_totals`.
 
-    The state is two counters per hero id, so no row is ever too late.
+    The state is two counters per hero id, so no row is ever too late. Each batch writes a table of
+    its own and then marks it as published, so a reader never finds one half written.
     """
     counts = (
         matches.select("radiant_win", each_player("hero_id", "player_slot"))
@@ -39,7 +46,14 @@ def writer(matches: DataFrame, heroes: DataFrame, folder: SharedPath) -> DataStr
         .agg(F.count("*").alias("picks"), F.count_if(has_won()).alias("wins"))
     )
 
-    def publish(totals: DataFrame, _batch_id: int) -> None:
-        (folder / "totals").replace_parquet(pick_shares(totals, heroes).dropna(subset="hero_id"))
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        mark = folder / "published" / str(batch_id)
+        if mark.exists():
+            # A repeated batch leaves its table to the readers, but must still advance the state.
+            totals.write.format("noop").mode("overwrite").save()
+            return
+        shares = pick_shares(totals, heroes).dropna(subset="hero_id")
+        write_batch(shares, folder / "totals", batch_id)
+        mark.write_text()
 
     return for_each_batch(counts, folder, publish).outputMode("complete")

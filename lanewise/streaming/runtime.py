@@ -1,52 +1,30 @@
 """Reading stored tables as streams, and running a stream over what has arrived."""
 
-import math
-import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.schemas import TABLES
+from lanewise.session import settings
 from lanewise.sources.paths import SharedPath
 from lanewise.sources.tables import table_path
 
-# A backlog is worked off in batches of about this many bytes of input per core; fewer where every
-# row of a batch passes through the state store.
+# A backlog is worked off in batches of about this many bytes of input per core.
 BATCH_BYTES_PER_CORE = 128 * 1024**2
-STATEFUL_BYTES_PER_CORE = 8 * 1024**2
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream of its files, in the order in which they arrived."""
     path = table_path(spark, data_dir, name)
-    reader = _reader(spark, TABLES[name], _batch_bytes(spark, BATCH_BYTES_PER_CORE))
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     if path.is_file():
         # A stream watches a folder, so a table that is one file is picked out of its parent.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(str(data_dir))
     return reader.parquet(str(path))
 
 
-def streams_in_fetch_order(folder: SharedPath, **tables: DataFrame) -> list[DataFrame]:
-    """Stored tables as streams in order of ``fetched_at``, to backfill a job that has watermarks.
-
-    A stored table has no order, and a watermark would drop whatever came too late in it. So each
-    is sorted into files in ``folder``, unless an earlier run did that. Every batch takes the same
-    share of each table, which keeps the streams about level in time and their state small.
-    """
-    spark = folder.spark
-    for name, rows in tables.items():
-        _store_in_fetch_order(rows, folder / name)
-    sizes = {name: (folder / name).size() for name in tables}
-    batches = math.ceil(sum(sizes.values()) / _batch_bytes(spark, STATEFUL_BYTES_PER_CORE))
-    return [
-        _reader(spark, rows.schema, math.ceil(sizes[name] / batches)).parquet(str(folder / name))
-        for name, rows in tables.items()
-    ]
-
-
 def for_each_batch(
     stream: DataFrame, folder: SharedPath, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -67,47 +45,17 @@ def write_batch(rows: DataFrame, table: SharedPath, batch_id: int) -> DataFrame:
     return (table / f"batch={batch_id}").replace_parquet(rows)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Split the state of streams first started in this block into ``count`` parts.
-
-    Adaptive execution cannot merge those parts, and each costs files in every batch. So a number of
-    shuffle partitions that suits batch jobs is far too many.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _store_in_fetch_order(rows: DataFrame, folder: SharedPath) -> None:
-    """Write one file per range of times, dated in that order.
+def catch_up_stateful(writer: DataStreamWriter, spark: SparkSession, partitions: int) -> None:
+    """Like :func:`catch_up`; a stream that starts for the first time splits its state so often.
 
-    Exact copies are written once, since any number of them would fall into a single range.
+    Adaptive execution cannot merge those ``partitions``, and each costs files in every batch. So a
+    number of shuffle partitions that suits batch jobs is far too many.
     """
-    is_ready = folder / "_ORDERED"
-    if is_ready.exists():
-        return
-    folder.replace_parquet(rows.distinct().repartitionByRange("fetched_at", "match_id"))
-    files = [name for name in folder.names() if name.startswith("part-")]
-    first_second = int(time.time()) - len(files)
-    for name in files:
-        range_no = int(name.split("-")[1])
-        (folder / name).stamp(1000 * (first_second + range_no))
-    is_ready.write_text()
-
-
-def _batch_bytes(spark: SparkSession, per_core: int) -> int:
-    return per_core * spark.sparkContext.defaultParallelism
-
-
-def _reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()

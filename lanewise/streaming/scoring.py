@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from lanewise.functions.times import fetch_date
 from lanewise.models.classifiers import naive_bayes
 from lanewise.models.matchups import MatchupModel
 from lanewise.operators.lineups import drafts
@@ -11,10 +13,11 @@ from lanewise.sources.paths import SharedPath
 from lanewise.sources.sinks import output_folder
 from lanewise.sources.tables import read_tables
 from lanewise.sources.workspace import cached
-from lanewise.streaming.runtime import catch_up, for_each_batch, stream_table, write_batch
+from lanewise.streaming.day_log import DayLog, distinct_values
+from lanewise.streaming.runtime import catch_up, for_each_batch, stream_table
 
 _SIGHTING = ["match_id", "fetched_at"]
-_SCORES = "match_id long, fetched_at timestamp, radiant_win_probability double, batch long"
+_SCORES = "match_id long, fetched_at timestamp, radiant_win_probability double, day date"
 
 
 def stream_win_scoring(
@@ -33,27 +36,21 @@ def stream_win_scoring(
         MatchupModel.fit(decided, heroes, naive_bayes()).save(saved, overwrite=True)
     summaries = stream_table(spark, data_dir, "match_summaries")
     catch_up(writer(summaries, MatchupModel.load(saved), folder))
-    return _scores(folder).drop("batch")
+    return (folder / "scores").read_parquet_or_empty(_SCORES).drop("day", "batch")
 
 
 def writer(summaries: DataFrame, model: MatchupModel, folder: SharedPath) -> DataStreamWriter:
     """Append one score per sighting with players on both sides to ``folder/scores``.
 
     A copy of a sighting may come however late, so copies are recognised in the table itself and not
-    in state that would grow for ever. Only files that overlap the batch's match ids are read.
+    in state that would grow for ever. Only the days on which the batch was fetched are read.
     """
+    scores = DayLog(folder / "scores", StructType.fromDDL(_SCORES))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(_SIGHTING)) as sightings:
-            lowest, highest = sightings.agg(F.min("match_id"), F.max("match_id")).first()
-            scored_before = _scores(folder).where(
-                (F.col("batch") < batch_id) & F.col("match_id").between(lowest, highest)
-            )
-            unseen = sightings.join(scored_before, _SIGHTING, "left_anti")
-            write_batch(model.score_drafts(unseen), folder / "scores", batch_id)
+            earlier = scores.read(distinct_values(sightings)).where(F.col("batch") < batch_id)
+            unseen = sightings.join(earlier, _SIGHTING, "left_anti")
+            scores.append(model.score_drafts(unseen), batch_id)
 
-    return for_each_batch(drafts(summaries, *_SIGHTING), folder, score)
-
-
-def _scores(folder: SharedPath) -> DataFrame:
-    return (folder / "scores").read_parquet_or_empty(_SCORES)
+    return for_each_batch(drafts(summaries, *_SIGHTING, fetch_date().alias("day")), folder, score)

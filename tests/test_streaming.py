@@ -19,10 +19,12 @@ from lanewise.streaming import (
 )
 from tests.support.compare import assert_same_rows, rows_of, stated_rows
 from tests.support.decoding import decoded_responses, deliveries, pick
+from tests.support.files import unreadable
 from tests.support.records import (
     MONDAY,
     catalogue,
     duel,
+    feed_page,
     land,
     match,
     player,
@@ -30,6 +32,8 @@ from tests.support.records import (
     write_tables,
 )
 
+DAY = 86400
+
 
 def stop_before_commit(stream, folder, handle):
     """Like ``for_each_batch``, but the stream dies once a batch has made all its writes."""
@@ -41,36 +45,43 @@ def stop_before_commit(stream, folder, handle):
     return runtime.for_each_batch(stream, folder, handle_and_fail)
 
 
-def run_in_pieces(spark, module, job, source_dir, table, folder):
-    """Land ``table`` shuffled in three files. The second batch is stopped once and run again."""
-    static = {name: stored_rows(source_dir, name) for name in {"heroes", "match_archive"} - {table}}
+def run_and_stop(spark, module, job, data_dir, output_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, "for_each_batch", stop_before_commit)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            job(spark, data_dir, output_dir)
+
+
+def run_in_pieces(spark, module, job, source_dir, tables, folder):
+    """Land ``tables`` shuffled in three files each. The second batch is stopped and run again."""
+    static = {name: stored_rows(source_dir, name) for name in {"heroes", "match_archive"} - tables}
     data_dir, output_dir = write_tables(folder / "data", **static), folder / "out"
-    rows = stored_rows(source_dir, table)
-    random.Random(1).shuffle(rows)
+    shuffled = {name: stored_rows(source_dir, name) for name in tables}
+    for rows in shuffled.values():
+        random.Random(1).shuffle(rows)
     for piece in range(3):
-        land(data_dir, table, rows[piece::3])
+        for name, rows in shuffled.items():
+            land(data_dir, name, rows[piece::3])
         if piece == 1:
-            with pytest.MonkeyPatch.context() as patch:
-                patch.setattr(module, "for_each_batch", stop_before_commit)
-                with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                    job(spark, data_dir, output_dir)
+            run_and_stop(spark, module, job, data_dir, output_dir)
         else:
             job(spark, data_dir, output_dir)
     return job(spark, data_dir, output_dir)
 
 
 @pytest.mark.parametrize(
-    ("module", "name", "table"),
+    ("module", "name", "tables"),
     [
-        (pick_share, "stream_hero_pick_share", "match_archive"),
-        (cluster_load, "stream_hourly_cluster_load", "match_archive"),
-        (account_form, "stream_account_form", "match_archive"),
-        (scoring, "stream_win_scoring", "match_summaries"),
+        (pick_share, "stream_hero_pick_share", {"match_archive"}),
+        (cluster_load, "stream_hourly_cluster_load", {"match_archive"}),
+        (account_form, "stream_account_form", {"match_archive"}),
+        (scoring, "stream_win_scoring", {"match_summaries"}),
+        (outcomes, "stream_summary_outcomes", {"match_summaries", "match_archive"}),
     ],
-    ids=["pick_share", "cluster_load", "account_form", "scoring"],
+    ids=["pick_share", "cluster_load", "account_form", "scoring", "outcomes"],
 )
-def test_batching_and_restarts_change_nothing(spark, awkward_dir, tmp_path, module, name, table):
-    result = run_in_pieces(spark, module, all_jobs()[name], awkward_dir, table, tmp_path)
+def test_batching_and_restarts_change_nothing(spark, awkward_dir, tmp_path, module, name, tables):
+    result = run_in_pieces(spark, module, all_jobs()[name], awkward_dir, tables, tmp_path)
 
     assert_same_rows(rows_of(result), stated_rows(awkward_dir, name))
 
@@ -84,27 +95,79 @@ def test_the_feed_table_holds_each_match_once(spark, data_dir, tmp_path):
     ]
     job = match_feed.stream_ingest_sequence_pages
 
-    result = run_in_pieces(spark, match_feed, job, data_dir, "sequence_responses", tmp_path)
+    result = run_in_pieces(spark, match_feed, job, data_dir, {"sequence_responses"}, tmp_path)
 
     assert_same_rows(rows_of(result), [pick(each, result.columns) for each in newest])
-    table = match_feed.feed_table(SharedPath(spark, tmp_path / "out/match_feed")).read()
+    table = match_feed.feed_matches(SharedPath(spark, tmp_path / "out/match_feed"))
     assert_same_rows(rows_of(table.select(*listed[0])), [pick(each, listed[0]) for each in newest])
     rejected = spark.read.parquet(f"{tmp_path}/out/match_feed/rejected_pages").drop("batch")
     assert_same_rows(rows_of(rejected), decoded_responses(data_dir, "sequence")[1])
 
 
-def test_the_join_loses_no_pair_between_batches(
-    spark, awkward_dir, tmp_path, monkeypatch, configure
-):
-    monkeypatch.setattr(runtime, "STATEFUL_BYTES_PER_CORE", 1)
-    configure({"spark.sql.shuffle.partitions": 4})
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_the_feed_sets_a_page_with_an_unusable_match_id_aside(spark, tmp_path):
+    pages = [feed_page(1, match(2), match(1e30)), feed_page(2, match(3))]
+    land(tmp_path, "sequence_responses", pages)
+    match_feed.stream_ingest_sequence_pages(spark, tmp_path, tmp_path)
+    land(tmp_path, "sequence_responses", [feed_page(3, match(4))])
+
+    result = match_feed.stream_ingest_sequence_pages(spark, tmp_path, tmp_path)
 
-    outcomes.stream_summary_outcomes(spark, awkward_dir, tmp_path)
-    result = outcomes.stream_summary_outcomes(spark, awkward_dir, tmp_path)
+    assert sorted(row.match_id for row in result.collect()) == [3, 4]
+    rejected = spark.read.parquet(f"{tmp_path}/match_feed/rejected_pages")
+    assert rejected.select("response_id", "reason").collect() == [(1, "unusable_match_id")]
 
-    assert (tmp_path / "summary_outcomes/checkpoint/commits/3").exists()
-    assert_same_rows(rows_of(result), stated_rows(awkward_dir, "stream_summary_outcomes"))
+
+def test_a_small_batch_of_the_feed_waits_and_is_compacted_later(spark, tmp_path, monkeypatch):
+    job, draw = match_feed.stream_ingest_sequence_pages, random.Random(4)
+    bulky = ("duration", "cluster", "flags", "leagueid", "dire_score")
+    history = [match(n, **{name: draw.getrandbits(50) for name in bulky}) for n in range(6000)]
+    land(tmp_path, "sequence_responses", [feed_page(n, *history[n::60]) for n in range(60)])
+    job(spark, tmp_path, tmp_path)
+    land(tmp_path, "sequence_responses", [feed_page(60, match(7), match(9000))])
+
+    with unreadable(tmp_path.glob("match_feed/**/part-*.parquet")):
+        run_and_stop(spark, match_feed, job, tmp_path, tmp_path)
+        waiting = job(spark, tmp_path, tmp_path)
+    deliveries_before = Counter(row.n_deliveries for row in waiting.collect())
+    monkeypatch.setattr(match_feed, "MAX_WAITING_BATCHES", 2)
+    land(tmp_path, "sequence_responses", [feed_page(61, match(7))])
+    compacted = job(spark, tmp_path, tmp_path)
+
+    assert deliveries_before == {1: 6000, 2: 1}
+    assert Counter(row.n_deliveries for row in compacted.collect()) == {1: 6000, 3: 1}
+    assert not any("/versions/" in file for file in compacted.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_cluster_load", "stream_win_scoring", "stream_summary_outcomes"]
+)
+def test_a_batch_neither_reads_nor_rewrites_other_days(spark, tmp_path, name):
+    def on_days(first_id, *days):
+        return [duel(first_id + day, [1], [2], start=MONDAY + day * DAY) for day in days]
+
+    data_dir, output = write_tables(tmp_path / "data", heroes=catalogue(3)), tmp_path / "out"
+    tables = ("match_archive", "match_summaries")
+    for table in tables:
+        land(data_dir, table, on_days(0, *range(20)))
+    all_jobs()[name](spark, data_dir, output)
+    for table in tables:
+        land(data_dir, table, on_days(0, 0) + on_days(100, 0, 19))
+
+    with unreadable(output.glob("*/*/*=2024-02-1?/**/part-*.parquet")):
+        result = all_jobs()[name](spark, data_dir, output)
+
+    assert_same_rows(rows_of(result), stated_rows(data_dir, name))
+
+
+def test_published_totals_stay_readable_while_later_batches_run(spark, tmp_path):
+    job = pick_share.stream_hero_pick_share
+    write_tables(tmp_path, heroes=catalogue(1))
+    land(tmp_path, "match_archive", [duel(1, [1], [])])
+    run_and_stop(spark, pick_share, job, tmp_path, tmp_path)
+    land(tmp_path, "match_archive", [duel(2, [], [1])])
+
+    with unreadable(tmp_path.glob("pick_share/totals/*/part-*.parquet")):
+        assert job(spark, tmp_path, tmp_path).collect() == [(1, "Entry 1", 2, 1, 100)]
 
 
 def test_each_batch_publishes_its_own_accounts(spark, tmp_path):
@@ -114,7 +177,8 @@ def test_each_batch_publishes_its_own_accounts(spark, tmp_path):
     land(tmp_path, "match_archive", [played(1, 5), played(2, 5), played(3, 6)])
     account_form.stream_account_form(spark, tmp_path, tmp_path)
     land(tmp_path, "match_archive", [played(1, 5, radiant_win=False, fetched=MONDAY + 86400)])
-    account_form.stream_account_form(spark, tmp_path, tmp_path)
+    with unreadable(tmp_path.glob("account_form/changes/*/part-*.parquet")):
+        account_form.stream_account_form(spark, tmp_path, tmp_path)
 
     changes = spark.read.parquet(f"{tmp_path}/account_form/changes")
     published = sorted(changes.select("batch", "account_id", "form").collect())
