@@ -11,6 +11,7 @@ from lanewise.functions.lists import constant_list
 
 # Catalogues list the game's heroes or items and do not grow with the matches.
 MAX_CATALOGUE_SIZE = 10_000
+SIZE_SETTING = "spark.lanewise.maxCatalogueSize"
 UNKNOWN = -1
 
 
@@ -22,10 +23,14 @@ class Vocabulary:
 
     @classmethod
     def of(cls, catalogue: DataFrame, *extra_ids: int) -> Vocabulary:
-        """The non-null values of a catalogue's ``id`` column, together with ``extra_ids``."""
-        rows = catalogue.select("id").dropna().take(MAX_CATALOGUE_SIZE + 1)
-        if len(rows) > MAX_CATALOGUE_SIZE:
-            raise ValueError(f"a catalogue may hold at most {MAX_CATALOGUE_SIZE} ids")
+        """The non-null values of a catalogue's ``id`` column, together with ``extra_ids``.
+
+        They travel inside query plans, so more than the session's limit are refused.
+        """
+        limit = int(catalogue.sparkSession.conf.get(SIZE_SETTING, str(MAX_CATALOGUE_SIZE)))
+        rows = catalogue.select("id").dropna().take(limit + 1)
+        if len(rows) > limit:
+            raise ValueError(f"a catalogue may hold at most {limit} ids; raise {SIZE_SETTING}")
         return cls(tuple(sorted({row.id for row in rows}.union(extra_ids))))
 
     def __len__(self) -> int:

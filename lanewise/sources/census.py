@@ -8,6 +8,7 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,7 +24,6 @@ _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -63,13 +63,28 @@ def _load_object(payload: str) -> dict:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    # Only the type of a number matters, and Python refuses to read very long integers.
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
     try:
-        document = json.loads(payload, parse_constant=refuse)
-    except (ValueError, RecursionError):
+        document = _decode_at_any_depth(decoder, payload)
+    except ValueError:
         return {}
     return document if isinstance(document, dict) else {}
 
 
+def _decode_at_any_depth(decoder: json.JSONDecoder, payload: str) -> object:
+    """The fast scanner is bound by the C stack, that in Python by a limit that can be lifted."""
+    with suppress(RecursionError):
+        return decoder.decode(payload)
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * len(payload))
+    try:
+        return decoder.decode(payload)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _fields_of(document: dict) -> Counter:
     """Count (path, type) pairs. Objects at one path are taken together: most look alike."""
     fields = Counter()

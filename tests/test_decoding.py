@@ -8,6 +8,7 @@ import pytest
 
 from lanewise import schemas
 from lanewise.plans import ingest, quality
+from lanewise.sources.census import field_census
 from lanewise.sources.responses import RESPONSE_KINDS, parse_responses
 from lanewise.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -168,6 +169,19 @@ def test_census_counts_every_member_at_any_depth(spark, data_dir):
     assert sorted(result.collect()) == sorted((*key, values[key], payloads[key]) for key in values)
 
 
+def test_census_reads_numbers_of_any_length_and_lists_of_any_depth(spark):
+    deep = '{"deep":' + "[" * 50_000 + '{"end":null}' + "]" * 50_000 + "}"
+    payloads = ['{"long":' + "7" * 5000 + "}", deep, deep[:-2] + "}", deep.replace("null", "NaN")]
+
+    census = field_census(spark.createDataFrame([(each,) for each in payloads], "payload string"))
+
+    assert sorted(census.collect()) == [
+        ("deep", "array", 1, 1),
+        ("deep.end", "null", 1, 1),
+        ("long", "number", 1, 1),
+    ]
+
+
 def test_impossible_paging_counters_are_named(spark, tmp_path):
     def page(response_id, listed, *counters):
         result = dict(zip(schemas.PAGING_COUNTERS, counters, strict=True), status=1)

@@ -5,9 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from lanewise.operators.vocabulary import MAX_CATALOGUE_SIZE, Vocabulary
-from lanewise.session import DEFAULT_SETTINGS, get_session
-from lanewise.sources.workspace import broadcast_if_small, new_folder
+from lanewise.operators.vocabulary import MAX_CATALOGUE_SIZE, SIZE_SETTING, Vocabulary
+from lanewise.session import DEFAULT_SETTINGS, get_session, settings
+from lanewise.sources.workspace import ScratchFolder, broadcast_if_small, new_folder
 
 
 def session_with(master, setting):
@@ -54,6 +54,21 @@ def test_a_table_too_large_to_be_a_catalogue_is_refused(spark):
         Vocabulary.of(spark.range(MAX_CATALOGUE_SIZE + 1))
 
 
+def test_the_limit_on_catalogues_can_be_raised(spark):
+    with settings(spark, {SIZE_SETTING: "20000"}):
+        assert len(Vocabulary.of(spark.range(20_000))) == 20_000
+
+    assert spark.conf.get(SIZE_SETTING, None) is None
+
+
+def test_a_scratch_folder_goes_with_its_block_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), ScratchFolder(spark) as folder:
+        assert (folder / "table").replace_parquet(spark.range(3)).count() == 3
+        raise InterruptedError
+
+    assert not folder.exists()
+
+
 def test_default_settings_yield_to_chosen_ones(spark):
     chosen = spark.conf.getAll
     try:
