@@ -40,7 +40,8 @@ def groups(matches: DataFrame, min_games: int = MIN_SHARED_MATCHES) -> DataFrame
     totals = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    labelled = members.join(totals, "component")
+    # With the totals stored first, adaptive execution can split a giant group over many tasks.
+    labelled = members.join(materialize(totals), "component")
     return labelled.select(F.col("node").alias("account_id"), "group_id", "group_size")
 
 
