@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from lanewise.functions.players import player_count, upgrade_count
 from lanewise.functions.times import HOUR, start_date
 from lanewise.operators.versions import latest_matches
+from lanewise.sources.workspace import materialize
 
 DELAY_LIMIT_HOURS = (2, 6, 24, 168)
 
 # Sequence numbers are compared in nested blocks of 2**21, 2**42 and 2**64 numbers.
-_BLOCK_BITS = (0, 21, 42, 64)
+_BLOCK_BITS = (21, 42, 64)
 
 
 def sequence_gaps(matches: DataFrame) -> DataFrame:
@@ -22,11 +23,17 @@ def sequence_gaps(matches: DataFrame) -> DataFrame:
     Gaps are found between the numbers of each small block, then between the small blocks of each
     larger one, and so on. No sort sees more than about four million rows, however the numbers lie.
     """
-    number = F.col("match_seq_num")
-    levels = []
+    numbers = matches.select(F.col("match_seq_num").alias("last")).distinct()
+    in_order = Window.partitionBy(F.shiftright("last", _BLOCK_BITS[0])).orderBy("last")
+    previous, following = F.lag("last").over(in_order), F.lead("last").over(in_order)
+    neighbours = {"previous": previous, "following": following}
+    is_inner = F.col("previous").isNotNull() & (F.col("following") - 1).eqNullSafe(F.col("last"))
+    # The numbers before a gap or at an end of their block are all that any level needs.
+    edges = materialize(numbers.withColumns(neighbours).where(~is_inner).drop("previous"))
+    levels = [edges]
     for inner_bits, outer_bits in pairwise(_BLOCK_BITS):
-        spans = matches.groupBy(F.shiftright(number, inner_bits)).agg(
-            F.min(number).alias("first"), F.max(number).alias("last")
+        spans = edges.groupBy(F.shiftright("last", inner_bits)).agg(
+            F.min("last").alias("first"), F.max("last").alias("last")
         )
         block = [F.shiftright("first", outer_bits)] if outer_bits < 64 else []
         following = F.lead("first").over(Window.partitionBy(*block).orderBy("first"))

@@ -11,7 +11,7 @@ from lanewise.operators.heroes import only_catalogued
 from lanewise.operators.ordering import top_k
 from lanewise.operators.vocabulary import UNKNOWN, Vocabulary
 from lanewise.schemas import ITEM_SLOTS
-from lanewise.sources.workspace import cached, small_table
+from lanewise.sources.workspace import cached, materialize, small_table
 
 # A set of items is frequent if at least one basket in this many contains it.
 FREQUENT_SET_ONE_IN = 500
@@ -19,13 +19,14 @@ FREQUENT_SET_ONE_IN = 500
 
 def win_rates(matches: DataFrame, items: DataFrame) -> DataFrame:
     """How many players held each item of the catalogue, in how many slots, and how many won."""
-    players = _decided_players(matches)
-    every_item = _item_names(items).join(_count_holders(players), "item_id", "left")
-    return every_item.fillna(0, ["holders", "copies", "wins"]).select(
+    counts = _count_holders(_decided_players(matches), Vocabulary.of(items))
+    every_item = _item_names(items).join(counts, "item_id", "full")
+    rates = every_item.fillna(0, ["holders", "copies", "wins"]).select(
         "*",
         F.try_divide("wins", "holders").alias("win_rate"),
-        F.try_divide("holders", players.agg(F.count("*")).scalar()).alias("hold_rate"),
+        F.try_divide("holders", F.sum("first_slots").over(Window.partitionBy())).alias("hold_rate"),
     )
+    return rates.dropna(subset="item_id").drop("first_slots")
 
 
 def top_builds(matches: DataFrame, heroes: DataFrame, n: int = 5) -> DataFrame:
@@ -49,14 +50,15 @@ def signature_items(
 
     The usual rate is that among the players of all catalogued heroes.
     """
-    players = _decided_players(matches, "hero_id")
-    games = only_catalogued(players.groupBy("hero_id").agg(F.count("*").alias("games")), heroes)
+    counts = _count_holders(_decided_players(matches, "hero_id"), Vocabulary.of(items), "hero_id")
+    counts = materialize(only_catalogued(counts, heroes))
+    games = F.sum("first_slots")
     all_holders = F.sum("holders").over(Window.partitionBy("item_id"))
-    rates = (
-        _count_holders(players, "hero_id")
-        .join(games, "hero_id")
-        .withColumn("hold_rate", F.col("holders") / F.col("games"))
-        .withColumn("usual_rate", all_holders / games.agg(F.sum("games")).scalar())
+    rates = counts.withColumns(
+        {
+            "hold_rate": F.col("holders") / games.over(Window.partitionBy("hero_id")),
+            "usual_rate": all_holders / counts.agg(games).scalar(),
+        }
     )
     named = rates.join(_item_names(items), "item_id")
     ranked = top_k(named, ["hero_id"], [F.col("usual_rate") - F.col("hold_rate"), "item_id"], n)
@@ -118,10 +120,13 @@ def _grow(offers: DataFrame, steps: list[tuple[int, int, int]]) -> DataFrame:
     return grown.where(F.col("item") > F.col("greatest")).drop("greatest")
 
 
-def _count_holders(players: DataFrame, *groups: str) -> DataFrame:
+def _count_holders(players: DataFrame, items: Vocabulary, *groups: str) -> DataFrame:
+    """Counts per item, all other ids under null. The ``first_slots`` add up to the players."""
     slots = players.select("*", F.posexplode("items").alias("place", "item_id"))
     is_holder = is_first_occurrence("items", "item_id", "place")
-    return slots.groupBy(*groups, "item_id").agg(
+    item_id = F.when(items.contains(F.col("item_id")), F.col("item_id")).alias("item_id")
+    return slots.groupBy(*groups, item_id).agg(
+        F.count_if(F.col("place") == 0).alias("first_slots"),
         F.count_if(is_holder).alias("holders"),
         F.count("*").alias("copies"),
         F.count_if(is_holder & F.col("won")).alias("wins"),

@@ -11,6 +11,7 @@ from lanewise.functions.lists import after, ids_text
 from lanewise.functions.players import TEAM_SIZE, each_side, side_heroes, side_won
 from lanewise.operators.planning import evaluate_once
 from lanewise.operators.vocabulary import Vocabulary
+from lanewise.sources.workspace import materialize
 
 # A trio is frequent if at least one team in this many holds it.
 FREQUENT_TRIO_ONE_IN = 1000
@@ -65,17 +66,20 @@ def frequent_trios(
     """
     teams = _teams(matches, heroes).where(F.array_size("team") >= 3)
     trios = (
-        teams.select("team", F.posexplode("team").alias("place", "hero_a"))
-        .select("hero_a", after("team", "place").alias("team"))
-        .select("hero_a", "team", F.posexplode("team").alias("place", "hero_b"))
-        .select("hero_a", "hero_b", F.explode(after("team", "place")).alias("hero_c"))
+        teams.select("team", F.posexplode("team").alias("skip_a", "hero_a"))
+        .withColumn("team", after("team", "skip_a"))
+        .select("*", F.posexplode("team").alias("skip_b", "hero_b"))
+        .select("*", F.posexplode(after("team", "skip_b")).alias("skip_c", "hero_c"))
     )
-    return (
-        trios.groupBy("hero_a", "hero_b", "hero_c")
-        .agg(F.count("*").alias("n_teams"))
-        .withColumn("all_teams", teams.agg(F.count("*")).scalar())
-        .where(F.col("n_teams") * one_in >= F.col("all_teams"))
+    # Every team has one first trio, so the same pass counts the teams.
+    is_first = F.col("skip_a") + F.col("skip_b") + F.col("skip_c") == 0
+    counts = materialize(
+        trios.groupBy("hero_a", "hero_b", "hero_c").agg(
+            F.count("*").alias("n_teams"), F.count_if(is_first).alias("n_first")
+        )
     )
+    totalled = counts.withColumn("all_teams", counts.agg(F.sum("n_first")).scalar())
+    return totalled.where(F.col("n_teams") * one_in >= F.col("all_teams")).drop("n_first")
 
 
 def similar_lineups(matches: DataFrame, heroes: DataFrame) -> DataFrame:

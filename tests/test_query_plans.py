@@ -54,7 +54,14 @@ def test_plans_read_little_and_stay_in_the_jvm(plan_of, name, fields):
 
 
 @pytest.mark.parametrize(
-    "name", ["most_played_heroes", "weekly_hero_trends", "hero_pair_synergy", "matchup_vectors"]
+    "name",
+    [
+        "most_played_heroes",
+        "weekly_hero_trends",
+        "hero_pair_synergy",
+        "matchup_vectors",
+        "item_win_rates",
+    ],
 )
 def test_shares_and_mirrors_need_one_scan_of_the_archive(plan_of, name):
     assert len(re.findall(r"Location: .*match_archive", plan_of(name))) == 1
@@ -69,6 +76,15 @@ def test_copies_of_a_match_are_reduced_before_the_shuffle(plan_of):
     assert "partial_max_by" in plan_of("account_careers")
 
 
+@pytest.mark.parametrize("name", ["matchup_vectors", "team_lineup_bags"])
+def test_lineups_are_shuffled_as_counted_matches_and_never_as_players(plan_of, name):
+    steps_from_the_scan = re.split(r"\n\(\d+\) ", plan_of(name))[1:]
+
+    first_shuffle = next(n for n, step in enumerate(steps_from_the_scan) if step.startswith("Exch"))
+    assert not any(step.startswith("Generate") for step in steps_from_the_scan[:first_shuffle])
+    assert "partial_count" in steps_from_the_scan[first_shuffle - 1]
+
+
 def test_flattening_players_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of("player_outcomes")
 
