@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.sources.workspace import materialize
+from lanewise.sources.workspace import broadcast_if_small, materialize
 
 _BAND_BITS = 16
 
@@ -61,3 +61,26 @@ def number_rows(rows: DataFrame, key: str, order: list[Column | str]) -> DataFra
     within_slice = F.row_number().over(Window.partitionBy(key, "slice").orderBy(*order))
     started = sliced.join(starts, [key, "slice"])
     return started.withColumn("row_no", F.col("before") + within_slice - 1).drop("slice", "before")
+
+
+def running_sums(
+    sliced: DataFrame, keys: list[str], order: list[str], *, onto: DataFrame, **amounts: Column
+) -> DataFrame:
+    """Add to the rows ``onto`` the sum of each of ``amounts`` over its key's rows so far.
+
+    ``sliced`` are the same rows, stored from :func:`ordered_slices` on the first of ``keys``. Only
+    keys that cross from one slice into another have anything to carry over, so these are few.
+    """
+    totals = sliced.groupBy(*keys, "slice").agg(*[F.sum(v).alias(n) for n, v in amounts.items()])
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *keys, "slice", *[F.sum(name).over(earlier).alias(name) for name in amounts]
+    ).dropna(subset=list(amounts))
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    started = onto.join(broadcast_if_small(carried), [*keys, "slice"], "left")
+    return started.withColumns(
+        {
+            name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(in_slice)
+            for name, amount in amounts.items()
+        }
+    )

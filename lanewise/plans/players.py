@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators import accounts, leagues, performances, ratings, teammates
+from lanewise.operators import (
+    accounts,
+    cohorts,
+    leagues,
+    performances,
+    previews,
+    ratings,
+    recommendations,
+    teammates,
+)
 from lanewise.sources.tables import read_table, read_tables
 
 
@@ -36,6 +45,22 @@ def account_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_ratings(read_table(spark, data_dir, "match_archive"))
 
 
+def account_hero_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new heroes for each named account, from what the players of its heroes also play."""
+    tables = read_tables(spark, data_dir, "match_archive", "heroes")
+    return recommendations.recommend_heroes(*tables)
+
+
+def account_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named accounts by the week of their first match, and how many play in each later week."""
+    return cohorts.retention(read_table(spark, data_dir, "match_archive"))
+
+
+def pre_match_team_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's games, wins and practice on its heroes, as they stood when the match began."""
+    return previews.team_records(read_table(spark, data_dir, "match_archive"))
+
+
 def frequent_teammates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of accounts that shared a side at least three times, with their record together."""
     return teammates.frequent_pairs(read_table(spark, data_dir, "match_archive"))

@@ -61,6 +61,15 @@ def test_crowded_sides_give_the_same_teammates(spark, awkward_dir, max_plain_sid
     assert_same_rows(rows_of(pairs), stated_rows(awkward_dir, "frequent_teammates"))
 
 
+def test_previews_carry_records_from_slice_to_slice(spark, awkward_dir, configure):
+    configure({"spark.sql.shuffle.partitions": 40})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+    result = players.pre_match_team_records(spark, awkward_dir)
+
+    assert_same_rows(rows_of(result), stated_rows(awkward_dir, "pre_match_team_records"))
+
+
 def test_a_huge_side_counts_without_being_paired(spark):
     crowd = [player(0, account=account) for account in range(30_000)]
     matches = [match(1, crowd), match(2, crowd, radiant_win=False), match(3, crowd[7:9])]
