@@ -85,7 +85,8 @@ class Tokenizer:
         if tokens.null_count:
             faults = piece_sums(tokens.is_null().to_numpy(zero_copy_only=False), bounds)
             sound = pc.and_(sound, faults == 0)
-        return pc.if_else(sound, binary_column(np.frombuffer(data, np.uint8), offsets[bounds]), None)
+        texts = binary_column(np.frombuffer(data, np.uint8), offsets[bounds])
+        return pc.if_else(sound, texts, None)
 
     def _tokens(self, piece: str) -> list[str]:
         """The tokens of one match of the split pattern, given as Latin-1."""
@@ -164,9 +165,9 @@ def encode_texts(
 ) -> DataFrame:
     """Each row's columns ``keep`` and the ``token_ids`` of its whole ``text``, without a shuffle.
 
-    ``round_trip`` adds ``decoded``, the bytes that the ids decode to, in the same pass. There are no
-    special tokens. A null or empty text has no ids. Every row is encoded alone, whatever its id and
-    other columns, and an empty table gives no rows.
+    ``round_trip`` adds ``decoded``, the bytes that the ids decode to, in the same pass. There are
+    no special tokens. A null or empty text has no ids. Every row is encoded alone, whatever its id
+    and other columns, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -23,9 +23,9 @@ def prefix_examples(conversations: DataFrame, keep_unanswered: bool = False) ->
     nothing else. With ``keep_unanswered``, a conversation that does not end in a reply gets a last
     example with all its turns and an empty mask, so that no turn is lost.
 
-    Rows are ordered by ``turn``, nulls last, then by role and text; repeated rows are turns like any
-    other. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Other
-    columns are ignored, and an empty table gives no rows.
+    Rows are ordered by ``turn``, nulls last, then by role and text; repeated rows are turns like
+    any other. A null role or text is empty, and rows without a ``conv_id`` form one conversation.
+    Other columns are ignored, and an empty table gives no rows.
 
     Turns are shuffled once, before they are multiplied. A task gathers one conversation at a time,
     which is no more than its last example has to hold.
@@ -57,7 +57,8 @@ def prefix_examples(conversations: DataFrame, keep_unanswered: bool = False) ->
         F.array_join(F.slice("formatted", 1, F.col("stop.n_turns")), "").alias("text"),
         F.coalesce("stop.reply_chars", F.lit(0)).alias("loss_chars"),
     )
-    return examples.withColumn("loss_start", F.length("text") - len(_TURN_END) - F.col("loss_chars"))
+    reply_end = F.length("text") - len(_TURN_END)
+    return examples.withColumn("loss_start", reply_end - F.col("loss_chars"))
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def _without(texts: pa.ChunkedArray, starts: np.ndarray, ends: np.ndarray) -> pa
 
 
 class _Windows:
-    """The windows of some benchmark items, sorted by hash, behind a sieve on the hashes' top bits."""
+    """The windows of some benchmark items, sorted by hash, behind a sieve on the top bits."""
 
     def __init__(self, items: pa.Table, length: int) -> None:
         words = Words.of(items["text"], _SPELLING)

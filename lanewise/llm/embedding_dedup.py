@@ -40,7 +40,7 @@ _CELL = [*_GROUP, "cut", "cell"]
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """Finds each pair with a cosine of ``min_cosine`` or more with at least the chance ``recall``."""
+    """Finds a pair whose cosine is ``min_cosine`` or more with at least the chance ``recall``."""
 
     min_cosine: float = MIN_COSINE
     recall: float = RECALL
@@ -115,10 +115,10 @@ def near_duplicate_vectors(
     double precision. Equal vectors are searched once, and pairs are counted inside tasks and never
     written out. A cell that holds too many is searched in tiles, by many tasks.
 
-    A row links with nothing if its id or label is null, or its vector is null, zero or has a null or
-    non-finite component; without an id it is kept and its component is null. Vectors of different
-    lengths never link. Repeated rows link with each other, and equal ids share a component. Other
-    columns are ignored, and an empty table gives no rows.
+    A row links with nothing if its id or label is null, or its vector is null, zero or has a null
+    or non-finite component; without an id it is kept and its component is null. Vectors of
+    different lengths never link. Repeated rows link with each other, and equal ids share a
+    component. Other columns are ignored, and an empty table gives no rows.
     """
     search = search or CollisionSearch()
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
@@ -157,7 +157,8 @@ def _tiles(distinct: DataFrame, search: CollisionSearch, size: int, hold: Store)
         for shape in np.unique(shapes, axis=0):
             alike = np.flatnonzero((shapes == shape).all(axis=1))
             vectors, norms = _matrix(piece["embedding"].take(alike))
-            for row, own in zip(alike, search.cells(vectors / norms[:, None], shape[1]), strict=True):
+            found = search.cells(vectors / norms[:, None], shape[1])
+            for row, own in zip(alike, found, strict=True):
                 cells[row] = own
         return {"cells": cells}
 
@@ -180,7 +181,7 @@ def _tiles(distinct: DataFrame, search: CollisionSearch, size: int, hold: Store)
 def _search_tile(tile: pa.Table, search: CollisionSearch) -> Columns:
     """For each vector with links in the tile, their number and one link (a, b) to its group."""
     tile = tile.sort_by("chunk")
-    cut, n_planes, low, high = (tile[name][0].as_py() for name in ("cut", "n_planes", "low", "high"))
+    cut, n_planes, low, high = (tile[key][0].as_py() for key in ("cut", "n_planes", "low", "high"))
     vectors, norms = _matrix(tile["embedding"])
     units, copies = vectors / norms[:, None], tile["copies"].to_numpy()
     earlier_cells = search.cells(units, n_planes)[:, :cut]

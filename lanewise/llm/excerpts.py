@@ -10,7 +10,8 @@ Three things keep the shuffle small and even, and none of them loses a repeat:
 * Equal excerpts of one block are sent once.
 * Around a crowded anchor every window is an excerpt of its own, anchored on all of its symbols.
 
-An index answers with marks: runs of windows, by ``block``, ``start`` and ``n_windows``, that repeat.
+An index answers with marks: runs of windows, by ``block``, ``start`` and ``n_windows``, that
+repeat.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ class Symbols:
 
 @dataclass(frozen=True)
 class Windows:
-    """How texts are read, how many symbols windows and anchors have, and what counts as a repeat."""
+    """How texts are read, how many symbols windows and anchors have, and where repeats count."""
 
     read: Callable[[pa.ChunkedArray], Symbols]
     length: int
@@ -106,7 +107,7 @@ def as_marks(excerpts: pa.Table, rows: np.ndarray, steps: np.ndarray) -> Columns
 
 
 def covered_spans(marks: pa.Table, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The start, end and document of each maximal run of symbols inside a block's marked windows."""
+    """The start, end and document of each maximal run of symbols in a block's marked windows."""
     start, count, source = (marks[name].to_numpy() for name in ("start", "n_windows", "source"))
     repeated, sure = np.zeros(bounds[-1], bool), source == _REPEATED
     repeated[ranges(start[sure], count[sure])] = True
@@ -116,7 +117,7 @@ def covered_spans(marks: pa.Table, bounds: np.ndarray, length: int) -> tuple[np.
 
 
 class _Anchors:
-    """The anchors of a block: windows ``first[i]`` up to ``end[i]`` have the one at ``place[i]``."""
+    """A block's anchors: windows ``first[i]`` up to ``end[i]`` have the one at ``place[i]``."""
 
     def __init__(self, windows: Windows, documents: pa.Table) -> None:
         self.windows = windows

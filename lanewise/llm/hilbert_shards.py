@@ -33,9 +33,9 @@ def hilbert_shards(
 ) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard`` from 0 and its gapless ``slot`` in that shard.
 
-    Each of the ``dimensions``, of any orderable type, is cut at its exact quantiles into
-    ``2 ** bits`` cells. Rows are sorted by the cells' index on the curve, then by ``tie_breakers``,
-    and cut into runs whose row counts differ by one at most. The tie breakers also spread a hot cell
+    Each of the ``dimensions``, of any orderable type, is cut at its exact quantiles into ``2 **
+    bits`` cells. Rows are sorted by the cells' index on the curve, then by ``tie_breakers``, and
+    cut into runs whose row counts differ by one at most. The tie breakers also spread a hot cell
     over tasks and shards.
 
     Null is the lowest value of a dimension or tie breaker. Repeated rows take neighbouring slots.

@@ -58,7 +58,8 @@ def similar_documents(
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id linked to it.
 
     Two documents link if the Jaccard similarity of their sets is ``min_similarity`` or more. Words
-    are parted by ASCII white space, with A to Z lower-cased; shingles are compared by 56-bit hashes.
+    are parted by ASCII white space, with A to Z lower-cased; shingles are compared by 56-bit
+    hashes.
 
     A text with fewer words than a shingle has the whole sequence as one. A null or blank text has
     none and links with nothing, as does a row with a null id, whose component is null. Rows with
@@ -121,7 +122,7 @@ class _Shingles:
 
 
 def _identified(sets: DataFrame) -> DataFrame:
-    """Add a unique ``set_id`` and, to sets that may link, a ``digest`` that only equal ones share."""
+    """Add a unique ``set_id`` and, to sets that may link, a ``digest`` shared by equal ones."""
     numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
     content = F.when(F.col("n_private") == 0, F.sha2("shared", 256))
     may_link = F.col("doc_id").isNotNull() & (F.size("prefix") > 0)

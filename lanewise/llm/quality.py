@@ -9,6 +9,7 @@ is estimated from the range of scores that is purest in good text (Garg et al.,
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -65,7 +66,7 @@ class QualityModel:
 
     def score(self) -> Column:
         """From 0 to 1, how likely a :func:`measure`-d document is to be good."""
-        terms = (F.col(name) * weight for name, weight in zip(STATISTICS, self.weights, strict=True))
+        terms = map(operator.mul, map(F.col, STATISTICS), self.weights)
         return (1 + F.tanh(sum(terms, F.lit(self.bias)) / 2)) / 2
 
 
@@ -92,7 +93,7 @@ def drop_low_quality(
 
 
 def _sample(examples: DataFrame, size: int) -> np.ndarray:
-    """The statistics of the ``size`` rows with the lowest draws. Hopeless draws are never sorted."""
+    """The statistics of the ``size`` rows with the lowest draws. Hopeless ones are not sorted."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(examples.count(), 1)))
     drawn = examples.where(draw < 2 * size + 100).orderBy(draw, *STATISTICS).limit(size)
     return np.column_stack(drawn.select(*STATISTICS).toArrow().columns).astype(float)
@@ -130,7 +131,7 @@ def _loss_as_bad(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarr
 
 
 def _class_prior(examples: DataFrame, score: Column) -> float:
-    """The share of all rows above a score, over that of the trusted rows, where it is surely least."""
+    """The share of all rows above a score over that of trusted rows, where it is surely least."""
     by_score = examples.groupBy(F.floor(score * _SCORE_BINS).alias("bin"))
     bins = sorted(by_score.agg(F.count("*"), F.count("trusted")).collect(), reverse=True)
     above = np.cumsum(np.array(bins)[:, 1:], axis=0)

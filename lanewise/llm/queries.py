@@ -1,7 +1,7 @@
 """Each corpus operator applied to its whole stored table, with its standard settings.
 
-Texts and token lists are reported by their SHA-256 digests, so that runs can be audited and compared
-without moving the corpus. ``sql/`` states results in plain DuckDB SQL, wherever SQL can.
+Texts and token lists are reported by their SHA-256 digests, so that runs can be audited and
+compared without moving the corpus. ``sql/`` states results in plain DuckDB SQL, wherever SQL can.
 """
 
 import os
@@ -74,7 +74,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of the benchmark, and whose."""
     tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(*tables).select(
         "doc_id",
@@ -90,7 +90,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by a model that has not seen the ``held_out`` fifth of them."""
     measured = store(measure(read_corpus_table(spark, data_dir, "documents")))
     model = fit_quality_model(measured, read_corpus_table(spark, data_dir, "labels"))
-    scored = measured.select("doc_id", _is_held_out().alias("held_out"), model.score().alias("score"))
+    score = model.score().alias("score")
+    scored = measured.select("doc_id", _is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 

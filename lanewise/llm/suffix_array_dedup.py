@@ -50,8 +50,9 @@ def remove_repeated_bytes(
     """Remove each byte inside a string of ``min_bytes`` that a smaller ``doc_id`` holds too.
 
     Texts are taken as UTF-8 and judged as they come in. Each row gives its columns ``keep``, then
-    ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the remaining bytes, ``kept``. With
-    ``whole_characters`` a character goes if any of its bytes does, so that ``kept`` is valid text.
+    ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the remaining bytes, ``kept``.
+    With ``whole_characters`` a character goes if any of its bytes does, so that ``kept`` is valid
+    text.
 
     A null text is empty. Rows with equal ids take nothing from each other, and a null id comes
     after all others. Other columns are ignored, and an empty table gives no rows. The two sizes
@@ -82,7 +83,8 @@ def cut_repeated_text(documents: DataFrame, **options: int) -> DataFrame:
 
     A null text stays null, and a text that is removed whole becomes empty.
     """
-    cleaned = remove_repeated_bytes(packed(documents), whole_characters=True, keep=CARRIED, **options)
+    rows = packed(documents)
+    cleaned = remove_repeated_bytes(rows, whole_characters=True, keep=CARRIED, **options)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return unpacked(cleaned.withColumn("text", text), documents)
 

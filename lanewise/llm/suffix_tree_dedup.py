@@ -73,8 +73,8 @@ def remove_repeated_words(
 def with_prefixes(excerpts: DataFrame, max_suffixes: int) -> DataFrame:
     """Add ``prefix``, a hash of the fewest first words that at most ``max_suffixes`` begin with.
 
-    Only the suffixes under a prefix that is too common are counted again, by one word more. A prefix
-    stops growing at its suffix's ``reach``, which few suffixes of any block share.
+    Only the suffixes under a prefix that is too common are counted again, by one word more. A
+    prefix stops growing at its suffix's ``reach``, which few suffixes of any block share.
     """
     suffix = F.substr("body", F.col("lead_bytes") + 1).cast("string")
 

@@ -30,7 +30,7 @@ class Output:
     """The declared result of a task function, which turns its columns into an Arrow table."""
 
     def __init__(self, spark: SparkSession, columns: str, kept: StructType | None = None) -> None:
-        """``kept`` are input columns that lead the result, unless one of ``columns`` is so named."""
+        """``kept`` are input columns that lead the result, unless ``columns`` has their names."""
         ship_library(spark)
         made = StructType.fromDDL(columns)
         leading = [field for field in kept or [] if field.name.lower() not in made.names]
@@ -69,7 +69,7 @@ def map_column(
 def map_groups(
     groups: GroupedData, compute: Callable[[pa.Table], Columns], columns: str
 ) -> DataFrame:
-    """The rows that ``compute`` makes of each group. The caller sees to it that groups are small."""
+    """The rows that ``compute`` makes of each group. The caller must keep the groups small."""
     output = Output(groups.session, columns)
     return groups.applyInArrow(lambda group: output.table(compute(group)), output.schema)
 

@@ -77,12 +77,12 @@ def judge_urls(
     subdomains if the path begins with its own, and the longest one that fits decides; of two as
     long, that with the longer host. Without a rule, a URL whose terms weigh 1 or more is blocked.
     Terms are sought in the whole URL, percent-decoded and in any case, with any punctuation between
-    their words. Each row gives its columns ``keep``, then ``host``, ``path``, ``rule``, ``verdict``,
-    ``strict_terms``, ``soft_terms`` and ``weight``.
+    their words. Each row gives its columns ``keep``, then ``host``, ``path``, ``rule``,
+    ``verdict``, ``strict_terms``, ``soft_terms`` and ``weight``.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or ``#``.
-    Both are empty without ``://``, and a null URL is allowed. Every row is judged alone, whatever
-    its other columns, and an empty table gives no rows.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or
+    ``#``. Both are empty without ``://``, and a null URL is allowed. Every row is judged alone,
+    whatever its other columns, and an empty table gives no rows.
     """
     vocabulary = vocabulary or UrlVocabulary()
 

@@ -38,12 +38,14 @@ def prose(seed, n_words):
 def patchwork(seed, n_documents):
     """Shuffled documents sewn from overlapping cuts of a few passages, stutters and fresh words."""
     draw = random.Random(seed)
-    passages = [prose(-number, 60).split() for number in range(1, 4)] + [["la"] * 60, ["a", "b"] * 30]
+    passages = [prose(-number, 60).split() for number in range(1, 4)]
+    passages += [["la"] * 60, ["a", "b"] * 30]
 
     def patch():
         start = draw.randrange(30)
         cut = draw.choice(passages)[start : start + draw.randrange(45)]
-        return draw.choice([" ", " ", " \n\t"]).join(cut) + " " + prose(draw.random(), draw.randrange(9))
+        gap = draw.choice([" ", " ", " \n\t"])
+        return gap.join(cut) + " " + prose(draw.random(), draw.randrange(9))
 
     texts = [" ".join(patch() for _ in range(draw.randrange(5))) for _ in range(n_documents)]
     texts += [*texts[:8], None, "", " \n"]

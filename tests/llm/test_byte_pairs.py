@@ -20,7 +20,8 @@ from tests.support.records import stored_rows
 
 
 def merging_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary = {"mergeable_ranks": ranks, "special_tokens": {}}
+    encoding = tiktoken.Encoding("merging", pat_str=SPLIT_PATTERN, **vocabulary)
     return encoding.encode_ordinary
 
 
@@ -54,7 +55,7 @@ def test_any_text_is_encoded_as_by_merging(standard, multilingual, text):
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_ranks_in_any_order(seed):
     draw = random.Random(seed)
-    longer = [bytes(letters) for length in (2, 3, 4, 5) for letters in product(b"ab", repeat=length)]
+    longer = [bytes(each) for length in (2, 3, 4, 5) for each in product(b"ab", repeat=length)]
     tokens = [bytes([value]) for value in range(256)] + draw.sample(longer, 35)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(draw.choices("ab", k=draw.randrange(40))) for _ in range(100)]
@@ -84,7 +85,8 @@ def test_the_stored_documents_get_the_digests_of_merging(spark, sample_dir, stan
     expected = []
     for row in stored_rows(sample_dir, "documents"):
         ids = standard[1](row["text"])
-        expected.append((row["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(row["text"])))
+        spelt = " ".join(map(str, ids))
+        expected.append((row["doc_id"], len(ids), digest(spelt), digest(row["text"])))
 
     assert sorted(queries.token_round_trip(spark, sample_dir).collect()) == sorted(expected)
 

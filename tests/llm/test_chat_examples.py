@@ -34,7 +34,8 @@ def audited(spark, rows):
 
 def test_only_the_last_reply_of_each_example_is_trainable(spark):
     said = [("user", "hi"), ("assistant", "a </turn> b"), ("user", "so?"), ("assistant", "né")]
-    rows = [(1, n, *turn) for n, turn in enumerate([*said, ("user", "bye")])] + [(2, 0, "user", "?")]
+    rows = [(1, number, *turn) for number, turn in enumerate(said)]
+    rows += [(1, 4, "user", "bye"), (2, 0, "user", "anyone?")]
 
     first, second = sorted(prefix_examples(conversations(spark, rows[::-1])).collect())
 

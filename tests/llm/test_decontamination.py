@@ -57,7 +57,8 @@ def test_the_stored_documents_agree_with_sql(spark, sample_dir):
 
 def test_hits_are_verified_on_the_words(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.ones_like(words.starts, "u8")))
-    windows = decontamination._Windows(pa.table({"item_id": ["1", "2"], "text": ["a b", "c d"]}), 13)
+    items = pa.table({"item_id": ["1", "2"], "text": ["a b", "c d"]})
+    windows = decontamination._Windows(items, 13)
 
     hit, item_ids = windows.occurrences(Words.of(pa.array(["b a c d"]), decontamination._SPELLING))
 

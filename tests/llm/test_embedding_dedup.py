@@ -15,7 +15,8 @@ from tests.support.records import stored_rows
 def embeddings(spark, rows):
     types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
     columns = enumerate(types.items())
-    return with_clashes(spark, {name: pa.array([r[n] for r in rows], t) for n, (name, t) in columns})
+    arrays = {name: pa.array([row[n] for row in rows], kind) for n, (name, kind) in columns}
+    return with_clashes(spark, arrays)
 
 
 def unit(vectors):
@@ -26,7 +27,8 @@ def brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows, strict=True))
     near = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
     smallest = smallest_linked(ids, ids[np.argwhere(near)])
-    return sorted((i, n - 1, smallest[i], smallest[i] == i) for i, n in zip(ids, near.sum(1), strict=True))
+    degrees = zip(ids, near.sum(axis=1) - 1, strict=True)
+    return sorted((key, degree, smallest[key], smallest[key] == key) for key, degree in degrees)
 
 
 def test_the_count_lets_pairs_at_the_threshold_through_and_few_others():

@@ -43,7 +43,9 @@ def edited(draw, text, n_edits):
 
 @given(TOKEN_SETS, TOKEN_SETS, st.integers(1, 30))
 def test_the_suffix_filter_never_changes_the_answer(x, y, needed):
-    assert overlap_reaches(np.array(sorted(x)), np.array(sorted(y)), needed) == (len(x & y) >= needed)
+    reaches = overlap_reaches(np.array(sorted(x)), np.array(sorted(y)), needed)
+
+    assert reaches == (len(x & y) >= needed)
 
 
 @pytest.mark.parametrize(("threshold", "length"), [(0.8, 5), (0.9, 2)])

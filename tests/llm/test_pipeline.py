@@ -26,7 +26,7 @@ PLANTED = {
 def corpus_dir(tmp_path_factory):
     folder, texts = tmp_path_factory.mktemp("corpus"), CLEAN | PLANTED
     tables = {
-        "documents": [{"doc_id": n, "text": text, "n_chars": len(text)} for n, text in texts.items()],
+        "documents": [dict(doc_id=n, text=text, n_chars=len(text)) for n, text in texts.items()],
         "labels": [{"doc_id": n, "quality": 1} for n in CLEAN if n % 4],
         "benchmark": [{"item_id": 1, "text": ITEM}],
     }
@@ -48,7 +48,7 @@ def test_only_clean_text_is_encoded(spark, corpus_dir):
 @pytest.mark.parametrize("is_empty", [False, True])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus_dir, name, is_empty):
-    rows = [(1, None), (2, ""), (None, CLEAN[3]), (4, CLEAN[4]), (4, CLEAN[4]), (5, prose(-5, 50_000))]
+    rows = [(1, None), (2, ""), (None, CLEAN[3]), *[(4, CLEAN[4])] * 2, (5, prose(-5, 50_000))]
     given = documents(spark, [] if is_empty else rows).selectExpr(
         "*", "bigint(length(text)) AS n_chars", "string(NULL) AS lang"
     )

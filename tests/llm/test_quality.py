@@ -27,18 +27,20 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark, large_dir):
         assert 0 <= row.score <= 1
         assert row.predicted == (row.score >= 0.3)
     for label, least_recall in ((0, 0.9), (1, 0.99)):
-        answers = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        answers = [r.predicted for r in rows if r.held_out and labels.get(r.doc_id) == label]
         assert answers.count(label) >= least_recall * len(answers) > 0
 
 
 def test_neither_negative_nor_held_out_labels_are_learnt_from(spark, sample_dir):
-    corpus, labels = (spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels"))
+    corpus = queries.read_corpus_table(spark, sample_dir, "documents")
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     tampered = F.when(is_held_out, 1 - F.col("quality")).when(F.col("quality") == 1, 1)
 
     model = queries.fit_quality_model(measure(corpus), labels)
 
-    assert queries.fit_quality_model(measure(corpus), labels.withColumn("quality", tampered)) == model
+    other_labels = labels.withColumn("quality", tampered)
+    assert queries.fit_quality_model(measure(corpus), other_labels) == model
 
 
 def test_the_prior_is_estimated_and_junk_is_dropped_with_a_bounded_sample(spark):
@@ -61,7 +63,7 @@ def test_the_risk_of_the_bad_class_is_not_driven_below_zero():
     model = quality._minimise_risk(positives, unlabelled, 0.9)
 
     good, mixed = (
-        np.logaddexp(0, rows @ model.weights + model.bias).mean() for rows in (positives, unlabelled)
+        sigmoid(rows @ model.weights + model.bias).mean() for rows in (positives, unlabelled)
     )
     assert mixed - 0.9 * good > -0.01
 

@@ -25,7 +25,8 @@ def brute_force(rows, length):
             spans = [run.span() for run in re.finditer(b"\1+", gone)]
             kept = bytes(value for value, is_gone in zip(text, gone, strict=True) if not is_gone)
             yield doc_id, len(text), sum(gone), spans, kept
-        seen.update(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+        for text in texts:
+            seen.update(text[start : start + length] for start in range(len(text) - length + 1))
 
 
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", b"\0\1\xff", bytes(range(256))])

@@ -35,7 +35,8 @@ def test_leaves_share_a_node_as_deep_as_their_common_prefix():
 
 
 def test_only_common_prefixes_grow(spark):
-    bodies = [f"of the {n} x " for n in range(6)] + ["of a b c ", "of a d e ", "to x y z ", "to b c d "]
+    bodies = [f"of the {number} x " for number in range(6)]
+    bodies += ["of a b c ", "of a d e ", "to x y z ", "to b c d "]
     excerpts = spark.createDataFrame(
         [(body.encode(), 0, 4) for body in bodies], "body binary, lead_bytes int, reach int"
     )

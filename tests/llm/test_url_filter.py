@@ -54,7 +54,8 @@ def test_own_terms_and_weights(spark):
 
     judged = judge_urls(pages(spark, ["get--rich", "a/b/a", "a/b/c"]), vocabulary=vocabulary)
 
-    assert judged.select("weight", "verdict").collect() == [(1, "block"), (2 / 3, "allow"), (1, "block")]
+    verdicts = judged.select("weight", "verdict").collect()
+    assert verdicts == [(1, "block"), (2 / 3, "allow"), (1, "block")]
 
 
 def test_the_stored_pages_agree_with_sql(spark, large_dir):
