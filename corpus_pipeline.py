@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, encode.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of the stored
-tables. All but the last return the columns that they were given, extra ones included. An empty table
-stays empty, and a null in any other column than ``doc_id`` and ``text`` is passed on.
+tables. All but the last return the columns that they were given, extra ones included. An empty
+table stays empty, and a null in any other column than ``doc_id`` and ``text`` is passed on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, with digests of them and of their decoding."""
+    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding."""
     return audited_tokens(docs)
 
 
