@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSISTANT = "assistant"
+EXAMPLES_PER_STRIPE = 64
 
 _TURN_START, _TEXT_START, _TURN_END = "<turn><role>", "</role>", "</turn>\n"
 _REST_OF_TAG = r"(?=\\*/?(?:turn|role)>)"
 
 
-def prefix_examples(conversations: DataFrame, keep_unanswered: bool = False) -> DataFrame:
+def prefix_examples(
+    conversations: DataFrame, keep_unanswered: bool = False, stripe: int = EXAMPLES_PER_STRIPE
+) -> DataFrame:
     """One example for each assistant row of (conv_id, turn, role, text), with all turns before it.
 
     An example has ``conv_id``, ``example_no`` from 0, ``is_last``, the formatted ``text``, and its
@@ -27,38 +30,21 @@ def prefix_examples(conversations: DataFrame, keep_unanswered: bool = False) ->
     any other. A null role or text is empty, and rows without a ``conv_id`` form one conversation.
     Other columns are ignored, and an empty table gives no rows.
 
-    Turns are shuffled once, before they are multiplied. A task gathers one conversation at a time,
-    which is no more than its last example has to hold.
+    Turns are shuffled before they are multiplied. A task gathers one conversation at a time, which
+    is no more than its last example has to hold. The examples grow with the square of its length,
+    so those of a long one are built by many tasks, a ``stripe`` of them each.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    ordered = F.sort_array(F.collect_list(turn)).alias("turns")
-    turns = conversations.repartition("conv_id").groupBy("conv_id").agg(ordered)
+    short, long = _examples_by_length(conversations, keep_unanswered, stripe)
+    return short.union(long)
 
-    def as_stop(turn: Column, index: Column) -> Column:
-        reply_chars = F.when(turn["role"] == ASSISTANT, F.length(escape(turn["text"])))
-        return F.struct((index + 1).alias("n_turns"), reply_chars.alias("reply_chars"))
 
-    def ends_example(stop: Column) -> Column:
-        is_final = stop["n_turns"] == F.size("turns")
-        return stop["reply_chars"].isNotNull() | (is_final & F.lit(keep_unanswered))
+def round_trip(conversations: DataFrame, stripe: int = EXAMPLES_PER_STRIPE) -> DataFrame:
+    """:func:`audit_examples` of all :func:`prefix_examples`, unanswered turns included.
 
-    planned = turns.select(
-        "conv_id",
-        F.transform("turns", _formatted).alias("formatted"),
-        F.filter(F.transform("turns", as_stop), ends_example).alias("stops"),
-    )
-    # The outer form keeps the optimizer from computing the stops again in a filter of its own.
-    expanded = planned.select("*", F.posexplode_outer("stops").alias("example_no", "stop"))
-    examples = expanded.where(F.col("example_no").isNotNull()).select(
-        "conv_id",
-        "example_no",
-        (F.col("example_no") == F.size("stops") - 1).alias("is_last"),
-        F.array_join(F.slice("formatted", 1, F.col("stop.n_turns")), "").alias("text"),
-        F.coalesce("stop.reply_chars", F.lit(0)).alias("loss_chars"),
-    )
-    reply_end = F.length("text") - len(_TURN_END)
-    return examples.withColumn("loss_start", reply_end - F.col("loss_chars"))
+    Short conversations are audited in the task that expands them, without another shuffle.
+    """
+    short, long = map(audit_examples, _examples_by_length(conversations, True, stripe))
+    return short.union(long)
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -118,6 +104,58 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_REST_OF_TAG}", "<")
 
 
+def _examples_by_length(
+    conversations: DataFrame, keep_unanswered: bool, stripe: int
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of the conversations of up to ``stripe`` turns, and those of the others."""
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
+    ordered = F.sort_array(F.collect_list(turn)).alias("turns")
+    gathered = conversations.repartition("conv_id").groupBy("conv_id").agg(ordered)
+    is_long = F.size("turns") > stripe
+    short, long = (_with_stops(gathered.where(it), keep_unanswered) for it in (~is_long, is_long))
+
+    firsts = F.sequence(F.lit(0), F.greatest(F.col("last_no"), F.lit(0)), F.lit(stripe))
+    stripes = long.withColumn("first_no", F.explode_outer(firsts)).withColumn(
+        "stops", F.slice("stops", F.col("first_no") + 1, stripe)
+    )
+    return _expanded(short), _expanded(stripes.repartition("conv_id", "first_no"))
+
+
+def _with_stops(gathered: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """The ``formatted`` turns, and the ``stops`` that end examples ``first_no`` to ``last_no``."""
+
+    def as_stop(turn: Column, index: Column) -> Column:
+        reply_chars = F.when(turn["role"] == ASSISTANT, F.length(escape(turn["text"])))
+        return F.struct((index + 1).alias("n_turns"), reply_chars.alias("reply_chars"))
+
+    def ends_example(stop: Column) -> Column:
+        is_final = stop["n_turns"] == F.size("turns")
+        return stop["reply_chars"].isNotNull() | (is_final & F.lit(keep_unanswered))
+
+    planned = gathered.select(
+        "conv_id",
+        F.transform("turns", _formatted).alias("formatted"),
+        F.filter(F.transform("turns", as_stop), ends_example).alias("stops"),
+    )
+    return planned.withColumns({"first_no": F.lit(0), "last_no": F.size("stops") - 1})
+
+
+def _expanded(planned: DataFrame) -> DataFrame:
+    # The outer form keeps the optimizer from computing the stops again in a filter of its own.
+    stops = planned.select("*", F.posexplode_outer("stops").alias("step", "stop"))
+    example_no = F.col("first_no") + F.col("step")
+    examples = stops.where(F.col("step").isNotNull()).select(
+        "conv_id",
+        example_no.alias("example_no"),
+        (example_no == F.col("last_no")).alias("is_last"),
+        F.array_join(F.slice("formatted", 1, F.col("stop.n_turns")), "").alias("text"),
+        F.coalesce("stop.reply_chars", F.lit(0)).alias("loss_chars"),
+    )
+    reply_end = F.length("text") - len(_TURN_END)
+    return examples.withColumn("loss_start", reply_end - F.col("loss_chars"))
+
+
 def _formatted(turn: Column) -> Column:
     role, text = escape(turn["role"]), escape(turn["text"])
     return F.concat(F.lit(_TURN_START), role, F.lit(_TEXT_START), text, F.lit(_TURN_END))

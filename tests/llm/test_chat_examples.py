@@ -7,7 +7,9 @@ import hashlib
 import random
 import re
 
-from lanewise.llm.chat_examples import audit_examples, prefix_examples
+from pyspark.sql import functions as F
+
+from lanewise.llm.chat_examples import prefix_examples, round_trip
 
 # Pieces of the template and of its escapes, to build texts that try to break out of their turn.
 FRAGMENTS = ["<", ">", "\\", "/", "turn", "role", "</turn>\n", "<turn><role>", "</role>", "$1", "🙂"]
@@ -27,9 +29,8 @@ def audit_of(conv_id, turns):
     return conv_id, len(turns), digest(spelt), len(replies), digest(replies)
 
 
-def audited(spark, rows):
-    examples = prefix_examples(conversations(spark, rows), keep_unanswered=True)
-    return {row[:5] for row in audit_examples(examples).collect()}
+def audited(spark, rows, **options):
+    return {row[:5] for row in round_trip(conversations(spark, rows), **options).collect()}
 
 
 def test_only_the_last_reply_of_each_example_is_trainable(spark):
@@ -61,7 +62,7 @@ def test_no_role_or_text_can_break_the_template(spark):
     chats = {conv_id: [turn() for _ in range(draw.randint(1, 7))] for conv_id in range(400)}
     rows = [(key, n, *each) for key, turns in chats.items() for n, each in enumerate(turns)]
 
-    assert audited(spark, rows) == {audit_of(*chat) for chat in chats.items()}
+    assert audited(spark, rows, stripe=2) == {audit_of(*chat) for chat in chats.items()}
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
@@ -83,11 +84,23 @@ def test_an_empty_table_gives_no_rows(spark):
     assert audited(spark, []) == set()
 
 
-def test_formatting_and_reading_back_take_one_shuffle_and_no_python(spark, sample_dir, capsys):
-    stored = spark.read.parquet(f"{sample_dir}/conversations.parquet")
+def test_a_long_conversation_is_expanded_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [(1, number, "assistant", "on") for number in range(1000)]
+
+    examples = prefix_examples(conversations(spark, rows))
+
+    built = examples.select("example_no", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in built) == list(range(1000))
+    assert len({task for _, task in built}) > 4
+
+
+def test_turns_are_shuffled_once_and_never_leave_the_jvm(spark):
+    rows = [(conv_id, turn, "assistant", "on") for conv_id in range(5) for turn in range(conv_id)]
+    audit = round_trip(conversations(spark, rows), stripe=2)
 
-    audit_examples(prefix_examples(stored)).explain()
+    audit.collect()
 
-    plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1
+    plan = audit._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Scan ") == 1
     assert not re.search("Python|Arrow|Pandas|Join", plan)
