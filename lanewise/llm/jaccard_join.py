@@ -30,6 +30,7 @@ from lanewise.llm.arrays import (
     sort_pieces,
 )
 from lanewise.llm.blocks import BLOCK_BYTES, Blocks
+from lanewise.llm.carrying import named
 from lanewise.llm.linkage import smallest_reachable, with_component
 from lanewise.llm.staging import Store, lookup, store, temporary_store
 from lanewise.llm.tasks import Columns, Output
@@ -85,11 +86,16 @@ def similar_documents(
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     """The rows, with all their columns, that :func:`similar_documents` links to no smaller id.
 
-    Rows with equal ids stay or go together. Rows without an id or without words stay.
+    Rows with equal ids stay or go together, but the same id and text stays only once. Rows without
+    an id or without words stay.
     """
-    groups = similar_documents(documents, **options)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(lookup(later), "doc_id", "left_anti").select(documents["*"])
+    groups = similar_documents(documents, **options).dropna().groupBy("doc_id", "component_id")
+    is_first = F.col("doc_id") == F.col("component_id")
+    affected = store(groups.count().where(~is_first | (F.col("count") > 1)))
+    untouched = documents.join(lookup(affected), "doc_id", "left_anti")
+    repeated = documents.join(lookup(affected.where(is_first)), "doc_id", "left_semi")
+    kept = untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+    return kept.select(*named(documents.columns))
 
 
 class _Shingles:

@@ -52,7 +52,11 @@ def temporary_store(spark: SparkSession) -> Iterator[Store]:
 
 def lookup(stored: DataFrame) -> DataFrame:
     """A stored table of a few numbers a row, marked for broadcast only if its count allows it."""
-    return F.broadcast(stored) if stored.count() <= MAX_LOOKUP_ROWS else stored
+    n_rows = stored.count()
+    if n_rows == 0:
+        # The limit lets the optimizer see that there is nothing to join.
+        return stored.limit(0)
+    return F.broadcast(stored) if n_rows <= MAX_LOOKUP_ROWS else stored
 
 
 def _write(rows: DataFrame, folder: SharedPath) -> DataFrame:

@@ -97,7 +97,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
     assert kept.columns == given_rows.columns
     ids = sorted(row.doc_id or 0 for row in kept.collect())
-    assert ids == [0, 1, 3, 4, 6, 7, 8, 9, 10, 11, 11]
+    assert ids == [0, 1, 3, 4, 6, 7, 8, 9, 10, 11]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -57,5 +57,7 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus_dir, na
 
     if name == corpus_pipeline.STAGES[-1][0]:
         result, given = result.select("doc_id"), given.select("doc_id")
+    elif name == "ngram_jaccard_join":
+        given = given.distinct()
     assert result.dtypes == given.dtypes
     assert sorted(result.collect(), key=repr) == sorted(given.collect(), key=repr)

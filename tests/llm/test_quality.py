@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.llm import quality, queries
 from lanewise.llm.quality import QualityModel, drop_low_quality, measure
 from tests.llm.support import documents, prose
+from tests.support.learning import sigmoid
 from tests.support.records import stored_rows
 
 
