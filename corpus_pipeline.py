@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of alike documents.
 
-    Rows with equal ids stay or go together, and rows without an id or without words stay.
+    A repeated row stays once at most, and rows without an id or without words stay.
     """
     return drop_near_duplicates(docs)
 
