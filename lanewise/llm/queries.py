@@ -43,9 +43,12 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
-    return audited_tokens(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return audited_tokens(documents, tokenizer_dir).drop("token_ids")
 
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
