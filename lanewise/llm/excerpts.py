@@ -111,7 +111,10 @@ def covered_spans(marks: pa.Table, bounds: np.ndarray, length: int) -> tuple[np.
     start, count, source = (marks[name].to_numpy() for name in ("start", "n_windows", "source"))
     repeated, sure = np.zeros(bounds[-1], bool), source == _REPEATED
     repeated[ranges(start[sure], count[sure])] = True
-    repeated[ranges(start[~sure], count[~sure])] = repeated[ranges(source[~sure], count[~sure])]
+    echoes, sources = (ranges(first[~sure], count[~sure]) for first in (start, source))
+    # Twice, because a copy's source may have been split into windows that are copies themselves.
+    for _ in range(2):
+        repeated[echoes] = repeated[sources]
     first, end = flagged_runs(repeated, bounds)
     return merge_spans(first, end + length - 1, owners(bounds, first))
 
@@ -136,23 +139,35 @@ class _Anchors:
 
     def excerpts(self, counts: np.ndarray, crowd: int) -> Columns:
         """The block's distinct excerpts around anchors that recur, and then their copies."""
+        recurs = counts > 1
+        first, end, place = self.first[recurs], self.end[recurs], self.place[recurs]
+        is_new, whole, copies = self._distinct(first, end, place, self.windows.anchor)
+        crowded = counts[recurs] > crowd
+        alone = ranges(first[is_new & crowded], (end - first)[is_new & crowded])
+        _, split, split_copies = self._distinct(alone, alone + 1, alone, self.windows.length)
+        parts = [whole.filter(~crowded[is_new]), split, split_copies, copies]
+        rows = pa.concat_tables(parts, promote_options="default")
+        return dict(zip(rows.column_names, rows.columns, strict=True))
+
+    def _distinct(
+        self, first: np.ndarray, end: np.ndarray, place: np.ndarray, reach: int
+    ) -> tuple[np.ndarray, pa.Table, pa.Table]:
+        """Which excerpts are the first of their kind, their rows, and the rows of the rest."""
         symbols = self.symbols
-        first, end, place, reach = self._recurring(counts, crowd)
-        document = owners(symbols.bounds, first)
         begin = symbols.byte_offsets(first)
         stop = symbols.byte_offsets(end + self.windows.length - 1)
         bodies, original = _distinct_slices(symbols.data, begin, stop)
-        new = original == np.arange(len(first))
+        document = owners(symbols.bounds, first)
+        new, doc_id = original == np.arange(len(first)), self.doc_ids[document]
         sent = {
             "start": first[new],
             "n_windows": (end - first)[new],
-            "doc_id": self.doc_ids[document[new]],
+            "doc_id": doc_id[new],
             "lead": (place - first)[new],
             "lead_bytes": (symbols.byte_offsets(place) - begin)[new],
-            "reach": reach[new],
+            "reach": np.full(len(bodies), reach),
             "body": bodies,
         }
-        doc_id = self.doc_ids[document]
         sure = ~new if self.windows.within_document else doc_id > doc_id[original]
         echo = ~new & ~sure
         sure_first, sure_end, _ = merge_spans(first[sure], end[sure], document[sure])
@@ -161,20 +176,7 @@ class _Anchors:
             "n_windows": np.append(sure_end - sure_first, (end - first)[echo]),
             "source": np.append(np.full_like(sure_first, _REPEATED), first[original[echo]]),
         }
-        rows = pa.concat_tables([pa.table(sent), pa.table(copies)], promote_options="default")
-        return dict(zip(rows.column_names, rows.columns, strict=True))
-
-    def _recurring(self, counts: np.ndarray, crowd: int) -> tuple[np.ndarray, ...]:
-        """The first window, end, anchor and reach of each excerpt worth sending, in text order."""
-        n_excerpts = np.where(counts > crowd, self.end - self.first, counts > 1)
-        crowded = np.repeat(counts > crowd, n_excerpts)
-        first = ranges(self.first, n_excerpts)
-        return (
-            first,
-            np.where(crowded, first + 1, np.repeat(self.end, n_excerpts)),
-            np.where(crowded, first, np.repeat(self.place, n_excerpts)),
-            np.where(crowded, np.int32(self.windows.length), np.int32(self.windows.anchor)),
-        )
+        return new, pa.table(sent), pa.table(copies)
 
 
 def _minimizers(codes: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
