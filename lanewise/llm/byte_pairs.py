@@ -9,10 +9,10 @@ position is entered twice, and the merge loop itself only ever runs on pairs of
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import count, pairwise
 from os import PathLike
 from pathlib import Path
 
@@ -30,17 +30,14 @@ from lanewise.llm.tasks import Columns, map_column
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 32 << 20
 
-_REMEMBERED_PIECES = 1 << 19
-_REMEMBERED_PAIRS = 1 << 18
+# With both memories full, a worker holds about 250 MB.
+_REMEMBERED_PIECES = 1_200_000
+_REMEMBERED_PAIRS = 1_000_000
 _LONGEST_REMEMBERED_PIECE = 64
-_NO_TOKEN = ""
 
 
 class Tokenizer:
-    """A vocabulary of byte strings whose ids are their merge ranks, and its split pattern.
-
-    Tokens are kept as Latin-1 text, one character per byte, which is what the automaton can search.
-    """
+    """A vocabulary of byte strings whose ids are their merge ranks, and its split pattern."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
@@ -49,7 +46,7 @@ class Tokenizer:
         self._pattern = regex.compile(pattern)
 
     def __getstate__(self) -> dict:
-        """Only the vocabulary travels. Each worker builds its own automaton and memories."""
+        """Only the vocabulary travels. Each worker builds its own trie and memories."""
         return {"_ranks": self._ranks, "_pattern": self._pattern}
 
     @classmethod
@@ -88,67 +85,9 @@ class Tokenizer:
         texts = binary_column(np.frombuffer(data, np.uint8), offsets[bounds])
         return pc.if_else(sound, texts, None)
 
-    def _tokens(self, piece: str) -> list[str]:
-        """The tokens of one match of the split pattern, given as Latin-1."""
-        if piece in self._ranks:
-            return [piece]
-        longest = [_NO_TOKEN] * (len(piece) + 1)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-        fits, shorter = self._compatible, self._next_shorter
-        tokens, dead_ends = [_NO_TOKEN], set()
-        position, token = 0, longest[0]
-        while position < len(piece):
-            if token == _NO_TOKEN:
-                dead_ends.add(position)
-                position -= len(tokens[-1])
-                token = shorter[tokens.pop()]
-            elif position + len(token) not in dead_ends and fits(tokens[-1], token):
-                tokens.append(token)
-                position += len(token)
-                token = longest[position]
-            else:
-                token = shorter[token]
-        return tokens[1:]
-
     @cached_property
     def _piece_ids(self) -> _Memo:
-        def packed_ids(piece: str) -> bytes:
-            tokens = self._tokens(piece.encode().decode("latin-1"))
-            return array("i", map(self._ranks.get, tokens)).tobytes()
-
-        return _Memo(packed_ids)
-
-    @cached_property
-    def _compatible(self) -> Callable[[str, str], bool]:
-        def survive_merging(left: str, right: str) -> bool:
-            parts, ranks = list(left + right), self._ranks
-            while merges := [
-                (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
-            ]:
-                _, at = min(merges)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            return parts == ([left, right] if left else [right])
-
-        return lru_cache(_REMEMBERED_PAIRS)(survive_merging)
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            automaton.add_word(token, token)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _next_shorter(self) -> dict[str, str]:
-        """For each token, the longest other token that it begins with."""
-
-        def beginning(token: str) -> str:
-            prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-            return next(filter(self._ranks.__contains__, prefixes), _NO_TOKEN)
-
-        return {token: beginning(token) for token in self._ranks}
+        return _Memo(_Backtracker(self._ranks).packed_ids)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -194,6 +133,76 @@ def decode_tokens(
     return map_column(encoded, "token_ids", decode, "decoded binary", keep)
 
 
+@dataclass(eq=False, slots=True)
+class _Token:
+    """A token, the longest ``shorter`` one that it begins with, and which others may follow it."""
+
+    text: str
+    length: int
+    packed_id: bytes
+    shorter: _Token | None
+    followers: dict[_Token, bool] = field(default_factory=dict)
+
+
+class _Backtracker:
+    """The search for the tokens of a piece. Its bytes are Latin-1 text, which the trie can hold."""
+
+    def __init__(self, ranks: Mapping[str, int]) -> None:
+        self._ranks, self._longest_length = ranks, max(map(len, ranks))
+        self._start, self._pairs_learnt = _Token("", 0, b"", None), count(1)
+        self._trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        # For each path in the trie, the longest token on it. Prefixes sort first, so are known.
+        self._longest_token: dict[str, _Token] = {}
+        for text in sorted(ranks):
+            self._trie.add_word(text)
+            shorter = None
+            for length in range(1, len(text)):
+                shorter = self._longest_token.setdefault(text[:length], shorter)
+            packed_id = np.int32(ranks[text]).tobytes()
+            self._longest_token[text] = _Token(text, len(text), packed_id, shorter)
+
+    def packed_ids(self, match: str) -> bytes:
+        """The ids of one match of the split pattern, four bytes each."""
+        piece = match.encode().decode("latin-1")
+        trie, longest_token, reach = self._trie, self._longest_token, self._longest_length
+        if piece in self._ranks:
+            return longest_token[piece].packed_id
+        taken, last, dead_ends = [], self._start, set()
+        position, size, token = 0, len(piece), longest_token[piece[: trie.longest_prefix(piece)]]
+        while True:
+            if token is None:
+                dead_ends.add(position)
+                position -= last.length
+                last, token = taken.pop(), last.shorter
+                continue
+            end, fits = position + token.length, last.followers.get(token)
+            if fits is None:
+                fits = self._learn_pair(last, token)
+            if not fits or end in dead_ends:
+                token = token.shorter
+                continue
+            taken.append(last)
+            if end == size:
+                return b"".join([each.packed_id for each in taken]) + token.packed_id
+            position, last, rest = end, token, piece[end : end + reach]
+            token = longest_token[rest[: trie.longest_prefix(rest)]]
+
+    def _learn_pair(self, left: _Token, right: _Token) -> bool:
+        """Whether merging the bytes of two tokens gives these two. The answer is remembered."""
+        parts, ranks = list(left.text + right.text), self._ranks
+        while merges := [
+            (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+        ]:
+            _, at = min(merges)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if next(self._pairs_learnt) % _REMEMBERED_PAIRS == 0:
+            for token in self._longest_token.values():
+                token.followers.clear()
+        fits = parts == ([left.text, right.text] if left.text else [right.text])
+        left.followers[right] = fits
+        return fits
+
+
 class _Memo(dict):
     """Results for short pieces, forgotten together once they are too many."""
 
