@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import constant_list
-from lanewise.operators.planning import spread
 from lanewise.sources.workspace import materialize, small_table
 
 # The standard settings of the role clustering.
@@ -41,30 +40,33 @@ def centre_schema(stats: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Points:
-    """Performances stored once, for the passes of a fit and for the reports after it."""
+    """Performances stored once: all ``rows`` for the reports, and the ``distinct`` points to fit.
+
+    Copies count as weights there, so a random start cannot draw one point twice. MLlib would then
+    find too few centres, or fail if all its draws were equal.
+    """
 
     rows: DataFrame
+    distinct: DataFrame
     stats: tuple[str, ...]
 
     @classmethod
     def of(cls, performances: DataFrame, stats: Sequence[str]) -> Points:
         """Store rows whose ``stats`` are all non-null."""
-        return cls(materialize(spread(performances)), tuple(stats))
+        rows = materialize(performances)
+        return cls(rows, materialize(rows.groupBy(*stats).count()), tuple(stats))
 
     def cluster(self, k: int, start: str = KMEANS_START) -> Clusters:
         """Find ``k`` centres, or one per distinct point if there are fewer."""
-        k = len(self.rows.take(k))
+        k = len(self.distinct.take(k))
         if k == 0:
             return Clusters(self, [])
         if k == 1:
             return Clusters(self, [list(self.rows.agg(*map(F.avg, self.stats)).first())])
-        kmeans = KMeans(k=k, initMode=start, seed=KMEANS_SEED, maxIter=MAX_ITERATIONS)
-        model = kmeans.fit(self.rows.select(stat_vector(self.stats)))
-        if len(model.clusterCenters()) < k:
-            # The start drew equal points. With copies merged into weights it cannot.
-            weighted = self.rows.groupBy(*self.stats).count()
-            kmeans.setWeightCol("count")
-            model = kmeans.fit(weighted.select(stat_vector(self.stats), "count"))
+        kmeans = KMeans(
+            k=k, initMode=start, seed=KMEANS_SEED, maxIter=MAX_ITERATIONS, weightCol="count"
+        )
+        model = kmeans.fit(self.distinct.select(stat_vector(self.stats), "count"))
         return Clusters(self, [centre.tolist() for centre in model.clusterCenters()], model)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from lanewise.jobs import all_jobs
-from lanewise.schemas import TABLES
+from lanewise.schemas import ARCHIVE_LINE, TABLES
 from tests.support.records import catalogue, write_tables
 
 # The jobs that have a row per hero, item, role or run even without matches.
@@ -18,9 +18,11 @@ ROWS_WITHOUT_MATCHES = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     tables = dict.fromkeys(TABLES, ()) | {"heroes": catalogue(1, 2), "shop_items": catalogue(3)}
-    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+    folder = write_tables(tmp_path_factory.mktemp("empty"), **tables)
+    spark.createDataFrame([], ARCHIVE_LINE).write.parquet(f"{folder}/archive_records.parquet")
+    return folder
 
 
 @pytest.mark.parametrize("name", all_jobs())

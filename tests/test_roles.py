@@ -90,7 +90,7 @@ def test_roles_come_from_one_plain_fit_on_all_points(spark, sample_dir, monkeypa
 
     def recorded_fit(kmeans, rows):
         settings = ("k", "initMode", "seed", "maxIter", "tol")
-        fits.append((*map(kmeans.getOrDefault, settings), rows.count()))
+        fits.append((*map(kmeans.getOrDefault, settings), rows.groupBy().sum("count").first()[0]))
         return fit(kmeans, rows)
 
     monkeypatch.setattr(KMeans, "_fit", recorded_fit)
