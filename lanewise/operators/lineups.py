@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from lanewise.functions.lists import fan_out, total_of
 from lanewise.functions.players import has_both_sides, player_count, side_heroes
 from lanewise.operators.versions import latest_matches
+from lanewise.sources.workspace import broadcast_if_small
+
+MAX_GATHERED_ROWS = 100
 
 _TEAMS = ("winners", "losers")
 
@@ -34,22 +37,23 @@ def pooled_matchups(matches: DataFrame, both_sides: bool = False) -> DataFrame:
     """One row per decided match, with ``winners`` and ``losers`` as lists of (hero_id, count).
 
     Players without a hero are counted under a null id. A side without players has an empty list,
-    unless ``both_sides`` leaves such matches out. The sides are formed inside each row and equal
-    copies are counted where they are read, so about one row per match is shuffled.
+    unless ``both_sides`` leaves such matches out. The sides are formed inside each row, so about
+    one row per match is shuffled. A first pass over the ids finds the matches with too many rows to
+    gather; theirs are summed per hero where they are read.
     """
-    radiant, dire = map(F.sort_array, side_heroes())
-    radiant_won = F.col("radiant_win")
-    versions = (
-        matches.dropna(subset=["match_id", "radiant_win"])
-        .where(player_count() > 0)
-        .select(
-            "match_id",
-            F.when(radiant_won, radiant).otherwise(dire).alias("winners"),
-            F.when(radiant_won, dire).otherwise(radiant).alias("losers"),
-        )
-        .groupBy("match_id", *_TEAMS)
-        .count()
+    decided = matches.dropna(subset=["match_id", "radiant_win"])
+    radiant_won, (radiant, dire) = F.col("radiant_win"), side_heroes()
+    versions = decided.where(player_count() > 0).select(
+        "match_id",
+        F.when(radiant_won, radiant).otherwise(dire).alias("winners"),
+        F.when(radiant_won, dire).otherwise(radiant).alias("losers"),
+        F.lit(1).alias("count"),
     )
+    n_rows = decided.groupBy("match_id").count()
+    crowded = broadcast_if_small(n_rows.where(F.col("count") > MAX_GATHERED_ROWS))
+    if not crowded.isEmpty():
+        summed = _one_row_per_hero(versions.join(crowded, "match_id", "left_semi"))
+        versions = versions.join(crowded, "match_id", "left_anti").unionByName(summed)
     pooled = versions.groupBy("match_id").agg(
         F.collect_list(F.struct(*_TEAMS, "count")).alias("versions"),
         F.least(*[F.max(F.array_size(team)) for team in _TEAMS]).alias("smaller_side"),
@@ -102,6 +106,16 @@ def team_size(team: str) -> Column:
     return F.aggregate(team, F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
 
 
+def _one_row_per_hero(versions: DataFrame) -> DataFrame:
+    """The same players as versions of a single hero each, with their ``count``."""
+    sides = fan_out(("won", "team"), (True, "winners"), (False, "losers"))
+    players = versions.select("match_id", sides).withColumn("hero_id", F.explode("team"))
+    counts = players.groupBy("match_id", "won", "hero_id").count()
+    won = F.col("won").cast("int")
+    winners, losers = (F.array_repeat("hero_id", times) for times in (won, 1 - won))
+    return counts.select("match_id", winners.alias("winners"), losers.alias("losers"), "count")
+
+
 def _entries(heroes: Column, count: Column) -> Column:
     return F.transform(heroes, lambda hero: F.struct(hero.alias("hero_id"), count.alias("count")))
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lanewise.jobs import all_jobs
+from lanewise.operators.lineups import pooled_matchups
 from lanewise.schemas import DETAIL_PLAYER, PLAYER
 
 # Jobs that are one lazy query, with the only player fields that each may read.
@@ -77,12 +78,32 @@ def test_copies_of_a_match_are_reduced_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("name", ["matchup_vectors", "team_lineup_bags"])
-def test_lineups_are_shuffled_as_counted_matches_and_never_as_players(plan_of, name):
+def test_lineups_are_shuffled_as_matches_and_never_as_players(plan_of, name):
     steps_from_the_scan = re.split(r"\n\(\d+\) ", plan_of(name))[1:]
 
     first_shuffle = next(n for n, step in enumerate(steps_from_the_scan) if step.startswith("Exch"))
     assert not any(step.startswith("Generate") for step in steps_from_the_scan[:first_shuffle])
-    assert "partial_count" in steps_from_the_scan[first_shuffle - 1]
+    assert sum(step.startswith("Exchange") for step in steps_from_the_scan) == 1
+
+
+def test_a_match_stored_a_million_times_is_summed_before_the_shuffle(spark, capsys):
+    def seat(slot, hero):
+        return f"named_struct('player_slot', {slot}, 'hero_id', {hero})"
+
+    matches = spark.range(1_000_001).selectExpr(
+        "id div 1000000 AS match_id",
+        "true AS radiant_win",
+        f"array({seat(0, 'id % 2')}, {seat(1, 'NULL')}, {seat(128, 'id % 4')}) AS players",
+    )
+
+    pooled = pooled_matchups(matches)
+
+    pooled.explain()
+    assert re.search(r"keys=\[match_id\S+ won\S+ hero_id.*partial_count", capsys.readouterr().out)
+    assert [(dict(row.winners), dict(row.losers)) for row in sorted(pooled.collect())] == [
+        ({0: 500_000, 1: 500_000, None: 1_000_000}, dict.fromkeys(range(4), 250_000)),
+        ({0: 1, None: 1}, {0: 1}),
+    ]
 
 
 def test_flattening_players_needs_no_shuffle(plan_of):
