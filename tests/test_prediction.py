@@ -227,8 +227,10 @@ def test_calibration_bands_cover_the_held_out_examples(spark, sample_dir, tmp_pa
     held_out = rows_of(spark.read.parquet(f"{tmp_path}/predictions").where("is_test"))
     chances, labels = column(held_out, "win_probability"), column(held_out, "label")
     assert column(rows, "n_examples").sum() == len(held_out)
+    # A probability of exactly 1 belongs to the top band.
+    bands = np.minimum(np.floor(chances * 10), 9) / 10
     for row in rows:
-        in_band = np.floor(chances * 10) / 10 == row["from_probability"]
+        in_band = bands == row["from_probability"]
         assert row["predicted_rate"] == pytest.approx(chances[in_band].mean())
         assert row["win_rate"] == pytest.approx(labels[in_band].mean())
     assert np.corrcoef(column(rows, "predicted_rate"), column(rows, "win_rate"))[0, 1] > 0.9
