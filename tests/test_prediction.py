@@ -233,6 +233,11 @@ def test_calibration_bands_cover_the_held_out_examples(spark, sample_dir, tmp_pa
         in_band = bands == row["from_probability"]
         assert row["predicted_rate"] == pytest.approx(chances[in_band].mean())
         assert row["win_rate"] == pytest.approx(labels[in_band].mean())
+
+
+def test_with_enough_matches_likelier_bands_win_more_often(spark, large_dir):
+    rows = rows_of(prediction.win_model_calibration(spark, large_dir))
+
     assert np.corrcoef(column(rows, "predicted_rate"), column(rows, "win_rate"))[0, 1] > 0.9
 
 
