@@ -20,10 +20,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from lanewise.llm.arrays import binary_column, concatenated, list_column, offsets_of, piece_sums
+from lanewise.llm.splitting import Splitter
 from lanewise.llm.tasks import Columns, map_column
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
@@ -43,11 +43,11 @@ class Tokenizer:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
 
     def __getstate__(self) -> dict:
         """Only the vocabulary travels. Each worker builds its own trie and memories."""
-        return {"_ranks": self._ranks, "_pattern": self._pattern}
+        return {"_ranks": self._ranks, "_splitter": self._splitter}
 
     @classmethod
     def load(
@@ -64,9 +64,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> pa.Array:
         """The list of ids of each text. Null is empty, and invalid UTF-8 reads as U+FFFD."""
-        split, ids_of = self._pattern.findall, self._piece_ids.__getitem__
+        split, ids_of = self._splitter.pieces, self._piece_ids.__getitem__
         encoded = [
-            b"".join(map(ids_of, split(text.decode(errors="replace"), concurrent=False)))
+            b"".join(map(ids_of, split(text.decode(errors="replace"))))
             for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         ]
         ids = np.frombuffer(b"".join(encoded), np.int32)

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from lanewise.llm import queries
 from lanewise.llm.byte_pairs import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
+from lanewise.llm.splitting import Splitter
 from tests.llm.support import documents, prose
 from tests.support.records import stored_rows
 
@@ -43,7 +44,7 @@ def multilingual():
 
 
 @settings(deadline=None, database=None)
-@given(st.text(st.characters(max_codepoint=0x500) | st.sampled_from(" \n'stheing語🙂\u2028\u3000")))
+@given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'stheing語🙂\u2028\u3000")))
 def test_any_text_is_encoded_as_by_merging(standard, multilingual, text):
     for tokenizer, merge in (standard, multilingual):
         ids = tokenizer.encode(pa.array([text]))
@@ -52,6 +53,31 @@ def test_any_text_is_encoded_as_by_merging(standard, multilingual, text):
         assert tokenizer.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_for_both_encoders(kind):
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    ranks = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+
+    found = Splitter(kind).pieces(everything)
+
+    assert not set(found) ^ set(bytes(sieve.encode_ordinary(everything)).decode())
+
+
+def test_a_letter_newer_than_unicode_16_does_not_join_a_word(standard):
+    tokenizer, merge = standard
+    text = "a\u088f's \U000323b0'll 1\U00011de0'd"
+
+    ids = tokenizer.encode(pa.array([text]))
+
+    assert ids.to_pylist() == [merge(text)]
+    assert tokenizer.decode(ids).to_pylist() == [text.encode()]
+
+
+def test_a_pattern_with_groups_gives_whole_matches():
+    assert Splitter(r"'(s|t)|( ?)\w+").pieces("it's so") == ["it", "'s", " so"]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_ranks_in_any_order(seed):
     draw = random.Random(seed)
