@@ -2,7 +2,9 @@
 
 Shingles are ordered rarest first. Two sets that are alike must share one of their first few, so
 only these prefixes are joined. Length, position and suffix filters (Xiao et al., 2008) discard most
-pairs, and the rest are verified, each once.
+pairs, and the rest are verified, each once. In the smaller set that shingle lies earlier still, in
+the front of the prefix. Pages of one template that differ too much have only shingles of their own
+there, and so are never paired at all.
 
 A large group of near copies is never expanded into all its pairs. Under each shingle one leader is
 compared with the others first, which links most of the group. Pairs that are connected by then need
@@ -45,6 +47,7 @@ _HASH_BITS = 56
 _RARITY_STEPS_PER_DOUBLING = 4
 # With no more open pairs than this for each prefix token, another leader would not pay.
 _PAIRS_PER_POSTING = 20
+_POSTINGS_PER_TILE = 2048
 
 # ``shared`` holds the tokens that occur elsewhere too, and ``prefix`` those of them in the prefix.
 _SETS = "doc_id long, size long, n_private long, prefix array<long>, shared binary"
@@ -152,7 +155,9 @@ def _links(distinct: DataFrame, sets: DataFrame, threshold: Fraction, hold: Stor
         "token", (F.col("n_private") + F.col("step")).alias("position"), "doc_id", "set_id", "size"
     )
     allowance = _PAIRS_PER_POSTING * postings.count()
-    postings = postings.withColumn("component_id", F.col("doc_id"))
+    part, whole = threshold.as_integer_ratio()
+    in_front = (whole + part) * (F.col("size") - F.col("position")) >= 2 * part * F.col("size")
+    postings = postings.withColumns({"component_id": F.col("doc_id"), "in_front": in_front})
     verifier, n_open = _Verifier(sets, threshold, hold), math.inf
     while True:
         followers = _behind_leaders(postings, hold)
@@ -167,7 +172,7 @@ def _links(distinct: DataFrame, sets: DataFrame, threshold: Fraction, hold: Stor
         if n_open <= allowance or n_open > before / 2:
             verifier.check(_unconnected_pairs(postings))
             return verifier.links
-        postings = postings.drop("largest")
+        postings = postings.select(relabelled.columns)
 
 
 def _posting() -> Column:
@@ -175,33 +180,54 @@ def _posting() -> Column:
 
 
 def _behind_leaders(postings: DataFrame, hold: Store) -> DataFrame:
-    """All postings but each token's ``leader``, the one with the fewest rarer tokens before it."""
-    lists = postings.groupBy("token").agg(F.min(_posting()), F.count("*"))
-    leaders = hold(lists.toDF("token", "leader", "n").where(F.col("n") > 1).drop("n"))
+    """All postings but each token's ``leader``, the one with the fewest rarer tokens before it.
+
+    A token that is in the front of no set is not the rarest common one of any link, and goes.
+    """
+    may_pair = (F.count("*") > 1) & F.bool_or("in_front")
+    lists = postings.groupBy("token").agg(F.min(_posting()), may_pair)
+    leaders = hold(lists.toDF("token", "leader", "may_pair").where("may_pair").drop("may_pair"))
     return hold(postings.join(leaders, "token").where(F.col("set_id") != F.col("leader.set_id")))
 
 
 def _mixed_lists(postings: DataFrame) -> DataFrame:
-    """The tokens held by several components, with the ``largest`` and a bound on the open pairs."""
-    lists = (
-        postings.groupBy("token", "component_id")
-        .count()
-        .groupBy("token")
-        .agg(
-            F.max_by("component_id", "count").alias("largest"),
-            ((F.sum("count") - F.max("count")) * F.sum("count").cast("double")).alias("n_pairs"),
-        )
+    """The tokens with open pairs: their ``largest`` component, their lengths and ``n_pairs``."""
+    by_component = postings.groupBy("token", "component_id").agg(
+        F.count("*").alias("n"), F.count_if("in_front").alias("n_front")
     )
-    return lists.where(F.col("n_pairs") > 0)
+    lists = by_component.groupBy("token").agg(
+        F.max(F.struct("n", "n_front", "component_id")).alias("top"),
+        F.sum("n").alias("n"),
+        F.sum("n_front").alias("n_front"),
+    )
+    n, n_front, top = F.col("n").cast("double"), F.col("n_front"), F.col("top")
+    n_pairs = (n_front - top.n_front) * n + top.n_front * (n - top.n)
+    sized = lists.withColumns({"largest": top.component_id, "n_pairs": n_pairs})
+    return sized.where(F.col("n_pairs") > 0).drop("top")
 
 
 def _unconnected_pairs(postings: DataFrame) -> DataFrame:
-    """Postings x and y of one token and two components. The largest is never joined with itself."""
-    outside = F.col("component_id") != F.col("largest")
-    strays = postings.where(outside).select("token", _posting().alias("x"))
-    others = postings.select("token", _posting().alias("y"), outside.alias("is_stray"))
-    in_order = F.col("x.component_id") < F.col("y.component_id")
-    return strays.join(others, "token").where(~F.col("is_stray") | in_order)
+    """Postings of one token: x from the front of its set, and y from a set at least as large.
+
+    The largest component is never joined with itself. The pairs of a long list are cut into tiles,
+    by ``row`` and ``column``, which go to different tasks.
+    """
+
+    def bands(length: str) -> tuple[Column, Column]:
+        n_bands = F.ceil(F.col(length) / _POSTINGS_PER_TILE)
+        return F.pmod(F.xxhash64("set_id"), n_bands), F.explode(F.sequence(F.lit(0), n_bands - 1))
+
+    (own_row, each_row), (own_column, each_column) = bands("n_front"), bands("n")
+    is_stray = F.col("component_id") != F.col("largest")
+    fronts = postings.where("in_front").withColumns(
+        {"x": _posting(), "x_is_stray": is_stray, "row": own_row, "column": each_column}
+    )
+    others = postings.withColumns({"y": _posting(), "row": each_row, "column": own_column})
+    partners = F.explode(F.array_distinct(F.array(F.lit(True), ~is_stray)))
+    others = others.withColumn("x_is_stray", partners)
+    tile = ["token", "x_is_stray", "row", "column"]
+    met = fronts.select(*tile, "x").join(others.select(*tile, "y").hint("merge"), tile)
+    return met.where(F.col("x.size") <= F.col("y.size"))
 
 
 class _Verifier:

@@ -1,6 +1,7 @@
 """The filtered join finds the same groups as comparing every two documents."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -83,6 +84,49 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 2 * len(rows)
 
 
+def test_pages_of_one_template_that_miss_the_threshold_never_meet(spark, monkeypatch):
+    template, met, check = prose(-1, 170), [], jaccard_join._Verifier.check
+    rows = [(number, f"{template} {prose(number, 30)}") for number in range(2, 500)]
+
+    def counted(verifier, meetings):
+        met.append(meetings.count())
+        check(verifier, meetings)
+
+    monkeypatch.setattr(jaccard_join._Verifier, "check", counted)
+    result = similar_documents(documents(spark, rows))
+
+    assert sorted(result.collect()) == brute_force(rows, 0.8, 5)
+    assert sum(met) < len(rows)
+
+
+def test_tiles_hold_each_open_pair_once_and_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_TILE", 10)
+    postings = spark.range(120).selectExpr(
+        *["7 token", "0 position", "id doc_id", "id set_id", "50 + id % 7 size"],
+        *["greatest(id, 59) component_id", "id % 3 = 0 in_front"],
+    )
+    listed = postings.join(jaccard_join._mixed_lists(postings), "token")
+
+    met = jaccard_join._unconnected_pairs(listed).collect()
+
+    assert sorted((row.x.set_id, row.y.set_id) for row in met) == [
+        (x, y) for x in range(0, 120, 3) for y in range(120) if max(x, y) > 59 and x % 7 <= y % 7
+    ]
+    assert max(Counter((row.row, row.column) for row in met).values()) < len(met) / 10
+
+
+def test_links_that_no_leader_finds_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_TILE", 16)
+    draw, words = random.Random(3), prose(3, 20).split()
+    rows = [(number, " ".join(draw.sample(words, draw.randint(8, 14)))) for number in range(500)]
+
+    result = similar_documents(documents(spark, rows), shingle_words=1)
+
+    expected = brute_force(rows, 0.8, 1)
+    assert 300 < len({component for *_, component in expected}) < 480
+    assert sorted(result.collect()) == expected
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = prose(1, 9).split(), prose(2, 60_000)
     rows = [
