@@ -5,14 +5,15 @@ in a narrow window centred on the other (Huang et al., 2015). Near pairs collide
 others on few, so only pairs with enough collisions have their cosine computed. The count needed is
 the highest that still lets a pair at the very threshold through with the recall asked for.
 
-Windows hold a fixed share of what is sorted, so a label too large for one task is first cut into
-cells by random hyperplanes, in as many independent ways as that recall needs.
+Windows hold a fixed share of what is sorted, so a large label is first cut into cells by random
+hyperplanes, in as many independent ways as that recall needs. That multiplies its vectors, so the
+cells are searched in waves, and the disk holds the shuffle of only one wave at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -32,10 +33,16 @@ VECTORS_PER_CELL = 8192
 
 # Half a window's width, in distances of a pair at the threshold: such a pair collides 89% of times.
 _WINDOW_RADII = 1.6
+_MANY_PLANES = 32
 _PAIRS_PER_STRIP = 1 << 18
 _COMPONENTS_PER_CHECK = 1 << 20
+# A wave shuffles two copies of each vector, unless that is too little to be worth a step.
+_COPIES_PER_WAVE = 2
+_LEAST_WAVE_ROWS = 2_000_000
 _GROUP = ["label", "n_dims"]
 _CELL = [*_GROUP, "cut", "cell"]
+_TILE = [*_CELL, "low", "high"]
+_FOUND = "node long, n_links long, a long, b long"
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,11 @@ class CollisionSearch:
         together = (1 - math.acos(self.min_cosine) / math.pi) ** n_planes
         return math.ceil(math.log((1 - self.recall) / 2, 1 - together)) if n_planes else 1
 
+    @cached_property
+    def least_planes(self) -> int:
+        """The fewest planes whose cuts, all together, leave fewer pairs than no cut at all."""
+        return next((n for n in range(1, _MANY_PLANES) if self.n_cuts(n) < 2**n), _MANY_PLANES)
+
     def cells(self, units: np.ndarray, n_planes: int) -> np.ndarray:
         """Each unit vector's cell in each cut. Whole numbers make every machine agree on it."""
         shape = (self.n_cuts(n_planes), units.shape[1], n_planes)
@@ -132,9 +144,7 @@ def near_duplicate_vectors(
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumns({"node": F.monotonically_increasing_id(), "n_dims": F.size("embedding")})
         )
-        tiles = _tiles(distinct, search, vectors_per_cell, hold).groupBy(*_CELL, "low", "high")
-        columns = "node long, n_links long, a long, b long"
-        found = hold(map_groups(tiles, lambda tile: _search_tile(tile, search), columns))
+        found = _search_in_waves(distinct, search, vectors_per_cell, hold)
         degrees = hold(found.groupBy("node").agg(F.sum("n_links").alias("n_links")))
         n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         nodes = hold(distinct.join(lookup(degrees), "node", "left").withColumn("n_links", n_links))
@@ -148,8 +158,27 @@ def near_duplicate_vectors(
         return store(grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-def _tiles(distinct: DataFrame, search: CollisionSearch, size: int, hold: Store) -> DataFrame:
-    """Each vector in its cell of each cut, and there in the tiles (low, high) of its ``chunk``."""
+def _search_in_waves(
+    distinct: DataFrame, search: CollisionSearch, size: int, hold: Store
+) -> DataFrame:
+    """The stored results of :func:`_search_tile` for all tiles."""
+    placed = _in_cells(distinct, search, size, hold)
+    cells = hold(placed.groupBy(*_CELL).count())
+    n_chunks = F.greatest(F.round(F.col("count") / size).cast("int"), F.lit(1))
+    cells = cells.withColumn("n_chunks", n_chunks)
+    totals = F.sum(F.when(F.col("cut") == 0, F.col("count"))), F.expr("sum(count * n_chunks)")
+    n_vectors, n_copies = (total or 1 for total in cells.agg(*totals).first())
+    n_waves = math.ceil(n_copies / max(_COPIES_PER_WAVE * n_vectors, _LEAST_WAVE_ROWS))
+
+    tiles = _in_tiles(placed, cells.where(F.col("n_chunks") > 1).drop("count"))
+    wave = F.pmod(F.xxhash64(*_TILE), F.lit(n_waves))
+    waves = (tiles.where(wave == number).groupBy(*_TILE) for number in range(n_waves))
+    compute = partial(_search_tile, search=search)
+    return reduce(DataFrame.union, [hold(map_groups(each, compute, _FOUND)) for each in waves])
+
+
+def _in_cells(distinct: DataFrame, search: CollisionSearch, size: int, hold: Store) -> DataFrame:
+    """Each vector in its ``cell`` of each ``cut``. A label not worth cutting is one cell."""
 
     def locate(piece: pa.Table) -> Columns:
         shapes = np.column_stack([piece["n_dims"], piece["n_planes"]])
@@ -162,14 +191,20 @@ def _tiles(distinct: DataFrame, search: CollisionSearch, size: int, hold: Store)
                 cells[row] = own
         return {"cells": cells}
 
-    n_planes = F.greatest(F.ceil(F.log2(F.count("*") / size)), F.lit(0)).alias("n_planes")
-    planned = distinct.join(lookup(hold(distinct.groupBy(*_GROUP).agg(n_planes))), _GROUP)
+    needed = F.ceil(F.log2(F.count("*") / size))
+    n_planes = F.when(needed >= search.least_planes, needed).otherwise(0).alias("n_planes")
+    labels = hold(distinct.groupBy(*_GROUP).agg(n_planes))
+    if labels.where(F.col("n_planes") > 0).isEmpty():
+        return distinct.withColumns(dict.fromkeys(["n_planes", "cut", "cell"], F.lit(0)))
+    planned = distinct.join(lookup(labels), _GROUP)
     located = hold(map_column(planned, "embedding", locate, "cells array<long>", planned.columns))
-    placed = located.select(*planned.columns, F.posexplode("cells").alias("cut", "cell"))
-    sizes = placed.groupBy(*_CELL).agg(F.round(F.count("*") / size).cast("int").alias("n_chunks"))
-    crowded = lookup(hold(sizes.where(F.col("n_chunks") > 1)))
+    return located.select(*planned.columns, F.posexplode("cells").alias("cut", "cell"))
+
+
+def _in_tiles(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each vector in the tiles (low, high) of its ``chunk``; only crowded cells have several."""
     n_chunks = F.coalesce("n_chunks", F.lit(1))
-    chunked = placed.join(crowded, _CELL, "left").select(
+    chunked = placed.join(lookup(crowded), _CELL, "left").select(
         *placed.columns,
         F.pmod(F.xxhash64("node"), n_chunks).alias("chunk"),
         F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("partner"),

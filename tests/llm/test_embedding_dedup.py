@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lanewise.llm import queries
+from lanewise.llm import embedding_dedup, queries
 from lanewise.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from tests.llm.support import smallest_linked, with_clashes
 from tests.support.records import stored_rows
@@ -47,8 +47,16 @@ def test_the_count_lets_pairs_at_the_threshold_through_and_few_others():
     assert 1800 <= (lax[0] == lax[1]).sum() < 2000
 
 
-@pytest.mark.parametrize("vectors_per_cell", [8192, 120], ids=["whole_labels", "cells_and_tiles"])
-def test_links_equal_brute_force(spark, vectors_per_cell):
+@pytest.mark.parametrize("vectors_per_cell", [8192, 120, 50], ids=["whole", "tiles", "cells"])
+def test_links_equal_brute_force(spark, monkeypatch, vectors_per_cell):
+    waves, search_wave = [], embedding_dedup.map_groups
+
+    def counted(tiles, *arguments):
+        waves.append(sum(row["count"] for row in tiles.count().collect()))
+        return search_wave(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counted)
+    monkeypatch.setattr(embedding_dedup, "_LEAST_WAVE_ROWS", 3000)
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(40, 24))[np.maximum(draw.integers(-30, 40, 600), 0)]
     vectors = centres + draw.normal(size=centres.shape) * draw.uniform(0.05, 0.4, (600, 1))
@@ -59,6 +67,8 @@ def test_links_equal_brute_force(spark, vectors_per_cell):
     result = near_duplicate_vectors(embeddings(spark, rows), vectors_per_cell=vectors_per_cell)
 
     assert sorted(result.collect()) == brute_force(rows)
+    assert max(waves) < 4500
+    assert (len(waves) > 1) == (vectors_per_cell == 50)
 
 
 def test_the_stored_vectors_equal_brute_force(spark, sample_dir):
