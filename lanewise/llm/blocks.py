@@ -6,22 +6,28 @@ and exchange packed arrays. Blocks are cut by size alone, so no key or text can
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.llm.arrays import binary_column, concatenated, run_heads
+from lanewise.llm.arrays import binary_column, concatenated, offsets_of, run_heads
 from lanewise.llm.staging import Store
 from lanewise.llm.tasks import Columns, Output, map_groups, pieces
 
 BLOCK_BYTES = 8 << 20
+# Beyond this, half a terabyte, a block has too few keys for each counter to be worth a row.
+MAX_DIRECT_BLOCKS = 65_536
 
+_REQUESTS = "block long, counter int, keys binary, n binary"
+_ANSWERS = "block long, counter int, n binary"
 _MAX_COUNT = np.iinfo(np.uint32).max
 
 
@@ -94,25 +100,28 @@ class Blocks:
         as there are blocks, and gets the totals back. A hot key thus costs one entry per block.
         Keys that agree in counter and bytes, a few in ten thousand, are counted together: a count
         is never too low, and the same wherever the key occurs.
+
+        More than :data:`MAX_DIRECT_BLOCKS` blocks reach the counters through relays, with the same
+        counts. Each then exchanges rows with only the square root of that many.
         """
         n_counters = self.rows.count()
-        asked = Output(self.rows.sparkSession, "block long, counter int, keys binary, n binary")
+        band = math.isqrt(n_counters) if n_counters > MAX_DIRECT_BLOCKS else 1
+        asked = Output(self.rows.sparkSession, _REQUESTS)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, packed in zip(batch["block"], batch["documents"], strict=True):
-                    requests = _requests(_slots(find(_unpacked(packed)).keys, n_counters))
-                    block = pa.repeat(number, len(requests["counter"]))
-                    yield from asked.table({"block": block, **requests}).to_batches()
+                    slots = _slots(find(_unpacked(packed)).keys, n_counters)
+                    requests = _requests(number, *np.unique(slots, return_counts=True), band)
+                    yield from asked.table(requests).to_batches()
 
         def use(documents: pa.Table, answers: pa.Table) -> Columns:
             found = find(documents)
             _, place = np.unique(_slots(found.keys, n_counters), return_inverse=True)
-            totals = np.frombuffer(concatenated(answers.sort_by("counter")["n"])[0], np.uint32)
-            return compute(found, totals[place])
+            return compute(found, _counts(answers.sort_by("counter"))[place])
 
-        by_counter = self.rows.mapInArrow(ask, asked.schema).groupBy("counter")
-        answers = map_groups(by_counter, _answers, "block long, counter int, n binary")
+        requests = self.rows.mapInArrow(ask, asked.schema)
+        answers = _relayed(requests, band) if band > 1 else _answered(requests)
         return self.map_with(answers, use, columns)
 
 
@@ -121,24 +130,67 @@ def _slots(keys: np.ndarray, n_counters: int) -> np.ndarray:
     return ((keys >> 32) * n_counters >> 32 << 32) | (keys & 0xFFFFFFFF)
 
 
-def _requests(slots: np.ndarray) -> Columns:
-    distinct, counts = np.unique(slots, return_counts=True)
-    first = np.flatnonzero(run_heads(distinct >> 32))
-    bounds = np.append(first, len(distinct))
+def _requests(sender: pa.Scalar, slots: np.ndarray, counts: np.ndarray, band: int = 1) -> Columns:
+    """A row of the sorted ``slots`` for each ``band`` of counters; low halves for a band of 1."""
+    addressees = (slots >> 32) // band
+    first = np.flatnonzero(run_heads(addressees))
+    bounds = np.append(first, len(slots))
     return {
-        "counter": distinct[first] >> 32,
-        "keys": binary_column(distinct.astype(np.uint32), bounds),
+        "block": pa.repeat(sender, len(first)),
+        "counter": addressees[first],
+        "keys": binary_column(slots if band > 1 else slots.astype(np.uint32), bounds),
         "n": binary_column(counts.astype(np.uint32), bounds),
     }
 
 
-def _answers(requests: pa.Table) -> Columns:
-    keys, byte_bounds = concatenated(requests["keys"])
-    _, place = np.unique(np.frombuffer(keys, np.uint32), return_inverse=True)
-    totals = np.bincount(place, np.frombuffer(concatenated(requests["n"])[0], np.uint32))
-    counts = np.minimum(totals, _MAX_COUNT).astype(np.uint32)[place]
-    answers = binary_column(counts, byte_bounds // counts.itemsize)
-    return {"block": requests["block"], "counter": requests["counter"], "n": answers}
+def _answered(requests: DataFrame) -> DataFrame:
+    """For each request to a single counter, the totals of its keys."""
+
+    def answer(own: pa.Table) -> Columns:
+        _, place, totals = _summed(own, np.uint32)
+        return _answers(own, totals[place])
+
+    return map_groups(requests.groupBy("counter"), answer, _ANSWERS)
+
+
+def _relayed(requests: DataFrame, band: int) -> DataFrame:
+    """For each request to a ``band`` of counters, the totals of its keys.
+
+    A relay takes the requests to one band from one block in ``band``, about one block's worth of
+    keys. It sums them, asks the counters as a block would, and deals the totals out again.
+    """
+    output = Output(requests.sparkSession, _ANSWERS)
+
+    def forward(own: pa.Table) -> Columns:
+        slots, _, totals = _summed(own, np.uint64)
+        return _requests(own["relay"][0], slots, totals)
+
+    def back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        _, place, _ = _summed(own, np.uint64)
+        return output.table(_answers(own, _counts(answers.sort_by("counter"))[place]))
+
+    relay = F.col("counter").cast("long") * band + F.pmod(F.xxhash64("block"), F.lit(band))
+    relays = requests.withColumn("relay", relay).groupBy("relay")
+    answers = _answered(map_groups(relays, forward, _REQUESTS))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(back, output.schema)
+
+
+def _summed(requests: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of ``requests``, each entry's place among them, and their totals."""
+    keys = np.frombuffer(concatenated(requests["keys"])[0], key_type)
+    distinct, place = np.unique(keys, return_inverse=True)
+    totals = np.minimum(np.bincount(place, _counts(requests)), _MAX_COUNT)
+    return distinct, place, totals.astype(np.uint32)
+
+
+def _answers(requests: pa.Table, totals: np.ndarray) -> Columns:
+    sizes = pc.binary_length(requests["n"]).to_numpy() // totals.itemsize
+    packed = binary_column(totals, offsets_of(sizes))
+    return {"block": requests["block"], "counter": requests["counter"], "n": packed}
+
+
+def _counts(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(concatenated(rows["n"])[0], np.uint32)
 
 
 def _packed(documents: pa.Table) -> bytes:
