@@ -70,22 +70,62 @@ def similar_documents(
     equal ids are one node, with the links of all their texts. Other columns are ignored, and an
     empty table gives no rows.
     """
-    if not 0 < min_similarity <= 1 or shingle_words < 1:
-        raise ValueError("min_similarity must lie in (0, 1] and shingle_words be at least 1")
-    threshold = Fraction(min_similarity).limit_denominator(10_000)
-    spark = documents.sparkSession
-    with temporary_store(spark) as hold:
-        with temporary_store(spark) as hold_blocks:
-            ranked = Blocks.of(documents, (), block_bytes, hold_blocks).map_with_counts(
-                partial(_Shingles, shingle_words), partial(_Shingles.ranked, at=threshold), _SETS
-            )
-            sets = hold(_identified(ranked.drop("block")))
+    threshold = _as_fraction(min_similarity)
+    with temporary_store(documents.sparkSession) as hold:
+        sets = _shingle_sets(documents, threshold, shingle_words, block_bytes, hold)
         distinct, copies = _without_copies(sets, hold)
         links = _links(distinct, sets, threshold, hold).unionByName(copies)
         sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
         return store(with_component(sizes, "doc_id", smallest_reachable(links, hold)))
 
 
+def similar_pairs(
+    documents: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Every link of :func:`similar_documents`, once, as the ids ``a`` < ``b`` and ``is_copy``.
+
+    Documents with equal sets form a class, which its smallest id stands for. A row with ``is_copy``
+    puts ``b`` into the class of ``a``; any other row links all of one class with all of another.
+    Equal copies thus cost a row each, but a group of near copies has a row for every two of them.
+    Where only the groups matter, :func:`similar_documents` is much cheaper.
+
+    Rows without an id or without words are in no pair, and an id has the links of all its texts.
+    Other columns are ignored, and an empty table gives no rows.
+    """
+    threshold = _as_fraction(min_similarity)
+    with temporary_store(documents.sparkSession) as hold:
+        sets = _shingle_sets(documents, threshold, shingle_words, block_bytes, hold)
+        distinct, copies = _without_copies(sets, hold)
+        postings, verifier = _postings(distinct, threshold), _Verifier(sets, threshold, hold)
+        lists = hold(_mixed_lists(postings).drop("n_pairs"))
+        verifier.check(_unconnected_pairs(hold(postings.join(lookup(lists), "token"))))
+        links = verifier.links.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(False))
+        pairs = copies.withColumn("is_copy", F.lit(True)).union(links)
+        return store(pairs.where(F.col("a") != F.col("b")).distinct())
+
+
+def link_counts(pairs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` in :func:`similar_pairs`, its ``class_id`` and its number of links.
+
+    ``n_links`` counts the other documents alike to it, copies included, without listing them.
+    Documents without links have no row. The counts assume that no id has two different texts.
+    """
+    copies, links = pairs.where("is_copy"), pairs.where(~F.col("is_copy")).select("a", "b")
+    neighbours = links.union(links.select("b", "a")).toDF("class_id", "other")
+    classes = neighbours.select("class_id").union(copies.select("a")).distinct()
+    itself = classes.select("class_id", "class_id")
+    with temporary_store(pairs.sparkSession) as hold:
+        members = hold(copies.select("b", "a").toDF("doc_id", "class_id").union(itself))
+        sizes = hold(members.groupBy("class_id").count().toDF("other", "size"))
+        reached = neighbours.union(itself).join(lookup(sizes), "other").groupBy("class_id")
+        counts = hold(reached.agg((F.sum("size") - 1).alias("n_links")))
+        counted = members.join(lookup(counts), "class_id")
+        return store(counted.select("doc_id", "class_id", "n_links"))
+
+
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     """The rows, with all their columns, that :func:`similar_documents` links to no smaller id.
 
@@ -130,6 +170,23 @@ class _Shingles:
         }
 
 
+def _as_fraction(min_similarity: float) -> Fraction:
+    return Fraction(min_similarity).limit_denominator(10_000)
+
+
+def _shingle_sets(
+    documents: DataFrame, threshold: Fraction, shingle_words: int, block_bytes: int, hold: Store
+) -> DataFrame:
+    """Each document's stored set, ranked by the frequencies of its shingles in all of them."""
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("min_similarity must lie in (0, 1] and shingle_words be at least 1")
+    with temporary_store(documents.sparkSession) as hold_blocks:
+        ranked = Blocks.of(documents, (), block_bytes, hold_blocks).map_with_counts(
+            partial(_Shingles, shingle_words), partial(_Shingles.ranked, at=threshold), _SETS
+        )
+        return hold(_identified(ranked.drop("block")))
+
+
 def _identified(sets: DataFrame) -> DataFrame:
     """Add a unique ``set_id`` and, to sets that may link, a ``digest`` shared by equal ones."""
     numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
@@ -151,13 +208,8 @@ def _without_copies(sets: DataFrame, hold: Store) -> tuple[DataFrame, DataFrame]
 
 def _links(distinct: DataFrame, sets: DataFrame, threshold: Fraction, hold: Store) -> DataFrame:
     """Verified links (a, b) that connect every two of the ``distinct`` sets that are alike."""
-    postings = distinct.select("*", F.posexplode("prefix").alias("step", "token")).select(
-        "token", (F.col("n_private") + F.col("step")).alias("position"), "doc_id", "set_id", "size"
-    )
+    postings = _postings(distinct, threshold)
     allowance = _PAIRS_PER_POSTING * postings.count()
-    part, whole = threshold.as_integer_ratio()
-    in_front = (whole + part) * (F.col("size") - F.col("position")) >= 2 * part * F.col("size")
-    postings = postings.withColumns({"component_id": F.col("doc_id"), "in_front": in_front})
     verifier, n_open = _Verifier(sets, threshold, hold), math.inf
     while True:
         followers = _behind_leaders(postings, hold)
@@ -175,6 +227,16 @@ def _links(distinct: DataFrame, sets: DataFrame, threshold: Fraction, hold: Stor
         postings = postings.select(relabelled.columns)
 
 
+def _postings(distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each prefix token of each set, which so far is a component of its own."""
+    postings = distinct.select("*", F.posexplode("prefix").alias("step", "token")).select(
+        "token", (F.col("n_private") + F.col("step")).alias("position"), "doc_id", "set_id", "size"
+    )
+    part, whole = threshold.as_integer_ratio()
+    in_front = (whole + part) * (F.col("size") - F.col("position")) >= 2 * part * F.col("size")
+    return postings.withColumns({"component_id": F.col("doc_id"), "in_front": in_front})
+
+
 def _posting() -> Column:
     return F.struct("position", "doc_id", "set_id", "size", "component_id")
 

@@ -11,7 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lanewise.llm import jaccard_join, queries
-from lanewise.llm.jaccard_join import drop_near_duplicates, overlap_reaches, similar_documents
+from lanewise.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    overlap_reaches,
+    similar_documents,
+    similar_pairs,
+)
 from lanewise.llm.linkage import smallest_reachable
 from lanewise.llm.staging import store
 from tests.llm.support import assert_agrees_with_sql, documents, prose, smallest_linked
@@ -19,7 +25,7 @@ from tests.llm.support import assert_agrees_with_sql, documents, prose, smallest
 TOKEN_SETS = st.sets(st.integers(0, 60), min_size=1)
 
 
-def brute_force(rows, threshold, length):
+def sets_and_links(rows, threshold, length):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
@@ -30,6 +36,11 @@ def brute_force(rows, threshold, length):
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if x and len(x & y) >= Fraction(str(threshold)) * len(x | y)
     ]
+    return sets, links
+
+
+def brute_force(rows, threshold, length):
+    sets, links = sets_and_links(rows, threshold, length)
     smallest = smallest_linked(sets, links)
     return sorted((doc_id, len(sets[doc_id]), smallest[doc_id]) for doc_id in sets)
 
@@ -65,6 +76,26 @@ def test_groups_of_drifting_copies_equal_brute_force(spark, monkeypatch, thresho
     assert sorted(result.collect()) == expected
 
 
+def test_pairs_and_link_counts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_TILE", 16)
+    draw, texts = random.Random(7), [prose(seed, 60 + 20 * seed) for seed in range(4)]
+    for _ in range(300):
+        texts.append(edited(draw, draw.choice(texts), draw.randrange(3)))
+    texts += [None, "", "", "two words", "Two  words", *[prose(9, 30_000)] * 2]
+    rows = list(zip(draw.sample(range(-100, 900), len(texts)), texts, strict=True))
+
+    pairs = similar_pairs(documents(spark, [*rows, *rows[:20], (None, texts[0])]))
+
+    sets, links = sets_and_links(rows, 0.8, 5)
+    degrees = Counter(doc_id for link in links for doc_id in link)
+    first = {a: min(b for b in degrees if sets[a] == sets[b]) for a in degrees}
+    copies = {(first[each], each, True) for each in first if first[each] != each}
+    between = {(*sorted([first[a], first[b]]), False) for a, b in links if first[a] != first[b]}
+    assert len(copies) > 20 and len(between) > 100
+    assert sorted(pairs.collect()) == sorted(copies | between)
+    assert sorted(link_counts(pairs).collect()) == sorted((a, first[a], degrees[a]) for a in first)
+
+
 def test_the_stored_documents_agree_with_sql(spark, sample_dir):
     assert_agrees_with_sql(spark, sample_dir, queries.similar_document_groups)
 
@@ -146,6 +177,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_documents(documents(spark, [])).collect() == []
+    assert link_counts(similar_pairs(documents(spark, []))).collect() == []
 
 
 @pytest.mark.parametrize("max_task_links", [0, 1000])
