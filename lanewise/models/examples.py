@@ -14,7 +14,7 @@ from lanewise.functions.lists import fan_out
 from lanewise.functions.players import NO_ITEM, each_player, has_won, inventory
 from lanewise.operators.lineups import as_team, labelled_teams, paired_lineups, team_size
 from lanewise.operators.planning import spread
-from lanewise.operators.vocabulary import Vocabulary
+from lanewise.operators.vocabulary import UNKNOWN, Vocabulary
 from lanewise.schemas import ITEM_SLOTS
 
 
@@ -73,13 +73,24 @@ def with_matchup_features(
 def _with_hero_counts(rows: DataFrame, heroes: Vocabulary, *teams: Column | str) -> DataFrame:
     """Add ``features``: each hero's count in each of the pooled ``teams``, team after team."""
 
-    def by_hero(team: Column) -> Column:
-        return F.map_from_entries(F.filter(team, lambda entry: entry["hero_id"].isNotNull()))
+    def indexed(entry: Column) -> Column:
+        index, count = heroes.index_of(entry["hero_id"]), entry["count"].cast("double")
+        return F.struct(index.alias("index"), count.alias("count"))
 
-    def in_order(counts: Column) -> Column:
-        return F.transform(heroes.as_array(), lambda hero: F.coalesce(counts[hero], F.lit(0.0)))
+    def padded(counts: Column, length: Column | int) -> Column:
+        return F.concat(counts, F.array_repeat(F.lit(0.0), length - F.array_size(counts)))
 
-    dense = array_to_vector(F.flatten(F.transform(F.transform(F.array(*teams), by_hero), in_order)))
+    def in_order(team: Column) -> Column:
+        """One step for each hero of the team, and none for the many that it lacks."""
+        known = F.filter(F.transform(team, indexed), lambda entry: entry["index"] != UNKNOWN)
+        return F.aggregate(
+            F.sort_array(known),
+            F.array().cast("array<double>"),
+            lambda counts, entry: F.concat(padded(counts, entry["index"]), F.array(entry["count"])),
+            lambda counts: padded(counts, len(heroes)),
+        )
+
+    dense = array_to_vector(F.flatten(F.transform(F.array(*teams), in_order)))
     if not heroes.ids:
         return rows.withColumn("features", dense)
     # Told the size, the assembler need not look at a row. It stores the vectors in sparse form.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.lists import fan_out, total_of
 from lanewise.functions.players import has_both_sides, player_count, side_heroes
+from lanewise.operators.planning import spread
 from lanewise.operators.versions import latest_matches
 from lanewise.sources.workspace import broadcast_if_small
 
@@ -51,7 +52,9 @@ def pooled_matchups(matches: DataFrame, both_sides: bool = False) -> DataFrame:
     )
     n_rows = decided.groupBy("match_id").count()
     crowded = broadcast_if_small(n_rows.where(F.col("count") > MAX_GATHERED_ROWS))
-    if not crowded.isEmpty():
+    if crowded.isEmpty():
+        versions = spread(versions, "match_id")
+    else:
         summed = _one_row_per_hero(versions.join(crowded, "match_id", "left_semi"))
         versions = versions.join(crowded, "match_id", "left_anti").unionByName(summed)
     pooled = versions.groupBy("match_id").agg(

@@ -13,14 +13,15 @@ def evaluate_once(rows: DataFrame, **costly: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores if they come from too few files to keep the cores busy.
 
-    It is meant to precede work that costs much more per row than a shuffle does.
+    It is meant to precede work that costs much more per row than a shuffle does. Rows dealt by
+    ``keys`` can be grouped by them without another shuffle.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # Counted in the JVM: ``rows.inputFiles()`` would fetch a million names one by one.
     n_files = len(rows._jdf.inputFiles())
-    return rows.repartition(cores) if 0 < n_files < cores / 2 else rows
+    return rows.repartition(cores, *keys) if 0 < n_files < cores / 2 else rows
