@@ -1,5 +1,11 @@
 """Heroes that an account may like, by what the players of its own heroes also play."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +14,10 @@ from lanewise.operators.heroes import hero_names
 from lanewise.operators.ordering import top_k
 from lanewise.operators.versions import latest_matches
 from lanewise.operators.vocabulary import Vocabulary
-from lanewise.sources.workspace import broadcast_if_small, materialize
+from lanewise.sources.workspace import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Scores are compared at this many decimals, so that a tie is not decided by float noise.
 _TIE_DECIMALS = 9
@@ -18,17 +27,14 @@ def recommend_heroes(matches: DataFrame, heroes: DataFrame, n: int = 5) -> DataF
     """The ``n`` best heroes that each named account has not played, ties to the lower id.
 
     A hero's ``score`` is the sum of its similarities to those in the account's pool. While the
-    similarities are few enough to broadcast, an account's candidates never leave its task.
+    similarities are few enough to broadcast, only an account's leading candidates become rows.
     """
     pools = materialize(hero_pools(matches, heroes))
-    scores = (
-        pools.repartition("account_id")
-        .withColumn("played", F.explode("pool"))
-        .join(broadcast_if_small(hero_similarities(pools)), "played")
-        .where(~F.array_contains("pool", F.col("hero_id")))
-        .groupBy("account_id", "hero_id")
-        .agg(F.sum("similarity").alias("score"))
-    )
+    vocabulary = Vocabulary.of(heroes)
+    if 0 < len(vocabulary) ** 2 <= MAX_BROADCAST_ROWS:
+        scores = _leading_scores(pools, vocabulary, n)
+    else:
+        scores = _all_scores(pools)
     best = top_k(scores, ["account_id"], [F.round("score", _TIE_DECIMALS).desc(), "hero_id"], n)
     named = best.join(hero_names(heroes), "hero_id")
     return named.select("account_id", "place", "hero_id", "localized_name", "score")
@@ -51,3 +57,38 @@ def hero_similarities(pools: DataFrame) -> DataFrame:
     first, second = (own.over(Window.partitionBy(hero)) for hero in ("played", "hero_id"))
     similarity = (F.col("count") / F.sqrt(first * second)).alias("similarity")
     return pairs.groupBy("played", "hero_id").count().select("played", "hero_id", similarity)
+
+
+def _leading_scores(pools: DataFrame, heroes: Vocabulary, n: int) -> DataFrame:
+    """Score every hero for every account, and keep the ``n`` best with all that may tie them."""
+    ids, pairs = np.array(heroes.ids), hero_similarities(pools).toArrow()
+    matrix = np.zeros((len(ids), len(ids)))
+    cells = tuple(ids.searchsorted(pairs[hero].to_numpy()) for hero in ("played", "hero_id"))
+    matrix[cells] = pairs["similarity"].to_numpy()
+    similarities = pools.sparkSession.sparkContext.broadcast(matrix)
+    last_place = min(max(n, 1), len(ids))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = np.repeat(np.arange(len(batch)), batch["pool"].value_lengths().to_numpy())
+            played = np.zeros((len(batch), len(ids)))
+            played[owners, ids.searchsorted(batch["pool"].flatten().to_numpy())] = 1
+            scores = (played @ similarities.value) * (1 - played)
+            bar = np.partition(scores, -last_place)[:, [-last_place]] - 2 * 10.0**-_TIE_DECIMALS
+            account, hero = np.nonzero((scores > 0) & (scores >= bar))
+            columns = [batch["account_id"].take(account), ids[hero], scores[account, hero]]
+            yield pa.record_batch(columns, ["account_id", "hero_id", "score"])
+
+    return pools.mapInArrow(score, "account_id long, hero_id long, score double")
+
+
+def _all_scores(pools: DataFrame) -> DataFrame:
+    """Every positive score, by a join that needs no matrix of all pairs of heroes."""
+    return (
+        pools.repartition("account_id")
+        .withColumn("played", F.explode("pool"))
+        .join(broadcast_if_small(hero_similarities(pools)), "played")
+        .where(~F.array_contains("pool", F.col("hero_id")))
+        .groupBy("account_id", "hero_id")
+        .agg(F.sum("similarity").alias("score"))
+    )
