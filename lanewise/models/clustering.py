@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -11,12 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.lists import constant_list
+from lanewise.models.centres import nearest_centre, settle
+from lanewise.models.training import fit_concurrently
 from lanewise.sources.workspace import materialize, small_table
 
 # The standard settings of the role clustering.
 KMEANS_SEED = 1
 KMEANS_START = "random"
 MAX_ITERATIONS = 100
+TOLERANCE = 1e-4
+# Up to so many distinct points, MLlib's iterations cost less than calls into Python.
+MAX_MLLIB_POINTS = 1_000_000
 
 # Groups are numbered by this coordinate of their centres, so that the numbers mean something.
 RANKING_STAT = "gold_per_min"
@@ -58,17 +63,45 @@ class Points:
 
     def cluster(self, k: int, start: str = KMEANS_START) -> Clusters:
         """Find ``k`` centres, or one per distinct point if there are fewer."""
-        k = len(self.distinct.take(k))
+        return self.cluster_each([k], start)[0]
+
+    def cluster_each(self, counts: Iterable[int], start: str = KMEANS_START) -> list[Clusters]:
+        """One clustering for each number of centres in ``counts``.
+
+        Many points go through the same iterations from the same start as few do in MLlib, but in
+        packed blocks, and the clusterings share each pass.
+        """
+        n_points, spark = self.distinct.count(), self.rows.sparkSession
+        counts = [min(k, n_points) for k in counts]
+        large = [k for k in counts if k > 1 and n_points > MAX_MLLIB_POINTS]
+        if not large:
+            return fit_concurrently(spark, lambda k: self._fit(k, start, MAX_ITERATIONS), counts)
+        starts = fit_concurrently(spark, lambda k: self._first_centres(k, start), large)
+        settled = settle(self.distinct, starts, MAX_ITERATIONS, TOLERANCE)
+        found = {k: Clusters(self, each.tolist()) for k, each in zip(large, settled, strict=True)}
+        return [found.get(k) or self._fit(k, start, MAX_ITERATIONS) for k in counts]
+
+    def _fit(self, k: int, start: str, iterations: int) -> Clusters:
         if k == 0:
             return Clusters(self, [])
         if k == 1:
             return Clusters(self, [list(self.rows.agg(*map(F.avg, self.stats)).first())])
-        kmeans = KMeans(
-            k=k, initMode=start, seed=KMEANS_SEED, maxIter=MAX_ITERATIONS, weightCol="count"
-        )
-        model = kmeans.fit(self.distinct.select(stat_vector(self.stats), "count"))
+        kmeans = KMeans(k=k, initMode=start, seed=KMEANS_SEED, maxIter=iterations, tol=TOLERANCE)
+        weighted = self.distinct.select(stat_vector(self.stats), "count")
+        model = kmeans.setWeightCol("count").fit(weighted)
         return Clusters(self, [centre.tolist() for centre in model.clusterCenters()], model)
 
+    def _first_centres(self, k: int, start: str) -> list[list[float]]:
+        """The centres that MLlib starts from. For a random draw no point need become a vector."""
+        if start != "random":
+            return self._fit(k, start, iterations=0).centres
+        # Drawn in the JVM: Python's ``takeSample`` would convert every row and choose other ones.
+        generators = self.rows.sparkSession._jvm.org.apache.spark.util.random
+        points = self.distinct.select([F.col(stat).cast("double") for stat in self.stats])
+        seed = generators.XORShiftRandom(KMEANS_SEED).nextInt()
+        drawn = points._jdf.javaRDD().takeSample(False, k, seed)
+        return [[row.getDouble(axis) for axis in range(len(self.stats))] for row in drawn]
+
 
 class Clusters:
     """The centres found for some points, numbered from 0 by rising gold per minute."""
@@ -81,16 +114,21 @@ class Clusters:
         self.points = points
         self.centres = [centres[index] for index in ranking]
         self._group_numbers = [ranking.index(index) for index in range(len(centres))]
+        self._as_found = centres
         self._model = model
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``group_no`` of each row's nearest centre and its ``squared_error``."""
         stats = self.points.stats
         grouped = rows.withColumn("group_no", F.lit(0))
+        group_numbers = constant_list(self._group_numbers, "array<int>")
         if self._model is not None:
             predicted = self._model.transform(rows.select("*", stat_vector(stats)))
-            group_no = constant_list(self._group_numbers, "array<int>")[F.col("prediction")]
+            group_no = group_numbers[F.col("prediction")]
             grouped = predicted.select(*rows.columns, group_no.alias("group_no"))
+        elif len(self.centres) > 1:
+            group_no = group_numbers[nearest_centre(stats, self._as_found)]
+            grouped = rows.withColumn("group_no", group_no)
         error = squared_distance(stats, [f"centre_{stat}" for stat in stats])
         centred = grouped.select("*", *self.centre_columns())
         return centred.select(*grouped.columns, error.alias("squared_error"))

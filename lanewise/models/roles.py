@@ -109,12 +109,13 @@ def mix_records(mixes: DataFrame) -> DataFrame:
 
 def compare_role_counts(players: DataFrame, counts: Iterable[int] = range(2, 9)) -> DataFrame:
     """The centres, sizes and errors of a clustering for each ``k`` in ``counts``."""
-    points = Points.of(players, ROLE_STATS)
+    counts = list(counts)
+    found = dict(zip(counts, Points.of(players, ROLE_STATS).cluster_each(counts), strict=True))
 
-    def fit(k: int) -> DataFrame:
-        return points.cluster(k).summary().select(F.lit(k).alias("k"), "*")
+    def summary(k: int) -> DataFrame:
+        return found[k].summary().select(F.lit(k).alias("k"), "*")
 
-    return reduce(DataFrame.unionByName, fit_concurrently(players.sparkSession, fit, counts))
+    return reduce(DataFrame.unionByName, fit_concurrently(players.sparkSession, summary, counts))
 
 
 def refine_centres(
