@@ -26,3 +26,7 @@ def assert_packed_like_mllib(spark, monkeypatch, counts):
 
 def test_several_role_counts_share_their_passes(spark, monkeypatch):
     assert_packed_like_mllib(spark, monkeypatch, [1, 2, 8])
+
+
+def test_ruling_out_far_centres_changes_nothing_with_a_centre_per_hero(spark, monkeypatch):
+    assert_packed_like_mllib(spark, monkeypatch, [110])
