@@ -1,6 +1,7 @@
 """Each account's last ten results, kept current as matches arrive late, repeated and unordered."""
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,13 @@ from lanewise.streaming.runtime import catch_up_stateful, for_each_batch, stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FORM_LENGTH = 10
+# A call into Python costs far more than updating an account, so accounts share entries of state.
+STATE_BUCKETS = 4_096
 
 _RESULT = ["start_time", "match_id", "fetched_at", "won"]
 _FORM = "account_id long, form string, wins int, last_match_id long"
 _FORM_COLUMNS = pd.Index(["account_id", "form", "wins", "last_match_id"])
+_HELD = ["account_id", *_RESULT]
 _ROWS_PER_CUT = 500_000
 
 
@@ -39,13 +43,15 @@ def stream_account_form(
     return newest(changes, ["account_id"], F.col("batch")).drop("batch")
 
 
-def writer(matches: DataFrame, folder: SharedPath) -> DataStreamWriter:
+def writer(
+    matches: DataFrame, folder: SharedPath, buckets: int = STATE_BUCKETS
+) -> DataStreamWriter:
     """Publish each account whose last ten results a batch changes to ``folder/changes``.
 
     Spark's state store holds ten results per account: an older one can never return to the last
     ten, and each remembers the fetch that it came from, so that only a later one corrects it. A
-    batch touches only its own accounts' state, and is cut to their last results before it is
-    shuffled.
+    batch is cut to its accounts' last results before it is shuffled, and touches only the state of
+    their hash ``buckets``. That number must stay the same for the life of ``folder``.
     """
     fetch = ["start_time", "match_id", F.unix_micros("fetched_at").alias("fetched_at")]
     results = (
@@ -55,9 +61,10 @@ def writer(matches: DataFrame, folder: SharedPath) -> DataStreamWriter:
         .withColumn("won", side_won().cast("long"))
         .select(F.explode("accounts").alias("account_id"), *_RESULT)
     )
-    by_account = results.mapInPandas(_last_results, results.schema).groupBy("account_id")
-    changes = by_account.applyInPandasWithState(
-        _update_form, _FORM, "results array<array<long>>", "update", GroupStateTimeout.NoTimeout
+    last = results.mapInPandas(_last_results, results.schema)
+    bucketed = last.withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
+    changes = bucketed.groupBy("bucket").applyInPandasWithState(
+        _update_forms, _FORM, "results binary", "update", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -84,15 +91,37 @@ def _last_results(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield cut(held)
 
 
-def _update_form(
-    key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
+def _update_forms(
+    _: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    before = last = state.get[0] if state.exists else []
+    """Merge new results into a bucket, and give the form of each account that they change."""
+    stored = zlib.decompress(state.get[0]) if state.exists else b""
+    held = np.frombuffer(stored, "<i8").reshape(len(_HELD), -1)
+    # Results are columns, and one more row marks the new ones.
+    results = np.vstack([held, np.zeros(held.shape[1], np.int64)])
     for frame in frames:
-        in_order = sorted(last + [result for _, *result in frame.to_numpy().tolist()])
-        last = list({tuple(result[:2]): result for result in in_order}.values())[-FORM_LENGTH:]
-    if last != before:
-        state.update((last,))
-        form = "".join("W" if won else "L" for *_, won in last)
-        row = np.array([[*key, form, form.count("W"), last[-1][1]]], object)
-        yield pd.DataFrame(row, columns=_FORM_COLUMNS, dtype=object)
+        arrived = np.ones((len(results), len(frame)), np.int64)
+        arrived[:-1] = frame.to_numpy(np.int64).T[: len(_HELD)]
+        results = _last_of_each_account(np.hstack([results, arrived]))
+    accounts, _, match_ids, _, won, is_new = results
+    changed = np.unique(accounts[is_new == 1])
+    if len(changed):
+        state.update((zlib.compress(results[:-1].astype("<i8").tobytes(), 1),))
+        letters = np.where(won, b"W", b"L").tobytes().decode()
+        starts, ends = (accounts.searchsorted(changed, side).tolist() for side in ("left", "right"))
+        forms = [
+            (account, letters[start:end], letters.count("W", start, end), int(match_ids[end - 1]))
+            for account, start, end in zip(changed.tolist(), starts, ends, strict=True)
+        ]
+        yield pd.DataFrame(np.array(forms, object), columns=_FORM_COLUMNS, dtype=object)
+
+
+def _last_of_each_account(results: np.ndarray) -> np.ndarray:
+    """The last results in order, each from its latest fetch. A held one wins over its new copy."""
+    in_order = results[:, np.lexsort([-results[-1], *results[-2::-1]])]
+    is_kept = np.ones(in_order.shape[1], bool)
+    is_kept[:-1] = (in_order[:3, :-1] != in_order[:3, 1:]).any(0)
+    distinct = in_order[:, is_kept]
+    is_recent = np.ones(distinct.shape[1], bool)
+    is_recent[:-FORM_LENGTH] = distinct[0, :-FORM_LENGTH] != distinct[0, FORM_LENGTH:]
+    return distinct[:, is_recent]
