@@ -7,6 +7,12 @@ from pyspark.ml.linalg import Vectors
 
 from lanewise.models import perceptron
 from lanewise.models.classifiers import PERCEPTRON_SETTINGS, WinModel
+from lanewise.models.matchups import MatchupModel
+from lanewise.operators.lineups import decided_drafts
+from lanewise.sources.paths import SharedPath
+from tests.support.records import catalogue, duel, frame
+
+THREE_WINS_IN_FOUR = [duel(n, [1], [2], radiant_win=n % 4 > 0) for n in range(40)]
 
 
 def made_up_examples(spark):
@@ -39,3 +45,14 @@ def test_a_large_set_gets_mllibs_weights_without_its_dense_cache(spark, monkeypa
 
     assert found.weights.toArray() == pytest.approx(expected, abs=1e-6)
     assert set(sizes) == {1}
+
+
+def test_a_model_of_a_large_set_can_be_saved_and_reloaded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(perceptron, "MAX_DENSE_BYTES", 0)
+    drafts = decided_drafts(frame(spark, "match_archive", THREE_WINS_IN_FOUR))
+    fitted = MatchupModel.fit(drafts, frame(spark, "heroes", catalogue(1, 2)))
+
+    fitted.save(SharedPath(spark, tmp_path))
+
+    scores = MatchupModel.load(SharedPath(spark, tmp_path)).score_drafts(drafts).collect()
+    assert [row.radiant_win_probability for row in scores] == pytest.approx([0.75] * 40, abs=0.01)
