@@ -35,7 +35,8 @@ class MatchupModel:
         vocabulary = Vocabulary.of(heroes)
         stored = materialize(drafts.select("match_id", "radiant", "dire", "radiant_win"))
         examples = mirrored_examples(stored, vocabulary)
-        return cls(vocabulary, WinModel.fit(estimator or matchup_perceptron(vocabulary), examples))
+        estimator = estimator or matchup_perceptron(vocabulary)
+        return cls(vocabulary, WinModel.fit(estimator, examples, mirrored=True))
 
     @staticmethod
     def is_saved(folder: SharedPath) -> bool:

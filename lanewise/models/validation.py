@@ -49,7 +49,8 @@ def cross_validate(
     def fit(setting: tuple[str, int]) -> MatchupModel:
         name, fold = setting
         training = examples.where(F.col("fold") != fold)
-        return MatchupModel(vocabulary, WinModel.fit(estimators[name].copy(), training))
+        model = WinModel.fit(estimators[name].copy(), training, mirrored=True)
+        return MatchupModel(vocabulary, model)
 
     settings = list(product(estimators, range(folds)))
     models = dict(zip(settings, fit_concurrently(matches.sparkSession, fit, settings), strict=True))

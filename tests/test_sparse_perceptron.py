@@ -1,6 +1,7 @@
 """Large training sets stay sparse, and give the perceptron that MLlib would have found."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
@@ -56,3 +57,56 @@ def test_a_model_of_a_large_set_can_be_saved_and_reloaded(spark, tmp_path, monke
 
     scores = MatchupModel.load(SharedPath(spark, tmp_path)).score_drafts(drafts).collect()
     assert [row.radiant_win_probability for row in scores] == pytest.approx([0.75] * 40, abs=0.01)
+
+
+def test_a_match_is_packed_once_and_learned_both_ways(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    rows = [(n, *draw.integers(0, 7, (2, 3)).tolist(), n % 3 > 0) for n in range(320)]
+    drafts = spark.createDataFrame(rows, ["match_id", "radiant", "dire", "radiant_win"])
+    heroes = frame(spark, "heroes", catalogue(1, 2, 3, 4, 5))
+    estimator = MultilayerPerceptronClassifier(layers=[10, 15, 2], **PERCEPTRON_SETTINGS)
+    expected = MatchupModel.fit(drafts, heroes, estimator.setMaxIter(10)).model.classifier
+    sizes, packed = [], perceptron.packed
+
+    def recorded_packing(examples, *settings):
+        sizes.append(examples.count())
+        return packed(examples, *settings)
+
+    monkeypatch.setattr(perceptron, "packed", recorded_packing)
+    monkeypatch.setattr(perceptron, "MAX_DENSE_BYTES", 0)
+    found = MatchupModel.fit(drafts, heroes, estimator).model.classifier
+
+    assert found.weights.toArray() == pytest.approx(expected.weights.toArray(), abs=1e-6)
+    assert sizes == [len(rows)]
+
+
+def packed_wins(lineups):
+    schema = pa.schema(
+        {"label": pa.int32(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}
+    )
+    rows = [{"label": 1, "indices": each, "values": [1.0] * len(each)} for each in lineups]
+    return perceptron._block(pa.RecordBatch.from_pylist(rows, schema))
+
+
+def test_one_crowded_match_does_not_pad_all_others():
+    *_, by_row, _ = packed_wins([list(range(30))] + [list(range(10))] * 4999)
+
+    assert sum(tile.size for tile in by_row) < 13 * 5000
+
+
+@pytest.mark.parametrize("scale", [1, 1000])
+@pytest.mark.parametrize("lineups", [[[0, 1, 2, 3], [], [1, 2], [3]], [[], []]])
+def test_loss_and_gradient_hold_for_huge_weights_and_empty_vectors(scale, lineups):
+    weights = np.random.default_rng(5).normal(size=23) * np.repeat([scale, 1], [12, 11])
+    wins = np.array([np.isin(range(4), each) for each in lineups])
+    features, labels = np.vstack([wins, np.roll(wins, 2, axis=1)]), np.repeat([1, 0], len(wins))
+
+    def loss(flat):
+        hidden = (1 + np.tanh((features @ flat[:12].reshape(4, 3) + flat[12:15]) / 2)) / 2
+        logits = (hidden @ flat[15:21].reshape(3, 2) + flat[21:]).T
+        return (np.logaddexp(*logits) - np.choose(labels, logits)).sum()
+
+    (found,) = perceptron._totals([4, 3, 2], True, weights, [packed_wins(lineups)])
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in 1e-5 * np.eye(23)]
+    assert found == pytest.approx([len(labels), loss(weights), *slopes], abs=1e-7)
