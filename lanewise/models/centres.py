@@ -2,8 +2,10 @@
 
 Each iteration is one Spark job over packed blocks, and serves all clusterings that still move. A
 block holds points that lie close together, so most centres are ruled out for all of them at once.
+Each task gathers one region of the whole table, so blocks get tighter as the table grows.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -14,13 +16,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.models.blocks import narrowed, packed
+from lanewise.models.blocks import narrowed, regrouped
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_ROWS = 4_000
-_ROWS_SPLIT_TOGETHER = 1_000_000
+_BLOCK_ROWS = 10_000
+_ROWS_SPLIT_TOGETHER = 2_000_000
+_ROWS_CHOOSING_AN_AXIS = 4_000
 # Beyond this coordinate, distances by matrix product would lose too many digits.
 _MAX_PRODUCT_COORDINATE = 100_000
 
@@ -33,7 +36,7 @@ def settle(
     ``points`` holds the coordinates and, last, a weight. A centre without points stays where it is.
     """
     found, moving = [np.array(start, float) for start in starts], list(range(len(starts)))
-    with packed(points, points.count(), _pack) as blocks:
+    with regrouped(points, points.count(), _deal, _pack) as blocks:
         for _ in range(max_iter):
             if not moving:
                 break
@@ -64,26 +67,50 @@ def _as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    held = []
-    for batch in filter(len, batches):
-        held.append(narrowed(_as_matrix(batch.columns)))
-        if sum(each.shape[1] for each in held) >= _ROWS_SPLIT_TOGETHER:
-            yield from _boxes(np.hstack(held))
-            held = []
+def _joined(pieces: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """All points of ``pieces``, in arrays of bounded size."""
+    held, n_held = [], 0
+    for piece in pieces:
+        held.append(piece)
+        n_held += piece.shape[1]
+        if n_held >= _ROWS_SPLIT_TOGETHER:
+            yield np.hstack(held)
+            held, n_held = [], 0
     if held:
-        yield from _boxes(np.hstack(held))
+        yield np.hstack(held)
 
 
-def _boxes(points: np.ndarray) -> Iterator[tuple]:
-    """Halve points along their widest axis into blocks, each with its corners and its totals."""
+def _regions(points: np.ndarray, numbers: range) -> Iterator[tuple[int, np.ndarray]]:
+    """Cut points along their widest axes into equally full regions, one for each of ``numbers``."""
+    n_points, n_lower = points.shape[1], len(numbers) // 2
+    if n_points and not n_lower:
+        yield numbers[0], points
+    elif n_points:
+        axis = points[:-1, :: math.ceil(n_points / _ROWS_CHOOSING_AN_AXIS)].std(1).argmax()
+        cut = n_points * n_lower // len(numbers)
+        lower, upper = np.split(points[axis].argsort(kind="stable"), [cut])
+        yield from _regions(points.take(lower, axis=1), numbers[:n_lower])
+        yield from _regions(points.take(upper, axis=1), numbers[n_lower:])
+
+
+def _deal(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A region for each task. Points that are spread alike are cut at about the same places."""
+    for points in _joined(narrowed(_as_matrix(batch.columns)) for batch in batches):
+        yield from _regions(points, range(tasks))
+
+
+def _pack(pieces: Iterator[np.ndarray]) -> Iterator[tuple]:
+    for points in _joined(pieces):
+        for _, region in _regions(points, range(math.ceil(points.shape[1] / _BLOCK_ROWS))):
+            yield _block(region)
+
+
+def _block(points: np.ndarray) -> tuple:
+    """Points with their corners and totals. Counted from its middle, most fit in single bytes."""
     low, high = points[:-1].min(1).astype(float), points[:-1].max(1).astype(float)
-    if points.shape[1] <= _BLOCK_ROWS:
-        yield points, low, high, _weighted(points).sum(1)
-        return
-    middle = points.shape[1] // 2
-    for half in np.split(points[np.argmax(high - low)].argpartition(middle), [middle]):
-        yield from _boxes(points.take(half, axis=1))
+    origin = np.where(high - low < _MAX_PRODUCT_COORDINATE, np.ceil((low + high) / 2), 0)
+    offsets = narrowed(points[:-1] - origin[:, None])
+    return offsets, narrowed(points[-1]), origin, low, high, _weighted(points).sum(1)
 
 
 def _weighted(points: np.ndarray) -> np.ndarray:
@@ -99,24 +126,45 @@ def _contenders(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> np.nd
     return np.flatnonzero(((corners - centres) ** 2).sum(1) <= ((corners - best) ** 2).sum(1))
 
 
+def _allows_product(coordinates: np.ndarray) -> bool:
+    ends = float(coordinates.max(initial=0)), -float(coordinates.min(initial=0))
+    return max(ends) <= _MAX_PRODUCT_COORDINATE
+
+
 def _nearest(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of the nearest centre for each column of ``coordinates``."""
-    if max(coordinates.max(initial=0), -coordinates.min(initial=0)) > _MAX_PRODUCT_COORDINATE:
+    if not _allows_product(coordinates):
         return np.argmin([((coordinates.T - centre) ** 2).sum(1) for centre in centres], axis=0)
     with_ones = np.vstack([coordinates, np.ones(coordinates.shape[1])])
     return (with_ones.T @ np.vstack([-2 * centres.T, (centres**2).sum(1)])).argmin(1)
 
 
+def _group_sums(coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row per centre: the weighted coordinates and the weight of its nearest points, summed."""
+    points = np.vstack([coordinates, np.ones(len(weights))])
+    amounts = points * weights.astype(float)
+    if _allows_product(coordinates):
+        # These steps run along the points, which beats a search through each point's few centres.
+        scores = np.column_stack([-2 * centres, (centres**2).sum(1)]) @ points
+        sums = np.equal(scores, scores.min(0), out=scores) @ amounts.T
+        # Surplus weight shows a tied point, which has to go to the first of its centres alone.
+        if sums[:, -1].sum() == amounts[-1].sum():
+            return sums
+    groups = _nearest(points[:-1], centres)
+    return np.transpose([np.bincount(groups, each, len(centres)) for each in amounts])
+
+
 def _totals(clusterings: Sequence[np.ndarray], block: tuple) -> np.ndarray:
     """A row per centre of each clustering: its points' weighted coordinates and weight, summed."""
-    points, low, high, whole = block
-    coordinates, amounts, totals = points[:-1].astype(float), _weighted(points), []
+    offsets, weights, origin, low, high, whole = block
+    totals = []
     for centres in clusterings:
-        near, own = _contenders(low, high, centres), np.zeros((len(centres), len(points)))
+        near, own = _contenders(low, high, centres), np.zeros((len(centres), len(whole)))
         if len(near) == 1:
             own[near] = whole
         else:
-            groups = _nearest(coordinates, centres[near])
-            own[near] = np.transpose([np.bincount(groups, each, len(near)) for each in amounts])
+            sums = _group_sums(offsets, weights, centres[near] - origin)
+            sums[:, :-1] += sums[:, -1:] * origin
+            own[near] = sums
         totals.append(own)
     return np.vstack(totals)

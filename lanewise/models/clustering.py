@@ -138,10 +138,19 @@ class Clusters:
         centre = F.get(constant_list(self.centres, "array<array<double>>"), "group_no")
         return [centre[axis].alias(f"centre_{stat}") for axis, stat in enumerate(self.points.stats)]
 
-    def summary(self) -> DataFrame:
-        """One row per centre, with the number of its points and their summed squared error."""
-        assigned = self.assign(self.points.rows).groupBy("group_no")
-        groups = assigned.agg(F.count("*"), F.sum("squared_error")).collect()
+    def tally(self, *keys: str) -> DataFrame:
+        """``n_points`` and their summed ``squared_error``, for each ``group_no`` and ``keys``."""
+        groups = self.assign(self.points.rows).groupBy(*keys, "group_no")
+        error = F.sum("squared_error").alias("squared_error")
+        return groups.agg(F.count("*").alias("n_points"), error)
+
+    def summary(self, tally: DataFrame | None = None) -> DataFrame:
+        """One row per centre, with the number of its points and their summed squared error.
+
+        A stored :meth:`tally`, by any keys, spares another pass over the points.
+        """
+        parts = (self.tally() if tally is None else tally).groupBy("group_no")
+        groups = parts.agg(F.sum("n_points"), F.sum("squared_error")).collect()
         figures = {group_no: (size, error) for group_no, size, error in groups}
         all_points = sum(size for size, _ in figures.values())
         return small_table(

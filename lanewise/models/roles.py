@@ -55,13 +55,14 @@ def name_roles(rows: DataFrame, names: Sequence[str] = ROLES) -> DataFrame:
     return named.withColumnRenamed("group_no", "predicted_role")
 
 
-def hero_splits(clusters: Clusters, heroes: DataFrame) -> DataFrame:
+def hero_splits(clusters: Clusters, heroes: DataFrame, tally: DataFrame | None = None) -> DataFrame:
     """How each catalogued hero's performances divide over the clusters.
 
-    Each percentage is rounded by itself, so a hero's need not sum to 100.
+    Each percentage is rounded by itself, so a hero's need not sum to 100. A stored ``tally`` of the
+    clusters by ``hero_id`` spares another pass over the points.
     """
-    assigned = clusters.assign(clusters.points.rows)
-    counts = assigned.groupBy("hero_id", "group_no").agg(F.count("*").alias("group_points"))
+    tally = clusters.tally("hero_id") if tally is None else tally
+    counts = tally.withColumnRenamed("n_points", "group_points")
     hero_points = F.sum("group_points").over(Window.partitionBy("hero_id"))
     splits = counts.join(hero_names(heroes), "hero_id").withColumn("hero_points", hero_points)
     return splits.select(

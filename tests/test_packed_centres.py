@@ -1,12 +1,17 @@
 """Many points are clustered in packed blocks, with the results that MLlib gives."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 
+from lanewise.analyses import hero_count_report
 from lanewise.functions.players import ROLE_STATS
-from lanewise.models import clustering
-from lanewise.models.clustering import Points
+from lanewise.models import centres, clustering
+from lanewise.models.blocks import regrouped
+from lanewise.models.clustering import Clusters, Points
+from lanewise.sources.sinks import Output
+from tests.support.records import catalogue, frame
 
 
 def assert_packed_like_mllib(spark, monkeypatch, counts):
@@ -30,3 +35,43 @@ def test_several_role_counts_share_their_passes(spark, monkeypatch):
 
 def test_ruling_out_far_centres_changes_nothing_with_a_centre_per_hero(spark, monkeypatch):
     assert_packed_like_mllib(spark, monkeypatch, [110])
+
+
+def test_a_block_gathers_its_neighbours_from_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(centres, "_BLOCK_ROWS", 500)
+    scattered = spark.range(0, 8000, 1, 8).selectExpr("id % 1000 * 8 + id div 1000 AS x", "1 AS n")
+
+    with regrouped(scattered, 8000, centres._deal, centres._pack) as packed:
+        blocks = [offsets[0] + origin[0] for offsets, _, origin, *_ in packed.collect()]
+
+    assert sorted(np.concatenate(blocks)) == list(range(8000))
+    assert max(map(np.ptp, blocks)) < 500
+
+
+@pytest.mark.parametrize("unit", [1, 0.25, 10**7])
+def test_a_tied_point_counts_for_the_first_of_its_centres_only(unit):
+    batch = pa.record_batch({"x": unit * np.array([10, 11, 12, 15]), "n": [1, 5, 1, 2]})
+    (block,) = centres._pack(piece for _, piece in centres._deal([batch], 8))
+
+    totals = centres._totals([unit * np.array([[12.0], [10.0]])], block)
+
+    assert totals.tolist() == [[97 * unit, 8], [10 * unit, 1]]
+
+
+def test_centres_and_hero_splits_come_from_one_assignment(spark, tmp_path, monkeypatch):
+    stats = ", ".join(f"id % 2 * 100 AS {stat}" for stat in ROLE_STATS)
+    players = f"array(struct(0 AS player_slot, id % 2 + 1 AS hero_id, {stats})) AS players"
+    matches = spark.range(7).selectExpr("id AS match_id", "true AS radiant_win", players)
+    passes, assign = [], Clusters.assign
+
+    def recorded_assign(self, rows):
+        passes.append(rows)
+        return assign(self, rows)
+
+    monkeypatch.setattr(Clusters, "assign", recorded_assign)
+    heroes = frame(spark, "heroes", catalogue(1, 2))
+    splits = hero_count_report(matches, heroes, Output(spark, tmp_path))
+
+    found = splits.select("hero_id", "group_no", "group_points").collect()
+    assert sorted(found) == [(1, 0, 4), (2, 1, 3)]
+    assert len(passes) == 1
