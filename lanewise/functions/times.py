Shuffle whole matches once in compact_match_archive

Symptom: compact_match_archive shuffled 411 MB to rewrite a 0.07 GB archive.
Evidence: Whole rows with their players crossed the network twice: 206 MB by match to choose the latest copy, then 200 MB by date to write the folders.
Fix: Deal the rows out by date once, in equal shares worked out from the pass that already counts the copies, and choose the latest copy there. Busy days are split by match, matches stored very often are still reduced first, and the number of tasks follows the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 409 -> 391 s, shuffle 4.12 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 478 -> 243 MB; at 6 GB of input CPU 1346 -> 1434 s, shuffle 24.72 -> 13.04 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.45 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 755 -> 411 MB; with hot keys, at 1 GB of input CPU 381 -> 407 s, shuffle 4.12 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 478 -> 243 MB.

@@ -15,6 +15,11 @@ def utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(floor_div(seconds, DAY).cast("int"))
 
 
+def has_date(seconds: Column) -> Column:
+    """Whether a time lies within the 2**32 days that a date can hold."""
+    return seconds.between(-(2**31) * DAY, 2**31 * DAY - 1)
+
+
 def utc_week(seconds: Column) -> Column:
     """The Monday that opens the UTC week of a time."""
     return F.trunc(utc_date(seconds), "week")

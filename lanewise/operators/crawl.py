@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.players import player_count, upgrade_count
-from lanewise.functions.times import HOUR, start_date
-from lanewise.operators.versions import latest_matches
-from lanewise.sources.workspace import materialize
+from lanewise.functions.times import HOUR, has_date, start_date, utc_date
+from lanewise.operators.versions import latest_matches, newest
+from lanewise.sources.workspace import broadcast_if_small, materialize, shuffled_once
 
 DELAY_LIMIT_HOURS = (2, 6, 24, 168)
 
+# The most copies of one match that may meet in a task: a few megabytes of whole rows.
+MAX_GATHERED_COPIES = 1000
+
 # Sequence numbers are compared in nested blocks of 2**21, 2**42 and 2**64 numbers.
 _BLOCK_BITS = (21, 42, 64)
 
@@ -88,11 +91,36 @@ def fetch_delays(matches: DataFrame) -> DataFrame:
 
 
 def compacted(matches: DataFrame) -> DataFrame:
-    """The latest copy of each match, whole, with its start date and how often it was stored."""
-    counts = matches.groupBy("match_id").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("fetched_at").alias("n_fetches")
+    """The latest copy of each match, whole, with its start date and how often it was stored.
+
+    Whole rows are shuffled once, by date, so the result can be written by date as it lies. Copies
+    may disagree on the date. A match's counts therefore go to the date of its latest copy, and
+    copies that meet no counts are outdated.
+    """
+    copies = matches.dropna(subset="match_id")
+    fetches = shuffled_once(
+        copies.groupBy("match_id", "fetched_at").agg(
+            F.max("start_time").alias("start_time"), F.count("*").alias("n_rows")
+        )
     )
-    return latest_matches(matches).join(counts, "match_id").select("*", start_date())
+    counts = shuffled_once(
+        fetches.groupBy("match_id").agg(
+            utc_date(F.max_by("start_time", "fetched_at")).alias("start_date"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count("fetched_at").alias("n_fetches"),
+        )
+    )
+    # An impossible time in an outdated copy must not fail the job.
+    own_date = F.when(has_date(F.col("start_time")), start_date())
+    dated = _thinned(copies, counts).withColumn("start_date", own_date)
+    days = fetches.groupBy(own_date.alias("day")).agg(F.sum("n_rows").alias("in_day"))
+    # A task sorts what it gets, so it gets half as much as a scan task reads.
+    n_tasks = max(2 * matches.rdd.getNumPartitions(), 1)
+    dealt = _dealt_by_date(dated.unionByName(counts, allowMissingColumns=True), days, n_tasks)
+
+    totals = {name: F.max(name) for name in ("n_rows", "n_fetches")}
+    latest = newest(dealt, ["start_date", "task", "match_id"], F.col("fetched_at"), **totals)
+    return latest.dropna(subset="n_rows").select(*matches.columns, *totals, "start_date")
 
 
 def known_matches(matches: DataFrame, details: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -132,3 +160,30 @@ def known_matches(matches: DataFrame, details: DataFrame, summaries: DataFrame)
         "summaries.dire_team_id",
         "details.n_upgrades",
     )
+
+
+def _thinned(copies: DataFrame, counts: DataFrame) -> DataFrame:
+    """``copies`` with only the latest of each match that has too many to gather in one task."""
+    is_crowded = F.col("n_rows") > MAX_GATHERED_COPIES
+    crowded = broadcast_if_small(counts.where(is_crowded).select("match_id"))
+    if crowded.isEmpty():
+        return copies
+    latest = latest_matches(copies.join(crowded, "match_id", "left_semi"))
+    return copies.join(crowded, "match_id", "left_anti").unionByName(latest)
+
+
+def _dealt_by_date(rows: DataFrame, days: DataFrame, n_tasks: int) -> DataFrame:
+    """Shuffle ``rows`` by a new column ``task``: equal shares, in order of ``start_date``.
+
+    Quiet days share a task, and a busy day is split by match. The shares follow from ``days``, the
+    rows of each day, whereas a range shuffle would read all rows once more to find its bounds.
+    """
+    starts = days.select(
+        "*",
+        (F.sum("in_day").over(Window.orderBy("day")) - F.col("in_day")).alias("before"),
+        F.sum("in_day").over(Window.partitionBy()).alias("total"),
+    )
+    started = rows.join(broadcast_if_small(starts), F.col("start_date").eqNullSafe(F.col("day")))
+    place = F.col("before") + F.pmod(F.xxhash64("match_id"), "in_day")
+    task = (place * n_tasks / F.col("total")).cast("int")
+    return started.select(*rows.columns, task.alias("task")).repartitionById(n_tasks, "task")

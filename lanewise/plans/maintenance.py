@@ -21,7 +21,8 @@ def compact_match_archive(
     """
     compacted = crawl.compacted(read_table(spark, data_dir, "match_archive"))
     output = Output(spark, output_dir, overwrite=True)
-    return output.table("compacted_matches", compacted, partition_by="start_date").select(
+    table = output.table("compacted_matches", compacted, partition_by="start_date", rebalance=False)
+    return table.select(
         "match_id",
         "start_date",
         "fetched_at",

@@ -45,14 +45,16 @@ class Output:
             raise FileExistsError(f"{self.folder} is not empty; choose another folder or overwrite")
         self._mode = "overwrite" if overwrite else "errorifexists"
 
-    def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def table(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Write a Parquet table and return it as read back.
 
         Rows are rebalanced over the partition column, so that a small partition is one file and a
-        large one is written by many tasks.
+        large one is written by many tasks. Turn ``rebalance`` off for rows that already lie so.
         """
         path = self.folder / name
-        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+        arranged = rows.hint("rebalance", partition_by) if partition_by and rebalance else rows
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(str(path), self._mode, partition_by)
         return path.read_parquet(rows.schema)
