Slice only busy accounts in pre_match_team_records

Symptom: pre_match_team_records wrote 291 MB of shuffle and read 329 MB for a 0.07 GB archive.
Evidence: Every account took the route meant for hot ones: a range shuffle (73 MB, plus 38 MB read again for its bounds) and totals per slice (44 MB, to find 46 carried rows), all ahead of the shuffle for the running sums.
Fix: Count the seats per account and slice only the accounts that would fill over half a shuffle partition, of which there are at most two per partition at any size. All other timelines go straight to the running sums.
Effect: at 1 GB of input CPU 615 -> 509 s, shuffle 3.04 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.50 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 2248 -> 1763 s, shuffle 18.31 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 2.96 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 557 -> 458 s, shuffle 3.04 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.50 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -69,7 +69,8 @@ def running_sums(
     """Add to the rows ``onto`` the sum of each of ``amounts`` over its key's rows so far.
 
     ``sliced`` are the same rows, stored from :func:`ordered_slices` on the first of ``keys``. Only
-    keys that cross from one slice into another have anything to carry over, so these are few.
+    keys that cross from one slice into another have anything to carry over, so these are few, and
+    ``sliced`` may leave out any key that has a single slice in ``onto``.
     """
     totals = sliced.groupBy(*keys, "slice").agg(*[F.sum(v).alias(n) for n, v in amounts.items()])
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,8 @@ from lanewise.functions.lists import fan_out
 from lanewise.functions.players import NO_HERO, has_won, is_named_account, is_radiant, players_with
 from lanewise.operators.ordering import ordered_slices, running_sums
 from lanewise.operators.versions import latest_matches
-from lanewise.sources.workspace import materialize
+from lanewise.session import shuffle_partitions
+from lanewise.sources.workspace import broadcast_if_small, materialize
 
 
 def team_records(matches: DataFrame) -> DataFrame:
@@ -15,17 +16,21 @@ def team_records(matches: DataFrame) -> DataFrame:
 
     Earlier games are the decided ones that ended before the match started. The start and the end of
     every seat go on its account's timeline, where running sums answer each start. So no two matches
-    of an account are ever paired, and a busy account's timeline is shared by many tasks.
+    of an account are ever paired. A busy account's timeline is cut into slices for many tasks; any
+    other is a single slice, which is shuffled once and has nothing to carry over.
     """
+    seats = materialize(_seats(matches))
+    busy = broadcast_if_small(_busy_accounts(seats))
     # At equal times a start sorts before an end, so it counts only what ended strictly earlier.
     order = ["time", "is_end", "match_id"]
-    moments = fan_out(("time", "is_end"), ("start_time", False), ("end_time", True))
-    events = _seats(matches).select("*", moments).drop("start_time", "end_time")
-    timeline = materialize(ordered_slices(events, "account_id", order))
+    busy_events = _events(seats.join(busy, "account_id", "left_semi"))
+    other_events = _events(seats.join(busy, "account_id", "left_anti"))
+    sliced = materialize(ordered_slices(busy_events, "account_id", order))
+    timeline = sliced.unionByName(other_events.withColumn("slice", F.lit(0)))
 
     is_game = F.col("is_end") & F.col("won").isNotNull()
     overall = running_sums(
-        timeline,
+        sliced,
         ["account_id"],
         order,
         onto=timeline,
@@ -34,12 +39,24 @@ def team_records(matches: DataFrame) -> DataFrame:
     )
     on_hero = (is_game & (F.col("hero_id") != NO_HERO)).cast("int")
     per_hero = ["account_id", "hero_id"]
-    records = running_sums(timeline, per_hero, order, onto=overall, hero_games=on_hero)
+    records = running_sums(sliced, per_hero, order, onto=overall, hero_games=on_hero)
     totals = [F.sum(name).alias(name) for name in ("prior_games", "prior_wins", "hero_games")]
     sides = records.where(~F.col("is_end")).groupBy("match_id", "is_radiant")
     return sides.agg(F.count("*").alias("n_accounts"), *totals)
 
 
+def _busy_accounts(seats: DataFrame) -> DataFrame:
+    """The accounts that would fill over half a shuffle partition, so at most two per partition."""
+    limit = seats.count() / (2 * shuffle_partitions(seats.sparkSession))
+    return seats.groupBy("account_id").count().where(F.col("count") > limit).drop("count")
+
+
+def _events(seats: DataFrame) -> DataFrame:
+    """One row for the start of each seat and one for its end."""
+    moments = fan_out(("time", "is_end"), ("start_time", False), ("end_time", True))
+    return seats.select("*", moments).drop("start_time", "end_time")
+
+
 def _seats(matches: DataFrame) -> DataFrame:
     """One row per match and named account: its entry with the lowest slot, then the lowest hero."""
 
